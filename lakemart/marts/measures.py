@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from lakemart.functions.money import cents, exact
 from lakemart.functions.times import elapsed_seconds, in_days
 
+# A review that scores this or less is a complaint.
+LOW_SCORE = 2
+
 
 def with_purchase_day(orders: DataFrame) -> DataFrame:
     """Add ``order_purchase_date``, the day on which the order was placed."""

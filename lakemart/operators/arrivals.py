@@ -14,15 +14,16 @@ from lakemart.catalog import ARRIVAL
 
 def first_arrival(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The earliest row of each key. Null is a key like any other."""
-    return _leading_row(rows, key, "ASC")
+    return leading_row(rows, key, ARRIVAL)
 
 
 def last_arrival(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The latest row of each key. Null is a key like any other."""
-    return _leading_row(rows, key, "DESC")
+    return leading_row(rows, key, [f"{name} DESC" for name in ARRIVAL])
 
 
-def _leading_row(rows: DataFrame, key: Sequence[str], direction: str) -> DataFrame:
-    order = ", ".join(f"{name} {direction}" for name in ARRIVAL)
-    rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order}) AS _rank"
-    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
+def leading_row(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that comes first in a SQL sort order."""
+    window = f"PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)}"
+    ranked = rows.selectExpr("*", f"row_number() OVER ({window}) AS _rank")
+    return ranked.where("_rank = 1").drop("_rank")

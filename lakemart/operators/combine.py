@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def lookup(
@@ -29,3 +30,10 @@ def lookup(
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, aligned by column name. A column that a table lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+
+
+def add_up(totals: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Several tables of totals as one: every column but the key is summed."""
+    rows = stack(totals)
+    sums = [F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(*sums)

@@ -6,7 +6,7 @@ import io
 import json
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from typing import Any, Self
@@ -22,6 +22,8 @@ from lakemart.sources.literals import literal_table
 from lakemart.sources.location import Location
 from lakemart.sources.snapshots import CSV_DIALECT
 
+type Header = tuple[str, ...]
+
 MAX_HEADER_BYTES = 256 * 1024
 
 # Up to this many files, some tens of megabytes of names, their lineage is broadcast.
@@ -53,7 +55,7 @@ class CsvFile:
     name: str
     received_at: datetime
     path: str
-    header: tuple[str, ...]
+    header: Header
     line_end: str = "\n"
     in_parts: bool = False
 
@@ -134,72 +136,81 @@ def read_files(
     if not layouts:
         return literal_table(spark, [], source.bronze_schema)
 
-    owners = [*(() if source.open_schema else source.columns), *stored_columns]
-    names = _storable_names({name for file in files for name in file.header}, owners)
-    records = stack(_scan(spark, group, names, multi_line) for group in layouts.values())
-    columns = [name for name in records.columns if name not in (POSITION, "_uri")]
-    return (
-        records.withColumns({name: null_if_token(name) for name in columns})
-        .join(_lineage(spark, files), "_uri", "left")
-        .selectExpr(
-            POSITION,
-            *map(quoted, columns),
-            "ingestion_timestamp",
-            "date(ingestion_timestamp) AS ingestion_date",
-            "coalesce(source_file, raise_error('Read an unexpected file: ' || _uri)) AS source_file",
-            f"'{source.domain}' AS data_source",
-        )
+    columns = storable_headers({file.header for file in files}, source, stored_columns)
+    records = stack(
+        _scan(spark, group, columns[group[0].header], multi_line) for group in layouts.values()
+    )
+    expected = F.expr("coalesce(source_file, raise_error('Read an unexpected file: ' || _uri))")
+    traced = records.join(_lineage(spark, files), "_uri", "left").withColumn("source_file", expected)
+    return stamp_lineage(traced.drop("_uri"), source)
+
+
+def stamp_lineage(records: DataFrame, source: Source) -> DataFrame:
+    """Turn fields with a position, ``received_at`` and ``source_file`` into Bronze rows."""
+    origin = (POSITION, "received_at", "source_file")
+    values = [name for name in records.columns if name not in origin]
+    return records.withColumns({name: null_if_token(name) for name in values}).selectExpr(
+        POSITION,
+        *map(quoted, values),
+        "received_at AS ingestion_timestamp",
+        "date(received_at) AS ingestion_date",
+        "source_file",
+        f"'{source.domain}' AS data_source",
     )
 
 
+def storable_headers(
+    headers: Collection[Header], source: Source, stored_columns: Iterable[str] = ()
+) -> dict[Header, list[str]]:
+    """The names under which each header's columns are stored: their own, unless those are taken.
+
+    Spark ignores case in column names, so it would mix ``Price`` into ``price``, and a delivered
+    ``source_file`` into the lineage. Such a column gets a suffix made from its name, and one
+    whose name is empty or repeated gets its place in the header. No field is lost.
+    """
+    delivered = sorted({name for header in headers for name in header}, reverse=True)
+    owners = dict.fromkeys([POSITION, *LINEAGE, "received_at", "_uri", "_metadata", "_rank"])
+    for name in [*(() if source.open_schema else source.columns), *stored_columns, *delivered]:
+        owners.setdefault(name.lower(), name)
+
+    def storable(header: Header, at: int) -> str:
+        name = header[at]
+        if not name or name in header[:at]:
+            return f"{name}~column{at + 1}"
+        return name if owners[name.lower()] == name else f"{name}~{zlib.crc32(name.encode()):08x}"
+
+    return {header: [storable(header, at) for at in range(len(header))] for header in headers}
+
+
 def _require(file: Location, name: str | None = None) -> None:
     if not file.exists():
         raise FileNotFoundError(f"Source file {name or file.name} is missing: {file}")
 
 
 def _scan(
-    spark: SparkSession, files: Sequence[CsvFile], names: dict[str, str], multi_line: bool
+    spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[str], multi_line: bool
 ) -> DataFrame:
-    layout = files[0]
-    columns = [
-        quoted(names[name] if name and name not in layout.header[:at] else f"{name}~column{at + 1}")
-        for at, name in enumerate(layout.header)
-    ]
-    schema = [f"{column} string" for column in columns]
+    schema = [f"{quoted(name)} string" for name in columns]
     position, uri = _SCAN_POSITION, "_metadata.file_path"
-    if layout.in_parts:
+    if files[0].in_parts:
         schema.insert(0, f"{POSITION} bigint")
-        position, uri = POSITION, f"substring_index({uri}, '/part=', {layout.path.count('/part=') + 1})"
+        part_length = f"length(substring_index({uri}, '/', -2))"
+        position, uri = POSITION, f"left({uri}, length({uri}) - {part_length} - 1)"
     records = spark.read.csv(
         [Location(spark, file.path).literal for file in files],
         schema=", ".join(schema),
         multiLine=multi_line,
-        lineSep=layout.line_end,
+        lineSep=files[0].line_end,
         recursiveFileLookup=True,
         **CSV_DIALECT,
     )
-    return records.selectExpr(f"{position} AS {POSITION}", *columns, f"{uri} AS _uri")
-
-
-def _storable_names(delivered: set[str], owners: Sequence[str]) -> dict[str, str]:
-    """The name under which each delivered column is stored: its own, unless that is taken.
-
-    Spark ignores case in column names, so it would mix ``Price`` into ``price``, and a delivered
-    ``source_file`` into the lineage. Such a column gets a suffix that depends on its name alone.
-    """
-    owner_of = dict.fromkeys([POSITION, *LINEAGE, "_uri", "_metadata", "_rank"])
-    for name in [*owners, *sorted(delivered, reverse=True)]:
-        owner_of.setdefault(name.lower(), name)
-    return {
-        name: name if owner_of[name.lower()] == name else f"{name}~{zlib.crc32(name.encode()):08x}"
-        for name in delivered
-    }
+    return records.selectExpr(f"{position} AS {POSITION}", *map(quoted, columns), f"{uri} AS _uri")
 
 
 def _lineage(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     lineage = literal_table(
         spark,
         [(Location(spark, file.path).uri(), file.received_at, file.name) for file in files],
-        "_uri string, ingestion_timestamp timestamp_ntz, source_file string",
+        "_uri string, received_at timestamp_ntz, source_file string",
     )
     return F.broadcast(lineage) if len(files) <= MAX_BROADCAST_FILES else lineage

@@ -84,6 +84,9 @@ class Location:
         if not self._storage.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
+    def make_folder(self) -> None:
+        self._storage.mkdirs(self._path)
+
     def discard(self) -> None:
         """Remove a working folder that the caller has just made and has no more use for."""
         self._storage.delete(self._path, True)
@@ -91,7 +94,7 @@ class Location:
     def new_temporary_folder(self, prefix: str) -> Self:
         """Make a uniquely named folder in this one. It goes when the application ends."""
         folder = self / f"{prefix}-{uuid4().hex}"
-        self._storage.mkdirs(folder._path)
+        folder.make_folder()
         self._storage.deleteOnExit(folder._path)
         return folder
 

@@ -8,10 +8,21 @@ from pyspark.sql import functions as F
 
 from lakemart.catalog import POSITION, SOURCES, Source
 from lakemart.functions.csv_text import defused, fields, without_byte_order_mark
-from lakemart.sources.deliveries import MAX_BROADCAST_FILES, CsvFile
+from lakemart.functions.text import quoted
+from lakemart.sources.deliveries import (
+    MAX_BROADCAST_FILES,
+    CsvFile,
+    stamp_lineage,
+    storable_headers,
+)
 from lakemart.sources.literals import literal_table
 from lakemart.sources.location import Location
 
+RECORDS_SCHEMA = (
+    "row_id bigint, source_name string, source_file string, received_at timestamp_ntz, "
+    "header_text string, record_text string"
+)
+
 # What tells one received file from another.
 FILE_KEY = ("source_name", "source_file", "received_at")
 
@@ -30,6 +41,35 @@ def with_header_names(headers: DataFrame) -> DataFrame:
     return bare.withColumn("header", fields("header"))
 
 
+def parse_records(records: DataFrame, source: Source) -> DataFrame:
+    """One source's archived records as Bronze rows, without writing them out as files first.
+
+    Each distinct header line is parsed once, into the place of every column in its records.
+    """
+    distinct = with_header_names(records.select("header_text").distinct())
+    headers = {text: tuple(names) for text, names in distinct.collect()}
+    if not headers:
+        return literal_table(records.sparkSession, [], source.bronze_schema)
+
+    stored = storable_headers(set(headers.values()), source)
+    columns = list(dict.fromkeys(name for header in sorted(stored) for name in stored[header]))
+    places = literal_table(
+        records.sparkSession,
+        [
+            (text, [stored[header].index(name) if name in stored[header] else None for name in columns])
+            for text, header in headers.items()
+        ],
+        "header_text string, places array<int>",
+    )
+    split = (
+        records.where("record_text <> ''")
+        .join(F.broadcast(places) if len(headers) <= MAX_BROADCAST_FILES else places, "header_text")
+        .withColumn("fields", fields("record_text"))
+    )
+    values = [f"get(fields, places[{at}]) AS {quoted(name)}" for at, name in enumerate(columns)]
+    return stamp_lineage(split.selectExpr(POSITION, "received_at", "source_file", *values), source)
+
+
 def unpack_records(
     records: DataFrame, landing: Location, part_bytes: int = PART_BYTES
 ) -> list[CsvFile]:

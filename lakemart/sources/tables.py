@@ -6,11 +6,7 @@ from lakemart.catalog import Source
 from lakemart.operators import conform
 from lakemart.sources.lake import Lake
 from lakemart.sources.location import Location
-
-RECORDS_SCHEMA = (
-    "row_id bigint, source_name string, source_file string, received_at timestamp_ntz, "
-    "header_text string, record_text string"
-)
+from lakemart.sources.records import RECORDS_SCHEMA
 
 
 class BronzeTables:

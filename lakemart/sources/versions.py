@@ -8,10 +8,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from lakemart.operators.arrivals import leading_row
 from lakemart.sources.location import Location
 
-# Once a table consists of this many folders, its next upsert folds them into one.
-MAX_FOLDERS = 16
+# Every 16th change absorbs the 15 before it, every 256th also the 15 folders made that way, and
+# so on. The folders stay few, and a row is rewritten only a logarithmic number of times.
+FOLD_EVERY = 16
 
 
 @dataclass(frozen=True)
@@ -58,10 +60,7 @@ class VersionedTable:
         rows = self._scan(version, version.folders)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi").select(rows.columns)
-        if self.key and len(version.folders) > 1:
-            newest = f"PARTITION BY {', '.join(self.key)} ORDER BY _version DESC"
-            rows = rows.selectExpr("*", f"row_number() OVER ({newest}) AS _rank").where("_rank = 1")
-        return rows.drop("_version", "_rank")
+        return (self._newest(rows) if len(version.folders) > 1 else rows).drop("_version")
 
     def changes(self, version: Version) -> DataFrame:
         """The rows that one version inserted or replaced."""
@@ -72,11 +71,12 @@ class VersionedTable:
         """Add the rows, which must have distinct keys, and record the job's progress with them."""
         previous = self.latest()
         stamped = rows.selectExpr("*", f"{previous.number + 1} AS _version")
-        if self.key and len(previous.folders) >= MAX_FOLDERS:
-            untouched = self.read(previous).join(rows, list(self.key), "left_anti")
-            whole = stamped.unionByName(untouched.selectExpr("*", f"{previous.number} AS _version"))
-            return self._commit(previous, whole, [], progress)
-        return self._commit(previous, stamped, previous.folders, progress)
+        kept, number = previous.folders, previous.number + 1
+        while number % FOLD_EVERY == 0:
+            kept, number = kept[: 1 - FOLD_EVERY], number // FOLD_EVERY
+        if absorbed := previous.folders[len(kept) :]:
+            stamped = self._newest(stamped.unionByName(self._scan(previous, absorbed)))
+        return self._commit(previous, stamped, kept, progress)
 
     def replace(self, rows: DataFrame, **progress: Any) -> Version:
         """Make the rows the whole table, and record the job's progress with them."""
@@ -102,5 +102,8 @@ class VersionedTable:
         reader = self.folder.spark.read.schema(StructType.fromJson(version.schema))
         return reader.parquet(*((self.folder / name).literal for name in folders))
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return leading_row(rows, self.key, ["_version DESC"]) if self.key else rows
+
     def _entry(self, number: int) -> Location:
         return self.folder / "_log" / f"{number:08d}.json"
