@@ -219,6 +219,3 @@ SOURCES = (
 )
 
 SOURCES_BY_NAME = {source.name: source for source in SOURCES}
-
-# Statuses of orders that will never be delivered.
-ABANDONED_STATUSES = ("canceled", "out_of_stock")

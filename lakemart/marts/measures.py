@@ -9,6 +9,9 @@ from lakemart.functions.times import elapsed_seconds, in_days
 # A review that scores this or less is a complaint.
 LOW_SCORE = 2
 
+# The SQL condition that an order's status, if it has one, still lets it be delivered.
+NOT_ABANDONED = "coalesce(order_status NOT IN ('canceled', 'out_of_stock'), true)"
+
 
 def with_purchase_day(orders: DataFrame) -> DataFrame:
     """Add ``order_purchase_date``, the day on which the order was placed."""
@@ -70,3 +73,16 @@ def order_totals(items: DataFrame) -> DataFrame:
             F.expr("coalesce(sum(item_cents), 0) AS revenue_cents"),
         )
     )
+
+
+def order_scores(reviews: DataFrame) -> DataFrame:
+    """Per order id with a scored review: how many are ``scored``, their ``points``, the ``low``."""
+    return (
+        reviews.groupBy("order_id")
+        .agg(
+            F.expr("count(review_score) AS scored"),
+            F.expr("sum(review_score) AS points"),
+            F.expr(f"count_if(review_score <= {LOW_SCORE}) AS low"),
+        )
+        .where("scored > 0")
+    )

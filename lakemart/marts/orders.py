@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.marts.measures import dated, order_days
+from lakemart.marts.measures import dated, order_days, order_scores
 
 
 def dim_date(orders: DataFrame) -> DataFrame:
@@ -40,11 +40,8 @@ def order_status_share(orders: DataFrame) -> DataFrame:
 
 def review_score_by_day(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     """The mean score of all scored reviews, by the day on which their order was placed."""
-    scores = reviews.groupBy("order_id").agg(
-        F.expr("sum(review_score) AS points"), F.expr("count(review_score) AS scored")
-    )
     return (
-        scores.where("scored > 0")
+        order_scores(reviews)
         .join(order_days(orders), "order_id")
         .groupBy("order_purchase_date")
         .agg(F.expr("sum(points) / sum(scored) AS avg_review_score"))

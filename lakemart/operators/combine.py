@@ -37,3 +37,13 @@ def add_up(totals: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
     rows = stack(totals)
     sums = [F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in key]
     return rows.groupBy(*key).agg(*sums)
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows over all cores ahead of a step that does much work for each of them.
+
+    Adaptive execution sizes partitions by their bytes, and would leave few rows in one task.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *key)

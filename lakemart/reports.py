@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 type Report = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("plans", "marts", "incremental", "quality", "streaming")
+PACKAGES = ("plans", "marts", "incremental", "quality", "analytics", "sketches", "streaming")
 
 
 def reports_of(package: str) -> dict[str, Report]:

@@ -48,3 +48,8 @@ class BronzeTables:
 
     def _export(self, source: Source) -> str:
         return (self._folder / f"bronze_{source.name}.parquet").literal
+
+
+def keyed_tables(spark: SparkSession, folder: str, *sources: Source) -> list[DataFrame]:
+    """The keyed reading of several of a folder's tables."""
+    return list(map(BronzeTables(spark, folder).keyed, sources))

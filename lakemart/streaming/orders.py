@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.catalog import ABANDONED_STATUSES, ARRIVAL, ORDERS
+from lakemart.catalog import ARRIVAL, ORDERS
 from lakemart.functions.times import elapsed_seconds, in_days, wall_clock
-from lakemart.marts.measures import with_purchase_day
+from lakemart.marts.measures import NOT_ABANDONED, with_purchase_day
 from lakemart.operators.conform import typed
 from lakemart.sources.lake import Lake
 from lakemart.sources.versions import VersionedTable
@@ -66,9 +66,8 @@ def overdue_flows(lake: Lake) -> list[Flow]:
             states.unpersist()
         _update_alerts(overdue_alerts(lake), watch_list, batch_id)
 
-    abandoned = ", ".join(f"'{status}'" for status in ABANDONED_STATUSES)
     awaited = f"""order_delivered_customer_date IS NULL AND {ESTIMATE} IS NOT NULL
-        AND coalesce(order_status NOT IN ({abandoned}), true) AS awaited"""
+        AND {NOT_ABANDONED} AS awaited"""
     states = (
         typed(bronze_stream(lake, ORDERS), ORDERS)
         .groupBy("order_id")
