@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.money import share, total
-from lakemart.marts.measures import order_days, order_totals, with_item_total
+from lakemart.marts.measures import dated, order_days, order_totals, with_item_total
 from lakemart.marts.revenue import daily_sales
 from lakemart.operators.calendar import fill_gaps
 from lakemart.operators.combine import lookup
@@ -71,6 +71,16 @@ def revenue_rollup_by_place(orders: DataFrame, customers: DataFrame, items: Data
     )
 
 
+def state_revenue_by_day(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """``revenue`` per ``customer_state``, null included, and purchase ``day`` with an order."""
+    sold = dated(orders).join(order_totals(items), "order_id", "left")
+    return (
+        lookup(sold, customers.select("customer_id", "customer_state"), "customer_id", "left")
+        .groupBy("customer_state", F.expr("order_purchase_date AS day"))
+        .agg(total("revenue").alias("revenue"))
+    )
+
+
 def revenue_trend(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Daily revenue without gaps, with its weekly mean, its running total and last year's figure.
 

@@ -11,7 +11,7 @@ from lakemart.operators.combine import stack
 from lakemart.operators.conform import typed
 from lakemart.operators.ordered import SlicedRows
 from lakemart.sources.lake import Lake
-from lakemart.sources.versions import VersionedTable
+from lakemart.sources.versions import Version, VersionedTable
 
 _ADDRESS = "struct(customer_zip_code_prefix, customer_city, customer_state) AS address"
 
@@ -21,7 +21,7 @@ def address_history(lake: Lake) -> VersionedTable:
     return lake.merged("customer_addresses", ("customer_id", "version_no"))
 
 
-def merge_addresses(lake: Lake, history: DataFrame, before: datetime | None = None) -> None:
+def merge_addresses(lake: Lake, history: DataFrame, before: datetime | None = None) -> Version:
     """Close and open address versions for the accounts in the unmerged customer loads.
 
     A row opens a version if its address differs from the account's row before it. The stored
@@ -30,7 +30,7 @@ def merge_addresses(lake: Lake, history: DataFrame, before: datetime | None = No
     table = address_history(lake)
     merged = table.latest()
     if not (increment := Increment.after(merged, [history], before)):
-        return
+        return merged
     sightings = (
         typed(increment.new_rows(history), CUSTOMERS)
         .where("customer_id IS NOT NULL")
@@ -42,7 +42,7 @@ def merge_addresses(lake: Lake, history: DataFrame, before: datetime | None = No
             "customer_id", _ADDRESS, "valid_from AS ingestion_timestamp", "version_no AS stored_no"
         )
         sightings = stack([sightings, stand_ins])
-    table.upsert(_changed_versions(_openings(sightings)), **increment.progress)
+    return table.upsert(_changed_versions(_openings(sightings)), **increment.progress)
 
 
 def _openings(sightings: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from lakemart.catalog import ARRIVAL, ORDERS
 from lakemart.incremental.increments import Increment
 from lakemart.operators.conform import snapshot, typed
 from lakemart.sources.lake import Lake
-from lakemart.sources.versions import VersionedTable
+from lakemart.sources.versions import Version, VersionedTable
 
 _DETAILS = [name for name in ORDERS.columns if name != "order_id"]
 _FIRST_SIGHTING = ["first_seen_at", "first_file", "first_row_id", "first_status"]
@@ -31,7 +31,7 @@ def orders_without_id(lake: Lake) -> VersionedTable:
     return VersionedTable(lake.quarantine("orders_without_id"), ARRIVAL)
 
 
-def merge_new_orders(lake: Lake, history: DataFrame, before: datetime | None = None) -> None:
+def merge_new_orders(lake: Lake, history: DataFrame, before: datetime | None = None) -> Version:
     """Insert the orders of unmerged loads that the table lacks. Stored rows are never rewritten.
 
     The table always equals a full rebuild of the snapshot, but a merge reads only the new loads
@@ -40,22 +40,24 @@ def merge_new_orders(lake: Lake, history: DataFrame, before: datetime | None = N
     table = first_seen_orders(lake)
     merged = table.latest()
     if not (increment := Increment.after(merged, [history], before)):
-        return
+        return merged
     unseen = snapshot(increment.new_rows(history), ORDERS)
     if merged.number:
         stored = table.read(merged).selectExpr("order_id AS stored_id")
         unseen = unseen.join(stored, F.expr("order_id <=> stored_id"), "left_anti")
     numbered = unseen.selectExpr("*", f"{merged.number + 1} AS increment_no")
-    table.upsert(numbered, **increment.progress)
+    return table.upsert(numbered, **increment.progress)
 
 
-def refresh_current_orders(lake: Lake, history: DataFrame, before: datetime | None = None) -> None:
+def refresh_current_orders(lake: Lake, history: DataFrame, before: datetime | None = None) -> Version:
     """Upsert the loads that the table of current orders has not merged yet."""
-    if increment := Increment.after(current_orders(lake).latest(), [history], before):
-        upsert_orders(lake, increment.new_rows(history), **increment.progress)
+    merged = current_orders(lake).latest()
+    if not (increment := Increment.after(merged, [history], before)):
+        return merged
+    return upsert_orders(lake, increment.new_rows(history), **increment.progress)
 
 
-def upsert_orders(lake: Lake, raw: DataFrame, **progress: Any) -> None:
+def upsert_orders(lake: Lake, raw: DataFrame, **progress: Any) -> Version:
     """Insert new orders and replace known ones with their latest arrival, nulls included.
 
     Stored rows compete with incoming ones by arrival order, so rows may be applied in any order
@@ -82,7 +84,7 @@ def upsert_orders(lake: Lake, raw: DataFrame, **progress: Any) -> None:
         )
         .where("before IS DISTINCT FROM struct(latest, earliest)")
     )
-    table.upsert(changed.selectExpr("order_id", "latest.*", "earliest.*"), **progress)
+    return table.upsert(changed.selectExpr("order_id", "latest.*", "earliest.*"), **progress)
 
 
 def _as_versions(orders: DataFrame, stored: bool) -> DataFrame:

@@ -85,13 +85,15 @@ def ingest_new(
     return actions
 
 
-def import_history(lake: Lake, tables: BronzeTables, sources: Sequence[Source] = SOURCES) -> None:
+def import_history(
+    lake: Lake, tables: BronzeTables, sources: Sequence[Source] = SOURCES
+) -> dict[str, int]:
     """Copy existing Bronze tables into the lake with their lineage unchanged, once."""
 
-    def copy(source: Source) -> int:
-        return append_loads(lake, source, tables.history(source), "history")
+    def copy(source: Source) -> tuple[str, int]:
+        return source.name, append_loads(lake, source, tables.history(source), "history")
 
-    run_concurrently(lake.spark, copy, sources)
+    return dict(run_concurrently(lake.spark, copy, sources))
 
 
 def append_loads(lake: Lake, source: Source, rows: DataFrame, load_id: str) -> int:

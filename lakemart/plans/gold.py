@@ -107,6 +107,23 @@ def control_totals(lake: Lake, published: Mapping[str, Written]) -> DataFrame:
     )
 
 
+def publication_status(lake: Lake, published: Mapping[str, Written]) -> DataFrame:
+    """For every mart, whether it was published; if so, its rows and any revenue it shows."""
+    statuses = [(mart.name, mart.name in published) for mart in MARTS]
+    parts = [literal_table(lake.spark, statuses, "mart string, published boolean")]
+    for name, (rows, _) in published.items():
+        revenue = "revenue" if "revenue" in rows.columns else "double(NULL) AS revenue"
+        parts.append(rows.selectExpr(f"'{name}' AS mart", "true AS published", "1 AS row", revenue))
+    return (
+        stack(parts)
+        .groupBy("mart", "published")
+        .agg(
+            F.expr("if(published, count(row), NULL) AS row_count"),
+            F.expr("sum(revenue) AS revenue_total"),
+        )
+    )
+
+
 def revenue_series(lake: Lake) -> DataFrame:
     """The published daily revenue with its days as midnights, as charting tools want them.
 

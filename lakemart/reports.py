@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 type Report = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("plans", "marts", "incremental", "quality", "analytics", "sketches", "streaming")
+PACKAGES = (
+    "plans",
+    "marts",
+    "incremental",
+    "quality",
+    "analytics",
+    "sketches",
+    "models",
+    "streaming",
+)
 
 
 def reports_of(package: str) -> dict[str, Report]:

@@ -29,6 +29,11 @@ FILE_KEY = ("source_name", "source_file", "received_at")
 PART_BYTES = 32 * 1024 * 1024
 
 
+def read_records(archive: Location) -> DataFrame:
+    """One row per archived record, with its file's source, name, arrival time and header line."""
+    return archive.spark.read.schema(RECORDS_SCHEMA).parquet(archive.literal)
+
+
 def records_of(records: DataFrame, sources: Iterable[Source] = SOURCES) -> DataFrame:
     """The records of the given sources. Files of unknown sources are strays and are left out."""
     names = ", ".join(f"'{source.name}'" for source in sources)

@@ -6,7 +6,7 @@ from lakemart.catalog import Source
 from lakemart.operators import conform
 from lakemart.sources.lake import Lake
 from lakemart.sources.location import Location
-from lakemart.sources.records import RECORDS_SCHEMA
+from lakemart.sources.records import read_records
 
 
 class BronzeTables:
@@ -42,9 +42,7 @@ class BronzeTables:
         return conform.keyed(self.raw(source), source)
 
     def csv_records(self) -> DataFrame:
-        """One row per archived CSV record, with its file's name, arrival time and header line."""
-        archive = self._folder / "csv_records.parquet"
-        return self._folder.spark.read.schema(RECORDS_SCHEMA).parquet(archive.literal)
+        return read_records(self._folder / "csv_records.parquet")
 
     def _export(self, source: Source) -> str:
         return (self._folder / f"bronze_{source.name}.parquet").literal
