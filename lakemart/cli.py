@@ -93,7 +93,10 @@ def ingest(lake: Lake, options: Options) -> dict | list:
 
 def import_history(lake: Lake, options: Options) -> dict:
     """Copy the Bronze tables of an export, or of another lake, into this one."""
-    return bronze.import_history(lake, BronzeTables(lake.spark, options.folder), _sources(options))
+    sources = _sources(options)
+    if options.inferred_types:
+        return bronze.adopt_typed_lake(lake, Location(lake.spark, options.folder), sources)
+    return bronze.import_history(lake, BronzeTables(lake.spark, options.folder), sources)
 
 
 def consolidate(lake: Lake, options: Options) -> dict:
@@ -197,7 +200,14 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--only-new", action="store_true", help="skip file names already in Bronze")
     sub.add_argument("--quarantine", action="store_true", help="set malformed --records aside")
 
-    add(import_history, _source_option).add_argument("folder")
+    sub = add(import_history, _source_option)
+    sub.add_argument("folder", help="the export, or the other lake's root")
+    sub.add_argument(
+        "--inferred-types",
+        action="store_true",
+        help="the other lake has one Parquet file per load, each with its own column types",
+    )
+
     add(consolidate, _source_option)
     add(publish, _twin_option)
     add(preview, _rows_option).add_argument("table", choices=SOURCES_BY_NAME)

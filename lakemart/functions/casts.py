@@ -35,6 +35,11 @@ def is_number(name: str) -> Column:
     return F.expr(_matches(name, _NUMBER))
 
 
+def to_integer(name: str) -> Column:
+    """Digits with an optional sign as a bigint, exactly; null if they do not fit one."""
+    return F.expr(f"if({_matches(name, _INTEGER)}, try_cast({strip_sql(name)} AS bigint), NULL)")
+
+
 def to_number(name: str) -> Column:
     """Decimal notation with an optional sign, point and exponent, as a double."""
     return F.expr(f"if({_matches(name, _NUMBER)}, try_cast({strip_sql(name)} AS double), NULL)")

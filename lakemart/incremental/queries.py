@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.catalog import CUSTOMERS, ITEMS, ORDERS, POSITION
-from lakemart.incremental import addresses, orders, revenue
+from lakemart.incremental import addresses, backfill, orders, revenue
 from lakemart.sources.lake import Lake
 from lakemart.sources.tables import BronzeTables
 
@@ -57,3 +57,8 @@ def revenue_incremental_refresh(
     histories = tables.raw(ITEMS), tables.raw(ORDERS)
     published = revenue.refresh_revenue(lake, *histories, before=cutoff)
     return revenue.restatement(lake, published, revenue.refresh_revenue(lake, *histories))
+
+
+def delivery_kpis_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery figures as they would have been published at the end of each load day."""
+    return backfill.delivery_kpis_as_of(BronzeTables(spark, data_dir).raw(ORDERS))

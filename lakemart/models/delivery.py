@@ -1,11 +1,11 @@
 """Predicting at purchase time how long a delivery will take, and whether it will be late."""
 
+import math
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,19 @@ FEATURES = [
 PRIOR_ORDERS = {"seller_id": 1, "customer_state": 10, "week": 50}
 
 
+@dataclass(frozen=True)
+class LinearModel:
+    """Fitted weights by feature name. Scoring with them is plain SQL."""
+
+    intercept: float
+    weights: dict[str, float]
+
+    @property
+    def score(self) -> str:
+        terms = (f" + {weight}D * {name}" for name, weight in self.weights.items())
+        return f"({self.intercept}D{''.join(terms)})"
+
+
 def delivery_features(
     orders: DataFrame,
     customers: DataFrame,
@@ -73,51 +86,52 @@ def delivery_features(
         "double(log_promised IS NOT NULL) AS has_promise",
         "double(root_distance IS NOT NULL) AS has_distance",
     )
-    outcomes = ("order_id", "in_past", "delivery_days", "is_late")
-    return flagged.selectExpr(*outcomes, *FEATURES).fillna(0.0, FEATURES)
+    outcomes = ("order_id", "in_past", "has_estimate", "delivery_days", "is_late")
+    return materialize(flagged.selectExpr(*outcomes, *FEATURES).fillna(0.0, FEATURES))
 
 
-def train_days_model(features: DataFrame) -> PipelineModel | None:
+def train_days_model(features: DataFrame) -> LinearModel:
     """Regress the logarithm of the delivery days, whose mean maps back to about their median.
 
-    Returns ``None`` if no past order has been delivered.
+    As long as no past order has been delivered, the model takes the promise at its word.
     """
     known = features.where("in_past AND delivery_days IS NOT NULL")
     labelled = known.selectExpr(*FEATURES, "log1p(greatest(delivery_days, 0)) AS label")
+    if labelled.isEmpty():
+        return LinearModel(0.0, {"log_promised": 1.0})
     return _fit(LinearRegression(solver="normal", regParam=1e-4), labelled)
 
 
-def train_late_model(features: DataFrame) -> PipelineModel | None:
-    """Fit the odds of lateness. Returns ``None`` if no past order with a promise was delivered."""
-    known = features.where("in_past AND has_promise = 1 AND is_late IS NOT NULL")
+def train_late_model(features: DataFrame) -> LinearModel:
+    """Fit the log odds of lateness. Until both outcomes have been seen, use the smoothed rate."""
+    known = features.where("in_past AND has_estimate AND is_late IS NOT NULL")
+    late, punctual = known.selectExpr("count_if(is_late)", "count_if(NOT is_late)").first()
+    if not (late and punctual):
+        return LinearModel(math.log((late + 1) / (punctual + 1)), {})
     labelled = known.selectExpr(*FEATURES, "double(is_late) AS label")
-    return _fit(LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4), labelled)
+    return _fit(LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-3), labelled)
 
 
-def predict_delivery_days(features: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Actual and predicted days of the orders from the cutoff on. Without a model, the promise."""
-    coming = features.where("NOT in_past")
-    scored = model.transform(coming) if model else coming.selectExpr("*", "log_promised AS prediction")
-    return scored.selectExpr(
+def predict_delivery_days(features: DataFrame, model: LinearModel) -> DataFrame:
+    """The actual and the predicted days, at most a year, of the orders from the cutoff on."""
+    return features.where("NOT in_past").selectExpr(
         "order_id",
         "delivery_days AS actual_days",
-        "least(greatest(expm1(prediction), 0), 365) AS predicted_days",
+        f"least(greatest(expm1({model.score}), 0), 365) AS predicted_days",
     )
 
 
-def predict_lateness(features: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """The risk of each promised order from the cutoff on. Without a model, even odds."""
-    coming = features.where("NOT in_past AND has_promise = 1")
-    if not model:
-        return coming.selectExpr("order_id", "0.5D AS late_probability")
-    risk = vector_to_array("probability")[1].alias("late_probability")
-    return model.transform(coming).select("order_id", risk)
+def predict_lateness(features: DataFrame, model: LinearModel) -> DataFrame:
+    """The risk of being late, for each order from the cutoff on that has an estimate."""
+    promised = features.where("NOT in_past AND has_estimate")
+    return promised.selectExpr("order_id", f"1 / (1 + exp(-{model.score})) AS late_probability")
 
 
-def _fit(learner: LinearRegression | LogisticRegression, labelled: DataFrame) -> PipelineModel | None:
-    if labelled.isEmpty():
-        return None
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), learner]).fit(labelled)
+def _fit(learner: LinearRegression | LogisticRegression, labelled: DataFrame) -> LinearModel:
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
+    fitted = learner.fit(vectors)
+    weights = dict(zip(FEATURES, fitted.coefficients.toArray().tolist(), strict=True))
+    return LinearModel(fitted.intercept, weights)
 
 
 def _timed(orders: DataFrame, cutoff: date) -> DataFrame:
@@ -136,6 +150,7 @@ def _timed(orders: DataFrame, cutoff: date) -> DataFrame:
             "delivery_days",
             "is_late",
             f"order_purchase_date < DATE '{cutoff}' AS in_past",
+            "order_estimated_delivery_date IS NOT NULL AS has_estimate",
             "weekofyear(order_purchase_date) AS week",
             *(f"if({name} >= 0, log1p(double({name}) / {SECONDS_PER_DAY}), NULL) AS {name}" for name in spans),
         )

@@ -12,7 +12,9 @@ from lakemart.session import run_concurrently
 from lakemart.sources.deliveries import CsvFile, delivery_id, read_files, require_files
 from lakemart.sources.lake import Lake
 from lakemart.sources.literals import literal_table
+from lakemart.sources.location import Location
 from lakemart.sources.tables import BronzeTables
+from lakemart.sources.typed_loads import read_typed_loads
 
 log = logging.getLogger(__name__)
 
@@ -96,6 +98,18 @@ def import_history(
     return dict(run_concurrently(lake.spark, copy, sources))
 
 
+def adopt_typed_lake(
+    lake: Lake, other_root: Location, sources: Sequence[Source] = SOURCES
+) -> dict[str, int]:
+    """Copy, once, the Bronze layer of a lake whose files have inferred types and no positions."""
+
+    def copy(source: Source) -> tuple[str, int]:
+        rows = read_typed_loads(Lake(other_root).bronze(source).folder)
+        return source.name, append_loads(lake, source, rows, "history")
+
+    return dict(run_concurrently(lake.spark, copy, sources))
+
+
 def append_loads(lake: Lake, source: Source, rows: DataFrame, load_id: str) -> int:
     """Append rows that already have lineage, from any number of days.
 

@@ -69,8 +69,8 @@ def publish_marts(
     inputs = {**tables, "orders": shared.persist() if len(marts) > 1 else shared}
     try:
         planned = {mart.name: mart.compute(inputs) for mart in marts if mart.is_possible(inputs)}
-        for skipped in (mart for mart in marts if mart.name not in planned):
-            log.warning("Gold %s: skipped, as it needs %s", skipped.name, skipped.customer_columns)
+        if skipped := [mart.name for mart in marts if mart.name not in planned]:
+            log.warning("Gold: skipping %s, for lack of customer columns", ", ".join(skipped))
         written = run_concurrently(
             lake.spark, lambda name: write_table(lake, name, planned[name], csv_twins), planned
         )
@@ -83,7 +83,10 @@ def write_table(lake: Lake, name: str, rows: DataFrame, csv_twin: bool = True) -
     """Replace one Gold table. Its twin is copied from the Parquet files, in their order."""
     written = lake.gold(name).write(rows)
     if csv_twin:
-        lake.gold_csv(name).write(written.rows.orderBy("_metadata.file_name", "_metadata.row_index"))
+        copy = written.rows
+        if len(copy.inputFiles()) > 1:
+            copy = copy.orderBy("_metadata.file_name", "_metadata.row_index")
+        lake.gold_csv(name).write(copy)
     log.info("Gold %s: published %d rows", name, written.row_count)
     return written
 
@@ -109,10 +112,11 @@ def control_totals(lake: Lake, published: Mapping[str, Written]) -> DataFrame:
 
 def publication_status(lake: Lake, published: Mapping[str, Written]) -> DataFrame:
     """For every mart, whether it was published; if so, its rows and any revenue it shows."""
-    statuses = [(mart.name, mart.name in published) for mart in MARTS]
-    parts = [literal_table(lake.spark, statuses, "mart string, published boolean")]
+    earning = {name for name, (rows, _) in published.items() if "revenue" in rows.columns}
+    blank = [(name, name in published, 0.0 if name in earning else None) for name in MARTS_BY_NAME]
+    parts = [literal_table(lake.spark, blank, "mart string, published boolean, revenue double")]
     for name, (rows, _) in published.items():
-        revenue = "revenue" if "revenue" in rows.columns else "double(NULL) AS revenue"
+        revenue = "revenue" if name in earning else "double(NULL) AS revenue"
         parts.append(rows.selectExpr(f"'{name}' AS mart", "true AS published", "1 AS row", revenue))
     return (
         stack(parts)

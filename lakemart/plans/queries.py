@@ -14,6 +14,7 @@ from lakemart.functions.text import quoted
 from lakemart.marts.registry import MARTS_BY_NAME
 from lakemart.operators.combine import stack
 from lakemart.operators.conform import select_or_null, typed
+from lakemart.operators.inference import with_inferred_types
 from lakemart.operators.ordered import SlicedRows
 from lakemart.plans import bronze, gold, runs, silver
 from lakemart.session import run_concurrently
@@ -139,6 +140,12 @@ def silver_marketing(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_or_null(snapshot, [*source.columns, "export_note", *LINEAGE])
 
 
+def marketing_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marketing history, which has no declared types, with its numeric columns as numbers."""
+    history = BronzeTables(spark, data_dir).history(catalog.MARKETING)
+    return with_inferred_types(history, skip=LINEAGE)
+
+
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all marts with their CSV twins, and give control totals from the written files."""
     tables = BronzeTables(spark, data_dir)

@@ -34,6 +34,32 @@ def row_count_audit(histories: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def volume_anomalies(
+    histories: Mapping[str, DataFrame], look_back: int = 6, factor: float = 1.5
+) -> DataFrame:
+    """Mark the load days with ``factor`` times more or fewer rows than usual for their source.
+
+    That is how a file loaded twice or cut short first shows. Usual is the median of the previous
+    ``look_back`` load days, which one earlier accident does not shift.
+    """
+    days = stack(
+        rows.selectExpr(f"'{name}' AS source_name", "ingestion_date")
+        for name, rows in histories.items()
+    )
+    earlier = f"""OVER (PARTITION BY source_name ORDER BY ingestion_date
+        ROWS BETWEEN {look_back} PRECEDING AND 1 PRECEDING)"""
+    return (
+        days.groupBy("source_name", "ingestion_date")
+        .agg(F.expr("count(*) AS row_count"))
+        .selectExpr("*", f"percentile(row_count, 0.5) {earlier} AS usual_rows")
+        .selectExpr(
+            "*",
+            f"""CASE WHEN row_count > usual_rows * {factor} THEN 'spike'
+                     WHEN row_count * {factor} < usual_rows THEN 'drop' END AS anomaly""",
+        )
+    )
+
+
 def replayed_loads(histories: Mapping[str, DataFrame]) -> DataFrame:
     """The loads that hold the same raw rows, equally often, as an earlier load of their table.
 

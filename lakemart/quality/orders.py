@@ -46,6 +46,26 @@ def quarantine_orders(lake: Lake, history: DataFrame) -> tuple[DataFrame, DataFr
     return trusted.rows, rejected.rows
 
 
+def stale_statuses(order_versions: DataFrame) -> DataFrame:
+    """How many orders arrived first in one status and last in another, or in the same.
+
+    Takes all typed order rows. The marts keep an order's first arrival, so every ``is_stale`` row
+    counts orders that they show in a status since superseded.
+    """
+    version = f"struct({', '.join(ARRIVAL)}, order_status)"
+    return (
+        order_versions.where("order_id IS NOT NULL")
+        .groupBy("order_id")
+        .agg(
+            F.expr(f"min({version}).order_status AS first_status"),
+            F.expr(f"max({version}).order_status AS latest_status"),
+        )
+        .groupBy("first_status", "latest_status")
+        .agg(F.expr("count(*) AS orders"))
+        .selectExpr("*", "first_status IS DISTINCT FROM latest_status AS is_stale")
+    )
+
+
 def payment_mismatches(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """The keyed orders that have no items, no payments, or a difference between the two in cents."""
     billed = order_totals(items).selectExpr("order_id", "revenue_cents AS billed_cents")

@@ -29,6 +29,12 @@ def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lake.temporary(spark).audit("row_counts").write(audit).rows
 
 
+def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's rows per load day beside its usual number, with spikes and drops marked."""
+    tables = BronzeTables(spark, data_dir)
+    return loads.volume_anomalies({source.name: tables.raw(source) for source in SOURCES})
+
+
 def replayed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that were loaded more than once, under any name, each with its original."""
     tables = BronzeTables(spark, data_dir)
@@ -107,6 +113,11 @@ def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select(POSITION, strip("order_id").alias("order_id"), "reasons")
 
 
+def stale_order_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the statuses in the marts lag behind those that the orders were last sent with."""
+    return orders.stale_statuses(BronzeTables(spark, data_dir).typed(ORDERS))
+
+
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose payments do not add up to their items."""
     tables = BronzeTables(spark, data_dir)

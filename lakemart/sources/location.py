@@ -1,8 +1,9 @@
 """Paths on whatever storage the session can reach: local disk, HDFS or an object store."""
 
 import json
+import re
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, lru_cache
 from typing import Any, Self
 from uuid import uuid4
 
@@ -39,21 +40,21 @@ class Location:
     def uri(self) -> str:
         """The absolute URI, spelled as in Spark's ``_metadata.file_path``."""
         absolute = self._storage.makeQualified(self._path).toString()
-        return self._hadoop("fs.Path")(absolute).toUri().toString()
+        return _hadoop(self.spark, "fs.Path")(absolute).toUri().toString()
 
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
     def glob(self, pattern: str) -> list[Self]:
         """What matches ``pattern`` below this folder, sorted; nothing if the folder is missing."""
-        found = self._storage.globStatus(self._hadoop("fs.Path")(f"{self.literal}/{pattern}"))
+        found = self._storage.globStatus(Location(self.spark, f"{self.literal}/{pattern}")._path)
         paths = sorted(status.getPath().toString() for status in found or ())
         return [type(self)(self.spark, path) for path in paths]
 
     def first_bytes(self, count: int) -> bytes:
         """The start of a file, decompressed if its extension names a codec."""
-        codecs = self._hadoop("io.compress.CompressionCodecFactory")(self._storage.getConf())
-        codec = codecs.getCodec(self._path)
+        codecs = _hadoop(self.spark, "io.compress.CompressionCodecFactory")
+        codec = codecs(self._storage.getConf()).getCodec(self._path)
         stream = self._storage.open(self._path)
         try:
             return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
@@ -98,13 +99,21 @@ class Location:
         self._storage.deleteOnExit(folder._path)
         return folder
 
-    def _hadoop(self, class_name: str) -> JavaClass:
-        return getattr(self.spark._jvm, f"org.apache.hadoop.{class_name}")
-
     @cached_property
     def _path(self) -> JavaObject:
-        return self._hadoop("fs.Path")(self.path)
+        return _hadoop(self.spark, "fs.Path")(self.path)
 
-    @cached_property
+    @property
     def _storage(self) -> JavaObject:
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        scheme_and_host = re.match(r"([\w+.-]+:(//[^/]*)?)?", self.path)[0]
+        return _file_system(self.spark, f"{scheme_and_host}/")
+
+
+@lru_cache
+def _hadoop(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
+
+
+@lru_cache
+def _file_system(spark: SparkSession, root: str) -> JavaObject:
+    return _hadoop(spark, "fs.Path")(root).getFileSystem(spark._jsc.hadoopConfiguration())

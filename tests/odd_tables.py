@@ -23,7 +23,7 @@ LOAD_TIMES = [
 ]
 FILE_NAMES = ["a.csv", "B.csv", "é [1] 50%.csv", "_x=1,y*.csv"]
 
-PADDING = [" ", "\t", " ", "　", "\x1c", "\x85", "\r\n"]
+PADDING = [" ", "\t", "\u00a0", "\u3000", "\x1c", "\x85", "\r\n"]
 NUMBERS = ["1", "2", "5", "10.50", "+3", ".5", "2.", "1e2", "1.005", "-2.675", "0", "0.001", "-10.5"]
 NOT_NUMBERS = ["1d", "NaN", "Infinity", "12,50", "0x1F", "１２", "1e", ".", "-", "1 0"]
 WHOLES = ["1", "2", "3", "4", "5", "6", "1.0", "2e0", "+3", "-0", "0", "2.5"]
@@ -41,7 +41,7 @@ NOT_TIMES = [
     "9999-12-31 00:00:00",
 ]
 FREE_TEXTS = ["fine thanks", 'say "hi", twice', "a\\", "two\nlines", "cr\rlf\r\n", " 😀 ", "#1", "12"]
-CITIES = ["são pio", "são pio", "SAO PIO", "Sao Pio", "vila", "ｖila", "😀"]
+CITIES = ["são pio", "sa\u0303o pio", "SAO PIO", "Sao Pio", "vila", "\uff56ila", "😀"]
 LABELS = {
     "order_status": ["delivered", "delivered", "Delivered", "shipped", "canceled", "out_of_stock"],
     "payment_type": ["wallet", "Wallet", "voucher", 'a,"b"\nc'],
@@ -189,12 +189,12 @@ def _odd_header(chance: random.Random, source: Source) -> tuple[str, list[str]]:
     names = [name for name in source.columns if chance.random() < 0.95]
     names += chance.sample(extras, chance.choice([0, 1, 2]) if names else 1)
     chance.shuffle(names)
-    return chance.choice(["", "﻿"]) + _csv_line(chance, names), names
+    return chance.choice(["", "\ufeff"]) + _csv_line(chance, names), names
 
 
 def _odd_record(chance: random.Random, source: Source, names: Sequence[str]) -> str:
     if chance.random() < 0.1:
-        return chance.choice(["", "", " ", ",", '""', "﻿"])
+        return chance.choice(["", "", " ", ",", '""', "\ufeff"])
     values = [
         chance.choice(["NA", "null", "#N/A N/A", " NA", "Null"])
         if chance.random() < 0.05
