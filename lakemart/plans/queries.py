@@ -3,13 +3,13 @@
 They show what a job would write, and leave the folder itself untouched.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart import catalog
-from lakemart.catalog import LINEAGE, POSITION, SOURCES, SOURCES_BY_NAME, Source
+from lakemart.catalog import LINEAGE, POSITION, SOURCES, Source
 from lakemart.functions.text import quoted
 from lakemart.marts.registry import MARTS_BY_NAME
 from lakemart.operators.combine import stack
@@ -148,9 +148,9 @@ def marketing_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFra
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all marts with their CSV twins, and give control totals from the written files."""
-    tables = BronzeTables(spark, data_dir)
+    tables, lake = BronzeTables(spark, data_dir), Lake.temporary(spark)
     histories = {source.name: tables.raw(source) for source in (*gold.REQUIRED, *gold.OPTIONAL)}
-    lake = lake_with_silver(spark, histories)
+    silver.write_snapshots(lake, histories)
     return gold.control_totals(lake, gold.publish(lake))
 
 
@@ -183,17 +183,6 @@ def lake_resume_after_stop(spark: SparkSession, data_dir: str, stop_after: int =
     return runs.table_sizes(reopened)
 
 
-def lake_with_silver(spark: SparkSession, histories: Mapping[str, DataFrame]) -> Lake:
-    """A temporary lake whose Silver layer is built from the given histories, by source name."""
-    lake = Lake.temporary(spark)
-    run_concurrently(
-        spark,
-        lambda name: silver.write_snapshot(lake, SOURCES_BY_NAME[name], histories[name]),
-        histories,
-    )
-    return lake
-
-
 def _waiting_files(lake: Lake, data_dir: str, sources: Sequence[Source] = SOURCES) -> list[CsvFile]:
     records = BronzeTables(lake.spark, data_dir).csv_records()
     return unpack_records(records_of(records, sources), lake.landing)

@@ -1,12 +1,12 @@
 """Silver: one snapshot per source, rebuilt from its whole Bronze history."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lakemart.catalog import SOURCES, Source
+from lakemart.catalog import SOURCES, SOURCES_BY_NAME, Source
 from lakemart.operators.conform import snapshot
 from lakemart.session import run_concurrently
 from lakemart.sources.lake import Lake
@@ -45,3 +45,12 @@ def write_snapshot(lake: Lake, source: Source, history: DataFrame) -> Rebuilt:
     bronze_rows = history.count() if source.snapshot_key else written.row_count
     log.info("Silver %s: kept %d of %d rows", source.name, written.row_count, bronze_rows)
     return Rebuilt(written.rows, bronze_rows, written.row_count)
+
+
+def write_snapshots(lake: Lake, histories: Mapping[str, DataFrame]) -> None:
+    """Replace several snapshots side by side, from histories by source name."""
+
+    def write(name: str) -> Rebuilt:
+        return write_snapshot(lake, SOURCES_BY_NAME[name], histories[name])
+
+    run_concurrently(lake.spark, write, histories)

@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB's."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -48,6 +50,14 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan that Spark ends up running, after its adaptive changes."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _same_value(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float | int):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -47,6 +47,8 @@ LABELS = {
     "payment_type": ["wallet", "Wallet", "voucher", 'a,"b"\nc'],
     "product_category_name": ["toys", "Toys", "tools", "unknown", "books"],
     "product_category_name_english": ["fun", "fun", "tools", "unknown"],
+    "campaign_date": ["2022-08-28", "2022-08-30", "2022-09-02", "2018-11-04", "soon"],
+    "spend": ["12", "12.00", "300", "0", "-5", "free"],
     "zip_code_prefix": ["01234", "1234", "55555", "77777", "90000"],
     "state": ["AA", "AA", "aa", "BB", "CC"],
     "city": CITIES,
