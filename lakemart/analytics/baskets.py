@@ -25,66 +25,79 @@ ITERATIONS_PER_WRITE = 5
 class Baskets:
     """The distinct products of each order.
 
+    Baskets and products get numbers, which later steps shuffle much faster than ids. A number is
+    arbitrary, so it is written down before anything uses it.
+
     Attributes:
-        contents: ``order_id``, ``product_id`` and the basket's ``size``.
-        products: Per product, its ``baskets``, its ``home`` and ``home_size``, and its
+        sizes: Per order, its ``basket`` number and ``size``.
+        contents: ``basket``, ``size`` and ``product_id``.
+        products: Per product, its ``product`` number, how many ``baskets`` hold it and how many
+            of them are ``shared`` with other products, its ``home`` and ``home_size``, and its
             ``strength``: how often it meets another product.
     """
 
+    sizes: DataFrame
     contents: DataFrame
     products: DataFrame
 
     @classmethod
     def of(cls, items: DataFrame) -> Self:
         """From typed items. Repeated rows and several units of a product count once."""
-        pairs = items.select("order_id", "product_id").dropna().distinct()
+        pairs = materialize(items.select("order_id", "product_id").dropna().distinct())
         sizes = pairs.groupBy("order_id").agg(F.expr("count(*) AS size"))
-        contents = materialize(lookup(pairs, sizes, "order_id"))
+        sizes = materialize(sizes.withColumn("basket", F.monotonically_increasing_id()))
+        contents = materialize(lookup(pairs, sizes, "order_id").drop("order_id"))
         products = contents.groupBy("product_id").agg(
             F.expr("count(*) AS baskets"),
-            F.expr("max(struct(size, order_id)).order_id AS home"),
+            F.expr("count_if(size > 1) AS shared"),
+            F.expr("max_by(basket, size) AS home"),
             F.expr("max(size) AS home_size"),
             F.expr("sum(size - 1) AS strength"),
         )
-        return cls(contents, materialize(products))
+        products = materialize(products.withColumn("product", F.monotonically_increasing_id()))
+        return cls(sizes, contents, products)
 
     def partners(self, wanted: str) -> DataFrame:
-        """Each product with every ``partner`` it meets outside its home, if the pair is ``wanted``.
+        """Each product with every ``partner`` it meets outside its home, if the pair is wanted.
 
         ``elsewhere`` counts those meetings, and ``at_home`` is 1 if the home has the partner too.
         """
-        blocks = f"int(ceil(size / {BLOCK_SIZE}))"
+        blocks = f"ceil(size / {BLOCK_SIZE})"
         shared = self.contents.where("size > 1")
         visits = (
             lookup(shared, self.products.select("product_id", "home"), "product_id")
-            .where("order_id <> home")
-            .selectExpr("order_id", "product_id", "home", f"explode(sequence(1, {blocks})) AS block")
+            .where("basket <> home")
+            .selectExpr("basket", "product_id", "home", f"explode(sequence(1, {blocks})) AS block")
         )
         hosts = shared.selectExpr(
-            "order_id", "product_id AS partner", f"pmod(xxhash64(product_id), {blocks}) + 1 AS block"
-        ).withColumn("block", F.expr("int(block)"))
+            "basket", "product_id AS partner", f"pmod(xxhash64(product_id), {blocks}) + 1 AS block"
+        )
         met = (
-            spread(visits, "order_id", "block")
-            .join(spread(hosts, "order_id", "block"), ["order_id", "block"])
+            spread(visits, "basket", "block")
+            .join(hosts, ["basket", "block"])
             .where(wanted)
             .groupBy("product_id", "home", "partner")
             .agg(F.expr("count(*) AS elsewhere"))
         )
-        residents = shared.selectExpr("order_id AS home", "product_id AS partner", "1 AS at_home")
+        residents = shared.selectExpr("basket AS home", "product_id AS partner", "1 AS at_home")
         return lookup(met, residents, ["home", "partner"], "left").fillna(0, ["at_home"])
 
 
 def bought_together(items: DataFrame) -> DataFrame:
     """The pairs of products that share at least two orders, with support, confidence and lift."""
     baskets = Baskets.of(items)
-    all_baskets = baskets.contents.groupBy("size").count().selectExpr("sum(count div size)").scalar()
+    all_baskets = baskets.sizes.selectExpr("count(*)").scalar()
     pairs = (
         baskets.partners("product_id < partner")
-        .selectExpr("product_id AS product_a", "partner AS product_b", "elsewhere + at_home AS orders_both")
+        .selectExpr(
+            "product_id AS product_a", "partner AS product_b", "elsewhere + at_home AS orders_both"
+        )
         .where("orders_both >= 2")
     )
     for side in "ab":
-        counts = baskets.products.selectExpr(f"product_id AS product_{side}", f"baskets AS orders_{side}")
+        counts = baskets.products.selectExpr(
+            f"product_id AS product_{side}", f"baskets AS orders_{side}"
+        )
         pairs = lookup(pairs, counts, f"product_{side}")
     return pairs.withColumn("all_baskets", all_baskets).selectExpr(
         "product_a",
@@ -109,25 +122,25 @@ def product_pagerank(items: DataFrame, iterations: int = 20, damping: float = 0.
     products = baskets.products.where("strength > 0")
     even_share = 1 / max(products.count(), 1)
 
-    shared = baskets.contents.where("size > 1")
-    private = shared.groupBy("product_id").agg(F.expr("-count(*) AS draws"))
-    links = shared.selectExpr("product_id", "'o' || order_id AS basket", "1L AS draws").unionByName(
-        private.selectExpr("*", "'p' || product_id AS basket")
+    shared = lookup(baskets.contents.where("size > 1"), products, "product_id")
+    private = products.selectExpr(
+        "product", "strength", "-1 - product AS basket", "-shared AS draws"
     )
-    links = materialize(lookup(links, products.select("product_id", "strength"), "product_id"))
+    links = shared.selectExpr("product", "strength", "basket", "1L AS draws").unionByName(private)
+    links = materialize(links)
 
-    scores = products.selectExpr("product_id", f"{even_share}D AS score")
-    next_score = F.expr(f"{(1 - damping) * even_share}D + {damping}D * sum(held * draws) AS score")
+    scores = products.selectExpr("product", f"{even_share}D AS score")
+    paid_in = F.expr("sum(score / strength) AS held")
+    drawn = F.expr(f"{(1 - damping) * even_share}D + {damping}D * sum(held * draws) AS score")
     for done in range(1, iterations + 1):
-        held = lookup(links, scores, "product_id").groupBy("basket")
-        held = held.agg(F.expr("sum(score / strength) AS held"))
-        scores = lookup(links, held, "basket").groupBy("product_id").agg(next_score)
+        held = lookup(links, scores, "product").groupBy("basket").agg(paid_in)
+        scores = lookup(links, held, "basket").groupBy("product").agg(drawn)
         if done % ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
 
     beyond_home = baskets.partners("product_id <> partner").where("at_home = 0")
     return (
         products.join(beyond_home.groupBy("product_id").count(), "product_id", "left")
-        .join(scores, "product_id")
+        .join(scores, "product")
         .selectExpr("product_id", "home_size - 1 + coalesce(count, 0) AS neighbours", "score")
     )

@@ -69,7 +69,9 @@ def rfm_scores(buyers: DataFrame) -> DataFrame:
         for step in range(1, RFM_GRADES)
     }
     measures = ", ".join(f"'{name}', bigint({measure})" for name, measure in RFM_MEASURES.items())
-    counts = buyers.selectExpr(f"explode(map({measures})) AS (score, value)").groupBy("score", "value")
+    counts = buyers.selectExpr(
+        f"explode(map({measures})) AS (score, value)"
+    ).groupBy("score", "value")
     cuts = values_at(counts.count(), ["score"], "value", cut_offs, bucket_width=4096).selectExpr(
         f"map_from_entries(collect_list(struct(score, array({', '.join(cut_offs)}))))"
     )
@@ -137,4 +139,6 @@ def identity_groups(customer_versions: DataFrame) -> DataFrame:
     groups = members.groupBy("group_id").agg(
         F.expr("count(*) AS group_size"), F.expr("sum(anchored_accounts) AS group_accounts")
     )
-    return lookup(members, groups, "group_id").select(PERSON, "group_id", "group_size", "group_accounts")
+    return lookup(members, groups, "group_id").select(
+        PERSON, "group_id", "group_size", "group_accounts"
+    )

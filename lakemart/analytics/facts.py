@@ -43,7 +43,10 @@ def order_facts(
         "order_status",
         "customer_unique_id",
         "customer_state",
-        *(f"coalesce({name}, 0) AS {name}" for name in ("item_count", "seller_count", "revenue", "paid")),
+        *(
+            f"coalesce({name}, 0) AS {name}"
+            for name in ("item_count", "seller_count", "revenue", "paid")
+        ),
         "points / scored AS avg_review_score",
         "delivery_days",
         "is_late",

@@ -22,6 +22,8 @@ STAGES = {
 # Each band of delay, with the most days after the estimate that it covers.
 DELAY_BANDS = {"on_time": 0, "late_0_3": 3, "late_3_7": 7}
 
+_NEVER = "DATE '9999-01-01'"
+
 
 def stage_times(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The mean, exact median and exact 90th percentile of each stage, per customer state."""
@@ -64,7 +66,7 @@ def open_order_backlog(order_versions: DataFrame) -> DataFrame:
     latest = last_arrival(order_versions.where("order_id IS NOT NULL"), ["order_id"])
     spans = dated(latest.where(NOT_ABANDONED)).selectExpr(
         "order_purchase_date AS opens",
-        "greatest(opens, coalesce(date(order_delivered_customer_date), DATE '9999-01-01')) AS closes",
+        f"greatest(opens, coalesce(date(order_delivered_customer_date), {_NEVER})) AS closes",
         "greatest(opens, least(date(order_estimated_delivery_date), closes)) AS falls_due",
     )
     events = "opens, 1, 0, falls_due, 0, 1, closes, -1, -1"
@@ -90,7 +92,8 @@ def open_order_backlog(order_versions: DataFrame) -> DataFrame:
 def review_score_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Review scores by how long after its estimate the order was delivered."""
     bands = " ".join(
-        f"WHEN delay <= {days * SECONDS_PER_DAY} THEN '{band}'" for band, days in DELAY_BANDS.items()
+        f"WHEN delay <= {days * SECONDS_PER_DAY} THEN '{band}'"
+        for band, days in DELAY_BANDS.items()
     )
     delay_band = f"""CASE WHEN order_delivered_customer_date IS NULL THEN 'undelivered'
         WHEN delay IS NULL THEN 'no_estimate' {bands} ELSE 'late_over_7' END AS delay_band"""

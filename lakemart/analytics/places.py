@@ -20,54 +20,44 @@ def zip_positions(geolocation: DataFrame) -> DataFrame:
 
     Medians, unlike means, are not dragged away by the swapped and zeroed points in the feed.
     """
-    coordinates = (
-        _usable_points(geolocation)
-        .selectExpr("zip_prefix", "posexplode(array(lat, lng)) AS (axis, degrees)")
-        .groupBy("zip_prefix", "axis", "degrees")
-        .count()
-    )
+    counts = _value_counts(geolocation, "geolocation_lat", "geolocation_lng")
     medians = values_at(
-        coordinates, ["zip_prefix", "axis"], "degrees", {"middle": MEDIAN}, COORDINATE_BUCKET_DEGREES
+        counts, ["zip_prefix", "field"], "value", {"middle": MEDIAN}, COORDINATE_BUCKET_DEGREES
     )
     return medians.groupBy("zip_prefix").agg(
         F.expr("max(n) AS points"),
-        F.expr("max(middle) FILTER (WHERE axis = 0) AS lat"),
-        F.expr("max(middle) FILTER (WHERE axis = 1) AS lng"),
+        F.expr("max(middle) FILTER (WHERE field = 0) AS lat"),
+        F.expr("max(middle) FILTER (WHERE field = 1) AS lng"),
     )
 
 
 def zip_locations(geolocation: DataFrame) -> DataFrame:
     """:func:`zip_positions` with the city and the state that most of the points name."""
-    mentions = (
-        _usable_points(geolocation)
-        .selectExpr("zip_prefix", "posexplode(array(city, state)) AS (field, name)")
-        .where("name IS NOT NULL")
-        .groupBy("zip_prefix", "field", "name")
-        .count()
-    )
+    mentions = _value_counts(geolocation, "geolocation_city", "geolocation_state")
     names = mentions.groupBy("zip_prefix").agg(
-        F.expr("min_by(name, struct(-count, name)) FILTER (WHERE field = 0) AS city"),
-        F.expr("min_by(name, struct(-count, name)) FILTER (WHERE field = 1) AS state"),
+        F.expr("min_by(value, struct(-count, value)) FILTER (WHERE field = 0) AS city"),
+        F.expr("min_by(value, struct(-count, value)) FILTER (WHERE field = 1) AS state"),
     )
     return zip_positions(geolocation).join(names, "zip_prefix", "left")
 
 
 def with_position(parties: DataFrame, role: str, positions: DataFrame) -> DataFrame:
     """Customers or sellers, by ``role``, as id, state, ``<role>_lat`` and ``<role>_lng``."""
-    addressed = parties.selectExpr(f"{role}_id", f"{role}_state", f"{role}_zip_code_prefix AS zip_prefix")
+    addressed = parties.selectExpr(
+        f"{role}_id", f"{role}_state", f"{role}_zip_code_prefix AS zip_prefix"
+    )
     return lookup(addressed, positions, "zip_prefix", "left").selectExpr(
         f"{role}_id", f"{role}_state", f"lat AS {role}_lat", f"lng AS {role}_lng"
     )
 
 
-def shipped_items(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame, positions: DataFrame
+def with_distance(
+    shipments: DataFrame, origins: DataFrame, addressed_orders: DataFrame
 ) -> DataFrame:
-    """The items of the given orders, with both ends of their way and its ``distance_km``."""
-    destinations = lookup(orders, with_position(customers, "customer", positions), "customer_id", "left")
-    origins = lookup(items, with_position(sellers, "seller", positions), "seller_id", "left")
+    """Join rows per order and seller to both ends of their way, and add its ``distance_km``."""
     distance = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
-    return lookup(origins, destinations, "order_id").withColumn("distance_km", distance)
+    sent = lookup(shipments, origins, "seller_id", "left")
+    return lookup(sent, addressed_orders, "order_id").withColumn("distance_km", distance)
 
 
 def delivery_by_distance(
@@ -80,15 +70,22 @@ def delivery_by_distance(
 ) -> DataFrame:
     """Freight, delivery days and lateness of delivered items, by how far they travelled."""
     positions = materialize(zip_positions(geolocation))
+    destinations = with_position(customers, "customer", positions)
+    addressed = lookup(delivered(orders), destinations, "customer_id", "left")
+    shipments = items.groupBy("order_id", "seller_id").agg(
+        F.expr("count(*) AS units"),
+        F.expr("count(freight_value) AS charged"),
+        F.expr("sum(freight_value) AS freight"),
+    )
     return (
-        shipped_items(items, delivered(orders), customers, sellers, positions)
+        with_distance(shipments, with_position(sellers, "seller", positions), addressed)
         .groupBy(F.expr(f"int(floor(distance_km / {band_km})) * {band_km} AS band_km"))
         .agg(
-            F.expr("count(*) AS units"),
-            F.expr("avg(distance_km) AS avg_distance_km"),
-            F.expr("avg(freight_value) AS avg_freight"),
-            mean_days("delivery_seconds").alias("avg_delivery_days"),
-            F.expr("avg(int(is_late)) AS late_rate"),
+            F.expr("sum(units) AS units"),
+            F.expr("sum(distance_km * units) / sum(units) AS avg_distance_km"),
+            F.expr("try_divide(sum(freight), sum(charged)) AS avg_freight"),
+            mean_days("delivery_seconds", weight="units").alias("avg_delivery_days"),
+            F.expr("sum(if(is_late, units, 0)) / sum(units) AS late_rate"),
         )
     )
 
@@ -113,9 +110,11 @@ def sellers_within_reach(
     )
 
 
-def _usable_points(geolocation: DataFrame) -> DataFrame:
-    points = geolocation.selectExpr(
-        "geolocation_zip_code_prefix AS zip_prefix",
-        *(f"geolocation_{name} AS {name}" for name in ("lat", "lng", "city", "state")),
-    )
-    return points.where("zip_prefix IS NOT NULL AND abs(lat) <= 90 AND abs(lng) <= 180")
+def _value_counts(geolocation: DataFrame, *values: str) -> DataFrame:
+    """How often each zip prefix's points on the globe have each value of the numbered fields."""
+    usable = """geolocation_zip_code_prefix IS NOT NULL
+        AND abs(geolocation_lat) <= 90 AND abs(geolocation_lng) <= 180"""
+    # As a filter, the condition would be pushed below the typing, which then ran twice.
+    fields = f"posexplode(if({usable}, array({', '.join(values)}), NULL)) AS (field, value)"
+    points = geolocation.selectExpr("geolocation_zip_code_prefix AS zip_prefix", fields)
+    return points.where("value IS NOT NULL").groupBy("zip_prefix", "field", "value").count()

@@ -28,20 +28,23 @@ def revenue_by_category_month(
     items: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """Units, orders and revenue per month and category. A failed lookup never loses revenue."""
-    labelled = lookup(with_item_total(items), category_labels(products, categories), "product_id", "left")
+    labels = category_labels(products, categories)
+    per_order = (
+        lookup(with_item_total(items), labels, "product_id", "left")
+        .groupBy("order_id", F.expr(f"coalesce(category, '{UNKNOWN_CATEGORY}') AS category"))
+        .agg(F.expr("count(*) AS units"), F.expr("sum(item_total) AS revenue"))
+    )
     return (
-        lookup(labelled, order_days(orders), "order_id")
-        .groupBy(
-            F.expr("trunc(order_purchase_date, 'month') AS purchase_month"),
-            F.expr(f"coalesce(category, '{UNKNOWN_CATEGORY}') AS category"),
-        )
+        per_order.join(order_days(orders), "order_id")
+        .groupBy(F.expr("trunc(order_purchase_date, 'month') AS purchase_month"), "category")
         .agg(
-            F.expr("count(*) AS units"),
-            F.expr("count(DISTINCT order_id) AS orders"),
-            F.expr("coalesce(sum(item_total), 0) AS revenue"),
+            F.expr("sum(units) AS units"),
+            F.expr("count(*) AS orders"),
+            F.expr("coalesce(sum(revenue), 0) AS revenue"),
         )
         .selectExpr("*", "sum(revenue) OVER (PARTITION BY purchase_month) AS of_month")
-        .withColumns({"revenue": F.expr("double(revenue)"), "revenue_share": share("revenue", "of_month")})
+        .withColumn("revenue_share", share("revenue", "of_month"))
+        .withColumn("revenue", F.expr("double(revenue)"))
         .drop("of_month")
     )
 

@@ -37,7 +37,9 @@ def seller_scorecard(
         )
     )
     measures = scores.drop("seller_id").columns
-    return scores.join(sellers, "seller_id", "left").selectExpr("seller_id", "seller_state", *measures)
+    return scores.join(sellers, "seller_id", "left").selectExpr(
+        "seller_id", "seller_state", *measures
+    )
 
 
 def shipping_lanes(

@@ -6,7 +6,9 @@ WITH purchases AS (
     FROM {{ customer_orders }}
     WHERE order_purchase_date IS NOT NULL AND customer_unique_id IS NOT NULL
 ), cohorts AS (
-    SELECT cohort_month, count(DISTINCT customer_unique_id) AS cohort_size FROM purchases GROUP BY ALL
+    SELECT cohort_month, count(DISTINCT customer_unique_id) AS cohort_size
+    FROM purchases
+    GROUP BY ALL
 )
 SELECT cohort_month,
        CAST(date_diff('month', cohort_month, order_purchase_date) AS INTEGER) AS months_since,

@@ -56,7 +56,7 @@ STREAMS = {
 def run(lake: Lake, options: Options) -> dict:
     """Take a folder of CSV files through Bronze, Silver and Gold, or run one of these stages."""
     if options.stage == "silver":
-        return {"silver": silver.rebuild_all(lake)}
+        return {"silver": consolidate(lake, options)}
     if options.stage == "gold":
         return {"gold": publish(lake, options)}
     if not options.source_dir:
@@ -101,7 +101,10 @@ def import_history(lake: Lake, options: Options) -> dict:
 
 def consolidate(lake: Lake, options: Options) -> dict:
     """Rebuild Silver snapshots from all Bronze history."""
-    return silver.rebuild_all(lake, _sources(options))
+    return {
+        name: {"bronze_rows": rebuilt.bronze_rows, "silver_rows": rebuilt.silver_rows}
+        for name, rebuilt in silver.rebuild_all(lake, _sources(options)).items()
+    }
 
 
 def publish(lake: Lake, options: Options) -> dict:
@@ -180,7 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
     def add(command: Command, *shared: Callable, **details: Any) -> argparse.ArgumentParser:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         sub = commands.add_parser(name, help=summary, description=summary, **details)
-        sub.set_defaults(command=command)
+        sub.set_defaults(command=command, source=None)
         sub.add_argument("--lake", required=True, help="the lake's root folder")
         for add_options in shared:
             add_options(sub)

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 # Every Unicode white space character. Spark's own trim removes only the plain space.
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-
-# The same as escapes, which mean the same in a SQL string and in a regular expression.
-ESCAPED_WHITESPACE = "".join(f"\\u{ord(character):04x}" for character in WHITESPACE)
+_ESCAPED_WHITESPACE = "".join(f"\\u{ord(character):04x}" for character in WHITESPACE)
 
 
 def quoted(name: str) -> str:
@@ -20,12 +18,15 @@ def quoted(name: str) -> str:
 
 def strip_sql(name: str) -> str:
     """:func:`strip` as SQL, for use inside a larger expression."""
-    return f"btrim({quoted(name)}, '{ESCAPED_WHITESPACE}')"
+    return f"btrim({quoted(name)}, '{_ESCAPED_WHITESPACE}')"
 
 
 def strip(name: str) -> Column:
     """The text without leading and trailing white space. Case stays; blank becomes empty."""
-    return F.expr(strip_sql(name))
+    # btrim is slow, so values that start and end with a visible ASCII character bypass it.
+    text, last = quoted(name), f"substr(binary({quoted(name)}), -1)"
+    bare = f"{text} >= '!' AND {text} < '~' AND {last} > X'20' AND {last} < X'7F'"
+    return F.expr(f"if({bare}, {text}, {strip_sql(name)})")
 
 
 def fold(name: str) -> Column:

@@ -52,7 +52,9 @@ class Increment:
 
     def new_rows(self, history: DataFrame) -> DataFrame:
         recent = history.where(f"ingestion_date >= DATE '{self.first_partition}'")
-        return self.rows_so_far(recent).where(F.col("ingestion_timestamp") >= wall_clock(self.since))
+        return self.rows_so_far(recent).where(
+            F.col("ingestion_timestamp") >= wall_clock(self.since)
+        )
 
     def earlier_rows(self, history: DataFrame) -> DataFrame:
         return history.where(F.col("ingestion_timestamp") < wall_clock(self.since))

@@ -49,7 +49,9 @@ def merge_new_orders(lake: Lake, history: DataFrame, before: datetime | None = N
     return table.upsert(numbered, **increment.progress)
 
 
-def refresh_current_orders(lake: Lake, history: DataFrame, before: datetime | None = None) -> Version:
+def refresh_current_orders(
+    lake: Lake, history: DataFrame, before: datetime | None = None
+) -> Version:
     """Upsert the loads that the table of current orders has not merged yet."""
     merged = current_orders(lake).latest()
     if not (increment := Increment.after(merged, [history], before)):

@@ -36,7 +36,9 @@ def aov_by_day(items: DataFrame, orders: DataFrame) -> DataFrame:
         order_days(orders)
         .join(order_totals(items), "order_id", "left")
         .groupBy("order_purchase_date")
-        .agg(F.expr("double(sum(revenue)) AS revenue"), F.expr("count(DISTINCT order_id) AS orders"))
+        .agg(
+            F.expr("double(sum(revenue)) AS revenue"), F.expr("count(DISTINCT order_id) AS orders")
+        )
         .where("revenue IS NOT NULL")
         .selectExpr("*", "try_divide(revenue, orders) AS aov")
         .orderBy("order_purchase_date")

@@ -1,11 +1,12 @@
 """Customers, orders and deliveries per customer state."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lakemart.functions.times import mean_days
+from lakemart.functions.times import in_days
 from lakemart.marts.measures import delivered
-from lakemart.operators.combine import lookup
+
+_DISTINCT_ORDERS = "sum(own_orders) + count(DISTINCT shared_id)"
 
 
 def customers_by_state(customers: DataFrame) -> DataFrame:
@@ -21,9 +22,8 @@ def customers_by_state(customers: DataFrame) -> DataFrame:
 def orders_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct orders per state. An account seen in two states has its orders in both."""
     return (
-        lookup(orders, _account_states(customers), "customer_id")
-        .groupBy("customer_state")
-        .agg(F.expr("count(DISTINCT order_id) AS orders_count"))
+        _accounts_by_state(orders.select("order_id", "customer_id"), customers)
+        .agg(F.expr(f"{_DISTINCT_ORDERS} AS orders_count"))
         .orderBy(F.desc("orders_count"), "customer_state")
     )
 
@@ -33,22 +33,47 @@ def delivery_kpis_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame
 
     The two means weigh an order by how often its customer row was loaded; the count does not.
     """
+    deliveries = delivered(orders).selectExpr(
+        "order_id", "customer_id", "1 AS rows", "delivery_seconds", "int(is_late) AS late"
+    )
+    seconds = "double(sum(delivery_seconds * copies)) / sum(double(rows) * copies)"
     return (
-        lookup(delivered(orders), _account_states(customers), "customer_id")
-        .groupBy("customer_state")
+        _accounts_by_state(deliveries, customers)
         .agg(
-            F.expr("count(DISTINCT order_id) AS delivered_orders"),
-            mean_days("delivery_seconds", weight="copies").alias("avg_delivery_days"),
-            F.expr("sum(if(is_late, copies, 0)) / sum(copies) AS late_rate"),
+            F.expr(f"{_DISTINCT_ORDERS} AS delivered_orders"),
+            in_days(seconds).alias("avg_delivery_days"),
+            F.expr("sum(double(late) * copies) / sum(double(rows) * copies) AS late_rate"),
         )
         .orderBy(F.desc("delivered_orders"), "customer_state")
     )
 
 
-def _account_states(customers: DataFrame) -> DataFrame:
-    """Repeated customer rows as one row with a weight, so that a join never multiplies them."""
-    return (
+def _accounts_by_state(orders: DataFrame, customers: DataFrame) -> GroupedData:
+    """Each account's order totals under every state it has, with the ``copies`` of that row.
+
+    Both sides are added up before they meet, so an account with many orders and many customer
+    rows never yields their product. Counts of accounts can be added up only for order ids that
+    belong to one account. The rare id that, differently padded, came under several is passed on
+    as ``shared_id``, to be counted distinctly.
+    """
+    measures = orders.drop("order_id", "customer_id").columns
+    copies = "OVER (PARTITION BY order_id ORDER BY customer_id"
+    everywhere = f"{copies} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    accounts = (
+        orders.selectExpr(
+            "*",
+            f"row_number() {copies}) = 1 AS is_first",
+            f"min(customer_id) {everywhere} <> max(customer_id) {everywhere} AS is_shared",
+        )
+        .groupBy("customer_id", F.expr("if(is_shared, order_id, NULL) AS shared_id"))
+        .agg(
+            F.expr("count(order_id) FILTER (WHERE is_first AND NOT is_shared) AS own_orders"),
+            *(F.expr(f"sum({name}) AS {name}") for name in measures),
+        )
+    )
+    states = (
         customers.where("customer_state IS NOT NULL")
         .groupBy("customer_id", "customer_state")
         .agg(F.expr("count(*) AS copies"))
     )
+    return accounts.join(states, "customer_id").groupBy("customer_state")

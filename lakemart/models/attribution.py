@@ -75,26 +75,23 @@ def attribute_revenue(spend: DataFrame, daily_revenue: DataFrame) -> DataFrame:
         _fit_returns(_panel(sales, exposure, len(names) + 1), len(names) + 1),
         "term int, return_per_spend double, return_std_error double",
     )
-    return (
+    claims = (
         exposure.groupBy("day", "channel", "term")
         .agg(F.expr("sum(spent) AS spend"), F.expr("sum(effective) AS effective"))
         .join(returns, "term")
         .join(sales.groupBy("day").agg(F.expr("sum(revenue) AS revenue")), "day", "left")
-        .selectExpr(
-            "day AS revenue_date",
-            "channel",
-            "spend",
-            "greatest(revenue, 0) AS day_revenue",
-            "effective * return_per_spend AS claimed",
-            "return_per_spend",
-            "return_std_error",
-        )
-        # Together the channels are never credited with more than the day has earned.
-        .withColumn(
-            "claimed",
-            F.expr("claimed * least(try_divide(day_revenue, sum(claimed) OVER (PARTITION BY revenue_date)), 1)"),
-        )
-        .withColumnRenamed("claimed", "attributed_revenue")
+        .selectExpr("*", "effective * return_per_spend AS claim", "greatest(revenue, 0) AS earned")
+    )
+    # Together the channels are never credited with more than the day has earned.
+    granted = "least(try_divide(earned, sum(claim) OVER (PARTITION BY day)), 1)"
+    return claims.selectExpr(
+        "day AS revenue_date",
+        "channel",
+        "spend",
+        "earned AS day_revenue",
+        f"claim * {granted} AS attributed_revenue",
+        "return_per_spend",
+        "return_std_error",
     )
 
 
@@ -104,7 +101,9 @@ def _panel(sales: DataFrame, exposure: DataFrame, terms: int) -> DataFrame:
     Spend without a target state reaches each state in proportion to its ``share`` of all revenue.
     """
     states = sales.groupBy("state").agg(
-        F.expr("sum(revenue) AS size"), F.expr("min(day) AS first_day"), F.expr("max(day) AS last_day")
+        F.expr("sum(revenue) AS size"), F.expr("min(day) AS first_day"), F.expr(
+            "max(day) AS last_day"
+        )
     )
     states = states.where("size > 0")
     calendar = (
@@ -113,17 +112,21 @@ def _panel(sales: DataFrame, exposure: DataFrame, terms: int) -> DataFrame:
         .selectExpr("state", "share", "date_add(first_day, step) AS day")
     )
     by_term = ", ".join(f"sum(if(term = {term}, effective, 0))" for term in range(terms))
-    reached = exposure.groupBy("state", "day").agg(F.expr(f"array({by_term}) AS targeted"))
+    reached = exposure.groupBy("state", "day").agg(F.expr(f"array({by_term}) AS aimed"))
     panel = (
         calendar.join(sales, ["state", "day"], "left")
         .join(reached, ["state", "day"], "left")
-        .join(reached.where("state IS NULL").selectExpr("day", "targeted AS untargeted"), "day", "left")
+        .join(
+            reached.where("state IS NULL").selectExpr("day", "aimed AS general"),
+            "day",
+            "left",
+        )
         .selectExpr(
             "state",
             "share",
             "day",
             *(
-                f"coalesce(targeted[{term}], 0) + share * coalesce(untargeted[{term}], 0) AS v{term}"
+                f"coalesce(aimed[{term}], 0) + share * coalesce(general[{term}], 0) AS v{term}"
                 for term in range(terms)
             ),
             f"coalesce(revenue, 0) AS v{terms}",
@@ -131,7 +134,9 @@ def _panel(sales: DataFrame, exposure: DataFrame, terms: int) -> DataFrame:
     )
     for period in ("weekday(day)", "trunc(day, 'month')"):
         baseline = f"OVER (PARTITION BY state, {period})"
-        panel = panel.withColumns({f"v{at}": F.expr(f"v{at} - avg(v{at}) {baseline}") for at in range(terms + 1)})
+        panel = panel.withColumns(
+            {f"v{at}": F.expr(f"v{at} - avg(v{at}) {baseline}") for at in range(terms + 1)}
+        )
     return panel
 
 
@@ -158,4 +163,6 @@ def _fit_returns(panel: DataFrame, terms: int) -> list[tuple[int, float, float |
 
     unexplained = max(moments[-1, -1] - 2 * returns @ covariance + returns @ gram @ returns, 0)
     errors = np.sqrt(np.abs(np.diag(np.linalg.pinv(gram))) * unexplained / max(rows - terms, 1))
-    return [(term, returns[term], errors[term] if term in varying else None) for term in range(terms)]
+    return [
+        (term, returns[term], errors[term] if term in varying else None) for term in range(terms)
+    ]

@@ -10,8 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.analytics.places import with_position, zip_positions
-from lakemart.functions.geo import great_circle_km
+from lakemart.analytics.places import with_distance, with_position, zip_positions
 from lakemart.functions.times import SECONDS_PER_DAY, elapsed_seconds
 from lakemart.marts.measures import dated, with_delivery
 from lakemart.operators.combine import lookup
@@ -152,7 +151,10 @@ def _timed(orders: DataFrame, cutoff: date) -> DataFrame:
             f"order_purchase_date < DATE '{cutoff}' AS in_past",
             "order_estimated_delivery_date IS NOT NULL AS has_estimate",
             "weekofyear(order_purchase_date) AS week",
-            *(f"if({name} >= 0, log1p(double({name}) / {SECONDS_PER_DAY}), NULL) AS {name}" for name in spans),
+            *(
+                f"if({name} >= 0, log1p(double({name}) / {SECONDS_PER_DAY}), NULL) AS {name}"
+                for name in spans
+            ),
         )
     )
 
@@ -169,11 +171,8 @@ def _shipments(
         .groupBy("order_id", "seller_id")
         .agg(F.expr("sum(grams) AS grams"))
     )
-    distance = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
-    return (
-        lookup(lookup(packed, origins, "seller_id", "left"), orders, "order_id")
-        .withColumn("distance_km", distance)
-        .selectExpr("order_id", "seller_id", "in_past", "handling", "grams", "distance_km")
+    return with_distance(packed, origins, orders).selectExpr(
+        "order_id", "seller_id", "in_past", "handling", "grams", "distance_km"
     )
 
 
@@ -182,10 +181,17 @@ def _with_track_record(
 ) -> DataFrame:
     """Add how far the other past rows of each row's group lie above the mean, per measure."""
     past = (rows if learn_from is None else learn_from).where("in_past")
-    means = past.selectExpr(*(f"coalesce(avg({each}), 0) AS {each}" for each in measures.values())).first()
-    excess = {name: f"if(in_past, {each} - {means[each]}D, NULL)" for name, each in measures.items()}
+    means = past.selectExpr(
+        *(f"coalesce(avg({each}), 0) AS {each}" for each in measures.values())
+    ).first()
+    excess = {
+        name: f"if(in_past, {each} - {means[each]}D, NULL)" for name, each in measures.items()
+    }
     records = past.groupBy(group).agg(
-        *(F.expr(f"struct(sum({own}) AS sum, count({own}) AS rows) AS {name}") for name, own in excess.items())
+        *(
+            F.expr(f"struct(sum({own}) AS sum, count({own}) AS rows) AS {name}")
+            for name, own in excess.items()
+        )
     )
     return lookup(rows, records, group, "left").withColumns(
         {

@@ -13,6 +13,9 @@ from lakemart.operators.calendar import fill_gaps
 
 TREND_WEEKS = 26
 
+# In the fit, a sales event or a freak order counts for no more than this many ordinary days.
+PEAK_FACTOR = 3
+
 # A day this long before the cutoff counts half as much towards a state's share.
 SHARE_HALF_LIFE_DAYS = 90
 
@@ -23,7 +26,9 @@ def forecast_revenue(daily: DataFrame, cutoff: date, days: int = 28) -> DataFram
     Args:
         daily: ``revenue`` per ``customer_state`` and ``day``. It is read several times.
     """
-    series = daily.where("customer_state IS NOT NULL").selectExpr("*", f"datediff(day, DATE '{cutoff}') AS step")
+    series = daily.where("customer_state IS NOT NULL").selectExpr(
+        "*", f"datediff(day, DATE '{cutoff}') AS step"
+    )
     past = series.where("step < 0")
     weights = past.groupBy("customer_state").agg(
         F.expr(f"greatest(sum(revenue * pow(2, step / {SHARE_HALF_LIFE_DAYS})), 0) AS weight")
@@ -53,12 +58,20 @@ def forecast_revenue(daily: DataFrame, cutoff: date, days: int = 28) -> DataFram
 def _trend_and_rhythm(past: DataFrame, cutoff: date) -> DataFrame:
     """One struct: the total's ``level`` at the cutoff, its ``slope``, and a factor per weekday."""
     recent = past.where(f"step >= {-7 * TREND_WEEKS}").select("day", "revenue")
-    eve = past.sparkSession.range(1).selectExpr(f"date_sub(DATE '{cutoff}', 1) AS day", "0D AS revenue")
-    totals = recent.unionByName(eve).groupBy("day").agg(F.expr("greatest(sum(revenue), 0) AS revenue"))
+    eve = past.sparkSession.range(1).selectExpr(
+        f"date_sub(DATE '{cutoff}', 1) AS day", "0D AS revenue"
+    )
+    totals = recent.unionByName(eve).groupBy("day").agg(
+        F.expr("greatest(sum(revenue), 0) AS revenue")
+    )
     factors = (
         fill_gaps(totals, "day")
-        .selectExpr("revenue", f"datediff(day, DATE '{cutoff}') AS step", "pmod(step, 7) AS weekday")
-        .selectExpr("*", "try_divide(avg(revenue) OVER (PARTITION BY weekday), avg(revenue) OVER ()) AS factor")
+        .selectExpr(
+            f"least(revenue, {PEAK_FACTOR} * median(nullif(revenue, 0)) OVER ()) AS revenue",
+            f"datediff(day, DATE '{cutoff}') AS step",
+        )
+        .selectExpr("*", "pmod(step, 7) AS weekday", "avg(revenue) OVER () AS mean")
+        .selectExpr("*", "try_divide(avg(revenue) OVER (PARTITION BY weekday), mean) AS factor")
     )
     # A slope from only a few weeks is mostly noise, so it is trusted in step with the history.
     slope = f"coalesce(regr_slope(try_divide(revenue, factor), step), 0) * count(*) / {7 * TREND_WEEKS}"

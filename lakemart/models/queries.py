@@ -47,7 +47,8 @@ def review_complaint_model(spark: SparkSession, data_dir: str, cutoff: date = CU
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes of review comments, with their share and score per month and product category."""
     reviews, items, products = keyed_tables(spark, data_dir, REVIEWS, ITEMS, PRODUCTS)
-    return comments.topic_trends(comments.commented_reviews(reviews), items, products)
+    themed = comments.assign_topics(comments.commented_reviews(reviews))
+    return comments.topic_trends(themed, items, products)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +57,16 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.customer_segments(buyers)
 
 
-def revenue_forecast_by_state(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def revenue_forecast_by_state(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
+) -> DataFrame:
     """Each state's forecast and actual revenue on the 28 days from the cutoff on."""
     daily = state_revenue_by_day(*keyed_tables(spark, data_dir, ITEMS, ORDERS, CUSTOMERS))
     return forecast.forecast_revenue(materialize(daily), cutoff)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """For each person who bought before the cutoff, ten products they had not bought, best first."""
+    """For each person who bought before the cutoff, the ten best products still new to them."""
     inputs = keyed_tables(spark, data_dir, ITEMS, ORDERS, CUSTOMERS, PRODUCTS)
     return recommendations.recommend(recommendations.purchases_before(*inputs, cutoff))
 

@@ -35,15 +35,16 @@ def purchases_before(
     buyers = lookup(past, account_holders(customers), "customer_id").selectExpr("order_id", PERSON)
     bought = lookup(items.where("product_id IS NOT NULL"), buyers, "order_id")
     categories = products.selectExpr("product_id", "product_category_name AS category")
-    return lookup(bought.selectExpr(PERSON, "product_id").distinct(), categories, "product_id", "left")
+    return lookup(
+        bought.selectExpr(PERSON, "product_id").distinct(), categories, "product_id", "left"
+    )
 
 
 def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` likeliest products that each person has not bought, or all that remain."""
     purchases = materialize(purchases)
-    shelved = purchases.selectExpr(
-        PERSON, "product_id", "explode(array_compact(array('all', 'category ' || category))) AS shelf"
-    )
+    both_shelves = "explode(array_compact(array('all', 'category ' || category))) AS shelf"
+    shelved = purchases.selectExpr(PERSON, "product_id", both_shelves)
     popularity = shelved.groupBy("shelf", "product_id").agg(F.expr("count(*) AS buyers"))
     shelves = SlicedRows.of(popularity, ["shelf"], [F.desc("buyers"), "product_id"])
     volumes = shelves.rows().groupBy("shelf").agg(
@@ -58,9 +59,8 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
         f"least(count + {count}, stocked) AS depth",
     )
     stretches = visits.selectExpr("*", f"explode(sequence(1, depth, {STRETCH})) AS start")
-    places = spread(stretches, PERSON, "shelf", "start").selectExpr(
-        PERSON, "shelf", "liking", f"explode(sequence(start, least(start + {STRETCH - 1}, depth))) AS place"
-    )
+    each_place = f"explode(sequence(start, least(start + {STRETCH - 1}, depth))) AS place"
+    places = spread(stretches, PERSON, "shelf", "start").selectExpr("*", each_place)
     best_first = f"PARTITION BY {PERSON} ORDER BY score DESC, product_id"
     return (
         lookup(places, shelves.with_running_totals({"place": "1L"}).rows(), ["shelf", "place"])

@@ -18,7 +18,10 @@ def customer_segments(buyers: DataFrame, segments: int = 5) -> DataFrame:
     logs = {name: f"log1p(greatest({name}, 0))" for name in MEASURES}
     scales = buyers.selectExpr(
         "count(*) AS persons",
-        *(f"struct(avg({log}) AS mean, stddev_pop({log}) AS spread) AS {name}" for name, log in logs.items()),
+        *(
+            f"struct(avg({log}) AS mean, stddev_pop({log}) AS spread) AS {name}"
+            for name, log in logs.items()
+        ),
     ).first()
     if not scales.persons:
         return buyers.selectExpr(PERSON, *MEASURES, "0 AS segment")
@@ -33,4 +36,6 @@ def customer_segments(buyers: DataFrame, segments: int = 5) -> DataFrame:
     model = KMeans(k=segments, maxIter=20, tol=0.01, seed=7).fit(points)
     spends = [(centre[-1], number) for number, centre in enumerate(model.clusterCenters())]
     places = ", ".join(str(sorted(spends).index(each)) for each in spends)
-    return model.transform(points).selectExpr(PERSON, *MEASURES, f"array({places})[prediction] AS segment")
+    return model.transform(points).selectExpr(
+        PERSON, *MEASURES, f"array({places})[prediction] AS segment"
+    )

@@ -44,7 +44,11 @@ def _join_lower_neighbours(links: DataFrame) -> DataFrame:
     """Small star: link each node, and all its lower neighbours, to the lowest of them."""
     return (
         lookup(links, _lowest_neighbours(links), "high")
-        .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved")
+        .selectExpr(
+            "if(low = lowest, high, low) AS high",
+            "lowest AS low",
+            "moved OR low <> lowest AS moved",
+        )
         .groupBy("high", "low")
         .agg(F.expr("any(moved) AS moved"))
     )

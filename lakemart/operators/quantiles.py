@@ -11,6 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def quantile(fraction: float) -> str:
     """The position of a quantile, for :func:`values_at`."""
@@ -42,10 +45,9 @@ def values_at(
         The keys, ``n`` and one double per position.
     """
     ranks = [f"{edge}({position})" for position in positions.values() for edge in ("floor", "ceil")]
+    bucket = ", ".join([*keys, f"floor(double({value}) / {bucket_width}) AS number"])
     bucketed = counts.selectExpr(
-        f"struct({', '.join([*keys, f'floor(double({value}) / {bucket_width}) AS number'])}) AS bucket",
-        f"double({value}) AS value",
-        "count",
+        f"struct({bucket}) AS bucket", f"double({value}) AS value", "count"
     )
     group = f"PARTITION BY {', '.join(f'bucket.{key}' for key in keys)}" if keys else ""
     wanted = (
@@ -61,7 +63,9 @@ def values_at(
     )
     ranked = bucketed.join(wanted, "bucket").withColumn(
         "below",
-        F.expr(f"below + sum(count) OVER (PARTITION BY bucket ORDER BY value {_UP_TO_HERE}) - count"),
+        F.expr(
+            f"below + sum(count) OVER (PARTITION BY bucket ORDER BY value {_UP_TO_HERE}) - count"
+        ),
     )
     return ranked.groupBy(*(F.expr(f"bucket.{key} AS {key}") for key in keys)).agg(
         F.expr("max(n) AS n"),
@@ -69,10 +73,6 @@ def values_at(
     )
 
 
-_UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
-
 def _holds(rank: str) -> str:
     return f"(below <= {rank} AND {rank} < below + count)"
 

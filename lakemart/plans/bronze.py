@@ -142,7 +142,9 @@ def _names_in_bronze(lake: Lake, files: Sequence[CsvFile]) -> set[tuple[str, str
     if not stored:
         return set()
     delivered = literal_table(
-        lake.spark, {(file.source, file.name) for file in files}, "source string, source_file string"
+        lake.spark, {
+            (file.source, file.name) for file in files
+        }, "source string, source_file string"
     )
     known = delivered.join(stack(stored).distinct(), ["source", "source_file"], "left_semi")
     return set(map(tuple, known.collect()))

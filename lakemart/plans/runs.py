@@ -74,7 +74,7 @@ class Run:
         if stage == "bronze":
             return self.ingest()
         if stage == "silver":
-            return silver.rebuild_all(self.lake)
+            return {name: each.silver_rows for name, each in silver.rebuild_all(self.lake).items()}
         published = gold.publish(self.lake, self.csv_twins)
         return {name: mart.row_count for name, mart in published.items()}
 
@@ -97,8 +97,12 @@ def table_sizes(lake: Lake) -> DataFrame:
     present = {place: table for place, table in tables.items() if table.folder.exists()}
     # Counting reads no column, so any schema will do and none has to be inferred.
     rows = [
-        table.read("unused int").selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", "1 AS row")
+        table.read("unused int").selectExpr(
+            f"'{layer}' AS layer", f"'{name}' AS table_name", "1 AS row"
+        )
         for (layer, name), table in present.items()
     ]
     names = literal_table(lake.spark, present, "layer string, table_name string")
-    return stack([names, *rows]).groupBy("layer", "table_name").agg(F.expr("count(row) AS row_count"))
+    return stack([names, *rows]).groupBy("layer", "table_name").agg(
+        F.expr("count(row) AS row_count")
+    )

@@ -33,10 +33,10 @@ def rebuild(lake: Lake, source: Source) -> Rebuilt:
     return write_snapshot(lake, source, lake.read_bronze(source))
 
 
-def rebuild_all(lake: Lake, sources: Sequence[Source] = SOURCES) -> dict[str, int]:
-    """Rebuild several snapshots side by side, and return the rows in each."""
+def rebuild_all(lake: Lake, sources: Sequence[Source] = SOURCES) -> dict[str, Rebuilt]:
+    """Rebuild several snapshots side by side, and return them by source name."""
     results = run_concurrently(lake.spark, lambda source: rebuild(lake, source), sources)
-    return {source.name: each.silver_rows for source, each in zip(sources, results, strict=True)}
+    return {source.name: each for source, each in zip(sources, results, strict=True)}
 
 
 def write_snapshot(lake: Lake, source: Source, history: DataFrame) -> Rebuilt:

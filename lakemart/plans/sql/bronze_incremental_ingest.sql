@@ -8,7 +8,8 @@ WITH files AS (
 ), decided AS (
     SELECT files.*, CASE
         WHEN in_bronze THEN 'in_bronze'
-        WHEN received_at > min(received_at) OVER (PARTITION BY source_name, source_file) THEN 'repeat'
+        WHEN received_at > min(received_at) OVER (PARTITION BY source_name, source_file)
+            THEN 'repeat'
         ELSE 'loaded'
     END AS action
     FROM files

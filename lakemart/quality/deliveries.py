@@ -27,8 +27,10 @@ def judge_records(records: DataFrame) -> DataFrame:
     )
     return measured.selectExpr(
         *records.columns,
-        """CASE WHEN record_text = '' THEN 'empty' WHEN NOT sound THEN 'misquoted'
-                WHEN found < expected THEN 'short' WHEN found > expected THEN 'long' END AS reason""",
+        """CASE WHEN record_text = '' THEN 'empty'
+                WHEN NOT sound THEN 'misquoted'
+                WHEN found < expected THEN 'short'
+                WHEN found > expected THEN 'long' END AS reason""",
         "if(reason IN ('short', 'long'), expected, NULL) AS expected_fields",
         "if(reason IN ('short', 'long'), found, NULL) AS found_fields",
     )

@@ -5,9 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.catalog import SOURCES_BY_NAME, Source
+from lakemart.catalog import ARRIVAL, SOURCES_BY_NAME, Source
+from lakemart.functions.casts import READERS
+from lakemart.functions.text import quoted
 from lakemart.operators.combine import lookup, stack
-from lakemart.operators.conform import has_key, keyed, typed
+from lakemart.operators.conform import keyed, typed
 from lakemart.session import run_concurrently
 from lakemart.sources.lake import Lake
 from lakemart.sources.literals import literal_table
@@ -21,15 +23,23 @@ def deduplicate(lake: Lake, source: Source, history: DataFrame) -> tuple[DataFra
     those in ``conflict`` with the row that was kept. Mere repeats of that row are just left out.
     """
     kept = lake.cleaned(f"{source.name}_keyed").write(keyed(history, source)).rows
-    content = f"struct({', '.join(source.columns)})"
-    rows = typed(history.selectExpr("*", "struct(*) AS raw"), source)
-    reason = f"""CASE WHEN NOT ({has_key(source)}) THEN 'null_key'
-                      WHEN {content} IS DISTINCT FROM kept THEN 'conflict' END AS reason"""
-    rejected = (
-        lookup(rows, kept.selectExpr(*source.business_key, f"{content} AS kept"), source.business_key, "left")
-        .selectExpr("raw.*", reason)
-        .where("reason IS NOT NULL")
+    content, arrival = (f"struct({', '.join(names)})" for names in (source.columns, ARRIVAL))
+
+    # Only the key is typed for the join. The rest is typed for the few rows that were not kept.
+    keys = {f"typed_{name}": READERS[source.columns[name]](name) for name in source.business_key}
+    winners = kept.selectExpr(
+        *(f"{name} AS typed_{name}" for name in source.business_key),
+        f"{content} AS kept_content",
+        f"{arrival} AS kept_arrival",
+    )
+    left_out = (
+        lookup(history.withColumns(keys), winners, list(keys), "left")
+        .where(f"{arrival} IS DISTINCT FROM kept_arrival")
+        .withColumn("raw", F.struct(*map(quoted, history.columns)))
     )
+    reason = f"""CASE WHEN kept_arrival IS NULL THEN 'null_key'
+                      WHEN {content} IS DISTINCT FROM kept_content THEN 'conflict' END AS reason"""
+    rejected = typed(left_out, source).selectExpr("raw.*", reason).where("reason IS NOT NULL")
     return kept, Snapshot(lake.quarantine(f"{source.name}_keyed")).write(rejected).rows
 
 

@@ -22,8 +22,8 @@ ORDER_RULES = {
     "no_purchase_time": "order_purchase_timestamp IS NULL",
     "times_backwards": """order_approved_at < order_purchase_timestamp
         OR order_delivered_carrier_date < greatest(order_purchase_timestamp, order_approved_at)
-        OR order_delivered_customer_date
-            < greatest(order_purchase_timestamp, order_approved_at, order_delivered_carrier_date)""",
+        OR order_delivered_customer_date < greatest(order_purchase_timestamp, order_approved_at)
+        OR order_delivered_customer_date < order_delivered_carrier_date""",
     "no_delivery_time": "order_status = 'delivered' AND order_delivered_customer_date IS NULL",
 }
 
@@ -40,7 +40,9 @@ def quarantine_orders(lake: Lake, history: DataFrame) -> tuple[DataFrame, DataFr
     judged = materialize(judged.withColumn("raw", F.expr("if(reasons = '', NULL, raw)")))
     outputs = {
         lake.cleaned("orders_trusted"): judged.where("reasons = ''").drop("raw", "reasons"),
-        Snapshot(lake.quarantine("orders")): judged.where("reasons <> ''").select("raw.*", "reasons"),
+        Snapshot(
+            lake.quarantine("orders")
+        ): judged.where("reasons <> ''").select("raw.*", "reasons"),
     }
     trusted, rejected = run_concurrently(lake.spark, lambda to: to.write(outputs[to]), outputs)
     return trusted.rows, rejected.rows
@@ -67,7 +69,7 @@ def stale_statuses(order_versions: DataFrame) -> DataFrame:
 
 
 def payment_mismatches(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-    """The keyed orders that have no items, no payments, or a difference between the two in cents."""
+    """The keyed orders with no items, no payments, or a difference between the two in cents."""
     billed = order_totals(items).selectExpr("order_id", "revenue_cents AS billed_cents")
     paid = (
         payments.withColumn("paid", cents("payment_value"))

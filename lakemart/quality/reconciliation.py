@@ -45,7 +45,9 @@ def reconcile_marts(lake: Lake) -> DataFrame:
     """Run :data:`CHECKS` on the marts as stored, and write the results. A failure is a row."""
 
     def weights(mart: str) -> DataFrame:
-        return lake.gold(mart).read().selectExpr(f"'{mart}' AS mart", f"{ROW_WEIGHTS[mart]} AS weight")
+        return lake.gold(mart).read().selectExpr(
+            f"'{mart}' AS mart", f"{ROW_WEIGHTS[mart]} AS weight"
+        )
 
     totals = stack(run_concurrently(lake.spark, weights, ROW_WEIGHTS)).agg(
         *(

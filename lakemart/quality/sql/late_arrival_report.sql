@@ -7,7 +7,7 @@ WITH children AS (
     SELECT 'reviews', order_id, ingestion_timestamp FROM {{ keyed_reviews }}
 ), lags AS (
     SELECT source_name,
-           CAST(CAST(c.ingestion_timestamp AS DATE) - CAST(o.ingestion_timestamp AS DATE) AS INTEGER)
+           CAST(c.ingestion_timestamp::DATE - o.ingestion_timestamp::DATE AS INTEGER)
                AS lag_days,
            count(*) AS row_count
     FROM children AS c

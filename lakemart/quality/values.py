@@ -85,14 +85,18 @@ def city_spellings(places: Sequence[DataFrame]) -> DataFrame:
     )
 
 
-def _cells(histories: Mapping[str, DataFrame], kinds: Sequence[Kind]) -> tuple[DataFrame, DataFrame]:
+def _cells(
+    histories: Mapping[str, DataFrame], kinds: Sequence[Kind]
+) -> tuple[DataFrame, DataFrame]:
     """The numbered columns of the given kinds, and all their values with the column's number."""
     columns, cells = [], []
     for source_name, history in histories.items():
         entries = []
         for name, kind in SOURCES_BY_NAME[source_name].columns.items():
             if kind in kinds:
-                entries.append(f"struct({len(columns)} AS column_no, '{kind}' AS kind, {name} AS value)")
+                entries.append(
+                    f"struct({len(columns)} AS column_no, '{kind}' AS kind, {name} AS value)"
+                )
                 columns.append((len(columns), source_name, name, kind.value))
         if entries:
             cells.append(history.selectExpr(f"inline(array({', '.join(entries)}))"))

@@ -23,11 +23,15 @@ def delivery_quantiles(orders: DataFrame) -> DataFrame:
     fractions = ", ".join(map(str, QUANTILES.values()))
     return (
         delivered(orders)
-        .selectExpr("trunc(date(order_purchase_timestamp), 'month') AS purchase_month", "delivery_days")
+        .selectExpr(
+            "trunc(date(order_purchase_timestamp), 'month') AS purchase_month", "delivery_days"
+        )
         .rollup("purchase_month")
         .agg(
             F.expr("count(*) AS delivered_orders"),
-            F.expr(f"percentile_approx(delivery_days, array({fractions}), {RANK_ACCURACY}) AS days"),
+            F.expr(
+                f"percentile_approx(delivery_days, array({fractions}), {RANK_ACCURACY}) AS days"
+            ),
         )
         .where("delivered_orders > 0")
         .selectExpr(
@@ -45,7 +49,10 @@ def frequent_ids(items: DataFrame) -> DataFrame:
         items.selectExpr("stack(2, 'product', product_id, 'seller', seller_id) AS (kind, id)")
         .where("id IS NOT NULL")
         .groupBy("kind")
-        .agg(F.expr("count(*) AS total_rows"), F.expr(f"approx_top_k(id, {most}, {TRACKED_IDS}) AS top"))
+        .agg(
+            F.expr("count(*) AS total_rows"),
+            F.expr(f"approx_top_k(id, {most}, {TRACKED_IDS}) AS top"),
+        )
         .selectExpr("kind", "total_rows", "inline(top) AS (id, rows_estimate)")
         .where(f"rows_estimate >= total_rows * {FREQUENT_SHARE}")
         .select("kind", "id", "total_rows", "rows_estimate")

@@ -16,7 +16,9 @@ ACTIVE_DAYS = 30
 def persons_by_state(customers: DataFrame) -> DataFrame:
     """Estimated distinct persons in each state, and under a null state in all of them together."""
     states = customers.where("customer_state IS NOT NULL").groupBy("customer_state").agg(_sketch())
-    overall = states.selectExpr("string(NULL) AS customer_state", "hll_union_agg(persons) AS persons")
+    overall = states.selectExpr(
+        "string(NULL) AS customer_state", "hll_union_agg(persons) AS persons"
+    )
     return states.unionByName(overall).selectExpr(
         "customer_state", "hll_sketch_estimate(persons) AS customers_estimate"
     )

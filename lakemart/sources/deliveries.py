@@ -29,6 +29,8 @@ MAX_HEADER_BYTES = 256 * 1024
 # Up to this many files, some tens of megabytes of names, their lineage is broadcast.
 MAX_BROADCAST_FILES = 100_000
 
+_WORKING_COLUMNS = ("received_at", "_uri", "_rank", "_metadata", "_corrupt_record")
+
 # Orders rows by the 64 KiB block at which their split starts, then by their turn in the task.
 _SCAN_POSITION = (
     "shiftleft(shiftright(_metadata.file_block_start, 16), 33)"
@@ -141,7 +143,9 @@ def read_files(
         _scan(spark, group, columns[group[0].header], multi_line) for group in layouts.values()
     )
     expected = F.expr("coalesce(source_file, raise_error('Read an unexpected file: ' || _uri))")
-    traced = records.join(_lineage(spark, files), "_uri", "left").withColumn("source_file", expected)
+    traced = records.join(_lineage(spark, files), "_uri", "left").withColumn(
+        "source_file", expected
+    )
     return stamp_lineage(traced.drop("_uri"), source)
 
 
@@ -169,7 +173,7 @@ def storable_headers(
     whose name is empty or repeated gets its place in the header. No field is lost.
     """
     delivered = sorted({name for header in headers for name in header}, reverse=True)
-    owners = dict.fromkeys([POSITION, *LINEAGE, "received_at", "_uri", "_metadata", "_rank"])
+    owners = dict.fromkeys([POSITION, *LINEAGE, *_WORKING_COLUMNS])
     for name in [*(() if source.open_schema else source.columns), *stored_columns, *delivered]:
         owners.setdefault(name.lower(), name)
 
@@ -177,7 +181,10 @@ def storable_headers(
         name = header[at]
         if not name or name in header[:at]:
             return f"{name}~column{at + 1}"
-        return name if owners[name.lower()] == name else f"{name}~{zlib.crc32(name.encode()):08x}"
+        # Spark would replace "${...}" with a setting or an environment variable.
+        if owners[name.lower()] == name and "${" not in name:
+            return name
+        return f"{name.replace('$', '_')}~{zlib.crc32(name.encode()):08x}"
 
     return {header: [storable(header, at) for at in range(len(header))] for header in headers}
 

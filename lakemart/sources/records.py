@@ -61,7 +61,13 @@ def parse_records(records: DataFrame, source: Source) -> DataFrame:
     places = literal_table(
         records.sparkSession,
         [
-            (text, [stored[header].index(name) if name in stored[header] else None for name in columns])
+            (
+                text,
+                [
+                    stored[header].index(name) if name in stored[header] else None
+                    for name in columns
+                ],
+            )
             for text, header in headers.items()
         ],
         "header_text string, places array<int>",
@@ -99,13 +105,17 @@ def unpack_records(
     header_lines = (
         layouts.withColumn("text", without_byte_order_mark("header_text"))
         .withColumn("text", defused("text"))
-        .selectExpr("file", "explode(sequence(0, parts - 1)) AS part", f"'{POSITION},' || text AS line")
+        .selectExpr(
+            "file", "explode(sequence(0, parts - 1)) AS part", f"'{POSITION},' || text AS line"
+        )
     )
     record_lines = (
         records.where("record_text <> ''")
         .join(F.broadcast(layouts) if len(listing) <= MAX_BROADCAST_FILES else layouts, layout_key)
         .withColumn("text", defused("record_text"))
-        .selectExpr("file", "pmod(hash(row_id), parts) AS part", "row_id", "row_id || ',' || text AS line")
+        .selectExpr(
+            "file", "pmod(hash(row_id), parts) AS part", "row_id", "row_id || ',' || text AS line"
+        )
     )
     folder = landing / uuid4().hex
     large_parts = sum(layout.parts - 1 for layout in listing)

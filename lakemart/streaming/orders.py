@@ -71,7 +71,11 @@ def overdue_flows(lake: Lake) -> list[Flow]:
     states = (
         typed(bronze_stream(lake, ORDERS), ORDERS)
         .groupBy("order_id")
-        .agg(F.expr(f"max(struct({', '.join(ARRIVAL)}, order_status, {ESTIMATE}, {awaited})) AS last"))
+        .agg(
+            F.expr(
+                f"max(struct({', '.join(ARRIVAL)}, order_status, {ESTIMATE}, {awaited})) AS last"
+            )
+        )
         .selectExpr("order_id", "last.*")
     )
     return [Flow(name, states, update, "update")]

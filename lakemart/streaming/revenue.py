@@ -87,7 +87,9 @@ def payment_mix_flows(lake: Lake) -> list[Flow]:
         add_once(_payments(lake), daily_payments(payments, orders), batch_id)
 
     payments = typed(bronze_stream(lake, PAYMENTS), PAYMENTS)
-    return [Flow("payment_mix", payments.select("order_id", "payment_type", "payment_value"), update)]
+    return [
+        Flow("payment_mix", payments.select("order_id", "payment_type", "payment_value"), update)
+    ]
 
 
 def _sales(lake: Lake) -> VersionedTable:

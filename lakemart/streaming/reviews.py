@@ -41,9 +41,8 @@ def review_window_flows(lake: Lake) -> list[Flow]:
                 F.expr(f"sum(if(review_score <= {LOW_SCORE}, sign, 0)) AS low_reviews"),
             )
         )
-        changes = daily.selectExpr("*", f"explode(sequence(0, {WINDOW_DAYS - 1})) AS age").selectExpr(
-            "date_sub(answered, age) AS window_start", "reviews", "points", "low_reviews"
-        )
+        starts = f"explode(sequence(date_sub(answered, {WINDOW_DAYS - 1}), answered))"
+        changes = daily.selectExpr(f"{starts} AS window_start", "reviews", "points", "low_reviews")
         add_once(_windows(lake), changes, batch_id, keep="reviews > 0")
 
     reviews = (

@@ -24,7 +24,21 @@ LOAD_TIMES = [
 FILE_NAMES = ["a.csv", "B.csv", "é [1] 50%.csv", "_x=1,y*.csv"]
 
 PADDING = [" ", "\t", "\u00a0", "\u3000", "\x1c", "\x85", "\r\n"]
-NUMBERS = ["1", "2", "5", "10.50", "+3", ".5", "2.", "1e2", "1.005", "-2.675", "0", "0.001", "-10.5"]
+NUMBERS = [
+    "1",
+    "2",
+    "5",
+    "10.50",
+    "+3",
+    ".5",
+    "2.",
+    "1e2",
+    "1.005",
+    "-2.675",
+    "0",
+    "0.001",
+    "-10.5",
+]
 NOT_NUMBERS = ["1d", "NaN", "Infinity", "12,50", "0x1F", "１２", "1e", ".", "-", "1 0"]
 WHOLES = ["1", "2", "3", "4", "5", "6", "1.0", "2e0", "+3", "-0", "0", "2.5"]
 NOT_TIMES = [
@@ -40,7 +54,16 @@ NOT_TIMES = [
     "1677-12-31",
     "9999-12-31 00:00:00",
 ]
-FREE_TEXTS = ["fine thanks", 'say "hi", twice', "a\\", "two\nlines", "cr\rlf\r\n", " 😀 ", "#1", "12"]
+FREE_TEXTS = [
+    "fine thanks",
+    'say "hi", twice',
+    "a\\",
+    "two\nlines",
+    "cr\rlf\r\n",
+    " 😀 ",
+    "#1",
+    "12",
+]
 CITIES = ["são pio", "sa\u0303o pio", "SAO PIO", "Sao Pio", "vila", "\uff56ila", "😀"]
 LABELS = {
     "order_status": ["delivered", "delivered", "Delivered", "shipped", "canceled", "out_of_stock"],
@@ -115,7 +138,9 @@ def _odd_history(chance: random.Random, source: Source) -> list[dict]:
     size = {"orders": 150, "items": 400, "sellers": 20, "categories": 12}.get(source.name, 90)
     rows = []
     for _ in range(size):
-        values = chance.choice(rows) if rows and chance.random() < 0.15 else _odd_row(chance, source)
+        values = chance.choice(rows) if rows and chance.random() < 0.15 else _odd_row(
+            chance, source
+        )
         loaded_at = chance.choice(LOAD_TIMES)
         filed_on = loaded_at.date() - timedelta(days=chance.choice([0, 0, 0, 400]))
         lineage = {"ingestion_timestamp": loaded_at, "ingestion_date": filed_on}
@@ -162,7 +187,9 @@ def _time(chance: random.Random) -> str:
     moment = start + timedelta(
         days=chance.randrange(10), seconds=chance.choice([0, 0, 1800, 43_200.25, 86_399.999999])
     )
-    return moment.isoformat(chance.choice(" T"), "microseconds")[: chance.choice([10, 16, 19, 21, 26])]
+    return moment.isoformat(chance.choice(" T"), "microseconds")[
+        : chance.choice([10, 16, 19, 21, 26])
+    ]
 
 
 def _odd_records(chance: random.Random) -> list[dict]:
@@ -180,14 +207,23 @@ def _odd_records(chance: random.Random) -> list[dict]:
                 text = _odd_record(chance, source, names)
                 records.append({**file, "header_text": header_text, "record_text": text})
     stray = {**records[0], "source_name": "notes", "header_text": "a,b"}
-    records += [{**stray, "record_text": text} for text in ('1,12" box', '1,"open', '"a"b,2', "1\n,2")]
+    records += [
+        {**stray, "record_text": text} for text in ('1,12" box', '1,"open', '"a"b,2', "1\n,2")
+    ]
     records.append({**stray, "header_text": 'a,"b', "record_text": "1,2"})
     positions = chance.sample(range(-(2**40), 2**40), len(records))
     return [{**row, "row_id": position} for row, position in zip(records, positions, strict=True)]
 
 
 def _odd_header(chance: random.Random, source: Source) -> tuple[str, list[str]]:
-    extras = ["export_note", "Export_Note", "source_file", "row_id", ' a.b`,"c', list(source.columns)[-1].upper()]
+    extras = [
+        "export_note",
+        "Export_Note",
+        "source_file",
+        "row_id",
+        ' a.b`,"c',
+        list(source.columns)[-1].upper(),
+    ]
     names = [name for name in source.columns if chance.random() < 0.95]
     names += chance.sample(extras, chance.choice([0, 1, 2]) if names else 1)
     chance.shuffle(names)
@@ -210,6 +246,8 @@ def _odd_record(chance: random.Random, source: Source, names: Sequence[str]) ->
 def _csv_line(chance: random.Random, values: Sequence[str]) -> str:
     def field(value: str) -> str:
         must_quote = any(special in value for special in '",\r\n')
-        return '"' + value.replace('"', '""') + '"' if must_quote or chance.random() < 0.2 else value
+        return '"' + value.replace(
+            '"', '""'
+        ) + '"' if must_quote or chance.random() < 0.2 else value
 
     return ",".join(map(field, values))

@@ -52,7 +52,9 @@ def test_large_overlapping_baskets_are_paired_in_blocks(spark, tmp_path, monkeyp
 
 
 def test_an_order_with_the_whole_catalogue_is_not_paired(spark):
-    wholesale = spark.range(100_000).selectExpr("'wholesale' AS order_id", "string(id) AS product_id")
+    wholesale = spark.range(100_000).selectExpr(
+        "'wholesale' AS order_id", "string(id) AS product_id"
+    )
     retail = spark.range(100_000).selectExpr("string(id div 2)", "string(id)")
     pairs = baskets.bought_together(wholesale.union(retail))
     assert dict(pairs.groupBy("orders_both").count().collect()) == {2: 50_000}

@@ -32,7 +32,7 @@ def shop_lake(spark, tmp_path_factory):
 @pytest.mark.parametrize(
     ("arguments", "expected"),
     [
-        ("consolidate --source orders", '"orders": 7'),
+        ("consolidate --source orders", '"silver_rows": 7'),
         ("run --stage gold --no-csv", '"dim_date": 4'),
         ("preview items", "shop_order_items.csv"),
         ("series", "2017-01-01 00:00:00"),

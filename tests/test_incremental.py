@@ -59,7 +59,9 @@ def test_an_older_version_never_replaces_a_newer_one(lake, tables, odd_data):
         version = orders.upsert_orders(lake, increment)
 
     table, shown = orders.current_orders(lake), "order_id, row_id, first_status, first_seen_at"
-    expected = sql_rows(f"SELECT {shown} FROM ({definition('silver_orders_upsert_latest')})", odd_data)
+    expected = sql_rows(
+        f"SELECT {shown} FROM ({definition('silver_orders_upsert_latest')})", odd_data
+    )
     assert_same_rows(table.read().select(shown.split(", ")).collect(), expected)
     assert table.changes(version).isEmpty()
     set_aside = orders.orders_without_id(lake).read().collect()

@@ -35,7 +35,15 @@ def in_arrival_order(lake, source, *columns):
 
 @pytest.mark.parametrize(("line_end", "name"), [("\n", "a.csv"), ("\r\n", "b [1].csv.gz")])
 def test_text_stays_exact(lake, deliver, line_end, name):
-    lines = ['\ufeff"a",b', '" x ","two\r\nlines\n"', "", '"say ""hi""",c:\\', "short", "1,2,extra", " "]
+    lines = [
+        '\ufeff"a",b',
+        '" x ","two\r\nlines\n"',
+        "",
+        '"say ""hi""",c:\\',
+        "short",
+        "1,2,extra",
+        " ",
+    ]
     bronze.ingest(lake, [deliver(line_end.join(lines), name)], [MARKETING])
     assert in_arrival_order(lake, MARKETING, "a", "b") == [
         (" x ", "two\r\nlines\n"),
@@ -55,7 +63,9 @@ def test_only_exact_null_tokens_become_null(lake, deliver):
 def test_loads_are_stamped_partitioned_and_aligned_by_name(lake, deliver):
     bronze.ingest(lake, [deliver("order_id,price\no1,5\n", "one.csv", ITEMS)], [ITEMS])
     before = stored_files(lake.root)
-    drifted = deliver("note,Price,source_file,order_id\nn,6.5,mine,o2\n", "two.csv", ITEMS, SECOND_RUN)
+    drifted = deliver(
+        "note,Price,source_file,order_id\nn,6.5,mine,o2\n", "two.csv", ITEMS, SECOND_RUN
+    )
     assert bronze.ingest(lake, [drifted], [ITEMS]) == {"items": 1}
 
     assert before.items() <= stored_files(lake.root).items()
@@ -106,7 +116,9 @@ def test_a_name_that_fits_two_sources_is_refused(spark, tmp_path):
 
 
 def test_positions_rise_through_a_file_that_many_tasks_read(lake, deliver, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "128KB", "spark.sql.files.openCostInBytes": "128KB"})
+    settings(
+        {"spark.sql.files.maxPartitionBytes": "128KB", "spark.sql.files.openCostInBytes": "128KB"}
+    )
     numbers = [f"{number:020d}" for number in range(30_000)]
     bronze.ingest(lake, [deliver("\n".join(["a", *numbers]))], [MARKETING], multi_line=False)
     assert len(lake.read_bronze(MARKETING).inputFiles()) > 3
@@ -121,7 +133,10 @@ def test_a_large_archived_file_is_unpacked_in_parts(lake, table):
     assert len(list(Path(file.path).glob("part=*"))) == 5
 
     bronze.ingest(lake, [file], [MARKETING])
-    expected = [(str(n), f"line\n{n}") for n in range(300)] + [("300", '"never closed'), ("301", "x")]
+    expected = [(str(n), f"line\n{n}") for n in range(300)] + [
+        ("300", '"never closed'),
+        ("301", "x"),
+    ]
     assert in_arrival_order(lake, MARKETING, "a", "b") == expected
     parsed = parse_records(records, MARKETING)
     assert sorted(parsed.collect()) == sorted(lake.read_bronze(MARKETING).collect())

@@ -38,7 +38,11 @@ EXPECTED = {
     ],
     "delivery_kpis": [(4, 4.0, 3.25, 1, 0.25)],
     "revenue_by_day": [(NEW_YEAR, 165.0), (DAY_AFTER, 0.0), (YEARS_END, 22.5)],
-    "aov_by_day": [(NEW_YEAR, 165.0, 3, 55.0), (DAY_AFTER, 0.0, 1, 0.0), (YEARS_END, 22.5, 1, 22.5)],
+    "aov_by_day": [
+        (NEW_YEAR, 165.0, 3, 55.0),
+        (DAY_AFTER, 0.0, 1, 0.0),
+        (YEARS_END, 22.5, 1, 22.5),
+    ],
     "payment_mix_by_day": [
         (NEW_YEAR, "credit_card", 131.0),
         (NEW_YEAR, "voucher", 65.0),

@@ -22,7 +22,9 @@ def area_under_curve(scores, labels):
     """From two dictionaries, over the keys that both have."""
     pairs = pd.DataFrame([(scores[key], labels[key]) for key in scores.keys() & labels.keys()])
     positives, negatives = pairs[1].sum(), (~pairs[1]).sum()
-    return (pairs[0].rank()[pairs[1]].sum() - positives * (positives + 1) / 2) / positives / negatives
+    return (
+        pairs[0].rank()[pairs[1]].sum() - positives * (positives + 1) / 2
+    ) / positives / negatives
 
 
 def test_late_deliveries_are_ranked_first(spark, large_data):
@@ -42,11 +44,20 @@ def test_predicted_days_beat_the_training_median(spark, large_data):
 def test_delivery_features_ignore_what_happens_after_the_purchase(spark, odd_data):
     sources = (ORDERS, CUSTOMERS, ITEMS, SELLERS, PRODUCTS, GEOLOCATION)
     orders, *others = keyed_tables(spark, odd_data, *sources)
-    outcomes = ["order_status", "order_approved_at", *(c for c in ORDERS.columns if "delivered" in c)]
+    outcomes = [
+        "order_status",
+        "order_approved_at",
+        *(c for c in ORDERS.columns if "delivered" in c),
+    ]
     blind = orders.withColumns(
-        {name: F.expr(f"if(order_purchase_timestamp < '{CUTOFF}', {name}, NULL)") for name in outcomes}
+        {
+            name: F.expr(f"if(order_purchase_timestamp < '{CUTOFF}', {name}, NULL)")
+            for name in outcomes
+        }
+    )
+    features, blinded = (
+        delivery.delivery_features(each, *others, CUTOFF) for each in (orders, blind)
     )
-    features, blinded = (delivery.delivery_features(each, *others, CUTOFF) for each in (orders, blind))
     shown = ["order_id", *delivery.FEATURES]
     assert_same_rows(features.select(shown).collect(), blinded.select(shown).collect())
 
@@ -92,16 +103,18 @@ def test_planted_themes_are_found_and_tied_to_their_categories(table):
     themes = {name: [f"{name}{number}" for number in range(40)] for name in ("toys", "tools")}
     bought = [(f"o{number}", chance.choice(list(themes))) for number in range(400)]
     texts = [(order, 3.0, CUTOFF, chance.sample(themes[name], 6)) for order, name in bought]
+    given = table("order_id string, review_score double, day date, words array<string>", texts)
     found = comments.topic_trends(
-        table("order_id string, review_score double, day date, words array<string>", texts),
+        comments.assign_topics(given, topics=2),
         table("order_id string, product_id string", bought * 2),
         table("product_id string, product_category_name string", zip(themes, themes)),
-        topics=2,
     ).collect()
     assert sum(row.reviews for row in found) == 400
     leading = [row for row in found if row.topic_share > 0.9]
     assert len({row.topic for row in leading}) == 2
-    assert all(set(row.top_words.split()) <= set(themes[row.product_category_name]) for row in leading)
+    assert all(
+        set(row.top_words.split()) <= set(themes[row.product_category_name]) for row in leading
+    )
 
 
 def test_segments_explain_most_of_the_variance(spark, medium_data):
@@ -121,7 +134,9 @@ def test_forecast_is_close_to_the_actual_total(spark, large_data):
     found = queries.revenue_forecast_by_state(spark, large_data).toPandas()
     days = found.groupby("forecast_date")[["actual_revenue", "forecast_revenue"]].sum()
     assert len(found) == 28 * found.customer_state.nunique()
-    assert (days.actual_revenue - days.forecast_revenue).abs().sum() < 0.2 * days.actual_revenue.sum()
+    assert (
+        days.actual_revenue - days.forecast_revenue
+    ).abs().sum() < 0.2 * days.actual_revenue.sum()
 
 
 def test_forecast_continues_trend_and_rhythm_and_ignores_the_future(table):
@@ -203,7 +218,9 @@ def test_attribution_recovers_planted_returns(table):
 
     found = attribution.attribute_revenue(
         table("channel string, state string, day date, spend double", spend),
-        table("customer_state string, day date, revenue double", [(*k, v) for k, v in revenue.items()]),
+        table(
+            "customer_state string, day date, revenue double", [(*k, v) for k, v in revenue.items()]
+        ),
     ).collect()
     assert {row.channel: row.return_per_spend for row in found} == pytest.approx(returns, abs=0.3)
     assert sum(row.spend for row in found) == pytest.approx(sum(line[-1] for line in spend))

@@ -29,7 +29,9 @@ def test_arrival_order_is_time_then_file_then_position(table):
         [("a", late, "A", 1), ("a", early, "b", 2), ("a", early, "B", 4), ("a", early, "B", 3)]
         + [(None, late, "x", 5), (None, early, "x", 6)],
     ).repartition(3)
-    assert {row.id: row.row_id for row in first_arrival(rows, ["id"]).collect()} == {"a": 3, None: 6}
+    assert {
+        row.id: row.row_id for row in first_arrival(rows, ["id"]).collect()
+    } == {"a": 3, None: 6}
     assert {row.id: row.row_id for row in last_arrival(rows, ["id"]).collect()} == {"a": 1, None: 5}
 
 
@@ -60,7 +62,9 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(spark, set
             "spark.sql.shuffle.partitions": "32",
         }
     )
-    facts = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id))")
+    facts = spark.range(0, 90_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "md5(string(id))"
+    )
     dimension = spark.range(180_000).selectExpr("id % 90000 AS key").groupBy("key").count()
     assert "skew=true" not in executed_plan(facts.join(dimension, "key"))
     assert "skew=true" in executed_plan(lookup(facts, dimension, "key"))
@@ -77,7 +81,9 @@ def test_quantiles_are_exact_for_any_bucket_width(table, bucket_width):
     }
     rows = table("key string, value double", [(key, x) for key in groups for x in groups[key]])
     positions = {"low": "0", "median": MEDIAN, "p90": quantile(0.9)}
-    found = values_at(rows.groupBy("key", "value").count(), ["key"], "value", positions, bucket_width)
+    found = values_at(
+        rows.groupBy("key", "value").count(), ["key"], "value", positions, bucket_width
+    )
     expected = [(key, len(x), *np.quantile(x, [0, 0.5, 0.9]).tolist()) for key, x in groups.items()]
     assert_same_rows(found.collect(), expected)
 

@@ -33,7 +33,9 @@ def test_deduplication_quarantines_conflicts_but_not_repeats(spark, lake, tmp_pa
     rows = [dict(zip(("order_id", "order_item_id", "price"), each)) for each in versions]
     history = BronzeTables(spark, write_export(tmp_path, {"items": rows})).raw(ITEMS)
     kept, rejected = deduplicate(lake, ITEMS, history)
-    assert_same_rows(kept.select("row_id", "price", "source_file").collect(), [(0, 5.0, "items.csv")])
+    assert_same_rows(
+        kept.select("row_id", "price", "source_file").collect(), [(0, 5.0, "items.csv")]
+    )
     reasons = rejected.select("order_item_id", "reason").collect()
     assert_same_rows(reasons, [("1e0", "conflict"), ("1.5", "null_key")])
 

@@ -11,7 +11,9 @@ from tests.comparison import executed_plan
 
 @pytest.fixture(autouse=True)
 def plans_as_for_large_tables(settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"})
+    settings(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    )
 
 
 @pytest.mark.parametrize("job", reports_of("marts").values())

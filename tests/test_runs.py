@@ -100,7 +100,9 @@ def test_a_twin_keeps_the_order_and_the_text_of_a_table_in_many_files(lake, tabl
     texts = {None: "", "": '""', " a ": " a ", 'b"\\,': '"b""\\,"'}
     rows = [(number, text) for number, text in enumerate(list(texts) * 50)]
     for _ in range(2):
-        gold.write_table(lake, "texts", table("n int, text string", rows).orderBy("n", ascending=False))
+        gold.write_table(
+            lake, "texts", table("n int, text string", rows).orderBy("n", ascending=False)
+        )
     parts = sorted(Path(lake.gold_csv("texts").folder.path).glob("*.csv"))
     lines = [line for part in parts for line in part.read_text().splitlines()[1:]]
     assert len(parts) > 1
