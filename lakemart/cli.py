@@ -62,7 +62,7 @@ def run(lake: Lake, options: Options) -> dict:
     if not options.source_dir:
         raise ValueError("--source-dir is needed unless --stage is silver or gold")
     files = find_files(Location(lake.spark, options.source_dir), SOURCES, options.run_time)
-    started = runs.Run.start(lake, files, options.csv_twins, options.multi_line)
+    started = runs.Run.start(lake, files, options.csv_twins)
     return started.advance(options.stage or runs.STAGES[-1])
 
 
@@ -86,8 +86,8 @@ def ingest(lake: Lake, options: Options) -> dict | list:
     else:
         files = find_files(Location(lake.spark, options.source_dir), sources, options.run_time)
     if not options.only_new:
-        return bronze.ingest(lake, files, sources, options.multi_line)
-    actions = bronze.ingest_new(lake, files, options.multi_line)
+        return bronze.ingest(lake, files, sources)
+    actions = bronze.ingest_new(lake, files)
     return [{"source": file.source, "file": file.name, "action": actions[file]} for file in files]
 
 
@@ -189,13 +189,13 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(sub)
         return sub
 
-    sub = add(run, _loading_options, _twin_option)
+    sub = add(run, _run_time_option, _twin_option)
     sub.add_argument("--source-dir", help="the folder with ecommerce/ and marketing/ CSV files")
     sub.add_argument("--stage", choices=runs.STAGES, help="run only this stage")
 
     add(resume)
 
-    sub = add(ingest, _loading_options, _source_option)
+    sub = add(ingest, _run_time_option, _source_option)
     origin = sub.add_mutually_exclusive_group(required=True)
     origin.add_argument("--source-dir", help="the folder with ecommerce/ and marketing/ CSV files")
     origin.add_argument("--file", help="one CSV file of any name")
@@ -259,19 +259,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
-def _loading_options(parser: argparse.ArgumentParser) -> None:
+def _run_time_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--run-time",
         type=_wall_clock_time,
         default=datetime.now(),
         help="the ingestion time to stamp (default: now); a retry with the same one adds nothing",
     )
-    parser.add_argument(
-        "--single-line",
-        dest="multi_line",
-        action="store_false",
-        help="promise that no field holds a line break, so that many tasks can read one file",
-    )
 
 
 def _twin_option(parser: argparse.ArgumentParser) -> None:

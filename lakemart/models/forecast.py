@@ -74,7 +74,8 @@ def _trend_and_rhythm(past: DataFrame, cutoff: date) -> DataFrame:
         .selectExpr("*", "try_divide(avg(revenue) OVER (PARTITION BY weekday), mean) AS factor")
     )
     # A slope from only a few weeks is mostly noise, so it is trusted in step with the history.
-    slope = f"coalesce(regr_slope(try_divide(revenue, factor), step), 0) * count(*) / {7 * TREND_WEEKS}"
+    trust = f"count(*) / {7 * TREND_WEEKS}"
+    slope = f"coalesce(regr_slope(try_divide(revenue, factor), step), 0) * {trust}"
     return factors.selectExpr(
         f"""struct(
             avg(revenue) - {slope} * avg(step) AS level,

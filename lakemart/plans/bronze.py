@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakemart.catalog import ARRIVAL, SOURCES, Source
 from lakemart.operators.combine import stack
@@ -28,10 +29,7 @@ class Action(StrEnum):
 
 
 def ingest(
-    lake: Lake,
-    files: Sequence[CsvFile],
-    sources: Sequence[Source] = SOURCES,
-    multi_line: bool = True,
+    lake: Lake, files: Sequence[CsvFile], sources: Sequence[Source] = SOURCES
 ) -> dict[str, int]:
     """Append the files of the given sources to Bronze, and return the rows written per source.
 
@@ -55,7 +53,7 @@ def ingest(
             table.finish_moves()
             return table.rows_loaded(delivery_id(delivery))
         stored = _stored_columns(lake, source, delivery)
-        rows = read_files(lake.spark, source, delivery, stored, multi_line)
+        rows = read_files(lake.spark, source, delivery, stored)
         written = table.append(rows, delivery_id(delivery))
         log.info("Bronze %s: appended %d rows", source.name, written)
         return written
@@ -63,9 +61,7 @@ def ingest(
     return dict(zip(deliveries, run_concurrently(lake.spark, load, sources), strict=True))
 
 
-def ingest_new(
-    lake: Lake, files: Sequence[CsvFile], multi_line: bool = True
-) -> dict[CsvFile, Action]:
+def ingest_new(lake: Lake, files: Sequence[CsvFile]) -> dict[CsvFile, Action]:
     """Ingest only the first delivery of each file name that its Bronze table does not hold.
 
     Bronze's own lineage says what has been loaded, so there is no second record to drift apart.
@@ -83,7 +79,7 @@ def ingest_new(
 
     actions = {file: decide(file) for file in files}
     new = [file for file in files if actions[file] is Action.LOADED]
-    ingest(lake, new, _sources_of(new), multi_line)
+    ingest(lake, new, _sources_of(new))
     return actions
 
 
@@ -132,22 +128,20 @@ def _sources_of(files: Sequence[CsvFile]) -> list[Source]:
 
 def _names_in_bronze(lake: Lake, files: Sequence[CsvFile]) -> set[tuple[str, str]]:
     """Those of the delivered sources and file names that Bronze has rows of."""
-    stored = [
-        lake.bronze(source)
-        .read(source.bronze_schema)
-        .selectExpr(f"'{source.name}' AS source", "source_file")
-        for source in _sources_of(files)
-        if lake.bronze(source).folder.exists()
-    ]
-    if not stored:
+
+    def stored_names(source: Source) -> DataFrame:
+        # The range lets the scan skip old loads by their Parquet statistics.
+        names = [file.name for file in files if file.source == source.name]
+        rows = lake.bronze(source).read(source.bronze_schema)
+        nearby = rows.where(F.col("source_file").between(min(names), max(names)))
+        return nearby.selectExpr(f"'{source.name}' AS source", "source_file AS name")
+
+    loaded = [source for source in _sources_of(files) if lake.bronze(source).folder.exists()]
+    if not loaded:
         return set()
-    delivered = literal_table(
-        lake.spark, {
-            (file.source, file.name) for file in files
-        }, "source string, source_file string"
-    )
-    known = delivered.join(stack(stored).distinct(), ["source", "source_file"], "left_semi")
-    return set(map(tuple, known.collect()))
+    pairs = {(file.source, file.name) for file in files}
+    delivered = literal_table(lake.spark, pairs, "source string, name string")
+    return set(map(tuple, stack(map(stored_names, loaded)).intersect(delivered).collect()))
 
 
 def _stored_columns(lake: Lake, source: Source, files: Sequence[CsvFile]) -> list[str]:

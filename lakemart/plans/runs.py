@@ -30,17 +30,14 @@ class Run:
     lake: Lake
     files: tuple[CsvFile, ...]
     csv_twins: bool = True
-    multi_line: bool = True
 
     @classmethod
-    def start(
-        cls, lake: Lake, files: Sequence[CsvFile], csv_twins: bool = True, multi_line: bool = True
-    ) -> Self:
+    def start(cls, lake: Lake, files: Sequence[CsvFile], csv_twins: bool = True) -> Self:
         """Record a run in the lake. The same files at the same times are the same run."""
-        run = cls(lake, tuple(files), csv_twins, multi_line)
-        if not run._record("plan").exists():
-            options = {"csv_twins": csv_twins, "multi_line": multi_line}
-            run._record("plan").create_json({"files": [f.to_json() for f in files], **options})
+        run = cls(lake, tuple(files), csv_twins)
+        plan = run._record("plan")
+        if not plan.exists():
+            plan.create_json({"files": [file.to_json() for file in files], "csv_twins": csv_twins})
         return run
 
     @classmethod
@@ -52,13 +49,13 @@ class Run:
             if not (plan.parent / f"{STAGES[-1]}.json").exists()
         ]
         return [
-            cls(lake, **{**plan, "files": tuple(map(CsvFile.from_json, plan["files"]))})
+            cls(lake, tuple(map(CsvFile.from_json, plan["files"])), plan["csv_twins"])
             for plan in plans
         ]
 
     def ingest(self, sources: Sequence[Source] = SOURCES) -> dict[str, int]:
         """Load some or all sources. One that this run has loaded before is not loaded again."""
-        return bronze.ingest(self.lake, self.files, sources, self.multi_line)
+        return bronze.ingest(self.lake, self.files, sources)
 
     def advance(self, through: str = STAGES[-1]) -> dict[str, dict[str, int]]:
         """Do what is left up to and including a stage. Returns the rows per stage and table."""

@@ -4,6 +4,7 @@ import csv
 import hashlib
 import io
 import json
+import logging
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Sequence
@@ -15,28 +16,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.catalog import LINEAGE, POSITION, Source
-from lakemart.functions.csv_text import null_if_token
+from lakemart.functions.csv_text import fields, null_if_token
 from lakemart.functions.text import quoted
 from lakemart.operators.combine import stack
+from lakemart.sources.large_files import SCAN_POSITION, join_broken_records, read_lines
 from lakemart.sources.literals import literal_table
 from lakemart.sources.location import Location
 from lakemart.sources.snapshots import CSV_DIALECT
 
+log = logging.getLogger(__name__)
+
 type Header = tuple[str, ...]
 
 MAX_HEADER_BYTES = 256 * 1024
 
+# A file larger than this is shared among tasks.
+MAX_BYTES_PER_TASK = 256 * 1024 * 1024
+
 # Up to this many files, some tens of megabytes of names, their lineage is broadcast.
 MAX_BROADCAST_FILES = 100_000
 
 _WORKING_COLUMNS = ("received_at", "_uri", "_rank", "_metadata", "_corrupt_record")
 
-# Orders rows by the 64 KiB block at which their split starts, then by their turn in the task.
-_SCAN_POSITION = (
-    "shiftleft(shiftright(_metadata.file_block_start, 16), 33)"
-    " + monotonically_increasing_id() % shiftleft(1L, 33)"
-)
-
 
 @dataclass(frozen=True)
 class CsvFile:
@@ -118,35 +119,32 @@ def read_files(
     source: Source,
     files: Sequence[CsvFile],
     stored_columns: Iterable[str] = (),
-    multi_line: bool = True,
 ) -> DataFrame:
     """The records of one source's files as Bronze rows: position, exact text and lineage.
 
     Spark applies one header to all files of a scan, so files are scanned in groups that share
     theirs and then aligned by name. Short records are padded with nulls and extra fields are
-    dropped. Nothing is shuffled.
+    dropped. Only large files with line breaks inside their fields need a shuffle.
 
     Args:
         stored_columns: The columns that the source's table already has.
-        multi_line: Whether quoted fields may hold line breaks. Such a file can only be read from
-            its start, so turn this off to have a huge file without them read by many tasks.
     """
-    layouts = defaultdict(list)
-    for file in files:
-        if file.header:
-            layouts[file.header, file.line_end, file.in_parts].append(file)
-    if not layouts:
+    files = [file for file in files if file.header]
+    if not files:
         return literal_table(spark, [], source.bronze_schema)
 
     columns = storable_headers({file.header for file in files}, source, stored_columns)
-    records = stack(
-        _scan(spark, group, columns[group[0].header], multi_line) for group in layouts.values()
-    )
+    scans, alike = [], defaultdict(list)
+    for file in files:
+        if not file.in_parts and Location(spark, file.path).size() > MAX_BYTES_PER_TASK:
+            scans.append(_scan_large(spark, file, columns[file.header]))
+        else:
+            alike[file.header, file.line_end, file.in_parts].append(file)
+    scans += [_scan(spark, group, columns[group[0].header]) for group in alike.values()]
+
     expected = F.expr("coalesce(source_file, raise_error('Read an unexpected file: ' || _uri))")
-    traced = records.join(_lineage(spark, files), "_uri", "left").withColumn(
-        "source_file", expected
-    )
-    return stamp_lineage(traced.drop("_uri"), source)
+    traced = stack(scans).join(_lineage(spark, files), "_uri", "left")
+    return stamp_lineage(traced.withColumn("source_file", expected).drop("_uri"), source)
 
 
 def stamp_lineage(records: DataFrame, source: Source) -> DataFrame:
@@ -195,10 +193,10 @@ def _require(file: Location, name: str | None = None) -> None:
 
 
 def _scan(
-    spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[str], multi_line: bool
+    spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[str], multi_line: bool = True
 ) -> DataFrame:
     schema = [f"{quoted(name)} string" for name in columns]
-    position, uri = _SCAN_POSITION, "_metadata.file_path"
+    position, uri = SCAN_POSITION, "_metadata.file_path"
     if files[0].in_parts:
         schema.insert(0, f"{POSITION} bigint")
         part_length = f"length(substring_index({uri}, '/', -2))"
@@ -214,6 +212,20 @@ def _scan(
     return records.selectExpr(f"{position} AS {POSITION}", *map(quoted, columns), f"{uri} AS _uri")
 
 
+def _scan_large(spark: SparkSession, file: CsvFile, columns: Sequence[str]) -> DataFrame:
+    location = Location(spark, file.path)
+    if not location.name.endswith(".gz"):
+        lines = read_lines(location, file.line_end)
+        if not lines.selectExpr("max(odd)").first()[0]:
+            return _scan(spark, [file], columns, multi_line=False)
+        if (records := join_broken_records(lines, file.line_end)) is not None:
+            values = (f"get(fields, {at}) AS {quoted(name)}" for at, name in enumerate(columns))
+            split = records.withColumn("fields", fields("text")).selectExpr(POSITION, *values)
+            return split.withColumn("_uri", F.lit(location.uri()))
+    log.warning("%s is large, but gzipped or misquoted, so one task has to read it", file.path)
+    return _scan(spark, [file], columns)
+
+
 def _lineage(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     lineage = literal_table(
         spark,

@@ -1,0 +1,60 @@
+"""Reading one large CSV file with many tasks.
+
+Spark reads a file whose quoted fields may hold line breaks in a single task, because a line alone
+does not tell whether it starts a record. Counting quotes does: a line continues a record exactly
+if an odd number of quotes precedes it in the file.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakemart.catalog import POSITION
+from lakemart.functions.csv_text import is_well_formed
+from lakemart.operators.ordered import SlicedRows
+from lakemart.sources.location import Location
+
+# Orders the rows of a file by the 64 KiB block at which their split starts, then by their turn in
+# the task that reads it.
+SCAN_POSITION = (
+    "shiftleft(shiftright(_metadata.file_block_start, 16), 33)"
+    " + monotonically_increasing_id() % shiftleft(1L, 33)"
+)
+
+
+def read_lines(file: Location, line_end: str) -> DataFrame:
+    """Each line's position and ``text``; ``odd`` is 1 if it has an odd number of quotes."""
+    return file.spark.read.text(file.literal, lineSep=line_end).selectExpr(
+        f"{SCAN_POSITION} AS {POSITION}",
+        "value AS text",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
+    )
+
+
+def join_broken_records(lines: DataFrame, line_end: str) -> DataFrame | None:
+    """The position and ``text`` of every non-empty record after the header.
+
+    Returns ``None`` if the file has a stray quote, after which counting cannot be trusted.
+    """
+    counted = SlicedRows.of(lines, [], [POSITION]).with_running_totals({"turns": "odd"}).rows()
+    completed = """concat(repeat('"', int((turns - odd) % 2)), text, repeat('"', int(turns % 2)))"""
+    sound, header_position = (
+        counted.withColumn("completed", F.expr(completed))
+        .agg(
+            F.every(is_well_formed("completed")) & F.expr("sum(odd) % 2 = 0"),
+            F.expr(f"min({POSITION}) FILTER (WHERE text <> '')"),
+        )
+        .first()
+    )
+    if not sound:
+        return None
+
+    broken = "odd = 1 OR turns % 2 = 1"
+    pieces = F.expr(f"array_sort(collect_list(struct({POSITION}, text))).text")
+    mended = (
+        counted.where(broken)
+        .groupBy(F.expr("(turns + 1) div 2"))
+        .agg(F.min(POSITION).alias(POSITION), F.array_join(pieces, line_end).alias("text"))
+    )
+    whole = counted.where(f"NOT ({broken})")
+    records = whole.select(POSITION, "text").union(mended.select(POSITION, "text"))
+    return records.where(f"text <> '' AND {POSITION} > {header_position}")

@@ -45,6 +45,9 @@ class Location:
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
+    def size(self) -> int:
+        return self._storage.getFileStatus(self._path).getLen()
+
     def glob(self, pattern: str) -> list[Self]:
         """What matches ``pattern`` below this folder, sorted; nothing if the folder is missing."""
         found = self._storage.globStatus(Location(self.spark, f"{self.literal}/{pattern}")._path)

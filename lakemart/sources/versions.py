@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lakemart.operators.arrivals import leading_row
+from lakemart.operators.combine import lookup
 from lakemart.sources.location import Location
 
 # Every 16th change absorbs the 15 before it, every 256th also the 15 folders made that way, and
@@ -59,7 +60,7 @@ class VersionedTable:
         version = version or self.latest()
         rows = self._scan(version, version.folders)
         if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+            rows = lookup(rows, keys, keys.columns, "left_semi").selectExpr(*rows.columns)
         return (self._newest(rows) if len(version.folders) > 1 else rows).drop("_version")
 
     def changes(self, version: Version) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from lakemart.catalog import ITEMS, MARKETING, ORDERS, REVIEWS, SOURCES
 from lakemart.functions.csv_text import NULL_TOKENS
 from lakemart.plans import bronze, silver
+from lakemart.sources import deliveries
 from lakemart.sources.deliveries import CsvFile, find_files
 from lakemart.sources.location import Location
 from lakemart.sources.records import RECORDS_SCHEMA, parse_records, unpack_records
@@ -115,14 +116,31 @@ def test_a_name_that_fits_two_sources_is_refused(spark, tmp_path):
         find_files(folder, SOURCES, FIRST_RUN)
 
 
-def test_positions_rise_through_a_file_that_many_tasks_read(lake, deliver, settings):
+@pytest.mark.parametrize(
+    ("field", "value", "line_end", "shared"),
+    [
+        ('"a,""b"""', 'a,"b"', "\n", True),
+        ('"a\n\n""b"",\r\nc"', 'a\n\n"b",\r\nc', "\n", True),
+        ('"a\n\n""b"",\r\nc"', 'a\n\n"b",\r\nc', "\r\n", True),
+        ('12" box', '12" box', "\n", False),
+    ],
+)
+def test_a_large_file_is_shared_among_tasks_unless_it_is_misquoted(
+    lake, deliver, settings, monkeypatch, field, value, line_end, shared
+):
+    monkeypatch.setattr(deliveries, "MAX_BYTES_PER_TASK", 1000)
     settings(
-        {"spark.sql.files.maxPartitionBytes": "128KB", "spark.sql.files.openCostInBytes": "128KB"}
+        {
+            "spark.sql.files.maxPartitionBytes": "128KB",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
     )
-    numbers = [f"{number:020d}" for number in range(30_000)]
-    bronze.ingest(lake, [deliver("\n".join(["a", *numbers]))], [MARKETING], multi_line=False)
-    assert len(lake.read_bronze(MARKETING).inputFiles()) > 3
-    assert in_arrival_order(lake, MARKETING, "a") == [(number,) for number in numbers]
+    numbers = [f"{number:020d}" for number in range(24_000)]
+    lines = [f"{number},{field}" if "7" in number else number for number in numbers]
+    bronze.ingest(lake, [deliver(line_end.join(['\ufeff"a",b', "", *lines]))], [MARKETING])
+    assert (len(lake.read_bronze(MARKETING).inputFiles()) > 3) == shared
+    expected = [(number, value if "7" in number else None) for number in numbers]
+    assert in_arrival_order(lake, MARKETING, "a", "b") == expected
 
 
 def test_a_large_archived_file_is_unpacked_in_parts(lake, table):
