@@ -72,7 +72,7 @@ def rfm_scores(buyers: DataFrame) -> DataFrame:
     counts = buyers.selectExpr(
         f"explode(map({measures})) AS (score, value)"
     ).groupBy("score", "value")
-    cuts = values_at(counts.count(), ["score"], "value", cut_offs, bucket_width=4096).selectExpr(
+    cuts = values_at(counts.count(), ["score"], "value", cut_offs, bucket_widths=[4096]).selectExpr(
         f"map_from_entries(collect_list(struct(score, array({', '.join(cut_offs)}))))"
     )
     return buyers.withColumn("cuts", cuts.scalar()).selectExpr(

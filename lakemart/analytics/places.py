@@ -12,7 +12,7 @@ from lakemart.operators.quantiles import MEDIAN, values_at
 from lakemart.sources.scratch import materialize
 
 # Coordinates are ranked in strips of about 100 m first: at most 360,000 to a prefix.
-COORDINATE_BUCKET_DEGREES = 0.001
+COORDINATE_BUCKET_DEGREES = (0.001,)
 
 
 def zip_positions(geolocation: DataFrame) -> DataFrame:

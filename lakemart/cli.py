@@ -5,22 +5,21 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
+from inspect import signature
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.catalog import CUSTOMERS, ITEMS, ORDERS, SOURCES, SOURCES_BY_NAME, Source
-from lakemart.incremental.addresses import merge_addresses
-from lakemart.incremental.orders import merge_new_orders, refresh_current_orders
-from lakemart.incremental.revenue import refresh_revenue
+from lakemart.incremental import addresses, orders, revenue
 from lakemart.plans import bronze, gold, runs, silver
 from lakemart.quality.deliveries import quarantine_records
 from lakemart.quality.duplicates import deduplicate_all
 from lakemart.quality.loads import row_count_audit
 from lakemart.quality.orders import quarantine_orders
 from lakemart.quality.reconciliation import reconcile_marts
-from lakemart.reports import all_reports
+from lakemart.reports import all_reports, reports_of
 from lakemart.session import build_session
 from lakemart.sources.deliveries import CsvFile, find_files
 from lakemart.sources.lake import Lake
@@ -29,27 +28,45 @@ from lakemart.sources.records import read_records, records_of, unpack_records
 from lakemart.sources.tables import BronzeTables
 from lakemart.streaming.flows import catch_up, keep_running
 from lakemart.streaming.ingest import ingest_flows
-from lakemart.streaming.orders import order_count_flows, overdue_flows
-from lakemart.streaming.revenue import payment_mix_flows, revenue_flows
-from lakemart.streaming.reviews import review_window_flows
+from lakemart.streaming.orders import order_count_flows, order_counts, overdue_alerts, overdue_flows
+from lakemart.streaming.revenue import (
+    live_payment_mix,
+    live_revenue,
+    payment_mix_flows,
+    revenue_flows,
+)
+from lakemart.streaming.reviews import live_review_windows, review_window_flows
 
 type Options = argparse.Namespace
 type Command = Callable[[Lake, Options], Any]
 
 # Each incrementally maintained table, with its job and the Bronze tables that the job takes.
 REFRESHES = {
-    "first-seen-orders": (merge_new_orders, [ORDERS]),
-    "current-orders": (refresh_current_orders, [ORDERS]),
-    "addresses": (merge_addresses, [CUSTOMERS]),
-    "revenue": (refresh_revenue, [ITEMS, ORDERS]),
+    "first_seen_orders": (orders.merge_new_orders, [ORDERS]),
+    "current_orders": (orders.refresh_current_orders, [ORDERS]),
+    "address_history": (addresses.merge_addresses, [CUSTOMERS]),
+    "refreshed_revenue": (revenue.refresh_revenue, [ITEMS, ORDERS]),
 }
 
 STREAMS = {
-    "orders-by-day": order_count_flows,
-    "overdue-orders": overdue_flows,
-    "revenue": revenue_flows,
-    "payment-mix": payment_mix_flows,
-    "review-windows": review_window_flows,
+    "live_order_counts": order_count_flows,
+    "overdue_alerts": overdue_flows,
+    "live_revenue": revenue_flows,
+    "live_payment_mix": payment_mix_flows,
+    "live_review_windows": review_window_flows,
+}
+
+# How to read what the refreshes and streams maintain.
+MAINTAINED_TABLES = {
+    "first_seen_orders": lambda lake: orders.first_seen_orders(lake).read(),
+    "current_orders": lambda lake: orders.current_orders(lake).read(),
+    "address_history": lambda lake: addresses.address_history(lake).read(),
+    "refreshed_revenue": lambda lake: revenue.refreshed_revenue(lake).read(),
+    "live_order_counts": lambda lake: order_counts(lake).read(),
+    "overdue_alerts": lambda lake: overdue_alerts(lake).read(),
+    "live_revenue": live_revenue,
+    "live_payment_mix": live_payment_mix,
+    "live_review_windows": live_review_windows,
 }
 
 
@@ -167,13 +184,19 @@ def stream(lake: Lake, options: Options) -> None:
         catch_up(lake, flows)
 
 
+def show(lake: Lake, options: Options) -> DataFrame | dict:
+    """Show a table that a refresh or a stream maintains, or publish it as it stands."""
+    return _shown_or_published(MAINTAINED_TABLES[options.name](lake), options)
+
+
 def report(lake: Lake, options: Options) -> DataFrame | dict:
     """Compute a mart, check, analysis or model from a lake or an export of Bronze tables."""
-    rows = all_reports()[options.name](lake.spark, lake.root.path)
-    if not options.publish_to:
-        return rows
-    target = Lake.at(lake.spark, options.publish_to)
-    return {options.name: gold.write_table(target, options.name, rows, options.csv_twins).row_count}
+    job, arguments = all_reports()[options.name], {}
+    if options.cutoff:
+        if options.name not in reports_of("models") or "cutoff" not in signature(job).parameters:
+            raise ValueError(f"{options.name} takes no --cutoff")
+        arguments["cutoff"] = options.cutoff
+    return _shown_or_published(job(lake.spark, lake.root.path, **arguments), options)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -229,16 +252,17 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     sub.add_argument("--inbox", help="for ingest: the folder in which record archives appear")
 
+    add(show, _output_options).add_argument("name", choices=MAINTAINED_TABLES)
+
     listing = (f"  {name}\n      {job.__doc__}" for name, job in all_reports().items())
     sub = add(
         report,
-        _rows_option,
-        _twin_option,
+        _output_options,
         epilog="\n".join(["reports:", *listing]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     sub.add_argument("name", choices=all_reports(), metavar="name")
-    sub.add_argument("--publish-to", metavar="LAKE", help="write it as a Gold table of this lake")
+    sub.add_argument("--cutoff", type=date.fromisoformat, help="the day a model predicts from")
     return parser
 
 
@@ -280,6 +304,19 @@ def _rows_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--rows", type=int, default=40, help="how many rows to print")
 
 
+def _output_options(parser: argparse.ArgumentParser) -> None:
+    _rows_option(parser)
+    _twin_option(parser)
+    parser.add_argument("--publish-to", metavar="LAKE", help="write it as a Gold table there")
+
+
+def _shown_or_published(rows: DataFrame, options: Options) -> DataFrame | dict:
+    if not options.publish_to:
+        return rows
+    target = Lake.at(rows.sparkSession, options.publish_to)
+    return {options.name: gold.write_table(target, options.name, rows, options.csv_twins).row_count}
+
+
 def _wall_clock_time(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=None)
 

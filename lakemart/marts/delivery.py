@@ -7,8 +7,8 @@ from lakemart.functions.times import in_days, mean_days
 from lakemart.marts.measures import delivered
 from lakemart.operators.quantiles import MEDIAN, values_at
 
-# Durations are ranked by the minute first: half a million buckets for each year they span.
-DURATION_BUCKET_SECONDS = 60
+# Durations are ranked by the hour, then by the second, and last by the microsecond.
+DURATION_BUCKET_SECONDS = (3600, 1)
 
 
 def delivery_kpis(orders: DataFrame) -> DataFrame:

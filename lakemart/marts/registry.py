@@ -1,11 +1,10 @@
 """Which marts Gold publishes, and from what."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lakemart.catalog import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, REVIEWS, Source
 from lakemart.marts import delivery, orders, revenue, states
 
 
@@ -14,44 +13,68 @@ class Mart:
     """A published table.
 
     Attributes:
-        build: Computes it from the typed ``inputs``, and gives it its name.
+        build: Computes it from typed tables, which it takes by source name, and names it.
         control_column: The column whose sum is reported as a control total.
-        customer_columns: Without these columns in customers, the mart is skipped.
+        needs: Per source, the columns without which the mart is skipped.
     """
 
     build: Callable[..., DataFrame]
-    inputs: tuple[Source, ...]
     control_column: str
-    customer_columns: tuple[str, ...] = ()
+    needs: Mapping[str, Sequence[str]]
 
     @property
     def name(self) -> str:
         return self.build.__name__
 
-    def is_possible(self, tables: Mapping[str, DataFrame]) -> bool:
-        return all(name in tables[CUSTOMERS.name].columns for name in self.customer_columns)
+    def missing_columns(self, tables: Mapping[str, DataFrame]) -> list[str]:
+        return [
+            f"{source}.{name}"
+            for source, names in self.needs.items()
+            for name in names
+            if name not in tables[source].columns
+        ]
 
     def compute(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        return self.build(*(tables[source.name] for source in self.inputs))
+        return self.build(**{source: tables[source] for source in self.needs})
 
 
+_PURCHASE = "order_purchase_timestamp"
+_DELIVERY = [_PURCHASE, "order_delivered_customer_date", "order_estimated_delivery_date"]
+_DATED_ORDERS = {"orders": ["order_id", _PURCHASE]}
+_ACCOUNT_STATES = {"customers": ["customer_id", "customer_state"]}
+
 MARTS = (
-    Mart(orders.dim_date, (ORDERS,), "weekday"),
-    Mart(orders.orders_by_day, (ORDERS,), "orders_count"),
-    Mart(orders.order_status_share, (ORDERS,), "orders_count"),
-    Mart(delivery.delivery_kpis, (ORDERS,), "median_delivery_days"),
-    Mart(revenue.revenue_by_day, (ITEMS, ORDERS), "revenue"),
-    Mart(revenue.aov_by_day, (ITEMS, ORDERS), "aov"),
-    Mart(revenue.payment_mix_by_day, (PAYMENTS, ORDERS), "payment_value_sum"),
-    Mart(orders.review_score_by_day, (REVIEWS, ORDERS), "avg_review_score"),
+    Mart(orders.dim_date, "weekday", {"orders": [_PURCHASE]}),
+    Mart(orders.orders_by_day, "orders_count", {"orders": [_PURCHASE, "order_status"]}),
+    Mart(orders.order_status_share, "orders_count", {"orders": ["order_status"]}),
+    Mart(delivery.delivery_kpis, "median_delivery_days", {"orders": _DELIVERY}),
+    Mart(revenue.revenue_by_day, "revenue", {"items": ["order_id"], **_DATED_ORDERS}),
+    Mart(revenue.aov_by_day, "aov", {"items": ["order_id"], **_DATED_ORDERS}),
+    Mart(
+        revenue.payment_mix_by_day,
+        "payment_value_sum",
+        {"payments": ["order_id", "payment_type", "payment_value"], **_DATED_ORDERS},
+    ),
+    Mart(
+        orders.review_score_by_day,
+        "avg_review_score",
+        {"reviews": ["order_id", "review_score"], **_DATED_ORDERS},
+    ),
     Mart(
         states.customers_by_state,
-        (CUSTOMERS,),
         "customers_count",
-        ("customer_state", "customer_unique_id"),
+        {"customers": ["customer_unique_id", "customer_state"]},
+    ),
+    Mart(
+        states.orders_by_state,
+        "orders_count",
+        {"orders": ["order_id", "customer_id"], **_ACCOUNT_STATES},
+    ),
+    Mart(
+        states.delivery_kpis_by_state,
+        "late_rate",
+        {"orders": ["order_id", "customer_id", *_DELIVERY], **_ACCOUNT_STATES},
     ),
-    Mart(states.orders_by_state, (ORDERS, CUSTOMERS), "orders_count", ("customer_state",)),
-    Mart(states.delivery_kpis_by_state, (ORDERS, CUSTOMERS), "late_rate", ("customer_state",)),
 )
 
 MARTS_BY_NAME = {mart.name: mart for mart in MARTS}

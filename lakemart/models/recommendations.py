@@ -35,9 +35,7 @@ def purchases_before(
     buyers = lookup(past, account_holders(customers), "customer_id").selectExpr("order_id", PERSON)
     bought = lookup(items.where("product_id IS NOT NULL"), buyers, "order_id")
     categories = products.selectExpr("product_id", "product_category_name AS category")
-    return lookup(
-        bought.selectExpr(PERSON, "product_id").distinct(), categories, "product_id", "left"
-    )
+    return lookup(bought.select(PERSON, "product_id").distinct(), categories, "product_id", "left")
 
 
 def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
@@ -47,9 +45,8 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     shelved = purchases.selectExpr(PERSON, "product_id", both_shelves)
     popularity = shelved.groupBy("shelf", "product_id").agg(F.expr("count(*) AS buyers"))
     shelves = SlicedRows.of(popularity, ["shelf"], [F.desc("buyers"), "product_id"])
-    volumes = shelves.rows().groupBy("shelf").agg(
-        F.expr("sum(buyers) AS volume"), F.expr("count(*) AS stocked")
-    )
+    per_shelf = shelves.rows().groupBy("shelf")
+    volumes = per_shelf.agg(F.expr("sum(buyers) AS volume"), F.expr("count(*) AS stocked"))
 
     prior = PRIOR_PURCHASES / max(purchases.count(), 1)
     visits = lookup(shelved.groupBy(PERSON, "shelf").count(), volumes, "shelf").selectExpr(

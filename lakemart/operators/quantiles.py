@@ -3,7 +3,7 @@
 Spark's ``median`` and ``percentile`` merge every distinct value of a group into one in-memory
 buffer. Here values are counted into buckets of fixed width instead. A group's histogram, whose
 size depends on the range of the values and not on their number, tells which buckets hold the
-wanted ranks, and only the distinct values of those few buckets are sorted.
+wanted ranks. Only those are divided further, and at last their few distinct values are sorted.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.operators.combine import lookup
+
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -28,46 +30,51 @@ def values_at(
     keys: Sequence[str],
     value: str,
     positions: Mapping[str, str],
-    bucket_width: float,
+    bucket_widths: Sequence[float],
 ) -> DataFrame:
     """For each group, the values at given positions of its sorted values.
 
     Args:
-        counts: The result of ``groupBy(*keys, value).count()``, without null values.
+        counts: The result of ``groupBy(*keys, value).count()``, without null values. Every level
+            of buckets reads it, and Spark reuses its shuffle.
         keys: The group columns, if any. Null is a group like any other.
         value: The numeric column to sort by.
         positions: Output name to a SQL expression of the group's size ``n``. Positions count
             from 0, and a fractional one interpolates linearly between its two neighbours.
-        bucket_width: Balances the length of a histogram against the values in one bucket.
-            The result does not depend on it.
+        bucket_widths: One or more, from coarse to fine. They bound what a task has to sort, and
+            have no effect on the result.
 
     Returns:
         The keys, ``n`` and one double per position.
     """
     ranks = [f"{edge}({position})" for position in positions.values() for edge in ("floor", "ceil")]
-    bucket = ", ".join([*keys, f"floor(double({value}) / {bucket_width}) AS number"])
-    bucketed = counts.selectExpr(
-        f"struct({bucket}) AS bucket", f"double({value}) AS value", "count"
-    )
+    is_wanted = " OR ".join(map(_holds, ranks))
+    values = counts.selectExpr(*keys, f"double({value}) AS value", "count")
+    steps = [f"floor(value / {width}D) AS step_{at}" for at, width in enumerate(bucket_widths)]
+    # A bucket is named by its group and the steps down to it. As a struct, its nulls match.
+    levels = [f"struct({', '.join([*keys, *steps[: at + 1]])})" for at in range(len(steps))]
+
     group = f"PARTITION BY {', '.join(f'bucket.{key}' for key in keys)}" if keys else ""
-    wanted = (
-        bucketed.groupBy("bucket")
+    ranked = (
+        values.groupBy(F.expr(f"{levels[0]} AS bucket"))
         .agg(F.expr("sum(count) AS count"))
         .selectExpr(
             "*",
-            f"sum(count) OVER ({group} ORDER BY bucket.number {_UP_TO_HERE}) - count AS below",
-            f"sum(count) OVER ({group} ORDER BY bucket.number {_ALL}) AS n",
+            f"sum(count) OVER ({group} ORDER BY bucket {_UP_TO_HERE}) - count AS below",
+            f"sum(count) OVER ({group} ORDER BY bucket {_ALL}) AS n",
         )
-        .where(" OR ".join(map(_holds, ranks)))
-        .drop("count")
-    )
-    ranked = bucketed.join(wanted, "bucket").withColumn(
-        "below",
-        F.expr(
-            f"below + sum(count) OVER (PARTITION BY bucket ORDER BY value {_UP_TO_HERE}) - count"
-        ),
     )
-    return ranked.groupBy(*(F.expr(f"bucket.{key} AS {key}") for key in keys)).agg(
+    for coarse, fine in zip(levels, [*levels[1:], "value"], strict=True):
+        parents = ranked.where(is_wanted).selectExpr("bucket AS parent", "below", "n")
+        parts = values.selectExpr(f"{coarse} AS parent", f"{fine} AS bucket", "count")
+        # Without groups there are at most two wanted buckets per position.
+        parts = lookup(parts, parents if keys else F.broadcast(parents), "parent")
+        if fine != "value":
+            parts = parts.groupBy(*parents.columns, "bucket").agg(F.expr("sum(count) AS count"))
+        within = f"sum(count) OVER (PARTITION BY parent ORDER BY bucket {_UP_TO_HERE}) - count"
+        ranked = parts.withColumn("below", F.expr(f"below + {within}"))
+
+    return ranked.groupBy(*(F.expr(f"parent.{key} AS {key}") for key in keys)).agg(
         F.expr("max(n) AS n"),
         *(F.expr(f"{_interpolated(position)} AS {name}") for name, position in positions.items()),
     )
@@ -78,6 +85,6 @@ def _holds(rank: str) -> str:
 
 
 def _interpolated(position: str) -> str:
-    low = f"max(value) FILTER (WHERE {_holds(f'floor({position})')})"
-    high = f"max(value) FILTER (WHERE {_holds(f'ceil({position})')})"
+    low = f"max(bucket) FILTER (WHERE {_holds(f'floor({position})')})"
+    high = f"max(bucket) FILTER (WHERE {_holds(f'ceil({position})')})"
     return f"{low} + ({high} - {low}) * max(({position}) - floor({position}))"

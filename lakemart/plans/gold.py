@@ -28,16 +28,6 @@ REQUIRED = (
 )
 OPTIONAL = (catalog.GEOLOCATION, catalog.CATEGORIES)
 
-# What ten of the marts read of orders, and what is therefore parsed once and cached.
-_SHARED_ORDER_COLUMNS = (
-    "order_id",
-    "customer_id",
-    "order_status",
-    "order_purchase_timestamp",
-    "order_delivered_customer_date",
-    "order_estimated_delivery_date",
-)
-
 
 def read_silver(lake: Lake) -> dict[str, DataFrame]:
     """The typed Silver snapshots by source name.
@@ -63,20 +53,27 @@ def publish(lake: Lake, csv_twins: bool = True) -> dict[str, Written]:
 def publish_marts(
     lake: Lake, tables: Mapping[str, DataFrame], marts: Sequence[Mart], csv_twins: bool = True
 ) -> dict[str, Written]:
-    """Publish marts side by side from typed tables. All are planned before any is written."""
-    orders = tables["orders"]
-    shared = orders.selectExpr(*(name for name in _SHARED_ORDER_COLUMNS if name in orders.columns))
-    inputs = {**tables, "orders": shared.persist() if len(marts) > 1 else shared}
+    """Publish marts side by side from typed tables, skipping those that lack a column.
+
+    Nearly all marts read orders, so the columns they need of it are parsed once and cached.
+    """
+    possible = []
+    for mart in marts:
+        if missing := mart.missing_columns(tables):
+            log.warning("Gold %s: skipped, as Silver lacks %s", mart.name, ", ".join(missing))
+        else:
+            possible.append(mart)
+    shared = sorted({name for mart in possible for name in mart.needs.get("orders", ())})
+    orders = tables["orders"].selectExpr(*shared)
+    inputs = {**tables, "orders": orders.persist() if len(possible) > 1 else orders}
+
+    def publish_one(mart: Mart) -> tuple[str, Written]:
+        return mart.name, write_table(lake, mart.name, mart.compute(inputs), csv_twins)
+
     try:
-        planned = {mart.name: mart.compute(inputs) for mart in marts if mart.is_possible(inputs)}
-        if skipped := [mart.name for mart in marts if mart.name not in planned]:
-            log.warning("Gold: skipping %s, for lack of customer columns", ", ".join(skipped))
-        written = run_concurrently(
-            lake.spark, lambda name: write_table(lake, name, planned[name], csv_twins), planned
-        )
+        return dict(run_concurrently(lake.spark, publish_one, possible))
     finally:
-        shared.unpersist()
-    return dict(zip(planned, written, strict=True))
+        orders.unpersist()
 
 
 def write_table(lake: Lake, name: str, rows: DataFrame, csv_twin: bool = True) -> Written:

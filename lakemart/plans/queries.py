@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart import catalog
-from lakemart.catalog import LINEAGE, POSITION, SOURCES, Source
+from lakemart.catalog import LINEAGE, POSITION, SOURCES, SOURCES_BY_NAME, Source
 from lakemart.functions.text import quoted
 from lakemart.marts.registry import MARTS_BY_NAME
 from lakemart.operators.combine import stack
@@ -33,7 +33,7 @@ def bronze_ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     def filled_values(source: Source) -> DataFrame:
         rows = lake.read_bronze(source)
         values = [name for name in rows.columns if name not in (POSITION, *LINEAGE)]
-        filled = " + ".join(f"int({quoted(name)} IS NOT NULL)" for name in values)
+        filled = " + ".join(f"int({quoted(name)} IS NOT NULL)" for name in values) or "0"
         return rows.selectExpr(f"'{source.name}' AS source_name", *LINEAGE, f"{filled} AS filled")
 
     return (
@@ -158,7 +158,7 @@ def revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the daily revenue, and read it back as a time series for charts."""
     tables, lake = BronzeTables(spark, data_dir), Lake.temporary(spark)
     mart = MARTS_BY_NAME["revenue_by_day"]
-    inputs = {source.name: tables.conformed(source) for source in mart.inputs}
+    inputs = {name: tables.conformed(SOURCES_BY_NAME[name]) for name in mart.needs}
     gold.publish_marts(lake, inputs, [mart], csv_twins=False)
     return gold.revenue_series(lake)
 

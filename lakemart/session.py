@@ -1,7 +1,10 @@
 """Spark sessions, and running independent jobs side by side in one."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,11 +14,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_JOBS = 12
 
+_defaults_in_use: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and resources are left to ``spark-submit``."""
@@ -23,6 +30,35 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in those settings that the user has not set, until the last thread is done with them."""
+    with _defaults_lock:
+        filled = [
+            name
+            for name in defaults
+            if _defaults_in_use[spark, name] or spark.conf.get(name, None) is None
+        ]
+        for name in filled:
+            _defaults_in_use[spark, name] += 1
+            spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        with _defaults_lock:
+            for name in filled:
+                _defaults_in_use[spark, name] -= 1
+                if not _defaults_in_use[spark, name]:
+                    spark.conf.unset(name)
+
+
+def listing_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings that list a table's partitions with one task per core, not one per partition."""
+    prefix = "spark.sql.sources.parallelPartitionDiscovery"
+    cores = spark.sparkContext.defaultParallelism
+    return {f"{prefix}.threshold": "128", f"{prefix}.parallelism": str(cores)}
+
+
 def run_concurrently[T, R](
     spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]
 ) -> list[R]:

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lakemart.session import default_settings, listing_defaults
 from lakemart.sources.location import Location
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -56,10 +57,11 @@ class AppendOnlyTable:
         self.finish_moves()
         if not self.folder.exists():
             raise FileNotFoundError(f"No table at {self.folder}")
-        reader = self.folder.spark.read
-        reader = reader.schema(schema) if schema else reader.option("mergeSchema", True)
+        spark = self.folder.spark
+        reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
         try:
-            return reader.parquet(self.folder.literal)
+            with default_settings(spark, listing_defaults(spark)):
+                return reader.parquet(self.folder.literal)
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 raise FileNotFoundError(f"No data file in {self.folder}") from error

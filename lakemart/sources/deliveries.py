@@ -20,7 +20,7 @@ from lakemart.functions.csv_text import fields, null_if_token
 from lakemart.functions.text import quoted
 from lakemart.operators.combine import stack
 from lakemart.sources.large_files import SCAN_POSITION, join_broken_records, read_lines
-from lakemart.sources.literals import literal_table
+from lakemart.sources.literals import literal_table, lookup_table
 from lakemart.sources.location import Location
 from lakemart.sources.snapshots import CSV_DIALECT
 
@@ -33,9 +33,6 @@ MAX_HEADER_BYTES = 256 * 1024
 # A file larger than this is shared among tasks.
 MAX_BYTES_PER_TASK = 256 * 1024 * 1024
 
-# Up to this many files, some tens of megabytes of names, their lineage is broadcast.
-MAX_BROADCAST_FILES = 100_000
-
 _WORKING_COLUMNS = ("received_at", "_uri", "_rank", "_metadata", "_corrupt_record")
 
 
@@ -131,7 +128,7 @@ def read_files(
     """
     files = [file for file in files if file.header]
     if not files:
-        return literal_table(spark, [], source.bronze_schema)
+        return no_rows(spark, source)
 
     columns = storable_headers({file.header for file in files}, source, stored_columns)
     scans, alike = [], defaultdict(list)
@@ -147,6 +144,12 @@ def read_files(
     return stamp_lineage(traced.withColumn("source_file", expected).drop("_uri"), source)
 
 
+def no_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """An empty load, with the columns that the source is known to have."""
+    empty = literal_table(spark, [], source.bronze_schema)
+    return empty.drop(*source.columns) if source.open_schema else empty
+
+
 def stamp_lineage(records: DataFrame, source: Source) -> DataFrame:
     """Turn fields with a position, ``received_at`` and ``source_file`` into Bronze rows."""
     origin = (POSITION, "received_at", "source_file")
@@ -227,9 +230,8 @@ def _scan_large(spark: SparkSession, file: CsvFile, columns: Sequence[str]) -> D
 
 
 def _lineage(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    lineage = literal_table(
+    return lookup_table(
         spark,
         [(Location(spark, file.path).uri(), file.received_at, file.name) for file in files],
         "_uri string, received_at timestamp_ntz, source_file string",
     )
-    return F.broadcast(lineage) if len(files) <= MAX_BROADCAST_FILES else lineage

@@ -4,12 +4,27 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Python rows as a DataFrame. Through Arrow it has a known size and needs no Python worker."""
     fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(_to_arrow(rows, fields), fields)
+
+
+def lookup_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """The same, to be joined to much data: it is broadcast if its size allows."""
+    fields = StructType.fromDDL(schema)
+    content = _to_arrow(rows, fields)
+    table = spark.createDataFrame(content, fields)
+    return F.broadcast(table) if content.nbytes <= MAX_BROADCAST_BYTES else table
+
+
+def _to_arrow(rows: Iterable[Sequence], fields: StructType) -> pa.Table:
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return pa.Table.from_pylist(records, to_arrow_schema(fields))

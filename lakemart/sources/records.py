@@ -1,21 +1,16 @@
 """The archive of received CSV records: one row per record, with its file's header line."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakemart.catalog import POSITION, SOURCES, Source
 from lakemart.functions.csv_text import defused, fields, without_byte_order_mark
 from lakemart.functions.text import quoted
-from lakemart.sources.deliveries import (
-    MAX_BROADCAST_FILES,
-    CsvFile,
-    stamp_lineage,
-    storable_headers,
-)
-from lakemart.sources.literals import literal_table
+from lakemart.sources.deliveries import CsvFile, no_rows, stamp_lineage, storable_headers
+from lakemart.sources.literals import literal_table, lookup_table
 from lakemart.sources.location import Location
 
 RECORDS_SCHEMA = (
@@ -25,6 +20,7 @@ RECORDS_SCHEMA = (
 
 # What tells one received file from another.
 FILE_KEY = ("source_name", "source_file", "received_at")
+_LAYOUT_KEY = [*FILE_KEY, "header_text"]
 
 PART_BYTES = 32 * 1024 * 1024
 
@@ -54,29 +50,21 @@ def parse_records(records: DataFrame, source: Source) -> DataFrame:
     distinct = with_header_names(records.select("header_text").distinct())
     headers = {text: tuple(names) for text, names in distinct.collect()}
     if not headers:
-        return literal_table(records.sparkSession, [], source.bronze_schema)
+        return no_rows(records.sparkSession, source)
 
     stored = storable_headers(set(headers.values()), source)
     columns = list(dict.fromkeys(name for header in sorted(stored) for name in stored[header]))
-    places = literal_table(
+
+    def places(names: list[str]) -> list[int | None]:
+        return [names.index(name) if name in names else None for name in columns]
+
+    layouts = lookup_table(
         records.sparkSession,
-        [
-            (
-                text,
-                [
-                    stored[header].index(name) if name in stored[header] else None
-                    for name in columns
-                ],
-            )
-            for text, header in headers.items()
-        ],
+        [(text, places(stored[header])) for text, header in headers.items()],
         "header_text string, places array<int>",
     )
-    split = (
-        records.where("record_text <> ''")
-        .join(F.broadcast(places) if len(headers) <= MAX_BROADCAST_FILES else places, "header_text")
-        .withColumn("fields", fields("record_text"))
-    )
+    filled = records.where("record_text <> ''").join(layouts, "header_text")
+    split = filled.withColumn("fields", fields("record_text"))
     values = [f"get(fields, places[{at}]) AS {quoted(name)}" for at, name in enumerate(columns)]
     return stamp_lineage(split.selectExpr(POSITION, "received_at", "source_file", *values), source)
 
@@ -90,44 +78,10 @@ def unpack_records(
     task writes or reads it. Each record keeps its ``row_id`` as its position. Empty records are
     blank lines, which are not data, and are left out.
     """
-    layout_key = [*FILE_KEY, "header_text"]
-    sizes = records.groupBy(*layout_key).agg(
-        F.expr(f"int(sum(octet_length(record_text)) div {part_bytes}) + 1 AS parts")
-    )
-    listing = sorted(with_header_names(sizes).collect())
-    layouts = literal_table(
-        records.sparkSession,
-        [(number, *layout[:-1]) for number, layout in enumerate(listing)],
-        "file int, source_name string, source_file string, received_at timestamp_ntz, "
-        "header_text string, parts int",
-    )
-
-    header_lines = (
-        layouts.withColumn("text", without_byte_order_mark("header_text"))
-        .withColumn("text", defused("text"))
-        .selectExpr(
-            "file", "explode(sequence(0, parts - 1)) AS part", f"'{POSITION},' || text AS line"
-        )
-    )
-    record_lines = (
-        records.where("record_text <> ''")
-        .join(F.broadcast(layouts) if len(listing) <= MAX_BROADCAST_FILES else layouts, layout_key)
-        .withColumn("text", defused("record_text"))
-        .selectExpr(
-            "file", "pmod(hash(row_id), parts) AS part", "row_id", "row_id || ',' || text AS line"
-        )
-    )
+    parts = F.expr(f"int(sum(octet_length(record_text)) div {part_bytes}) + 1 AS parts")
+    listing = sorted(with_header_names(records.groupBy(*_LAYOUT_KEY).agg(parts)).collect())
     folder = landing / uuid4().hex
-    large_parts = sum(layout.parts - 1 for layout in listing)
-    (
-        record_lines.unionByName(header_lines, allowMissingColumns=True)
-        .repartition(large_parts + landing.spark.sparkContext.defaultParallelism, "file", "part")
-        .sortWithinPartitions("file", "part", F.asc_nulls_first("row_id"))
-        .drop("row_id")
-        .write.partitionBy("file", "part")
-        .option("maxRecordsPerFile", 0)
-        .text(folder.path, lineSep="\n")
-    )
+    _write_parts(records, listing, folder)
     return [
         CsvFile(
             source=layout.source_name,
@@ -139,3 +93,34 @@ def unpack_records(
         )
         for number, layout in enumerate(listing)
     ]
+
+
+def _write_parts(records: DataFrame, listing: Sequence[Row], folder: Location) -> None:
+    """Write ``file=<place in the listing>/part=<n>``, each part with its header line first."""
+    spark = records.sparkSession
+    numbered = [(number, layout.parts, *layout[:4]) for number, layout in enumerate(listing)]
+    schema = (
+        "file int, parts int, "
+        "source_name string, source_file string, received_at timestamp_ntz, header_text string"
+    )
+    header_lines = (
+        literal_table(spark, numbered, schema)
+        .withColumn("text", without_byte_order_mark("header_text"))
+        .withColumns({"text": defused("text"), "part": F.expr("explode(sequence(0, parts - 1))")})
+        .selectExpr("file", "part", f"'{POSITION},' || text AS line")
+    )
+    record_lines = (
+        records.where("record_text <> ''")
+        .join(lookup_table(spark, numbered, schema), _LAYOUT_KEY)
+        .withColumns({"text": defused("record_text"), "part": F.expr("pmod(hash(row_id), parts)")})
+        .selectExpr("file", "part", "row_id", "row_id || ',' || text AS line")
+    )
+    tasks = spark.sparkContext.defaultParallelism + sum(layout.parts - 1 for layout in listing)
+    lines = (
+        record_lines.unionByName(header_lines, allowMissingColumns=True)
+        .repartition(tasks, "file", "part")
+        .sortWithinPartitions("file", "part", F.asc_nulls_first("row_id"))
+        .drop("row_id")
+    )
+    writer = lines.write.partitionBy("file", "part").option("maxRecordsPerFile", 0)
+    writer.text(folder.path, lineSep="\n")

@@ -1,19 +1,26 @@
 """Reading the lake as a stream, and running streaming queries with their progress in the lake."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.catalog import Source
+from lakemart.session import default_settings, listing_defaults
 from lakemart.sources.lake import Lake
 from lakemart.sources.location import Location
 
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the number of keys, so it belongs on disk rather than on the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -33,10 +40,9 @@ class Flow:
 
 def read_stream(folder: Location, schema: str) -> DataFrame:
     """The Parquet files of a folder as they appear, however old their modification times are."""
-    reader = folder.spark.readStream.schema(schema)
-    return reader.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d").parquet(
-        folder.literal
-    )
+    options = {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH, "maxFileAge": "36500d"}
+    with default_settings(folder.spark, listing_defaults(folder.spark)):
+        return folder.spark.readStream.schema(schema).options(**options).parquet(folder.literal)
 
 
 def bronze_stream(lake: Lake, source: Source) -> DataFrame:
@@ -57,30 +63,11 @@ def keep_running(lake: Lake, flows: Sequence[Flow], interval: str) -> list[Strea
 
 def _start(lake: Lake, flow: Flow, **trigger: str | bool) -> StreamingQuery:
     writer = flow.rows.writeStream.foreachBatch(flow.handle_batch).trigger(**trigger)
-    with _state_defaults(lake.spark):
+    one_per_core = {"spark.sql.shuffle.partitions": str(lake.spark.sparkContext.defaultParallelism)}
+    defaults = {**_STATE_DEFAULTS, **one_per_core, **listing_defaults(lake.spark)}
+    # A query takes its own copy of the settings as it starts.
+    with default_settings(lake.spark, defaults):
         return writer.start(
             outputMode=flow.output_mode,
             checkpointLocation=(lake.stream_state(flow.name) / "checkpoint").path,
         )
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset state settings while a query starts and takes its copy of the session.
-
-    State grows with the number of keys, so it belongs on disk rather than on the heap.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

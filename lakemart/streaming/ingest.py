@@ -15,9 +15,11 @@ def ingest_flows(lake: Lake, inbox: Location, source: Source) -> list[Flow]:
     Each batch is one load of the Bronze table, which makes a replayed batch harmless and lets
     streamed and batch loads share the table.
     """
+    table = lake.bronze(source)
 
     def append(records: DataFrame, batch_id: int) -> None:
-        lake.bronze(source).append(parse_records(records, source), f"stream-{batch_id}")
+        if not (table.folder.exists() and records.isEmpty()):
+            table.append(parse_records(records, source), f"stream-{batch_id}")
 
     records = records_of(read_stream(inbox, RECORDS_SCHEMA), [source])
     return [Flow(f"ingest_{source.name}", records, append)]

@@ -37,12 +37,12 @@ def shop_lake(spark, tmp_path_factory):
         ("preview items", "shop_order_items.csv"),
         ("series", "2017-01-01 00:00:00"),
         ("sizes", "aov_by_day"),
-        ("refresh revenue", '"version": 1'),
-        ("refresh addresses --before 2024-01-01", "2024-01-01T00:00:00"),
+        ("refresh refreshed_revenue", '"version": 1'),
+        ("refresh address_history --before 2024-01-01", "2024-01-01T00:00:00"),
         ("check orders", "times_backwards"),
         ("check marts", "located_orders"),
         ("check row-counts", "dropped_rows"),
-        ("stream orders-by-day", ""),
+        ("report revenue_forecast_by_state --cutoff 2017-01-03", "2017-01-30"),
         ("report revenue_by_day", "165.0"),
     ],
 )
@@ -50,6 +50,11 @@ def test_command(spark, shop_lake, arguments, expected):
     assert expected in command(spark, shop_lake, *arguments.split())
 
 
+def test_what_a_stream_maintains_can_be_shown(spark, shop_lake):
+    command(spark, shop_lake, "stream", "live_order_counts")
+    assert "canceled" in command(spark, shop_lake, "show", "live_order_counts")
+
+
 def test_a_report_can_be_published(spark, shop_lake):
     command(spark, shop_lake, "report", "revenue_trend", "--publish-to", shop_lake.root)
     assert shop_lake.gold("revenue_trend").read().count() == 730

@@ -70,8 +70,8 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(spark, set
     assert "skew=true" in executed_plan(lookup(facts, dimension, "key"))
 
 
-@pytest.mark.parametrize("bucket_width", [0.01, 5, 10**6])
-def test_quantiles_are_exact_for_any_bucket_width(table, bucket_width):
+@pytest.mark.parametrize("bucket_widths", [[0.01], [5], [10**6], [25, 0.7, 0.01]])
+def test_quantiles_are_exact_for_any_bucket_widths(table, bucket_widths):
     chance = random.Random(1)
     groups = {
         "hot": [chance.choice([7.0, chance.gauss(0, 30)]) for _ in range(2000)],
@@ -82,7 +82,7 @@ def test_quantiles_are_exact_for_any_bucket_width(table, bucket_width):
     rows = table("key string, value double", [(key, x) for key in groups for x in groups[key]])
     positions = {"low": "0", "median": MEDIAN, "p90": quantile(0.9)}
     found = values_at(
-        rows.groupBy("key", "value").count(), ["key"], "value", positions, bucket_width
+        rows.groupBy("key", "value").count(), ["key"], "value", positions, bucket_widths
     )
     expected = [(key, len(x), *np.quantile(x, [0, 0.5, 0.9]).tolist()) for key, x in groups.items()]
     assert_same_rows(found.collect(), expected)

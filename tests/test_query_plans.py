@@ -17,9 +17,11 @@ def plans_as_for_large_tables(settings):
 
 
 @pytest.mark.parametrize("job", reports_of("marts").values())
-def test_marts_need_no_python_no_broadcast_and_no_product(spark, small_data, job):
+def test_marts_need_no_python_no_product_and_no_broadcast_of_data(spark, small_data, job):
     plan = executed_plan(job(spark, small_data))
-    assert not re.search("Python|Broadcast|Cartesian|percentile|collect_", plan)
+    assert not re.search("Python|NestedLoop|Cartesian|percentile|collect_", plan)
+    # All that is broadcast are the one or two parent buckets that hold the median.
+    assert all("parent" in keys for keys in re.findall(r"BroadcastHashJoin (.*)", plan))
 
 
 def test_scans_read_only_the_needed_columns(spark, small_data):
