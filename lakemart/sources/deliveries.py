@@ -31,7 +31,7 @@ type Header = tuple[str, ...]
 MAX_HEADER_BYTES = 256 * 1024
 
 # A file larger than this is shared among tasks.
-MAX_BYTES_PER_TASK = 256 * 1024 * 1024
+MAX_BYTES_PER_TASK = 128 * 1024 * 1024
 
 _WORKING_COLUMNS = ("received_at", "_uri", "_rank", "_metadata", "_corrupt_record")
 
@@ -216,6 +216,10 @@ def _scan(
 
 
 def _scan_large(spark: SparkSession, file: CsvFile, columns: Sequence[str]) -> DataFrame:
+    """Read by lines if each is a record, else by mended lines, else from start to end.
+
+    Spark's line reader also skips lines that hold nothing but spaces.
+    """
     location = Location(spark, file.path)
     if not location.name.endswith(".gz"):
         lines = read_lines(location, file.line_end)
