@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakemart.catalog import ARRIVAL, ORDERS
 from lakemart.incremental.increments import Increment
+from lakemart.operators.combine import might_match
 from lakemart.operators.conform import snapshot, typed
 from lakemart.sources.lake import Lake
 from lakemart.sources.versions import Version, VersionedTable
@@ -41,9 +42,11 @@ def merge_new_orders(lake: Lake, history: DataFrame, before: datetime | None = N
     merged = table.latest()
     if not (increment := Increment.after(merged, [history], before)):
         return merged
-    unseen = snapshot(increment.new_rows(history), ORDERS)
+    incoming = increment.new_rows(history)
+    unseen = snapshot(incoming, ORDERS)
     if merged.number:
-        stored = table.read(merged).selectExpr("order_id AS stored_id")
+        candidates = might_match(table.read(merged), incoming, F.col("order_id"))
+        stored = candidates.selectExpr("order_id AS stored_id")
         unseen = unseen.join(stored, F.expr("order_id <=> stored_id"), "left_anti")
     numbered = unseen.selectExpr("*", f"{merged.number + 1} AS increment_no")
     return table.upsert(numbered, **increment.progress)

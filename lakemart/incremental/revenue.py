@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from lakemart.catalog import ITEMS, ORDERS
+from lakemart.functions.text import strip
 from lakemart.incremental.increments import Increment
 from lakemart.marts.revenue import daily_sales
-from lakemart.operators.combine import add_up
+from lakemart.operators.combine import add_up, might_match
 from lakemart.operators.conform import conformed
 from lakemart.sources.lake import Lake
 from lakemart.sources.scratch import materialize
@@ -29,19 +30,28 @@ def refresh_revenue(
     A sale is complete once both its item and its order have arrived. Items are only ever added
     and an order's first arrival never changes, so the new sales are the new items of any order
     and the waiting items of new orders. Amounts are exact: the result equals a full rebuild.
+    The history is scanned for these rows, but only they are parsed and shuffled.
     """
     table = refreshed_revenue(lake)
     merged = table.latest()
     if not (increment := Increment.after(merged, [item_history, order_history], before)):
         return merged
-    items = conformed(item_history, ITEMS)
-    orders = conformed(increment.rows_so_far(order_history), ORDERS)
-    sales = daily_sales(increment.new_rows(items), orders)
-    if merged.number:
-        waiting = daily_sales(increment.earlier_rows(items), increment.new_rows(orders))
-        added = materialize(sales.unionByName(waiting))
-        sales = add_up([added, table.read(merged, keys=added.select(DAY))], [DAY])
-    return table.upsert(sales, **increment.progress)
+    new_items = increment.new_rows(item_history)
+    new_orders = increment.new_rows(order_history)
+    if not merged.number:
+        sales = daily_sales(conformed(new_items, ITEMS), conformed(new_orders, ORDERS))
+        return table.upsert(sales, **increment.progress)
+
+    order_id = strip("order_id")
+    mentioned = new_items.select("order_id").union(new_orders.select("order_id"))
+    concerned = might_match(increment.rows_so_far(order_history), mentioned, order_id)
+    waiting = might_match(increment.earlier_rows(item_history), new_orders, order_id)
+    orders = conformed(concerned, ORDERS)
+    of_new_items = daily_sales(conformed(new_items, ITEMS), orders)
+    of_new_orders = daily_sales(conformed(waiting, ITEMS), increment.new_rows(orders))
+    added = materialize(of_new_items.unionByName(of_new_orders))
+    restated = add_up([added, table.read(merged, keys=added.select(DAY))], [DAY])
+    return table.upsert(restated, **increment.progress)
 
 
 def restatement(lake: Lake, published: Version, refreshed: Version) -> DataFrame:

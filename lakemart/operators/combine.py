@@ -3,9 +3,12 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most 64-bit words in a Bloom filter: enough to be selective for some twenty million keys.
+FILTER_WORDS = 2**21
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how: str = "inner"
@@ -27,6 +30,23 @@ def lookup(
     return joined.drop("_route")
 
 
+def might_match(rows: DataFrame, others: DataFrame, key: Column) -> DataFrame:
+    """All rows whose key occurs in ``others``, null included, and perhaps some more.
+
+    This thins out a long history before it is shuffled to meet a small increment. The keys are
+    broadcast as a Bloom filter, whose size is bounded however many they are.
+    """
+
+    def probes(table: DataFrame) -> DataFrame:
+        bits = " | ".join(f"shiftleft(1L, int((_hash >> {at}) & 63))" for at in (40, 46, 52))
+        hashed = table.withColumn("_hash", F.xxhash64(key))
+        return hashed.selectExpr("*", f"pmod(_hash, {FILTER_WORDS}) AS _word", f"{bits} AS _bits")
+
+    words = probes(others).groupBy(F.expr("_word AS _place")).agg(F.expr("bit_or(_bits) AS _set"))
+    found = F.expr("_word = _place AND (_bits & _set) = _bits")
+    return probes(rows).join(F.broadcast(words), found, "left_semi").drop("_hash", "_word", "_bits")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, aligned by column name. A column that a table lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

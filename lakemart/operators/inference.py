@@ -15,7 +15,7 @@ _READINGS = (to_integer, to_number)
 def with_inferred_types(rows: DataFrame, skip: Collection[str] = ()) -> DataFrame:
     """Turn each text column into bigint or double if that loses none of its values.
 
-    One scan judges all columns by all their values. Nulls never widen a type.
+    One scan tries all values of all columns. Nulls never widen a type.
     """
     names = [name for name, kind in rows.dtypes if kind == "string" and name not in skip]
     if not names:

@@ -12,7 +12,7 @@ from lakemart.sources.records import FILE_KEY, with_header_names
 from lakemart.sources.snapshots import Snapshot
 
 
-def judge_records(records: DataFrame) -> DataFrame:
+def classify_records(records: DataFrame) -> DataFrame:
     """Add why each record is faulty: ``empty``, ``misquoted``, ``short``, ``long`` or null.
 
     Short and long records also get the number of fields expected and found.
@@ -42,8 +42,8 @@ def quarantine_records(lake: Lake, records: DataFrame) -> tuple[DataFrame, DataF
     One write fills both folders, so each record is checked once and lands in exactly one.
     """
     verdict = "if(reason IS NULL, 'accepted', 'rejected') AS verdict"
-    judged = judge_records(records).selectExpr("*", verdict)
-    stored = Snapshot(lake.quarantine("csv_records")).write(judged, "verdict").rows
+    checked = classify_records(records).selectExpr("*", verdict)
+    stored = Snapshot(lake.quarantine("csv_records")).write(checked, "verdict").rows
     accepted = stored.where("verdict = 'accepted'").selectExpr(*records.columns)
     return accepted, stored.where("verdict = 'rejected'").drop("verdict")
 
@@ -82,7 +82,7 @@ def schema_drift(records: DataFrame) -> DataFrame:
 
 
 def infer_column_types(records: DataFrame) -> DataFrame:
-    """Per file and column: ``empty``, ``bigint``, ``double`` or ``string``, judged by all values.
+    """Per file and column: ``empty``, ``bigint``, ``double`` or ``string``, going by all values.
 
     Values are counted by their place in the record, and only the counts are given their names.
     """

@@ -36,13 +36,13 @@ def quarantine_orders(lake: Lake, history: DataFrame) -> tuple[DataFrame, DataFr
     """
     broken = ", ".join(f"if({test}, '{rule}', NULL)" for rule, test in ORDER_RULES.items())
     with_raw = snapshot(history, ORDERS).selectExpr("*", "struct(*) AS raw")
-    judged = typed(with_raw, ORDERS).selectExpr("*", f"concat_ws(',', {broken}) AS reasons")
-    judged = materialize(judged.withColumn("raw", F.expr("if(reasons = '', NULL, raw)")))
+    checked = typed(with_raw, ORDERS).selectExpr("*", f"concat_ws(',', {broken}) AS reasons")
+    checked = materialize(checked.withColumn("raw", F.expr("if(reasons = '', NULL, raw)")))
     outputs = {
-        lake.cleaned("orders_trusted"): judged.where("reasons = ''").drop("raw", "reasons"),
+        lake.cleaned("orders_trusted"): checked.where("reasons = ''").drop("raw", "reasons"),
         Snapshot(
             lake.quarantine("orders")
-        ): judged.where("reasons <> ''").select("raw.*", "reasons"),
+        ): checked.where("reasons <> ''").select("raw.*", "reasons"),
     }
     trusted, rejected = run_concurrently(lake.spark, lambda to: to.write(outputs[to]), outputs)
     return trusted.rows, rejected.rows

@@ -24,7 +24,7 @@ WITH targets (source_name, column_name, target_type) AS (
         ('reviews', 'review_score', 'number'),
         ('reviews', 'review_creation_date', 'time'),
         ('reviews', 'review_answer_timestamp', 'time')
-), judged AS (
+), checked AS (
     SELECT source_name, column_name, value, count(*) AS occurrences,
            regexp_replace(value, {{ padding_pattern }}, '', 'g') AS stripped,
            TRY_CAST(regexp_extract(stripped, {{ number_pattern }}) AS DOUBLE) AS as_number,
@@ -44,5 +44,5 @@ SELECT source_name, column_name, target_type,
        failed_values / nullif(filled_values, 0) AS failure_rate,
        first(value ORDER BY occurrences DESC, value) FILTER (failed) AS top_failure
 FROM targets
-LEFT JOIN judged USING (source_name, column_name)
+LEFT JOIN checked USING (source_name, column_name)
 GROUP BY source_name, column_name, target_type

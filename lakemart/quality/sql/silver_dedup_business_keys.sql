@@ -44,7 +44,7 @@ WITH versions (source_name, key, content_no, ingestion_timestamp, source_file, r
         product_category_name_english
     ), ingestion_timestamp, source_file, row_id
     FROM {{ typed_categories }}
-), judged AS (
+), checked AS (
     SELECT source_name, CASE
         WHEN list_count(key) < len(key) THEN 'null_key'
         WHEN row_number() OVER arrivals = 1 THEN 'kept'
@@ -65,5 +65,5 @@ SELECT source_name,
 FROM unnest([
     'orders', 'customers', 'products', 'sellers', 'items', 'payments', 'reviews', 'categories'
 ]) AS sources (source_name)
-LEFT JOIN judged USING (source_name)
+LEFT JOIN checked USING (source_name)
 GROUP BY source_name

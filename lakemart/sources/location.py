@@ -8,6 +8,7 @@ from typing import Any, Self
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -84,9 +85,15 @@ class Location:
         draft.move_to(self)
 
     def move_to(self, target: Self) -> None:
-        """Rename to a path that does not exist yet, in a folder that does."""
-        if not self._storage.rename(self._path, target._path):
-            raise OSError(f"Could not move {self} to {target}")
+        """Rename to a new path in an existing folder. Another job may just have done the same."""
+        cause = None
+        try:
+            if self._storage.rename(self._path, target._path):
+                return
+        except Py4JJavaError as error:
+            cause = error
+        if self.exists() or not target.exists():
+            raise OSError(f"Could not move {self} to {target}") from cause
 
     def make_folder(self) -> None:
         self._storage.mkdirs(self._path)

@@ -7,11 +7,13 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakemart.catalog import ITEMS
+from lakemart.operators import combine
 from lakemart.operators.arrivals import first_arrival, last_arrival
 from lakemart.operators.calendar import fill_gaps
-from lakemart.operators.combine import lookup, stack
+from lakemart.operators.combine import lookup, might_match, stack
 from lakemart.operators.components import connected_components
 from lakemart.operators.conform import typed
 from lakemart.operators.inference import with_inferred_types
@@ -70,6 +72,15 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(spark, set
     assert "skew=true" in executed_plan(lookup(facts, dimension, "key"))
 
 
+@pytest.mark.parametrize(("words", "most"), [(combine.FILTER_WORDS, 1010), (4, 50_001)])
+def test_a_bloom_filter_loses_no_match_even_when_it_is_full(spark, monkeypatch, words, most):
+    monkeypatch.setattr(combine, "FILTER_WORDS", words)
+    rows = spark.range(-1, 50_000).selectExpr("string(nullif(id, -1)) AS key")
+    wanted = rows.where("key IS NULL OR int(key) < 1000")
+    found = might_match(rows, wanted, F.col("key")).collect()
+    assert set(wanted.collect()) <= set(found) and len(found) <= most
+
+
 @pytest.mark.parametrize("bucket_widths", [[0.01], [5], [10**6], [25, 0.7, 0.01]])
 def test_quantiles_are_exact_for_any_bucket_widths(table, bucket_widths):
     chance = random.Random(1)

@@ -45,6 +45,18 @@ def test_a_load_that_was_half_moved_is_completed_by_the_next_reader(lake, load):
     assert target.read().count() == 6
 
 
+def test_a_move_that_another_job_has_made_is_no_error(lake):
+    source, target = lake.root / "a.json", lake.root / "b.json"
+    source.create_json(1)
+    for _ in range(2):
+        source.move_to(target)
+    with pytest.raises(OSError, match="Could not move"):
+        source.move_to(lake.root / "c.json")
+    with pytest.raises(FileExistsError):
+        target.create_json(2)
+    assert target.read_json() == 1
+
+
 def test_a_half_written_snapshot_is_refused(lake, load):
     snapshot = Snapshot(lake.root / "table")
     with pytest.raises(FileNotFoundError):
