@@ -69,10 +69,9 @@ def rfm_scores(buyers: DataFrame) -> DataFrame:
         for step in range(1, RFM_GRADES)
     }
     measures = ", ".join(f"'{name}', bigint({measure})" for name, measure in RFM_MEASURES.items())
-    counts = buyers.selectExpr(
-        f"explode(map({measures})) AS (score, value)"
-    ).groupBy("score", "value")
-    cuts = values_at(counts.count(), ["score"], "value", cut_offs, bucket_widths=[4096]).selectExpr(
+    values = buyers.selectExpr(f"explode(map({measures})) AS (score, value)")
+    counts = values.groupBy("score", "value").count()
+    cuts = values_at(counts, ["score"], "value", cut_offs, bucket_widths=[4096]).selectExpr(
         f"map_from_entries(collect_list(struct(score, array({', '.join(cut_offs)}))))"
     )
     return buyers.withColumn("cuts", cuts.scalar()).selectExpr(

@@ -101,9 +101,9 @@ def _panel(sales: DataFrame, exposure: DataFrame, terms: int) -> DataFrame:
     Spend without a target state reaches each state in proportion to its ``share`` of all revenue.
     """
     states = sales.groupBy("state").agg(
-        F.expr("sum(revenue) AS size"), F.expr("min(day) AS first_day"), F.expr(
-            "max(day) AS last_day"
-        )
+        F.expr("sum(revenue) AS size"),
+        F.expr("min(day) AS first_day"),
+        F.expr("max(day) AS last_day"),
     )
     states = states.where("size > 0")
     calendar = (
@@ -116,11 +116,7 @@ def _panel(sales: DataFrame, exposure: DataFrame, terms: int) -> DataFrame:
     panel = (
         calendar.join(sales, ["state", "day"], "left")
         .join(reached, ["state", "day"], "left")
-        .join(
-            reached.where("state IS NULL").selectExpr("day", "aimed AS general"),
-            "day",
-            "left",
-        )
+        .join(reached.where("state IS NULL").selectExpr("day", "aimed AS general"), "day", "left")
         .selectExpr(
             "state",
             "share",

@@ -30,7 +30,11 @@ FEATURES = [
 ]
 
 # A group's track record is shrunk towards the overall one as if it had this many average orders.
-PRIOR_ORDERS = {"seller_id": 1, "customer_state": 10, "week": 50}
+PRIOR_ORDERS = {"seller": 1, "state": 10, "week": 50}
+
+# Past orders are dealt into folds and see only the records of the other folds, so that no order's
+# outcome leaks into its own features. Later orders form one more fold, and see all records.
+FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -66,20 +70,23 @@ def delivery_features(
     addressed = materialize(lookup(_timed(orders, cutoff), destinations, "customer_id", "left"))
     origins = with_position(sellers, "seller", positions)
     shipments = materialize(_shipments(items, products, origins, addressed))
+    by_seller = _track_records(shipments, "seller", "handling")
     contents = (
-        _with_track_record(shipments, "seller_id", {"seller_handling": "handling"})
+        lookup(shipments, by_seller, ["seller", "fold"], "left")
         .groupBy("order_id")
         .agg(
             F.expr("max(coalesce(seller_handling, 0)) AS seller_handling"),
             F.expr("sqrt(max(distance_km)) AS root_distance"),
             F.expr("log1p(sum(grams)) AS log_weight"),
-            F.expr("log1p(count(seller_id)) AS log_sellers"),
+            F.expr("log1p(count(seller)) AS log_sellers"),
         )
     )
     parcels = materialize(addressed.join(contents, "order_id", "left"))
-    by_state = {"state_transit": "transit", "state_root_distance": "root_distance"}
-    described = _with_track_record(parcels, "customer_state", by_state)
-    described = _with_track_record(described, "week", {"week_transit": "transit"}, parcels)
+    parcels = parcels.withColumnRenamed("customer_state", "state")
+    by_state = _track_records(parcels, "state", "transit", "root_distance")
+    by_week = _track_records(parcels, "week", "transit")
+    described = lookup(parcels, by_state, ["state", "fold"], "left")
+    described = lookup(described, by_week, ["week", "fold"], "left")
     flagged = described.selectExpr(
         "*",
         "double(log_promised IS NOT NULL) AS has_promise",
@@ -149,6 +156,7 @@ def _timed(orders: DataFrame, cutoff: date) -> DataFrame:
             "delivery_days",
             "is_late",
             f"order_purchase_date < DATE '{cutoff}' AS in_past",
+            f"if(in_past, pmod(hash(order_id), {FOLDS}), {FOLDS}) AS fold",
             "order_estimated_delivery_date IS NOT NULL AS has_estimate",
             "weekofyear(order_purchase_date) AS week",
             *(
@@ -172,33 +180,25 @@ def _shipments(
         .agg(F.expr("sum(grams) AS grams"))
     )
     return with_distance(packed, origins, orders).selectExpr(
-        "order_id", "seller_id", "in_past", "handling", "grams", "distance_km"
+        "order_id", "seller_id AS seller", "in_past", "fold", "handling", "grams", "distance_km"
     )
 
 
-def _with_track_record(
-    rows: DataFrame, group: str, measures: dict[str, str], learn_from: DataFrame | None = None
-) -> DataFrame:
-    """Add how far the other past rows of each row's group lie above the mean, per measure."""
-    past = (rows if learn_from is None else learn_from).where("in_past")
-    means = past.selectExpr(
-        *(f"coalesce(avg({each}), 0) AS {each}" for each in measures.values())
-    ).first()
-    excess = {
-        name: f"if(in_past, {each} - {means[each]}D, NULL)" for name, each in measures.items()
-    }
-    records = past.groupBy(group).agg(
-        *(
-            F.expr(f"struct(sum({own}) AS sum, count({own}) AS rows) AS {name}")
-            for name, own in excess.items()
-        )
+def _track_records(rows: DataFrame, group: str, *measures: str) -> DataFrame:
+    """Per group and fold, how far its past rows in the other folds lie above the overall mean."""
+    past = rows.where("in_past")
+    means = past.selectExpr(*(f"coalesce(avg({name}), 0) AS {name}" for name in measures)).first()
+    per_fold = past.groupBy(group, F.expr("fold AS source_fold")).agg(
+        *(F.expr(f"sum({name} - {means[name]}D) AS {name}_excess") for name in measures),
+        *(F.expr(f"count({name}) AS {name}_rows") for name in measures),
+    )
+    records = (
+        F.expr(f"sum({name}_excess) / (sum({name}_rows) + {PRIOR_ORDERS[group]}) AS {group}_{name}")
+        for name in measures
     )
-    return lookup(rows, records, group, "left").withColumns(
-        {
-            name: F.expr(
-                f"({name}.sum - coalesce({own}, 0))"
-                f" / ({name}.rows - int({own} IS NOT NULL) + {PRIOR_ORDERS[group]})"
-            )
-            for name, own in excess.items()
-        }
+    return (
+        per_fold.selectExpr("*", f"explode(sequence(0, {FOLDS})) AS fold")
+        .where("fold <> source_fold")
+        .groupBy(group, "fold")
+        .agg(*records)
     )

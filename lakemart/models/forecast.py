@@ -58,12 +58,9 @@ def forecast_revenue(daily: DataFrame, cutoff: date, days: int = 28) -> DataFram
 def _trend_and_rhythm(past: DataFrame, cutoff: date) -> DataFrame:
     """One struct: the total's ``level`` at the cutoff, its ``slope``, and a factor per weekday."""
     recent = past.where(f"step >= {-7 * TREND_WEEKS}").select("day", "revenue")
-    eve = past.sparkSession.range(1).selectExpr(
-        f"date_sub(DATE '{cutoff}', 1) AS day", "0D AS revenue"
-    )
-    totals = recent.unionByName(eve).groupBy("day").agg(
-        F.expr("greatest(sum(revenue), 0) AS revenue")
-    )
+    eve = f"SELECT date_sub(DATE '{cutoff}', 1) AS day, 0D AS revenue"
+    up_to_eve = recent.unionByName(past.sparkSession.sql(eve))
+    totals = up_to_eve.groupBy("day").agg(F.expr("greatest(sum(revenue), 0) AS revenue"))
     factors = (
         fill_gaps(totals, "day")
         .selectExpr(

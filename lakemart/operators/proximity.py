@@ -44,9 +44,8 @@ def sites_within_reach(origins: DataFrame, sites: DataFrame, key: str, km: float
         frontier = _descend(frontier, cells.where(f"level = {level}"), key, reach)
     angle = "2 * asin(least(sqrt(min(nearest)) / 2, 1))"
     return frontier.groupBy(key).agg(
-        F.expr("max(reached) AS weight_in_reach"), F.expr(
-            f"{EARTH_RADIUS_KM} * {angle} AS nearest_km"
-        )
+        F.expr("max(reached) AS weight_in_reach"),
+        F.expr(f"{EARTH_RADIUS_KM} * {angle} AS nearest_km"),
     )
 
 

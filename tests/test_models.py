@@ -134,9 +134,8 @@ def test_forecast_is_close_to_the_actual_total(spark, large_data):
     found = queries.revenue_forecast_by_state(spark, large_data).toPandas()
     days = found.groupby("forecast_date")[["actual_revenue", "forecast_revenue"]].sum()
     assert len(found) == 28 * found.customer_state.nunique()
-    assert (
-        days.actual_revenue - days.forecast_revenue
-    ).abs().sum() < 0.2 * days.actual_revenue.sum()
+    errors = (days.actual_revenue - days.forecast_revenue).abs()
+    assert errors.sum() < 0.2 * days.actual_revenue.sum()
 
 
 def test_forecast_continues_trend_and_rhythm_and_ignores_the_future(table):
