@@ -16,11 +16,13 @@ class Mart:
         build: Computes it from typed tables, which it takes by source name, and names it.
         control_column: The column whose sum is reported as a control total.
         needs: Per source, the columns without which the mart is skipped.
+        part_of: Another mart with the same rows in the same order, and more columns.
     """
 
     build: Callable[..., DataFrame]
     control_column: str
     needs: Mapping[str, Sequence[str]]
+    part_of: str | None = None
 
     @property
     def name(self) -> str:
@@ -41,6 +43,7 @@ class Mart:
 _PURCHASE = "order_purchase_timestamp"
 _DELIVERY = [_PURCHASE, "order_delivered_customer_date", "order_estimated_delivery_date"]
 _DATED_ORDERS = {"orders": ["order_id", _PURCHASE]}
+_SALES = {"items": ["order_id"], **_DATED_ORDERS}
 _ACCOUNT_STATES = {"customers": ["customer_id", "customer_state"]}
 
 MARTS = (
@@ -48,8 +51,8 @@ MARTS = (
     Mart(orders.orders_by_day, "orders_count", {"orders": [_PURCHASE, "order_status"]}),
     Mart(orders.order_status_share, "orders_count", {"orders": ["order_status"]}),
     Mart(delivery.delivery_kpis, "median_delivery_days", {"orders": _DELIVERY}),
-    Mart(revenue.revenue_by_day, "revenue", {"items": ["order_id"], **_DATED_ORDERS}),
-    Mart(revenue.aov_by_day, "aov", {"items": ["order_id"], **_DATED_ORDERS}),
+    Mart(revenue.revenue_by_day, "revenue", _SALES, part_of="aov_by_day"),
+    Mart(revenue.aov_by_day, "aov", _SALES),
     Mart(
         revenue.payment_mix_by_day,
         "payment_value_sum",

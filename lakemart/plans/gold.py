@@ -1,14 +1,16 @@
 """Gold: the marts, published from Silver as Parquet tables with CSV twins."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections import ChainMap
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart import catalog
 from lakemart.marts.registry import MARTS, MARTS_BY_NAME, Mart
-from lakemart.operators.combine import stack
+from lakemart.operators.combine import spread, stack
 from lakemart.operators.conform import typed
 from lakemart.session import run_concurrently
 from lakemart.sources.lake import Lake
@@ -55,35 +57,37 @@ def publish_marts(
 ) -> dict[str, Written]:
     """Publish marts side by side from typed tables, skipping those that lack a column.
 
-    Nearly all marts read orders, so the columns they need of it are parsed once and cached.
+    Nearly all marts read orders and six of them go by its id, so it is parsed and partitioned
+    once and cached. A mart that is part of another is copied from it, so items are read once.
     """
-    possible = []
+    possible = {}
     for mart in marts:
         if missing := mart.missing_columns(tables):
             log.warning("Gold %s: skipped, as Silver lacks %s", mart.name, ", ".join(missing))
         else:
-            possible.append(mart)
-    shared = sorted({name for mart in possible for name in mart.needs.get("orders", ())})
-    orders = tables["orders"].selectExpr(*shared)
-    inputs = {**tables, "orders": orders.persist() if len(possible) > 1 else orders}
+            possible[mart.name] = mart
+    computed = [mart for mart in possible.values() if mart.part_of not in possible]
 
-    def publish_one(mart: Mart) -> tuple[str, Written]:
-        return mart.name, write_table(lake, mart.name, mart.compute(inputs), csv_twins)
+    with _shared_orders(tables["orders"], computed) as orders:
+        inputs = {**tables, "orders": orders}
 
-    try:
-        return dict(run_concurrently(lake.spark, publish_one, possible))
-    finally:
-        orders.unpersist()
+        def publish_with_parts(mart: Mart) -> dict[str, Written]:
+            whole = write_table(lake, mart.name, mart.compute(inputs), csv_twins)
+            written = {mart.name: whole}
+            for part in (each for each in possible.values() if each.part_of == mart.name):
+                rows = _in_stored_order(whole.rows).select(part.compute(inputs).columns)
+                written[part.name] = write_table(lake, part.name, rows, csv_twins)
+            return written
+
+        published = ChainMap(*run_concurrently(lake.spark, publish_with_parts, computed))
+    return {name: published[name] for name in possible}
 
 
 def write_table(lake: Lake, name: str, rows: DataFrame, csv_twin: bool = True) -> Written:
     """Replace one Gold table. Its twin is copied from the Parquet files, in their order."""
     written = lake.gold(name).write(rows)
     if csv_twin:
-        copy = written.rows
-        if len(copy.inputFiles()) > 1:
-            copy = copy.orderBy("_metadata.file_name", "_metadata.row_index")
-        lake.gold_csv(name).write(copy)
+        lake.gold_csv(name).write(_in_stored_order(written.rows))
     log.info("Gold %s: published %d rows", name, written.row_count)
     return written
 
@@ -134,3 +138,25 @@ def revenue_series(lake: Lake) -> DataFrame:
     midnight = "CAST(order_purchase_date AS timestamp_ntz) AS order_purchase_date"
     series = lake.gold("revenue_by_day").read().selectExpr(midnight, "revenue")
     return series.orderBy("order_purchase_date")
+
+
+@contextmanager
+def _shared_orders(orders: DataFrame, marts: Sequence[Mart]) -> Iterator[DataFrame]:
+    needs = [mart.needs["orders"] for mart in marts if "orders" in mart.needs]
+    if len(needs) < 2:
+        yield orders
+        return
+    shared = orders.selectExpr(*sorted(set().union(*needs)))
+    if "order_id" in shared.columns:
+        shared = spread(shared, "order_id")
+    try:
+        yield shared.persist()
+    finally:
+        shared.unpersist()
+
+
+def _in_stored_order(stored: DataFrame) -> DataFrame:
+    """Spark reads a table's files largest first, so only a single file keeps its order unaided."""
+    if len(stored.inputFiles()) < 2:
+        return stored
+    return stored.orderBy("_metadata.file_name", "_metadata.row_index")
