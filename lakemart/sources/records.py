@@ -76,7 +76,8 @@ def unpack_records(
 
     A file becomes as many headed parts as its size calls for, so however large it is, no single
     task writes or reads it. Each record keeps its ``row_id`` as its position. Empty records are
-    blank lines, which are not data, and are left out.
+    blank lines, which are not data, and are left out. Only the listing, one row per file and
+    header, is collected.
     """
     parts = F.expr(f"int(sum(octet_length(record_text)) div {part_bytes}) + 1 AS parts")
     listing = sorted(with_header_names(records.groupBy(*_LAYOUT_KEY).agg(parts)).collect())

@@ -80,6 +80,14 @@ def test_loads_are_stamped_partitioned_and_aligned_by_name(lake, deliver):
     assert in_arrival_order(lake, ITEMS, *renamed)[1] == ("6.5", "mine")
 
 
+def test_every_field_is_stored_whatever_its_header_says(lake, deliver):
+    header = "a,a,A,,row_id,_corrupt_record,${env:HOME}"
+    bronze.ingest(lake, [deliver(f"{header}\n1,2,3,4,5,6,7\n")], [MARKETING])
+    stored = lake.read_bronze(MARKETING)
+    assert stored.first()[1:8] == tuple("1234567")
+    assert stored.columns[1] == "a" and stored.columns[7].startswith("_{env:HOME}~")
+
+
 def test_a_retry_adds_nothing_but_a_second_delivery_does(lake, deliver):
     for at in (FIRST_RUN, FIRST_RUN, FIRST_RUN + timedelta(hours=1)):
         bronze.ingest(lake, [deliver("a\n1\n", at=at)], [MARKETING])

@@ -92,6 +92,15 @@ def test_repeated_items_count_again(shop_lake):
     assert [row.revenue for row in doubled.collect()] == [330.0, 0.0, 45.0]
 
 
+def test_an_account_with_many_orders_and_states_is_not_multiplied_out(spark):
+    orders = spark.range(200_000).selectExpr("string(id) AS order_id", "'hot' AS customer_id")
+    customers = spark.range(200_000).selectExpr(
+        "'hot' AS customer_id", "id % 9000 AS customer_state"
+    )
+    counts = states.orders_by_state(orders, customers).groupBy("orders_count").count()
+    assert dict(counts.collect()) == {200_000: 9000}
+
+
 def test_a_repeated_customer_weighs_in_the_means_but_not_in_the_count(shop_lake):
     tables = gold.read_silver(shop_lake)
     customers = tables["customers"].union(tables["customers"].where("customer_id = 'c2'"))

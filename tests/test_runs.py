@@ -89,9 +89,10 @@ def test_gold_refuses_an_unreadable_optional_table(lake, fill_silver):
 
 
 def test_gold_skips_the_marts_whose_columns_are_absent(lake, fill_silver):
-    fill_silver(gold.REQUIRED, without=["customer_unique_id", "freight_value", "order_approved_at"])
+    fill_silver(gold.REQUIRED, without=["customer_unique_id", "freight_value", "payment_type"])
     status = {row.mart: row for row in gold.publication_status(lake, gold.publish(lake)).collect()}
-    assert [name for name, row in status.items() if not row.published] == ["customers_by_state"]
+    skipped = {name for name, row in status.items() if not row.published}
+    assert skipped == {"customers_by_state", "payment_mix_by_day"}
     assert status["revenue_by_day"].revenue_total > 0
 
 
