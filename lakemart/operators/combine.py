@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.session import default_tasks
+
 # The most 64-bit words in a Bloom filter: enough to be selective for some twenty million keys.
 FILTER_WORDS = 2**21
 
@@ -64,6 +66,9 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
     Adaptive execution sizes partitions by their bytes, and would leave few rows in one task.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *key)
+    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
+    tasks = max(int(spark.conf.get(setting, None) or 0), default_tasks(spark), 2)
+    # Spark drops a repartition that repeats the shuffle before it, and then coalesces that one.
+    if tasks == int(spark.conf.get(setting)):
+        tasks -= 1
+    return rows.repartition(tasks, *key)

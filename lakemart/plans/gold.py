@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from lakemart import catalog
 from lakemart.marts.registry import MARTS, MARTS_BY_NAME, Mart
-from lakemart.operators.combine import spread, stack
+from lakemart.operators.combine import stack
 from lakemart.operators.conform import typed
-from lakemart.session import run_concurrently
+from lakemart.session import default_settings, parallelism_defaults, run_concurrently
 from lakemart.sources.lake import Lake
 from lakemart.sources.literals import literal_table
 from lakemart.sources.snapshots import Written
@@ -148,9 +148,10 @@ def _shared_orders(orders: DataFrame, marts: Sequence[Mart]) -> Iterator[DataFra
         return
     shared = orders.selectExpr(*sorted(set().union(*needs)))
     if "order_id" in shared.columns:
-        shared = spread(shared, "order_id")
+        shared = shared.repartition("order_id")
     try:
-        yield shared.persist()
+        with default_settings(orders.sparkSession, parallelism_defaults(orders.sparkSession)):
+            yield shared.persist()
     finally:
         shared.unpersist()
 

@@ -1,5 +1,6 @@
-"""Spark sessions, and running independent jobs side by side in one."""
+"""Spark sessions: their settings, and running independent jobs side by side in one."""
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -52,11 +53,29 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
                     spark.conf.unset(name)
 
 
-def listing_defaults(spark: SparkSession) -> dict[str, str]:
-    """Settings that list a table's partitions with one task per core, not one per partition."""
-    prefix = "spark.sql.sources.parallelPartitionDiscovery"
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in one process on this machine."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+def default_tasks(spark: SparkSession) -> int:
+    """One task per core; on a cluster, which may still be growing, at least Spark's usual 200."""
     cores = spark.sparkContext.defaultParallelism
-    return {f"{prefix}.threshold": "128", f"{prefix}.parallelism": str(cores)}
+    return cores if is_local(spark) else max(cores, 200)
+
+
+def parallelism_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for work that adaptive execution does not size.
+
+    That is file listings, which would take one task per folder, and shuffles whose partitions are
+    kept, in a cache or as the state of a stream.
+    """
+    tasks = str(default_tasks(spark))
+    return {
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    }
 
 
 def run_concurrently[T, R](

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lakemart.session import default_settings, listing_defaults
+from lakemart.session import default_settings, parallelism_defaults
 from lakemart.sources.location import Location
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -60,7 +60,7 @@ class AppendOnlyTable:
         spark = self.folder.spark
         reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
         try:
-            with default_settings(spark, listing_defaults(spark)):
+            with default_settings(spark, parallelism_defaults(spark)):
                 return reader.parquet(self.folder.literal)
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":

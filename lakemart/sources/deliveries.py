@@ -19,7 +19,7 @@ from lakemart.catalog import LINEAGE, POSITION, Source
 from lakemart.functions.csv_text import fields, null_if_token
 from lakemart.functions.text import quoted
 from lakemart.operators.combine import stack
-from lakemart.session import default_settings, listing_defaults
+from lakemart.session import default_settings, parallelism_defaults
 from lakemart.sources.large_files import SCAN_POSITION, join_broken_records, read_lines
 from lakemart.sources.literals import literal_table, lookup_table
 from lakemart.sources.location import Location
@@ -205,7 +205,7 @@ def _scan(
         schema.insert(0, f"{POSITION} bigint")
         part_length = f"length(substring_index({uri}, '/', -2))"
         position, uri = POSITION, f"left({uri}, length({uri}) - {part_length} - 1)"
-    with default_settings(spark, listing_defaults(spark)):
+    with default_settings(spark, parallelism_defaults(spark)):
         records = spark.read.csv(
             [Location(spark, file.path).literal for file in files],
             schema=", ".join(schema),

@@ -1,10 +1,10 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakemart.session import is_local
 from lakemart.sources.location import Location
 
 
@@ -28,6 +28,6 @@ def _shared_root(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")

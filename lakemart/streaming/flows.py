@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.catalog import Source
-from lakemart.session import default_settings, listing_defaults
+from lakemart.session import default_settings, parallelism_defaults
 from lakemart.sources.lake import Lake
 from lakemart.sources.location import Location
 
@@ -41,7 +41,7 @@ class Flow:
 def read_stream(folder: Location, schema: str) -> DataFrame:
     """The Parquet files of a folder as they appear, however old their modification times are."""
     options = {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH, "maxFileAge": "36500d"}
-    with default_settings(folder.spark, listing_defaults(folder.spark)):
+    with default_settings(folder.spark, parallelism_defaults(folder.spark)):
         return folder.spark.readStream.schema(schema).options(**options).parquet(folder.literal)
 
 
@@ -63,10 +63,8 @@ def keep_running(lake: Lake, flows: Sequence[Flow], interval: str) -> list[Strea
 
 def _start(lake: Lake, flow: Flow, **trigger: str | bool) -> StreamingQuery:
     writer = flow.rows.writeStream.foreachBatch(flow.handle_batch).trigger(**trigger)
-    one_per_core = {"spark.sql.shuffle.partitions": str(lake.spark.sparkContext.defaultParallelism)}
-    defaults = {**_STATE_DEFAULTS, **one_per_core, **listing_defaults(lake.spark)}
     # A query takes its own copy of the settings as it starts.
-    with default_settings(lake.spark, defaults):
+    with default_settings(lake.spark, {**_STATE_DEFAULTS, **parallelism_defaults(lake.spark)}):
         return writer.start(
             outputMode=flow.output_mode,
             checkpointLocation=(lake.stream_state(flow.name) / "checkpoint").path,

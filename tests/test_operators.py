@@ -13,7 +13,7 @@ from lakemart.catalog import ITEMS
 from lakemart.operators import combine
 from lakemart.operators.arrivals import first_arrival, last_arrival
 from lakemart.operators.calendar import fill_gaps
-from lakemart.operators.combine import lookup, might_match, stack
+from lakemart.operators.combine import lookup, might_match, spread, stack
 from lakemart.operators.components import connected_components
 from lakemart.operators.conform import typed
 from lakemart.operators.inference import with_inferred_types
@@ -72,6 +72,12 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(spark, set
     assert "skew=true" in executed_plan(lookup(facts, dimension, "key"))
 
 
+def test_spread_holds_after_a_shuffle_on_the_same_key(spark):
+    groups = spark.range(5000).selectExpr("id % 500 AS key").groupBy("key").count()
+    tasks = spread(groups, "key").selectExpr("spark_partition_id()", "count").distinct()
+    assert len(tasks.collect()) >= 7
+
+
 @pytest.mark.parametrize(("words", "most"), [(combine.FILTER_WORDS, 1010), (4, 50_001)])
 def test_a_bloom_filter_loses_no_match_even_when_it_is_full(spark, monkeypatch, words, most):
     monkeypatch.setattr(combine, "FILTER_WORDS", words)
