@@ -57,7 +57,7 @@ def _accounts_by_state(orders: DataFrame, customers: DataFrame) -> GroupedData:
     as ``shared_id``, to be counted distinctly.
     """
     measures = orders.drop("order_id", "customer_id").columns
-    copies = "OVER (PARTITION BY order_id ORDER BY customer_id"
+    copies = "OVER (PARTITION BY order_id ORDER BY customer_id NULLS LAST"
     everywhere = f"{copies} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     accounts = (
         orders.selectExpr(

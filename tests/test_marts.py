@@ -101,6 +101,17 @@ def test_an_account_with_many_orders_and_states_is_not_multiplied_out(spark):
     assert dict(counts.collect()) == {200_000: 9000}
 
 
+def test_an_order_id_counts_once_per_state_whichever_accounts_its_copies_name(table):
+    copies = {"twice": ["c1", "c1"], "shared": ["c1", "c2", "c3"], "half known": [None, "c1"]}
+    orders = [(order, account) for order, accounts in copies.items() for account in accounts]
+    accounts = [("c1", "AA"), ("c2", "AA"), ("c3", "BB")]
+    found = states.orders_by_state(
+        table("order_id string, customer_id string", [*orders, (None, "c3")]),
+        table("customer_id string, customer_state string", accounts),
+    )
+    assert dict(found.collect()) == {"AA": 3, "BB": 1}
+
+
 def test_a_repeated_customer_weighs_in_the_means_but_not_in_the_count(shop_lake):
     tables = gold.read_silver(shop_lake)
     customers = tables["customers"].union(tables["customers"].where("customer_id = 'c2'"))
