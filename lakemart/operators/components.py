@@ -9,21 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.operators.combine import lookup
-from lakemart.sources.scratch import materialize
+from lakemart.sources.scratch import Steps
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From two columns of linked nodes to ``node`` and ``component``, its smallest linked node.
 
-    A node that is the smallest of its component has no row.
+    A node that is the smallest of its component has no row. Each iteration's edges are removed
+    from scratch space once the next one's are written.
     """
     one, other = edges.columns
     links = edges.where(f"{one} <> {other}").selectExpr(
         f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low"
     )
+    steps, previous = Steps(), links
     while True:
-        contracted = materialize(_join_lower_neighbours(_skip_to_lowest(links)))
-        links = contracted.drop("moved")
+        contracted = steps.store(_join_lower_neighbours(_skip_to_lowest(links)))
+        steps.release(previous)
+        links, previous = contracted.drop("moved"), contracted
         if contracted.where("moved").isEmpty():
             return links.selectExpr("high AS node", "low AS component")
 

@@ -1,12 +1,16 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemart.session import is_local
+from lakemart.session import default_settings, is_local
 from lakemart.sources.location import Location
 
+# Spark otherwise keeps a query's shuffle files until the application collects its garbage.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new folder that every executor can reach. It lasts as long as the application."""
@@ -19,7 +23,41 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the written
     table can be read column by column and has a known size for Spark to plan joins with.
     """
-    target = scratch_folder(rows.sparkSession, "step") / "rows"
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+class Steps:
+    """The intermediate tables of one job, which are removed when its ``with`` block ends.
+
+    What the job returns must not read them, so it goes through :func:`materialize`.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, Location] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, and frees the disk that the step's shuffles took."""
+        folder = scratch_folder(rows.sparkSession, "step")
+        with default_settings(rows.sparkSession, RELEASE_SHUFFLES):
+            stored = _written(rows, folder)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove stored tables that no later step reads. Other DataFrames are ignored."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).discard()
+
+
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
+    target = folder / "rows"
     rows.write.parquet(target.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(target.literal)
 
