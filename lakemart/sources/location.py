@@ -73,11 +73,14 @@ class Location:
             stream.close()
 
     def create_json(self, content: Any) -> None:
+        self.create_bytes(json.dumps(content, indent=1).encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Write a new file that appears whole or not at all."""
         draft = self.parent / f"_draft-{uuid4().hex}"
         stream = self._storage.create(draft._path, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists():
