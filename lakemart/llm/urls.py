@@ -1,0 +1,15 @@
+"""URL filters whose blocks reach every alias of a blocked page.
+
+Redirects and canonical links join addresses into connected components. A rule that blocks one
+address blocks its whole component, except for the addresses that a rule explicitly allows.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakemart.llm.corpus import ascii_lower, unused_name
+from lakemart.operators.components import connected_components
+from lakemart.sources.literals import literal_table
+from lakemart.sources.scratch import Steps, materialize
