@@ -57,12 +57,16 @@ def has_repeated_ids(docs: DataFrame) -> bool:
     return not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
 
 
-def with_texts(rows: DataFrame, texts: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-    """Add the ``text`` of each row's ``doc_id``, shuffling few of the other documents.
+def attach(
+    rows: DataFrame, wide: DataFrame, key: str = "doc_id", keys: DataFrame | None = None
+) -> DataFrame:
+    """Join rows to a few of a table's wide rows, such as texts, shuffling few of the others.
 
-    The rows are read twice, unless a cheaper table with the same ``ids`` is given.
+    Both sides grow with the corpus, so neither is ever broadcast. The rows are read twice, unless
+    a cheaper table with the same ``keys`` is given.
     """
-    return rows.join(might_match(texts, rows if ids is None else ids, F.col("doc_id")), "doc_id")
+    wanted = might_match(wide, rows if keys is None else keys, F.col(key))
+    return rows.hint("merge").join(wanted, key)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.llm.corpus import one_row_per_id, texts_by_id, with_texts
+from lakemart.llm.corpus import attach, one_row_per_id, texts_by_id
 from lakemart.llm.token_groups import GROUP_TYPE, Links, TokenGroup, smallest_linked
 from lakemart.llm.words import Words, offsets_of, ranges
 from lakemart.llm.workers import Batches, in_pieces, list_array, map_batches, packed_array
@@ -107,49 +107,58 @@ class JaccardJoin:
     def _prepare(self, docs: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame, DataFrame]:
         """All documents' sizes, the sets of those that may have links, and the groups to compare."""
         texts = texts_by_id(docs)
-        profiles = steps.store(self._shingled(texts, whole=False))
+        profiles = steps.store(self._profiles(texts))
         counts = steps.store(_count_tokens(profiles))
         own = counts.where("doc_id IS NOT NULL").select("doc_id", "count")
-        sizes = profiles.select("doc_id", "n_shingles")
         # A document with more tokens of its own than its slack has no partner.
-        hopeful = sizes.join(own, "doc_id", "left").where(
-            (F.col("n_shingles") > 0) & (F.coalesce("count", F.lit(0)) <= self._slack())
+        hopeful = (
+            profiles.join(own, "doc_id", "left")
+            .where((F.col("n_shingles") > 0) & (F.coalesce("count", F.lit(0)) <= self._slack()))
+            .select("doc_id", "digest")
         )
-        hopeful = steps.store(hopeful.select("doc_id"))
-        sets = steps.store(self._shingled(with_texts(hopeful, texts), whole=True))
+        named = hopeful.groupBy("digest").agg(F.expr("min(doc_id) set_id"), F.expr("count(*) copies"))
+        members = steps.store(lookup(hopeful, named, "digest").drop("digest"))
+        distinct = members.where("doc_id = set_id")
 
-        named = sets.groupBy("digest").agg(F.expr("min(doc_id) set_id"), F.expr("count(*) copies"))
-        members = steps.store(lookup(sets.select("doc_id", "digest"), named, "digest").drop("digest"))
-        distinct = sets.join(members.where("doc_id = set_id"), "doc_id")
-
-        probes = steps.store(self._probes(distinct, counts))
+        probes = steps.store(self._probes(attach(distinct, profiles), counts))
         probes = steps.store(_with_partners(probes))
-        placement = steps.store(self._partition(probes))
-        groups = steps.store(_build_groups(distinct.join(placement, "set_id")))
-        return sizes, members, self._meetings(probes.join(placement, "set_id"), groups)
+        placed = steps.store(self._partition(probes).join(distinct, "set_id"))
+        groups = steps.store(_build_groups(self._with_shingles(attach(placed, texts))))
+        visits = steps.store(self._visits(probes.join(placed, "set_id"), groups))
+        return profiles.select("doc_id", "n_shingles"), members, _meetings(visits, groups)
 
-    def _shingled(self, texts: DataFrame, whole: bool) -> DataFrame:
-        """Each set's size and the ``front`` that probes come from; if ``whole``, the set too."""
+    def _profiles(self, texts: DataFrame) -> DataFrame:
+        """Each set's size, its ``digest``, and the ``front`` of it that probes are taken from."""
         ratio = self._ratio
         last_counted = min(int((0.5 - self.threshold + SPARE_SHARE) * 2**64), 2**63 - 1)
 
-        def shingle(batches: Batches) -> Iterator[dict]:
+        def profile(batches: Batches) -> Iterator[dict]:
             for piece in in_pieces(batches):
                 tokens, offsets = Words.of(piece["text"]).shingle_sets(self.words)
-                sizes = np.diff(offsets)
+                sizes, sets = np.diff(offsets), packed_array(tokens, offsets).to_pylist()
                 counted = np.diff(np.searchsorted(np.flatnonzero(tokens <= last_counted), offsets))
                 slack = sizes * (ratio.denominator - ratio.numerator) // ratio.denominator
                 lengths = np.minimum(np.maximum(counted, slack + 1), sizes)
-                front = list_array(tokens[ranges(offsets[:-1], lengths)], offsets_of(lengths))
-                columns = {"doc_id": piece["doc_id"], "n_shingles": sizes, "front": front}
-                if whole:
-                    columns["shingles"] = packed_array(tokens, offsets)
-                    packed = columns["shingles"].to_pylist()
-                    columns["digest"] = list(map(xxhash.xxh3_128_digest, packed))
-                yield columns
+                yield {
+                    "doc_id": piece["doc_id"],
+                    "n_shingles": sizes,
+                    "digest": list(map(xxhash.xxh3_128_digest, sets)),
+                    "front": list_array(tokens[ranges(offsets[:-1], lengths)], offsets_of(lengths)),
+                }
+
+        schema = "doc_id long, n_shingles long, digest binary, front array<long>"
+        return map_batches(texts, profile, schema)
+
+    def _with_shingles(self, placed: DataFrame) -> DataFrame:
+        kept = ("group_id", "set_id", "copies")
+
+        def shingle(batches: Batches) -> Iterator[dict]:
+            for piece in in_pieces(batches):
+                shingles = packed_array(*Words.of(piece["text"]).shingle_sets(self.words))
+                yield {**{name: piece[name] for name in kept}, "shingles": shingles}
 
-        schema = "doc_id long, n_shingles long, front array<long>"
-        return map_batches(texts, shingle, schema + ", shingles binary, digest binary" * whole)
+        schema = "group_id long, set_id long, copies long, shingles binary"
+        return map_batches(placed.select(*kept, "text"), shingle, schema)
 
     def _probes(self, sets: DataFrame, counts: DataFrame) -> DataFrame:
         """Of each set's first slack + 1 tokens, those that another document has too."""
@@ -178,12 +187,8 @@ class JaccardJoin:
             "set_id", "xxhash64(family, pmod(xxhash64(set_id), parts)) AS group_id"
         )
 
-    def _meetings(self, probes: DataFrame, groups: DataFrame) -> DataFrame:
-        """Every ``visitor`` group with each ``host`` that shares a probe among sets of fitting size.
-
-        The lighter group of a pair travels to the heavier. A group also meets itself, as a host
-        without a visitor.
-        """
+    def _visits(self, probes: DataFrame, groups: DataFrame) -> DataFrame:
+        """The groups that share a probe among sets of fitting size. The lighter one travels."""
         ratio = self._ratio
         cells = (
             probes.groupBy("token", "group_id")
@@ -195,17 +200,8 @@ class JaccardJoin:
             f" AND v.high * {ratio.denominator} >= h.low * {ratio.numerator}"
             f" AND h.high * {ratio.denominator} >= v.low * {ratio.numerator}"
         )
-        visits = (
-            cells.alias("v")
-            .join(cells.alias("h"), fitting)
-            .selectExpr("v.group_id", "h.group_id AS host_id")
-            .distinct()
-            .join(groups, "group_id")
-            .selectExpr("host_id", "members AS visitor")
-            .union(groups.selectExpr("group_id", "NULL"))
-        )
-        hosts = groups.selectExpr("group_id AS host_id", "members AS host")
-        return visits.join(hosts, "host_id").select("visitor", "host")
+        pairs = cells.alias("v").join(cells.alias("h"), fitting)
+        return pairs.selectExpr("v.group_id AS visitor_id", "h.group_id AS host_id").distinct()
 
     def _opened(self, meetings: Batches) -> Iterator[tuple[TokenGroup, TokenGroup, Links]]:
         for batch in meetings:
@@ -275,3 +271,13 @@ def _build_groups(sets: DataFrame) -> DataFrame:
     members = F.collect_list(F.struct("set_id", "copies", "shingles")).alias("members")
     gathered = sets.groupBy("group_id").agg(members)
     return map_batches(gathered, build, f"group_id long, load long, members {GROUP_TYPE}")
+
+
+def _meetings(visits: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every ``visitor`` with its ``host``, and every group alone, as a host without a visitor."""
+    visitors, hosts = (
+        groups.selectExpr(f"group_id AS {role}_id", f"members AS {role}")
+        for role in ("visitor", "host")
+    )
+    met = attach(attach(visits, visitors, "visitor_id"), hosts, "host_id", keys=visits)
+    return met.select("visitor", "host").union(hosts.selectExpr("NULL", "host"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.llm.compact_windows import signed_intervals
-from lakemart.llm.corpus import texts_by_id, with_texts
+from lakemart.llm.corpus import attach, texts_by_id
 from lakemart.llm.words import Words, offsets_of, owners, ranges
 from lakemart.llm.workers import Batches, in_pieces, map_batches
 from lakemart.operators.combine import lookup
@@ -274,13 +274,13 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     at_source = candidates.withColumnsRenamed({"doc_id": "suspect_id", "source_id": "doc_id"})
     excerpt = "substring(binary(text), start + 1, stop - start) AS excerpt"
     gathered = (
-        with_texts(at_source, texts)
+        attach(at_source, texts)
         .selectExpr("suspect_id AS doc_id", f"struct(doc_id AS source_id, {excerpt}, intervals) one")
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.collect_list("one").alias("excerpts"))
     )
-    return with_texts(gathered, texts, ids=candidates)
+    return attach(gathered, texts, keys=candidates)
 
 
 def _settle(doubtful: DataFrame) -> DataFrame:
