@@ -33,7 +33,8 @@ NULL_TOKENS = (
     "-1.#QNAN",
 )
 
-_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+_QUOTED_FIELD = f'{_OPEN_FIELD}"'
 _FIELD = rf'(?:{_QUOTED_FIELD}|[^",\r\n]*+)'
 
 
@@ -47,6 +48,14 @@ def is_well_formed(name: str) -> Column:
     return F.expr(rf"{quoted(name)} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'")
 
 
+def ends_in_quotes(name: str, starts_in_quotes: bool) -> Column:
+    """Whether a line ends within a quoted field. Only a quote at a field's start opens one."""
+    line = f"""concat('"', {quoted(name)})""" if starts_in_quotes else quoted(name)
+    pattern = rf'\A(?:(?:{_QUOTED_FIELD}|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
+    has_quote = f"""contains({quoted(name)}, '"')"""
+    return F.expr(f"if({has_quote}, {line} RLIKE r'{pattern}', {starts_in_quotes})")
+
+
 def field_count(name: str) -> Column:
     """The number of fields in a record, empty ones included."""
     return F.expr(f"size({_raw_fields(name)})")

@@ -44,15 +44,18 @@ class SlicedRows:
         return replace(self, sliced=carried.withColumns(totals))
 
     def with_previous(self, name: str, value: str) -> Self:
-        """Add the non-null ``value`` of the row before; null for the first row of a group.
+        """Add the last non-null SQL ``value`` among the group's earlier rows, if there is one.
 
         The order must be given as plain column names, all ascending.
         """
+        known = F.expr(value)
+        earlier = Window.unboundedPreceding, -1
         carried = self._with_carry(
-            {name: F.max_by(value, F.struct(*self.order))},
-            {name: F.lag(name).over(_across_slices())},
+            {name: F.max_by(known, F.when(known.isNotNull(), F.struct(*self.order)))},
+            {name: F.last(name, True).over(_across_slices().rowsBetween(*earlier))},
         )
-        previous = F.coalesce(F.lag(value).over(self._within_slice()), name)
+        nearby = F.last(known, True).over(self._within_slice().rowsBetween(*earlier))
+        previous = F.coalesce(nearby, name)
         return replace(self, sliced=carried.withColumn(name, previous))
 
     def rows(self) -> DataFrame:

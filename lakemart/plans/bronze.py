@@ -34,29 +34,25 @@ def ingest(
     """Append the files of the given sources to Bronze, and return the rows written per source.
 
     All files are checked before the first write. Nothing is deduplicated, so a file that was
-    received twice is loaded twice; but handing in the very same delivery again, as a retry does,
-    adds nothing. A source without files gets an empty table.
+    received twice is loaded twice. But a file that is handed in again with the same name and time,
+    as in a retry, adds nothing, whatever other files come with it. A source without files gets an
+    empty table.
     """
     deliveries = {
         source.name: [file for file in files if file.source == source.name] for source in sources
     }
-    pending = [
-        source
-        for source in sources
-        if lake.bronze(source).rows_loaded(delivery_id(deliveries[source.name])) is None
-    ]
-    require_files(lake.spark, (file for source in pending for file in deliveries[source.name]))
+    backlog = {source.name: _backlog(lake, source, deliveries[source.name]) for source in sources}
+    require_files(lake.spark, (file for pending, _ in backlog.values() for file in pending))
 
     def load(source: Source) -> int:
-        table, delivery = lake.bronze(source), deliveries[source.name]
-        if source not in pending:
+        table, (pending, loaded) = lake.bronze(source), backlog[source.name]
+        if deliveries[source.name] and not pending:
             table.finish_moves()
-            return table.rows_loaded(delivery_id(delivery))
-        stored = _stored_columns(lake, source, delivery)
-        rows = read_files(lake.spark, source, delivery, stored)
-        written = table.append(rows, delivery_id(delivery))
+            return loaded
+        rows = read_files(lake.spark, source, pending, _stored_columns(lake, source, pending))
+        written = table.append(rows, delivery_id(pending), delivered=sorted({*map(_label, pending)}))
         log.info("Bronze %s: appended %d rows", source.name, written)
-        return written
+        return loaded + written
 
     return dict(zip(deliveries, run_concurrently(lake.spark, load, sources), strict=True))
 
@@ -121,6 +117,20 @@ def preview(history: DataFrame, rows: int = 5) -> DataFrame:
     return history.orderBy(*order).limit(rows).selectExpr(position, "*")
 
 
+def _label(file: CsvFile) -> str:
+    return f"{file.received_at.isoformat()} {file.name}"
+
+
+def _backlog(lake: Lake, source: Source, files: Sequence[CsvFile]) -> tuple[list[CsvFile], int]:
+    """The files that no committed load holds, and the rows of the loads that hold the others."""
+    table, labels = lake.bronze(source), set(map(_label, files))
+    receipts = table.receipts(table.load_ids()).values()
+    earlier = [each for each in receipts if not labels.isdisjoint(each.get("delivered", ()))]
+    done = {label for receipt in earlier for label in receipt["delivered"]}
+    pending = [file for file in files if _label(file) not in done]
+    return pending, sum(receipt["rows"] for receipt in earlier)
+
+
 def _sources_of(files: Sequence[CsvFile]) -> list[Source]:
     names = {file.source for file in files}
     return [source for source in SOURCES if source.name in names]

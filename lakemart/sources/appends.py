@@ -1,6 +1,9 @@
 """Appending to a plain Parquet folder exactly once."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import chain
+from typing import Any
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
@@ -8,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakemart.session import default_settings, parallelism_defaults
-from lakemart.sources.location import Location
+from lakemart.sources.location import Location, in_parallel
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -31,14 +34,20 @@ class AppendOnlyTable:
     folder: Location
     partition_column: str | None = None
 
-    def append(self, rows: DataFrame, load_id: str) -> int:
-        """Add the rows, unless a load with this id is in the table. Returns the load's size."""
+    def append(self, rows: DataFrame, load_id: str, **notes: Any) -> int:
+        """Add the rows, unless a load with this id is in the table. Returns the load's size.
+
+        The receipt keeps the ``notes`` beside the load's ``rows`` and data ``files``.
+        """
         if (loaded := self.rows_loaded(load_id)) is not None:
             self.finish_moves()
             return loaded
         attempt = self.folder / "_staging" / f"{load_id}.{uuid4().hex}"
         written = self._stage(rows, attempt)
-        self._receipt(load_id).create_json({"attempt": attempt.name, "rows": written})
+        staged = attempt.glob("*/*.parquet" if self.partition_column else "*.parquet")
+        files = [file.path.rpartition(f"/{attempt.name}/")[2] for file in staged]
+        receipt = {"attempt": attempt.name, "rows": written, "files": files, **notes}
+        self._receipt(load_id).create_json(receipt)
         self.finish_moves()
         attempt.discard()
         return written
@@ -48,8 +57,18 @@ class AppendOnlyTable:
         receipt = self._receipt(load_id)
         return receipt.read_json()["rows"] if receipt.exists() else None
 
-    def read(self, schema: str | None = None) -> DataFrame:
-        """Every load, aligned by column name. A schema saves reading each file's footer.
+    def load_ids(self) -> set[str]:
+        """The committed loads. Finding them reads no data."""
+        return {file.name.removesuffix(".json") for file in (self.folder / "_loads").glob("*.json")}
+
+    def receipts(self, load_ids: Collection[str]) -> dict[str, dict[str, Any]]:
+        contents = in_parallel(lambda load_id: self._receipt(load_id).read_json(), load_ids)
+        return dict(zip(load_ids, contents, strict=True))
+
+    def read(self, schema: str | None = None, files: Collection[str] = ()) -> DataFrame:
+        """Every load, or the given ``files`` of receipts, aligned by column name.
+
+        A schema saves reading each file's footer.
 
         Raises:
             FileNotFoundError: If the folder is missing, or no data file gives it a schema.
@@ -59,28 +78,28 @@ class AppendOnlyTable:
             raise FileNotFoundError(f"No table at {self.folder}")
         spark = self.folder.spark
         reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
+        paths = [(self.folder / file).literal for file in files] or [self.folder.literal]
         try:
             with default_settings(spark, parallelism_defaults(spark)):
-                return reader.parquet(self.folder.literal)
+                return reader.option("basePath", self.folder.path).parquet(*paths)
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 raise FileNotFoundError(f"No data file in {self.folder}") from error
             raise
 
     def finish_moves(self) -> None:
-        """Move what committed loads still have in hidden folders into the table."""
+        """Move what committed loads still have in hidden folders into the table, side by side."""
         staged = (self.folder / "_staging").glob("*/[^_.]*")
-        attempts = {entry.parent.name for entry in staged}
-        committed = set(filter(self._is_committed, attempts))
-        for entry in staged:
-            if entry.parent.name not in committed:
-                continue
-            target = self.folder / entry.name
-            if self.partition_column and target.exists():
-                for file in entry.glob("*.parquet"):
-                    file.move_to(target / file.name)
-            else:
-                entry.move_to(target)
+        for attempt in filter(self._is_committed, {entry.parent.name for entry in staged}):
+            moves = in_parallel(self._moves, [each for each in staged if each.parent.name == attempt])
+            in_parallel(lambda move: Location.move_to(*move), list(chain.from_iterable(moves)))
+
+    def _moves(self, entry: Location) -> list[tuple[Location, Location]]:
+        """A new partition is moved whole, and one that exists gets its files one by one."""
+        target = self.folder / entry.name
+        if self.partition_column and target.exists():
+            return [(file, target / file.name) for file in entry.glob("*.parquet")]
+        return [(entry, target)]
 
     def _stage(self, rows: DataFrame, attempt: Location) -> int:
         observed, observation = counted(rows)

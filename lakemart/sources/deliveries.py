@@ -4,7 +4,6 @@ import csv
 import hashlib
 import io
 import json
-import logging
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Sequence
@@ -16,23 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.catalog import LINEAGE, POSITION, Source
-from lakemart.functions.csv_text import fields, null_if_token
+from lakemart.functions.csv_text import null_if_token
 from lakemart.functions.text import quoted
 from lakemart.operators.combine import stack
 from lakemart.session import default_settings, parallelism_defaults
-from lakemart.sources.large_files import SCAN_POSITION, join_broken_records, read_lines
+from lakemart.sources.csv_lines import read_record_texts
 from lakemart.sources.literals import literal_table, lookup_table
-from lakemart.sources.location import Location
+from lakemart.sources.location import Location, in_parallel
 from lakemart.sources.snapshots import CSV_DIALECT
 
-log = logging.getLogger(__name__)
-
 type Header = tuple[str, ...]
 
-MAX_HEADER_BYTES = 256 * 1024
+# The first read for a header. It doubles until the header record has ended.
+HEADER_READ_BYTES = 16 * 1024
 
-# A file larger than this is shared among tasks.
-MAX_BYTES_PER_TASK = 128 * 1024 * 1024
+# Spark's parser sets aside room for this many fields beyond the header's.
+SPARE_FIELDS = 20_480
 
 _WORKING_COLUMNS = ("received_at", "_uri", "_rank", "_metadata", "_corrupt_record")
 
@@ -64,12 +62,7 @@ class CsvFile:
     def inspect(cls, file: Location, source: Source, received_at: datetime) -> Self:
         """Describe a file from its header line, without reading the rest."""
         _require(file)
-        start = file.first_bytes(MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
-        lines = io.StringIO(start, newline="")
-        header = next(filter(None, csv.reader(lines)), [])
-        header_line = start[: lines.tell()]
-        line_end = header_line[len(header_line.rstrip("\r\n")) :] if header else ""
-        return cls(source.name, file.name, received_at, file.path, tuple(header), line_end or "\n")
+        return cls(source.name, file.name, received_at, file.path, *_read_header(file))
 
     @classmethod
     def from_json(cls, saved: dict[str, Any]) -> Self:
@@ -87,23 +80,22 @@ def find_files(folder: Location, sources: Iterable[Source], run_time: datetime)
         FileNotFoundError: If a source has no file.
         ValueError: If a file's name fits two sources.
     """
-    files = []
+    claimed = []
     for source in sources:
         pattern = f"{source.domain}/{source.file_pattern}.{{csv,csv.gz,csv.bz2}}"
         found = [file for file in folder.glob(pattern) if not file.name.startswith((".", "_"))]
         if not found:
             raise FileNotFoundError(f"No {source.name} file: nothing matches {folder / pattern}")
-        files += [CsvFile.inspect(file, source, run_time) for file in found]
-    for path, claims in Counter(file.path for file in files).items():
+        claimed += [(file, source) for file in found]
+    for path, claims in Counter(file.path for file, _ in claimed).items():
         if claims > 1:
             raise ValueError(f"The name of {path} fits several sources; ingest it by its path")
-    return files
+    return in_parallel(lambda claim: CsvFile.inspect(*claim, run_time), claimed)
 
 
 def require_files(spark: SparkSession, files: Iterable[CsvFile]) -> None:
     """Raise ``FileNotFoundError``, naming the file, if any of them is missing."""
-    for file in files:
-        _require(Location(spark, file.path), file.name)
+    in_parallel(lambda file: _require(Location(spark, file.path), file.name), list(files))
 
 
 def delivery_id(files: Iterable[CsvFile]) -> str:
@@ -122,7 +114,8 @@ def read_files(
 
     Spark applies one header to all files of a scan, so files are scanned in groups that share
     theirs and then aligned by name. Short records are padded with nulls and extra fields are
-    dropped. Only large files with line breaks inside their fields need a shuffle.
+    dropped. Only files with line breaks inside their fields need a shuffle, and the number of Spark
+    jobs follows the number of different headers, not that of files.
 
     Args:
         stored_columns: The columns that the source's table already has.
@@ -132,13 +125,11 @@ def read_files(
         return no_rows(spark, source)
 
     columns = storable_headers({file.header for file in files}, source, stored_columns)
-    scans, alike = [], defaultdict(list)
+    alike = defaultdict(list)
     for file in files:
-        if not file.in_parts and Location(spark, file.path).size() > MAX_BYTES_PER_TASK:
-            scans.append(_scan_large(spark, file, columns[file.header]))
-        else:
-            alike[file.header, file.line_end, file.in_parts].append(file)
-    scans += [_scan(spark, group, columns[group[0].header]) for group in alike.values()]
+        scan = _scan_parts if file.in_parts else _scan_files
+        alike[scan, file.header, file.line_end, file.in_parts].append(file)
+    scans = [scan(spark, group, columns[header]) for (scan, header, *_), group in alike.items()]
 
     expected = F.expr("coalesce(source_file, raise_error('Read an unexpected file: ' || _uri))")
     traced = stack(scans).join(_lineage(spark, files), "_uri", "left")
@@ -196,48 +187,56 @@ def _require(file: Location, name: str | None = None) -> None:
         raise FileNotFoundError(f"Source file {name or file.name} is missing: {file}")
 
 
-def _scan(
-    spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[str], multi_line: bool = True
-) -> DataFrame:
-    schema = [f"{quoted(name)} string" for name in columns]
-    position, uri = SCAN_POSITION, "_metadata.file_path"
-    if files[0].in_parts:
-        schema.insert(0, f"{POSITION} bigint")
-        part_length = f"length(substring_index({uri}, '/', -2))"
-        position, uri = POSITION, f"left({uri}, length({uri}) - {part_length} - 1)"
+def _read_header(file: Location) -> tuple[Header, str]:
+    """The names in the first non-empty record, however long it is, and what ends that record."""
+    wanted = HEADER_READ_BYTES
+    while True:
+        content = file.first_bytes(wanted)
+        start = content.decode("utf-8-sig", errors="replace")
+        lines = io.StringIO(start, newline="")
+        header = tuple(next(filter(None, csv.reader(lines)), ()))
+        if lines.tell() < len(start) or len(content) < wanted:
+            read = start[: lines.tell()] if header else ""
+            return header, read[len(read.rstrip("\r\n")) :] or "\n"
+        wanted *= 2
+
+
+def _scan_files(spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[str]) -> DataFrame:
+    """Delivered files, by one rule whatever their size or quoting."""
+    locations = [Location(spark, file.path) for file in files]
+    with default_settings(spark, parallelism_defaults(spark)):
+        records = read_record_texts(locations, files[0].header, files[0].line_end)
+    parsed = F.from_csv("text", _text_schema(columns), _dialect(columns))
+    return records.withColumn("text", parsed).select(POSITION, "text.*", "_uri")
+
+
+def _scan_parts(spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[str]) -> DataFrame:
+    """Unpacked parts, which are small and well quoted, and whose records carry their positions."""
     with default_settings(spark, parallelism_defaults(spark)):
         records = spark.read.csv(
             [Location(spark, file.path).literal for file in files],
-            schema=", ".join(schema),
-            multiLine=multi_line,
+            schema=f"{POSITION} bigint, {_text_schema(columns)}",
+            multiLine=True,
             lineSep=files[0].line_end,
             recursiveFileLookup=True,
-            **CSV_DIALECT,
+            **_dialect(columns),
         )
-    return records.selectExpr(f"{position} AS {POSITION}", *map(quoted, columns), f"{uri} AS _uri")
+    part = "_metadata.file_path"
+    uri = f"left({part}, length({part}) - length(substring_index({part}, '/', -2)) - 1)"
+    return records.selectExpr(POSITION, *map(quoted, columns), f"{uri} AS _uri")
 
 
-def _scan_large(spark: SparkSession, file: CsvFile, columns: Sequence[str]) -> DataFrame:
-    """Read by lines if each is a record, else by mended lines, else from start to end.
+def _text_schema(columns: Sequence[str]) -> str:
+    return ", ".join(f"{quoted(name)} string" for name in columns)
 
-    Spark's line reader also skips lines that hold nothing but spaces.
-    """
-    location = Location(spark, file.path)
-    if not location.name.endswith(".gz"):
-        lines = read_lines(location, file.line_end)
-        if not lines.selectExpr("max(odd)").first()[0]:
-            return _scan(spark, [file], columns, multi_line=False)
-        if (records := join_broken_records(lines, file.line_end)) is not None:
-            values = (f"get(fields, {at}) AS {quoted(name)}" for at, name in enumerate(columns))
-            split = records.withColumn("fields", fields("text")).selectExpr(POSITION, *values)
-            return split.withColumn("_uri", F.lit(location.uri()))
-    log.warning("%s is large, but gzipped or misquoted, so one task has to read it", file.path)
-    return _scan(spark, [file], columns)
+
+def _dialect(columns: Sequence[str]) -> dict[str, Any]:
+    return {**CSV_DIALECT, "maxColumns": len(columns) + SPARE_FIELDS}
 
 
 def _lineage(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    return lookup_table(
-        spark,
-        [(Location(spark, file.path).uri(), file.received_at, file.name) for file in files],
-        "_uri string, received_at timestamp_ntz, source_file string",
-    )
+    def origin(file: CsvFile) -> tuple[str, datetime, str]:
+        return Location(spark, file.path).uri(), file.received_at, file.name
+
+    schema = "_uri string, received_at timestamp_ntz, source_file string"
+    return lookup_table(spark, in_parallel(origin, files), schema)

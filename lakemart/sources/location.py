@@ -2,6 +2,8 @@
 
 import json
 import re
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 from typing import Any, Self
@@ -11,6 +13,18 @@ from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Calls to storage mostly wait for the network, so many can be under way at once.
+_storage_calls = ThreadPoolExecutor(32, thread_name_prefix="lakemart-storage")
+
+
+def in_parallel[T, R](call: Callable[[T], R], inputs: Collection[T]) -> list[R]:
+    """Make a storage call for each input, side by side. All end before a failure is raised."""
+    if len(inputs) < 2:
+        return list(map(call, inputs))
+    futures = [_storage_calls.submit(call, each) for each in inputs]
+    wait(futures)
+    return [future.result() for future in futures]
+
 
 @dataclass(frozen=True)
 class Location:
@@ -65,6 +79,16 @@ class Location:
         finally:
             stream.close()
 
+    def parquet_schema(self) -> str:
+        """The schema in a Parquet file's footer, as text. Reading it takes no Spark job."""
+        inputs = getattr(self.spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        readers = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = readers.open(inputs.fromPath(self._path, self._storage.getConf()))
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
     def read_json(self) -> Any:
         stream = self._storage.open(self._path)
         try:

@@ -3,13 +3,11 @@
 from collections import defaultdict
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from lakemart.catalog import LINEAGE, POSITION
 from lakemart.functions.text import quoted
 from lakemart.operators.combine import stack
-from lakemart.session import run_concurrently
-from lakemart.sources.location import Location
+from lakemart.sources.location import Location, in_parallel
 
 
 def read_typed_loads(folder: Location) -> DataFrame:
@@ -22,19 +20,17 @@ def read_typed_loads(folder: Location) -> DataFrame:
     Raises:
         FileNotFoundError: If the folder holds no data file.
     """
-    spark = folder.spark
-    files = [file.literal for file in folder.glob("ingestion_date=*/*.parquet")]
+    files = folder.glob("ingestion_date=*/*.parquet")
     if not files:
         raise FileNotFoundError(f"No data file in {folder}")
-    schemas = run_concurrently(spark, lambda file: spark.read.parquet(file).schema, files)
     groups = defaultdict(list)
-    for file, schema in zip(files, schemas, strict=True):
-        groups[schema].append(file)
+    for file, schema in zip(files, in_parallel(Location.parquet_schema, files), strict=True):
+        groups[schema].append(file.literal)
 
-    def as_text(schema: StructType) -> DataFrame:
-        types = {**dict.fromkeys(schema.names, "string"), **LINEAGE}
+    def as_text(paths: list[str]) -> DataFrame:
+        rows = folder.spark.read.parquet(*paths)
+        types = {**dict.fromkeys(rows.columns, "string"), **LINEAGE}
         casts = [f"CAST({quoted(name)} AS {to}) AS {quoted(name)}" for name, to in types.items()]
-        rows = spark.read.schema(schema).parquet(*groups[schema])
         return rows.selectExpr(f"_metadata.row_index AS {POSITION}", *casts)
 
-    return stack(map(as_text, groups))
+    return stack(map(as_text, groups.values()))

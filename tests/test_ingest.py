@@ -1,8 +1,11 @@
 """Reading CSV files into Bronze. The ragged and misquoted records are made up for the tests."""
 
+import bz2
 import gzip
+import random
 from datetime import date, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import pandas as pd
 import pytest
@@ -22,8 +25,8 @@ def deliver(spark, tmp_path):
     """Writes a CSV file and describes it as a delivery."""
 
     def write(content, name="file.csv", source=MARKETING, at=FIRST_RUN):
-        data = content.encode()
-        (tmp_path / name).write_bytes(gzip.compress(data) if name.endswith(".gz") else data)
+        compress = {".gz": gzip.compress, ".bz2": bz2.compress}.get(Path(name).suffix, bytes)
+        (tmp_path / name).write_bytes(compress(content.encode()))
         return CsvFile.inspect(Location(spark, str(tmp_path / name)), source, at)
 
     return write
@@ -94,6 +97,13 @@ def test_a_retry_adds_nothing_but_a_second_delivery_does(lake, deliver):
     assert lake.read_bronze(MARKETING).count() == 2
 
 
+def test_a_retry_with_one_more_file_adds_only_that_file(lake, deliver):
+    one, other = deliver("a\n1\n", "one.csv"), deliver("a\n2\n3\n", "other.csv")
+    counts = [bronze.ingest(lake, files, [MARKETING]) for files in ([one], [one, other], [other])]
+    assert [each["marketing"] for each in counts] == [1, 3, 2]
+    assert in_arrival_order(lake, MARKETING, "a") == [("1",), ("2",), ("3",)]
+
+
 def test_incremental_ingest_loads_each_name_once(lake, deliver):
     bronze.ingest(lake, [deliver("a\nold\n", "old.csv")], [MARKETING])
     files = [
@@ -125,18 +135,18 @@ def test_a_name_that_fits_two_sources_is_refused(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("field", "value", "line_end", "shared"),
+    ("field", "value", "line_end"),
     [
-        ('"a,""b"""', 'a,"b"', "\n", True),
-        ('"a\n\n""b"",\r\nc"', 'a\n\n"b",\r\nc', "\n", True),
-        ('"a\n\n""b"",\r\nc"', 'a\n\n"b",\r\nc', "\r\n", True),
-        ('12" box', '12" box', "\n", False),
+        ('"a,""b"""', 'a,"b"', "\n"),
+        ('"a\n\n""b"",\r\nc"', 'a\n\n"b",\r\nc', "\n"),
+        ('"a\n\n""b"",\r\nc"', 'a\n\n"b",\r\nc', "\r\n"),
+        ('12" box', '12" box', "\n"),
+        ('12" box,"x\ny"', '12" box', "\n"),
     ],
 )
-def test_a_large_file_is_shared_among_tasks_unless_it_is_misquoted(
-    lake, deliver, settings, monkeypatch, field, value, line_end, shared
+def test_a_large_file_is_shared_among_tasks_however_it_is_quoted(
+    lake, deliver, settings, field, value, line_end
 ):
-    monkeypatch.setattr(deliveries, "MAX_BYTES_PER_TASK", 1000)
     settings(
         {
             "spark.sql.files.maxPartitionBytes": "128KB",
@@ -146,11 +156,53 @@ def test_a_large_file_is_shared_among_tasks_unless_it_is_misquoted(
     numbers = [f"{number:020d}" for number in range(24_000)]
     lines = [f"{number},{field}" if "7" in number else number for number in numbers]
     bronze.ingest(lake, [deliver(line_end.join(['\ufeff"a",b', "", *lines]))], [MARKETING])
-    assert (len(lake.read_bronze(MARKETING).inputFiles()) > 3) == shared
+    assert len(lake.read_bronze(MARKETING).inputFiles()) > 3
     expected = [(number, value if "7" in number else None) for number in numbers]
     assert in_arrival_order(lake, MARKETING, "a", "b") == expected
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_awkward_files_give_the_same_rows_however_they_are_split(spark, deliver, settings, line_end):
+    chance = random.Random(line_end)
+    literal = ["a", "b", " ", "\t", '12" box', 'a""b', "#", "\\", '"a"b', '"a,b"c"d', ' "x']
+    plain = dict(zip(literal, literal)) | {"": None, "NA": None, '"a,b"': "a,b", '"""hi"""': '"hi"'}
+    broken = plain | {'"one\ntwo"': "one\ntwo", '"\r\n \r\n"': "\r\n \r\n", '"\n""\n,"': '\n"\n,'}
+    files, expected = [], []
+    for number, suffix in enumerate(["", ".gz", ".bz2", "", "", ""] * 2):
+        values = broken if number < 6 else plain
+        records = [chance.choices(list(values), k=chance.randrange(5)) for _ in range(40)]
+        records = [*records, [" "], [" "] * 2] * (500 if number % 3 == 0 else 1)
+        header = ["a,b,c", '\ufeff"a",b,c', f"{line_end}a,b,c", "a,b,c"][number % 4]
+        lines = [header, *map(",".join, records)]
+        files.append(deliver(line_end.join(lines), f"{number:02d}.csv{suffix}"))
+        expected += [(*map(values.get, each), None, None)[:3] for each in records if ",".join(each)]
+    files.append(deliver(line_end.join(["a,b,c"] * 2), "repeated header.csv"))
+
+    for split in ("128MB", "64KB"):
+        settings({"spark.sql.files.maxPartitionBytes": split})
+        rows = deliveries.read_files(spark, MARKETING, files).orderBy("source_file", "row_id")
+        assert rows.select(*"abc").collect() == [*expected, tuple("abc")]
+
+
+def test_a_long_header_keeps_all_its_columns(deliver):
+    names = tuple(f"é {number} {'x' * 100}" for number in range(3000))
+    file = deliver(",".join(names) + '\r\n"1"\r\n')
+    assert (file.header, file.line_end) == (names, "\r\n")
+
+
+def test_twenty_large_files_take_no_more_jobs_than_two(spark, deliver, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+
+    def jobs(count):
+        records = ["1,2", '1,"two\nlines"']
+        files = [deliver(f"a,b\n{records[n % 2]}\n", f"{n}.csv") for n in range(count)]
+        spark.sparkContext.setJobGroup(group := uuid4().hex, "reading large files")
+        assert deliveries.read_files(spark, MARKETING, files).count() == count
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(20) == jobs(2)
+
+
 def test_a_large_archived_file_is_unpacked_in_parts(lake, table):
     texts = [f'{number},"line\n{number}"' for number in range(300)] + ['300,"never closed', "301,x"]
     rows = [(n, "marketing", "big.csv", FIRST_RUN, "a,b", text) for n, text in enumerate(texts)]
