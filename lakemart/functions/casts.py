@@ -21,6 +21,13 @@ _USUAL_TIME = r"20\d\d-\d\d-\d\d \d\d:\d\d:\d\d"
 # 0001-01-01 and 9999-12-31 lie outside.
 _PLAUSIBLE_YEAR = r"(?=2[01]|22[0-5]|226[01]|1[7-9]|16[89]|167[89])"
 
+# Date layouts besides ISO, in order of preference: a pattern, and how its parts become ISO.
+DATE_LAYOUTS = {
+    "MM/DD/YYYY": (r"(\d\d)/(\d\d)/(\d{4})", "$3-$1-$2"),
+    "DD/MM/YYYY": (r"(\d\d)/(\d\d)/(\d{4})", "$3-$2-$1"),
+    "YYYY/MM/DD": (r"(\d{4})/(\d\d)/(\d\d)", "$1-$2-$3"),
+}
+
 
 def is_integer(name: str) -> Column:
     """Whether the text is only digits after an optional sign, padding aside."""
@@ -57,6 +64,16 @@ def to_time(name: str) -> Column:
     return _guarded_cast(name, "timestamp_ntz", usual=_USUAL_TIME, allowed=_PLAUSIBLE_YEAR + _TIME)
 
 
+def to_time_in(name: str, layout: str) -> Column:
+    """Like :func:`to_time` for a date in one of :data:`DATE_LAYOUTS`; null for an ISO date."""
+    if layout not in DATE_LAYOUTS:
+        raise ValueError(f"Unknown date layout {layout}; choose from {', '.join(DATE_LAYOUTS)}")
+    pattern, order = DATE_LAYOUTS[layout]
+    iso = rf"regexp_replace({strip_sql(name)}, r'\A{pattern}', '{order}')"
+    fits = f"contains({quoted(name)}, '/') AND {_matches(iso, _PLAUSIBLE_YEAR + _TIME)}"
+    return F.expr(f"CASE WHEN {fits} THEN try_cast({iso} AS timestamp_ntz) END")
+
+
 READERS = {Kind.TEXT: strip, Kind.NUMBER: to_number, Kind.WHOLE: to_whole, Kind.TIME: to_time}
 
 

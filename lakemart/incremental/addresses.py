@@ -1,13 +1,16 @@
 """A history of customer addresses with validity periods (a type 2 slowly changing dimension)."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.catalog import ARRIVAL, CUSTOMERS
+from lakemart.functions.text import strip
+from lakemart.functions.times import wall_clock
 from lakemart.incremental.increments import Increment
-from lakemart.operators.combine import stack
+from lakemart.operators.combine import lookup, might_match, stack
 from lakemart.operators.conform import typed
 from lakemart.operators.ordered import SlicedRows
 from lakemart.sources.lake import Lake
@@ -21,28 +24,47 @@ def address_history(lake: Lake) -> VersionedTable:
     return lake.merged("customer_addresses", ("customer_id", "version_no"))
 
 
-def merge_addresses(lake: Lake, history: DataFrame, before: datetime | None = None) -> Version:
+def merge_addresses(lake: Lake) -> Version:
     """Close and open address versions for the accounts in the unmerged customer loads.
 
     A row opens a version if its address differs from the account's row before it. The stored
     current version stands in for all earlier rows, so merging in steps equals building at once.
+    An account with a row that is no newer than all merged ones is built again from its history;
+    that can add versions but never remove one.
     """
     table = address_history(lake)
-    merged = table.latest()
-    if not (increment := Increment.after(merged, [history], before)):
-        return merged
-    sightings = (
-        typed(increment.new_rows(history), CUSTOMERS)
-        .where("customer_id IS NOT NULL")
-        .selectExpr("customer_id", _ADDRESS, *ARRIVAL, "int(NULL) AS stored_no")
+    increment = Increment.of(lake, table, [CUSTOMERS])
+    if not increment.is_due:
+        return increment.stored
+    sightings = _sightings(increment.new_rows(CUSTOMERS))
+    newest = sightings.selectExpr("max(ingestion_timestamp)").first()[0] or datetime.min
+    if not increment.is_first:
+        merged_until = datetime.fromisoformat(increment.stored.progress["newest"])
+        sightings = stack([sightings, *_earlier_sightings(increment, sightings, merged_until)])
+        newest = max(newest, merged_until)
+    return increment.commit(_changed_versions(_openings(sightings)), newest=newest.isoformat())
+
+
+def _sightings(raw: DataFrame) -> DataFrame:
+    accounts = typed(raw, CUSTOMERS).where("customer_id IS NOT NULL")
+    return accounts.selectExpr("customer_id", _ADDRESS, *ARRIVAL, "int(NULL) AS stored_no")
+
+
+def _earlier_sightings(
+    increment: Increment, new: DataFrame, merged_until: datetime
+) -> Iterator[DataFrame]:
+    """The current versions of the accounts in ``new``, or all merged rows of the backdated ones."""
+    backdated = (F.min("ingestion_timestamp") <= wall_clock(merged_until)).alias("backdated")
+    accounts = new.groupBy("customer_id").agg(backdated)
+    in_order = accounts.where("NOT backdated").select("customer_id")
+    current = increment.table.read(increment.stored, keys=in_order).where("is_current")
+    yield current.selectExpr(
+        "customer_id", _ADDRESS, "valid_from AS ingestion_timestamp", "version_no AS stored_no"
     )
-    if merged.number:
-        current = table.read(merged, keys=sightings.select("customer_id").distinct())
-        stand_ins = current.where("is_current").selectExpr(
-            "customer_id", _ADDRESS, "valid_from AS ingestion_timestamp", "version_no AS stored_no"
-        )
-        sightings = stack([sightings, stand_ins])
-    return table.upsert(_changed_versions(_openings(sightings)), **increment.progress)
+    out_of_order = accounts.where("backdated").select("customer_id")
+    if not out_of_order.isEmpty():
+        history = might_match(increment.earlier_rows(CUSTOMERS), out_of_order, strip("customer_id"))
+        yield lookup(_sightings(history), out_of_order, "customer_id", "left_semi")
 
 
 def _openings(sightings: DataFrame) -> DataFrame:

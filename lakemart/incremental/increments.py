@@ -1,63 +1,71 @@
-"""Finding the Bronze loads that a table has not merged yet."""
+"""Finding the Bronze loads that a table has not merged yet.
 
-from collections.abc import Sequence
+A table's progress is the set of committed loads that it holds, per source. Their ingestion times
+play no part, so a load is merged whenever it is committed, however it is stamped. New loads are
+found from their receipts, and only their own files are read.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lakemart.functions.times import wall_clock
-from lakemart.operators.combine import stack
-from lakemart.sources.versions import Version
+from lakemart.catalog import Source
+from lakemart.operators.conform import with_expected_columns
+from lakemart.sources.deliveries import no_rows
+from lakemart.sources.lake import Lake
+from lakemart.sources.versions import Version, VersionedTable
+
+type Loads = Mapping[str, set[str]]
 
 
 @dataclass(frozen=True)
 class Increment:
-    """The loads ingested from ``since`` until just ``before``.
-
-    Progress is a point in ingestion time, so loads must enter Bronze in the order of their
-    timestamps. ``first_partition`` lets a scan skip the date partitions of older loads.
-    """
+    """The loads by source name that the ``stored`` version has ``merged``, and the ``new`` ones."""
 
-    since: datetime
-    before: datetime
-    first_partition: date
+    lake: Lake
+    table: VersionedTable
+    stored: Version
+    merged: Loads
+    new: Loads
 
     @classmethod
-    def after(
-        cls, merged: Version, histories: Sequence[DataFrame], before: datetime | None = None
-    ) -> Self | None:
-        """What follows a table's recorded progress, up to ``before`` or the end of Bronze.
-
-        Returns ``None`` if the table exists and has come that far already.
-        """
-        since = datetime.fromisoformat(merged.progress.get("merged_before", "0001-01-01"))
-        times = stack(rows.select("ingestion_timestamp", "ingestion_date") for rows in histories)
-        newest, first_partition = (
-            times.where(F.col("ingestion_timestamp") >= wall_clock(since))
-            .selectExpr("max(ingestion_timestamp)", "min(ingestion_date)")
-            .first()
-        )
-        before = before or (newest + timedelta(microseconds=1) if newest else since)
-        if merged.number and before <= since:
-            return None
-        return cls(since, before, first_partition or date.max)
+    def of(cls, lake: Lake, table: VersionedTable, sources: Sequence[Source]) -> Self:
+        stored = table.latest()
+        recorded = stored.progress.get("loads", {})
+        merged = {source.name: set(recorded.get(source.name, ())) for source in sources}
+        new = {each.name: lake.bronze(each).load_ids() - merged[each.name] for each in sources}
+        return cls(lake, table, stored, merged, new)
 
     @property
-    def progress(self) -> dict[str, str]:
-        """What to record with the table once this increment is merged."""
-        return {"merged_before": self.before.isoformat()}
+    def is_first(self) -> bool:
+        """Whether the table is built anew, because nothing says which loads it holds."""
+        return "loads" not in self.stored.progress
+
+    @property
+    def is_due(self) -> bool:
+        return self.is_first or any(self.new.values())
+
+    def new_rows(self, source: Source) -> DataFrame:
+        return self._rows(source, self.new[source.name])
+
+    def earlier_rows(self, source: Source) -> DataFrame:
+        return self._rows(source, self.merged[source.name])
 
-    def new_rows(self, history: DataFrame) -> DataFrame:
-        recent = history.where(f"ingestion_date >= DATE '{self.first_partition}'")
-        return self.rows_so_far(recent).where(
-            F.col("ingestion_timestamp") >= wall_clock(self.since)
-        )
+    @property
+    def progress(self) -> dict[str, dict[str, list[str]]]:
+        """What to record with the table once this increment is merged."""
+        return {"loads": {name: sorted(ids | self.new[name]) for name, ids in self.merged.items()}}
 
-    def earlier_rows(self, history: DataFrame) -> DataFrame:
-        return history.where(F.col("ingestion_timestamp") < wall_clock(self.since))
+    def commit(self, changes: DataFrame, **progress: str) -> Version:
+        """Store the changed rows together with the loads that they account for."""
+        write = self.table.replace if self.is_first else self.table.upsert
+        return write(changes, **self.progress, **progress)
 
-    def rows_so_far(self, history: DataFrame) -> DataFrame:
-        return history.where(F.col("ingestion_timestamp") < wall_clock(self.before))
+    def _rows(self, source: Source, load_ids: set[str]) -> DataFrame:
+        receipts = self.lake.bronze(source).receipts(load_ids).values()
+        files = [file for receipt in receipts for file in receipt["files"]]
+        if not files:
+            return no_rows(self.lake.spark, source)
+        return with_expected_columns(self.lake.read_bronze(source, files), source)

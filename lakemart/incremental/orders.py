@@ -1,12 +1,11 @@
 """Keeping Silver orders current, either as first seen or as last sent."""
 
-from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.catalog import ARRIVAL, ORDERS
+from lakemart.catalog import ARRIVAL, ORDERS, POSITION
 from lakemart.incremental.increments import Increment
 from lakemart.operators.combine import might_match
 from lakemart.operators.conform import snapshot, typed
@@ -19,7 +18,7 @@ _FIRST_SIGHTING = ["first_seen_at", "first_file", "first_row_id", "first_status"
 
 def first_seen_orders(lake: Lake) -> VersionedTable:
     """The first arrival of each raw order id, with the number of the increment that brought it."""
-    return lake.merged("orders_first_seen")
+    return lake.merged("orders_first_seen", ORDERS.snapshot_key)
 
 
 def current_orders(lake: Lake) -> VersionedTable:
@@ -27,39 +26,44 @@ def current_orders(lake: Lake) -> VersionedTable:
     return lake.merged("orders_current", ORDERS.business_key)
 
 
+def latest_states(lake: Lake) -> DataFrame:
+    """The current orders without the columns that only serve to keep them current."""
+    shown = ["order_id", POSITION, *_DETAILS, "ingestion_timestamp", "first_status", "first_seen_at"]
+    return current_orders(lake).read().select(shown)
+
+
 def orders_without_id(lake: Lake) -> VersionedTable:
     """The raw rows that could not be upserted."""
     return VersionedTable(lake.quarantine("orders_without_id"), ARRIVAL)
 
 
-def merge_new_orders(lake: Lake, history: DataFrame, before: datetime | None = None) -> Version:
-    """Insert the orders of unmerged loads that the table lacks. Stored rows are never rewritten.
+def merge_new_orders(lake: Lake) -> Version:
+    """Insert the orders of unmerged loads that the table lacks, with all the columns they have.
 
     The table always equals a full rebuild of the snapshot, but a merge reads only the new loads
-    and the stored ids.
+    and the stored ids and arrivals. A stored row gives way only to a backdated one that precedes it.
     """
     table = first_seen_orders(lake)
-    merged = table.latest()
-    if not (increment := Increment.after(merged, [history], before)):
-        return merged
-    incoming = increment.new_rows(history)
+    increment = Increment.of(lake, table, [ORDERS])
+    if not increment.is_due:
+        return increment.stored
+    incoming, arrival = increment.new_rows(ORDERS), f"struct({', '.join(ARRIVAL)})"
     unseen = snapshot(incoming, ORDERS)
-    if merged.number:
-        candidates = might_match(table.read(merged), incoming, F.col("order_id"))
-        stored = candidates.selectExpr("order_id AS stored_id")
-        unseen = unseen.join(stored, F.expr("order_id <=> stored_id"), "left_anti")
-    numbered = unseen.selectExpr("*", f"{merged.number + 1} AS increment_no")
-    return table.upsert(numbered, **increment.progress)
+    if not increment.is_first:
+        stored = table.read_part(
+            increment.stored, lambda rows: might_match(rows, incoming, F.col("order_id"))
+        ).selectExpr("order_id AS _stored_id", f"{arrival} AS _stored_arrival")
+        preceded = F.expr(f"order_id <=> _stored_id AND _stored_arrival <= {arrival}")
+        unseen = unseen.join(stored, preceded, "left_anti")
+    return increment.commit(unseen.withColumn("increment_no", F.lit(increment.stored.number + 1)))
 
 
-def refresh_current_orders(
-    lake: Lake, history: DataFrame, before: datetime | None = None
-) -> Version:
+def refresh_current_orders(lake: Lake) -> Version:
     """Upsert the loads that the table of current orders has not merged yet."""
-    merged = current_orders(lake).latest()
-    if not (increment := Increment.after(merged, [history], before)):
-        return merged
-    return upsert_orders(lake, increment.new_rows(history), **increment.progress)
+    increment = Increment.of(lake, current_orders(lake), [ORDERS])
+    if not increment.is_due:
+        return increment.stored
+    return upsert_orders(lake, increment.new_rows(ORDERS), **increment.progress)
 
 
 def upsert_orders(lake: Lake, raw: DataFrame, **progress: Any) -> Version:

@@ -3,15 +3,20 @@
 ``cutoffs`` are the ingestion times at which one step ends and the next begins.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakemart.catalog import CUSTOMERS, ITEMS, ORDERS, POSITION
+from lakemart.catalog import CUSTOMERS, ITEMS, ORDERS, Source
+from lakemart.functions.times import wall_clock
 from lakemart.incremental import addresses, backfill, orders, revenue
+from lakemart.plans.bronze import append_loads
 from lakemart.sources.lake import Lake
 from lakemart.sources.tables import BronzeTables
+from lakemart.sources.versions import Version
 
 JULY_2022 = datetime(2022, 7, 1)
 DECEMBER_2022 = datetime(2022, 12, 1)
@@ -21,9 +26,8 @@ def silver_orders_merge_new(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = (JULY_2022, DECEMBER_2022)
 ) -> DataFrame:
     """Silver orders built by inserting only unseen orders, with the step that inserted each."""
-    lake, history = Lake.temporary(spark), BronzeTables(spark, data_dir).raw(ORDERS)
-    for before in (*cutoffs, None):
-        orders.merge_new_orders(lake, history, before)
+    lake = Lake.temporary(spark)
+    _merge_in_steps(lake, data_dir, [ORDERS], cutoffs, orders.merge_new_orders)
     return orders.first_seen_orders(lake).read()
 
 
@@ -31,21 +35,17 @@ def silver_orders_upsert_latest(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = (DECEMBER_2022,)
 ) -> DataFrame:
     """Each order as it was last sent, and when and in what status it was first seen."""
-    lake, history = Lake.temporary(spark), BronzeTables(spark, data_dir).raw(ORDERS)
-    for before in (*cutoffs, None):
-        orders.refresh_current_orders(lake, history, before)
-    order_id, *details = ORDERS.columns
-    shown = [order_id, POSITION, *details, "ingestion_timestamp", "first_status", "first_seen_at"]
-    return orders.current_orders(lake).read().selectExpr(*shown)
+    lake = Lake.temporary(spark)
+    _merge_in_steps(lake, data_dir, [ORDERS], cutoffs, orders.refresh_current_orders)
+    return orders.latest_states(lake)
 
 
 def customer_address_history(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = (DECEMBER_2022,)
 ) -> DataFrame:
     """Every address that each account has had, with the period in which it was valid."""
-    lake, history = Lake.temporary(spark), BronzeTables(spark, data_dir).raw(CUSTOMERS)
-    for before in (*cutoffs, None):
-        addresses.merge_addresses(lake, history, before)
+    lake = Lake.temporary(spark)
+    _merge_in_steps(lake, data_dir, [CUSTOMERS], cutoffs, addresses.merge_addresses)
     return addresses.address_history(lake).read()
 
 
@@ -53,12 +53,29 @@ def revenue_incremental_refresh(
     spark: SparkSession, data_dir: str, cutoff: datetime = DECEMBER_2022
 ) -> DataFrame:
     """Daily revenue as published at the cutoff and after the later loads have restated it."""
-    lake, tables = Lake.temporary(spark), BronzeTables(spark, data_dir)
-    histories = tables.raw(ITEMS), tables.raw(ORDERS)
-    published = revenue.refresh_revenue(lake, *histories, before=cutoff)
-    return revenue.restatement(lake, published, revenue.refresh_revenue(lake, *histories))
+    lake = Lake.temporary(spark)
+    versions = _merge_in_steps(lake, data_dir, [ITEMS, ORDERS], [cutoff], revenue.refresh_revenue)
+    return revenue.restatement(lake, *versions)
 
 
 def delivery_kpis_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery figures as they would have been published at the end of each load day."""
     return backfill.delivery_kpis_as_of(BronzeTables(spark, data_dir).raw(ORDERS))
+
+
+def _merge_in_steps(
+    lake: Lake,
+    data_dir: str,
+    sources: Sequence[Source],
+    cutoffs: Sequence[datetime],
+    job: Callable[[Lake], Version],
+) -> list[Version]:
+    """Commit each period's rows to the lake's Bronze as one load, and run the job after each."""
+    histories = list(map(BronzeTables(lake.spark, data_dir).whole, sources))
+    time, versions = F.col("ingestion_timestamp"), []
+    for number, (start, end) in enumerate(pairwise([datetime.min, *cutoffs, datetime.max])):
+        period = (time >= wall_clock(start)) & (time < wall_clock(end))
+        for source, history in zip(sources, histories, strict=True):
+            append_loads(lake, source, history.where(period), f"period-{number}")
+        versions.append(job(lake))
+    return versions

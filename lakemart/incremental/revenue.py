@@ -1,17 +1,15 @@
 """Restating daily revenue for just the days that new or late rows touch."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 
-from lakemart.catalog import ITEMS, ORDERS
+from lakemart.catalog import ARRIVAL, ITEMS, ORDERS
 from lakemart.functions.text import strip
 from lakemart.incremental.increments import Increment
 from lakemart.marts.revenue import daily_sales
-from lakemart.operators.combine import add_up, might_match
-from lakemart.operators.conform import conformed
+from lakemart.operators.combine import add_up, might_match, stack
+from lakemart.operators.conform import conformed, snapshot, typed
 from lakemart.sources.lake import Lake
-from lakemart.sources.scratch import materialize
+from lakemart.sources.scratch import Steps
 from lakemart.sources.versions import Version, VersionedTable
 
 DAY = "order_purchase_date"
@@ -19,39 +17,44 @@ DAY = "order_purchase_date"
 
 def refreshed_revenue(lake: Lake) -> VersionedTable:
     """Units and exact revenue per purchase day."""
-    return lake.live("revenue_by_day", (DAY,))
+    return lake.live("revenue_by_day", (DAY,), alive="units > 0")
 
 
-def refresh_revenue(
-    lake: Lake, item_history: DataFrame, order_history: DataFrame, before: datetime | None = None
-) -> Version:
+def refresh_revenue(lake: Lake) -> Version:
     """Add the sales that unmerged loads complete to their days, and upsert only those days.
 
-    A sale is complete once both its item and its order have arrived. Items are only ever added
-    and an order's first arrival never changes, so the new sales are the new items of any order
-    and the waiting items of new orders. Amounts are exact: the result equals a full rebuild.
-    The history is scanned for these rows, but only they are parsed and shuffled.
+    A sale is complete once both its item and its order have arrived, so the new sales are the new
+    items of any order and the waiting items of new orders. If a backdated order precedes one that
+    was counted, that one's sales are taken back. Amounts are exact: the result equals a full
+    rebuild. The history is scanned for these rows, but only they are parsed and shuffled.
     """
     table = refreshed_revenue(lake)
-    merged = table.latest()
-    if not (increment := Increment.after(merged, [item_history, order_history], before)):
-        return merged
-    new_items = increment.new_rows(item_history)
-    new_orders = increment.new_rows(order_history)
-    if not merged.number:
-        sales = daily_sales(conformed(new_items, ITEMS), conformed(new_orders, ORDERS))
-        return table.upsert(sales, **increment.progress)
+    increment = Increment.of(lake, table, [ITEMS, ORDERS])
+    if not increment.is_due:
+        return increment.stored
+    new_items, new_orders = increment.new_rows(ITEMS), increment.new_rows(ORDERS)
+    if increment.is_first:
+        return increment.commit(daily_sales(typed(new_items, ITEMS), conformed(new_orders, ORDERS)))
 
-    order_id = strip("order_id")
+    order_id, dated = strip("order_id"), ("order_id", "order_purchase_timestamp", *ARRIVAL)
     mentioned = new_items.select("order_id").union(new_orders.select("order_id"))
-    concerned = might_match(increment.rows_so_far(order_history), mentioned, order_id)
-    waiting = might_match(increment.earlier_rows(item_history), new_orders, order_id)
-    orders = conformed(concerned, ORDERS)
-    of_new_items = daily_sales(conformed(new_items, ITEMS), orders)
-    of_new_orders = daily_sales(conformed(waiting, ITEMS), increment.new_rows(orders))
-    added = materialize(of_new_items.unionByName(of_new_orders))
-    restated = add_up([added, table.read(merged, keys=added.select(DAY))], [DAY])
-    return table.upsert(restated, **increment.progress)
+    with Steps() as steps:
+        known = might_match(increment.earlier_rows(ORDERS).select(*dated), mentioned, order_id)
+        known = steps.store(snapshot(known, ORDERS))
+        now = steps.store(conformed(stack([known, new_orders.select(*dated)]), ORDERS))
+        before = typed(known, ORDERS)
+        waiting = might_match(increment.earlier_rows(ITEMS), new_orders, order_id)
+        waiting = steps.store(typed(waiting.select("order_id", "price", "freight_value"), ITEMS))
+        changes = [
+            daily_sales(typed(new_items, ITEMS), now),
+            daily_sales(waiting, now.exceptAll(before)),
+            daily_sales(waiting, before.exceptAll(now)).selectExpr(
+                DAY, "-units AS units", "-revenue AS revenue"
+            ),
+        ]
+        added = steps.store(add_up(changes, [DAY]))
+        stored = table.read(increment.stored, keys=added.select(DAY))
+        return increment.commit(add_up([added, stored], [DAY]))
 
 
 def restatement(lake: Lake, published: Version, refreshed: Version) -> DataFrame:

@@ -7,19 +7,31 @@
   twice changes nothing.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lakemart.catalog import Source
-from lakemart.functions.casts import READERS
+from lakemart.catalog import LINEAGE, POSITION, Kind, Source
+from lakemart.functions.casts import READERS, to_time, to_time_in
 from lakemart.functions.text import quoted
 from lakemart.operators.arrivals import first_arrival
 
 
-def typed(raw: DataFrame, source: Source) -> DataFrame:
-    """Read each known column as its kind. Absent ones are skipped; others pass through."""
-    return _read_columns(raw, source, source.columns)
+def typed(
+    raw: DataFrame, source: Source, time_layouts: Mapping[str, str | None] | None = None
+) -> DataFrame:
+    """Read each known column as its kind. Absent ones are skipped; others pass through.
+
+    ``time_layouts`` names, by column, a date layout to try where a time is not ISO.
+    """
+    lenient = {
+        name: F.coalesce(to_time(name), to_time_in(name, layout))
+        for name, layout in (time_layouts or {}).items()
+        if layout and name in raw.columns and source.columns.get(name) is Kind.TIME
+    }
+    rows = _read_columns(raw, source, source.columns.keys() - lenient.keys())
+    return rows.withColumns(lenient) if lenient else rows
 
 
 def snapshot(raw: DataFrame, source: Source) -> DataFrame:
@@ -47,6 +59,20 @@ def has_key(source: Source) -> str:
     return " AND ".join(f"{name} IS NOT NULL" for name in source.business_key)
 
 
+def source_columns(raw: DataFrame) -> list[str]:
+    """The columns of a stored table that came from its files."""
+    return [name for name in raw.columns if name not in (POSITION, *LINEAGE)]
+
+
+def with_expected_columns(raw: DataFrame, source: Source) -> DataFrame:
+    """A stored table with all its columns, and null in those expected ones that it lacks."""
+    if source.open_schema:
+        return raw
+    drifted = [name for name in source_columns(raw) if name not in source.columns]
+    placed = raw if POSITION in raw.columns else raw.selectExpr("*", f"bigint(NULL) AS {POSITION}")
+    return select_or_null(placed, [POSITION, *source.columns, *drifted, *LINEAGE])
+
+
 def select_or_null(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Exactly the named columns, with null text for those that no load has brought."""
     present = set(rows.columns)

@@ -1,5 +1,6 @@
 """Where each table of a lake lives."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Self
 
@@ -36,9 +37,9 @@ class Lake:
     def bronze(self, source: Source) -> AppendOnlyTable:
         return AppendOnlyTable(self.root / "raw" / source.folder, "ingestion_date")
 
-    def read_bronze(self, source: Source) -> DataFrame:
-        """A source's whole history, with every column that any load had and lineage last."""
-        history = self.bronze(source).read()
+    def read_bronze(self, source: Source, files: Collection[str] = ()) -> DataFrame:
+        """A source's whole history or some of its files, with all their columns and lineage last."""
+        history = self.bronze(source).read(files=files)
         return history.selectExpr(
             *(quoted(name) for name in history.columns if name not in LINEAGE),
             *(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in LINEAGE.items()),
@@ -61,9 +62,15 @@ class Lake:
     def gold_csv(self, name: str) -> CsvTwin:
         return CsvTwin(self.root / "curated/ecommerce" / f"{name}.csv")
 
-    def live(self, name: str, key: tuple[str, ...] = ()) -> VersionedTable:
+    def live(self, name: str, key: tuple[str, ...] = (), alive: str = "true") -> VersionedTable:
         """A Gold table that a refresh job or a stream keeps current."""
-        return VersionedTable(self.root / "curated/ecommerce/live" / name, key)
+        return VersionedTable(self.root / "curated/ecommerce/live" / name, key, alive)
+
+    def superseded(self, keep: int = 2) -> list[Location]:
+        """The folders of all versioned tables that their last ``keep`` versions do not read."""
+        places = ("staging/ecommerce/*", "curated/ecommerce/live/*", "quarantine/*", "streams/*/*")
+        logs = [log for place in places for log in self.root.glob(f"{place}/_log")]
+        return [folder for log in logs for folder in VersionedTable(log.parent).superseded(keep)]
 
     def quarantine(self, name: str) -> Location:
         return self.root / "quarantine" / name

@@ -26,6 +26,10 @@ class BronzeTables:
             return self._lake.read_bronze(source)
         return self._folder.spark.read.option("mergeSchema", True).parquet(self._export(source))
 
+    def whole(self, source: Source) -> DataFrame:
+        """The table with drifted columns too, for jobs that store or compare entire rows."""
+        return conform.with_expected_columns(self.history(source), source)
+
     def raw(self, source: Source) -> DataFrame:
         """The table's expected columns as raw text. One that it lacks is null."""
         if self._lake:

@@ -1,6 +1,6 @@
 """Tables that are kept current by small changes instead of rebuilds."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -8,8 +8,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from lakemart.functions.text import quoted
 from lakemart.operators.arrivals import leading_row
-from lakemart.operators.combine import lookup
+from lakemart.operators.combine import lookup, stack
 from lakemart.sources.location import Location
 
 # Every 16th change absorbs the 15 before it, every 256th also the 15 folders made that way, and
@@ -37,10 +38,12 @@ class VersionedTable:
 
     Attributes:
         key: A newer row replaces the older one with the same key. Without a key, rows add up.
+        alive: A key whose newest row does not meet this SQL condition has been removed.
     """
 
     folder: Location
     key: tuple[str, ...] = ()
+    alive: str = "true"
 
     def latest(self) -> Version:
         """The newest version, found by bisection so that a long log costs no listing."""
@@ -57,11 +60,30 @@ class VersionedTable:
 
     def read(self, version: Version | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table at its latest or a given version, or only its rows for the given keys."""
-        version = version or self.latest()
-        rows = self._scan(version, version.folders)
-        if keys is not None:
-            rows = lookup(rows, keys, keys.columns, "left_semi").selectExpr(*rows.columns)
-        return (self._newest(rows) if len(version.folders) > 1 else rows).drop("_version")
+
+        def with_keys(rows: DataFrame) -> DataFrame:
+            if keys is None:
+                return rows
+            return lookup(rows, keys, keys.columns, "left_semi").select(*map(quoted, rows.columns))
+
+        return self.read_part(version or self.latest(), with_keys)
+
+    def read_part(self, version: Version, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Some of a version's keys. ``choose`` thins the stored rows before they are shuffled."""
+        rows = choose(self._scan(version, version.folders))
+        newest = self._newest(rows) if len(version.folders) > 1 else rows
+        return newest.where(self.alive).drop("_version")
+
+    def superseded(self, keep: int = 2) -> list[Location]:
+        """The folders that none of the last ``keep`` versions reads, and that can be expired.
+
+        Streams look one version back. Folders of a change that is still under way are not listed.
+        """
+        newest = self.latest().number
+        recent = map(self.version, range(max(newest - max(keep, 1), 0) + 1, newest + 1))
+        needed = {name for version in recent for name in version.folders}
+        unread = (each for each in self.folder.glob("v[0-9]*-*") if each.name not in needed)
+        return [each for each in unread if int(each.name[1:].partition("-")[0]) <= newest]
 
     def changes(self, version: Version) -> DataFrame:
         """The rows that one version inserted or replaced."""
@@ -76,7 +98,7 @@ class VersionedTable:
         while number % FOLD_EVERY == 0:
             kept, number = kept[: 1 - FOLD_EVERY], number // FOLD_EVERY
         if absorbed := previous.folders[len(kept) :]:
-            stamped = self._newest(stamped.unionByName(self._scan(previous, absorbed)))
+            stamped = self._newest(stack([stamped, self._scan(previous, absorbed)]))
         return self._commit(previous, stamped, kept, progress)
 
     def replace(self, rows: DataFrame, **progress: Any) -> Version:
@@ -91,9 +113,11 @@ class VersionedTable:
         number = previous.number + 1
         name = f"v{number:08d}-{uuid4().hex[:12]}"
         rows.write.parquet((self.folder / name).path)
-        version = Version(
-            number, [*kept, name], rows.schema.jsonValue(), {**previous.progress, **progress}
-        )
+        schema = rows.schema.jsonValue()
+        if kept:
+            fields = {each["name"]: each for each in (*previous.schema["fields"], *schema["fields"])}
+            schema["fields"] = list(fields.values())
+        version = Version(number, [*kept, name], schema, {**previous.progress, **progress})
         self._entry(number).create_json(asdict(version))
         return version
 

@@ -1,20 +1,45 @@
 """Increments may be repeated, interrupted or cut anywhere without changing the result."""
 
-from datetime import datetime
 from unittest import mock
+from uuid import uuid4
 
 import pytest
 
-from lakemart.catalog import CUSTOMERS, ITEMS, ORDERS
+from lakemart.catalog import CUSTOMERS, ITEMS, ORDERS, SOURCES
 from lakemart.definitions import definition
 from lakemart.incremental import addresses, orders, queries, revenue
+from lakemart.incremental.increments import Increment
+from lakemart.plans import bronze, runs
+from lakemart.sources.deliveries import find_files
 from lakemart.sources.location import Location
 from lakemart.sources.tables import BronzeTables
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 from tests.odd_tables import LOAD_TIMES, write_export
-from tests.shop import stored_files
-
-CUTOFF = datetime(2022, 7, 1)
+from tests.shop import FIRST_RUN, stored_files, write_shop
+
+EARLY = "ingestion_date < '2022-07-01'"
+
+# Each job with its sources, and its table in the columns of the definition that it must equal.
+JOBS = {
+    "silver_orders": (
+        orders.merge_new_orders,
+        [ORDERS],
+        lambda lake: orders.first_seen_orders(lake).read().drop("increment_no"),
+    ),
+    "silver_orders_upsert_latest": (orders.refresh_current_orders, [ORDERS], orders.latest_states),
+    "customer_address_history": (
+        addresses.merge_addresses,
+        [CUSTOMERS],
+        lambda lake: addresses.address_history(lake).read(),
+    ),
+    "revenue_by_day": (
+        revenue.refresh_revenue,
+        [ITEMS, ORDERS],
+        lambda lake: revenue.refreshed_revenue(lake)
+        .read()
+        .selectExpr(revenue.DAY, "double(revenue) AS revenue"),
+    ),
+}
 
 
 @pytest.fixture
@@ -22,36 +47,63 @@ def tables(spark, odd_data):
     return BronzeTables(spark, odd_data)
 
 
+def load(lake, tables, sources, condition="true"):
+    for source in sources:
+        bronze.append_loads(lake, source, tables.raw(source).where(condition), uuid4().hex)
+
+
 def test_a_stopped_merge_leaves_the_table_readable_and_can_be_repeated(lake, tables, odd_data):
-    history, table = tables.raw(ORDERS), orders.first_seen_orders(lake)
-    orders.merge_new_orders(lake, history, CUTOFF)
+    table = orders.first_seen_orders(lake)
+    load(lake, tables, [ORDERS], EARLY)
+    orders.merge_new_orders(lake)
     before = table.read().collect()
+    load(lake, tables, [ORDERS], f"NOT {EARLY}")
     with mock.patch.object(Location, "create_json", side_effect=OSError), pytest.raises(OSError):
-        orders.merge_new_orders(lake, history)
+        orders.merge_new_orders(lake)
     assert_same_rows(table.read().collect(), before)
 
-    orders.merge_new_orders(lake, history)
+    orders.merge_new_orders(lake)
     assert_matches_sql(table.read().drop("increment_no"), definition("silver_orders"), odd_data)
 
 
-@pytest.mark.parametrize(
-    ("job", "sources"),
-    [
-        (orders.merge_new_orders, [ORDERS]),
-        (orders.refresh_current_orders, [ORDERS]),
-        (addresses.merge_addresses, [CUSTOMERS]),
-        (revenue.refresh_revenue, [ITEMS, ORDERS]),
-    ],
-)
-def test_merging_again_writes_nothing(lake, tables, job, sources):
-    histories = list(map(tables.raw, sources))
-    job(lake, *histories)
+@pytest.mark.parametrize("name", JOBS)
+def test_loads_of_the_same_time_and_backdated_ones_equal_a_rebuild(lake, tables, odd_data, name):
+    job, sources, read = JOBS[name]
+    for condition in (f"NOT {EARLY} AND row_id % 2 <> 0", f"NOT {EARLY} AND row_id % 2 = 0", EARLY):
+        load(lake, tables, sources, condition)
+        job(lake)
+    assert_matches_sql(read(lake), definition(name), odd_data)
+
     before = stored_files(lake.root)
-    job(lake, *histories)
-    job(lake, *histories, before=CUTOFF)
+    job(lake)
     assert stored_files(lake.root) == before
 
 
+def test_a_refresh_in_the_middle_of_a_run_loses_nothing(spark, lake, tmp_path):
+    files = find_files(Location(spark, write_shop(tmp_path / "in")), SOURCES, FIRST_RUN)
+    runs.Run.start(lake, files, csv_twins=False).ingest(SOURCES[:4])
+    job, _, read = JOBS["revenue_by_day"]
+    job(lake)
+    runs.resume(lake)
+    job(lake)
+    assert_same_rows(read(lake).collect(), lake.gold("revenue_by_day").read().collect())
+    assert sum(row.revenue for row in read(lake).collect()) == 187.5
+
+
+def test_a_merge_reads_only_new_files_and_keeps_drifted_columns(lake, tables):
+    table, history = orders.first_seen_orders(lake), tables.raw(ORDERS)
+    bronze.append_loads(lake, ORDERS, history.where(EARLY).selectExpr("*", "'n' export_note"), "old")
+    orders.merge_new_orders(lake)
+    old_files = set(lake.read_bronze(ORDERS).inputFiles())
+    load(lake, tables, [ORDERS], f"NOT {EARLY}")
+    new_files = set(Increment.of(lake, table, [ORDERS]).new_rows(ORDERS).inputFiles())
+    assert new_files == set(lake.read_bronze(ORDERS).inputFiles()) - old_files
+
+    orders.merge_new_orders(lake)
+    notes = table.read().select("increment_no", "export_note").distinct()
+    assert_same_rows(notes.collect(), [(1, "n"), (2, None)])
+
+
 def test_an_older_version_never_replaces_a_newer_one(lake, tables, odd_data):
     history = tables.raw(ORDERS)
     newer, older = (history.where(f"year(ingestion_timestamp) {test} 2022") for test in (">", "<="))
@@ -97,7 +149,8 @@ def test_a_refresh_writes_only_the_touched_days(spark, lake, tmp_path):
         ],
     }
     tables = BronzeTables(spark, write_export(tmp_path, export))
-    revenue.refresh_revenue(lake, tables.raw(ITEMS), tables.raw(ORDERS), CUTOFF)
-    refreshed = revenue.refresh_revenue(lake, tables.raw(ITEMS), tables.raw(ORDERS))
+    for condition in (EARLY, f"NOT {EARLY}"):
+        load(lake, tables, [ITEMS, ORDERS], condition)
+        refreshed = revenue.refresh_revenue(lake)
     written = revenue.refreshed_revenue(lake).changes(refreshed).collect()
     assert sorted((row[0].day, float(row.revenue)) for row in written) == [(2, 0.3), (3, 0.3)]

@@ -81,6 +81,8 @@ def test_versions_keep_the_newest_row_and_fold_their_folders(lake, table, monkey
     assert dict(target.read().collect()) == {0: 8, 1: 9, 2: 10, 3: 7}
     assert dict(target.read(target.version(5)).collect()) == {0: 4, 1: 5, 2: 2, 3: 3}
     assert dict(target.changes(target.version(9)).collect()) == {1: 9}
+    assert [int(folder.name[1:9]) for folder in target.superseded(keep=2)] == list(range(1, 9))
+    assert [int(folder.name[1:9]) for folder in target.superseded(keep=3)] == [1, 2, 4, 5]
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark, load):
