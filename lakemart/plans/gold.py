@@ -12,6 +12,7 @@ from lakemart import catalog
 from lakemart.marts.registry import MARTS, MARTS_BY_NAME, Mart
 from lakemart.operators.combine import stack
 from lakemart.operators.conform import typed
+from lakemart.operators.time_layouts import Layouts
 from lakemart.session import default_settings, parallelism_defaults, run_concurrently
 from lakemart.sources.lake import Lake
 from lakemart.sources.literals import literal_table
@@ -31,25 +32,29 @@ REQUIRED = (
 OPTIONAL = (catalog.GEOLOCATION, catalog.CATEGORIES)
 
 
-def read_silver(lake: Lake) -> dict[str, DataFrame]:
+def read_silver(lake: Lake, time_layouts: Layouts | None = None) -> dict[str, DataFrame]:
     """The typed Silver snapshots by source name.
 
     An optional table may be missing. One that is there but cannot be read is an error.
     """
     sources = [*REQUIRED, *(source for source in OPTIONAL if lake.silver(source).exists())]
     tables = run_concurrently(
-        lake.spark, lambda source: typed(lake.silver(source).read(), source), sources
+        lake.spark, lambda source: typed(lake.silver(source).read(), source, time_layouts), sources
     )
     return {source.name: table for source, table in zip(sources, tables, strict=True)}
 
 
-def publish(lake: Lake, csv_twins: bool = True) -> dict[str, Written]:
+def publish(
+    lake: Lake, csv_twins: bool = True, time_layouts: Layouts | None = None
+) -> dict[str, Written]:
     """Publish every mart that Silver allows, and return them by name as written.
 
+    Times must be ISO, unless ``time_layouts`` names a further date layout for their column.
+
     Raises:
         FileNotFoundError: If a required snapshot is missing. Nothing is written then.
     """
-    return publish_marts(lake, read_silver(lake), MARTS, csv_twins)
+    return publish_marts(lake, read_silver(lake, time_layouts), MARTS, csv_twins)
 
 
 def publish_marts(
@@ -63,7 +68,10 @@ def publish_marts(
     possible = {}
     for mart in marts:
         if missing := mart.missing_columns(tables):
-            log.warning("Gold %s: skipped, as Silver lacks %s", mart.name, ", ".join(missing))
+            reason = f"skipped, as Silver lacks {', '.join(missing)}"
+            log.warning("Gold %s: %s", mart.name, reason)
+            lake.gold(mart.name).mark_stale(reason)
+            lake.gold_csv(mart.name).mark_stale(reason)
         else:
             possible[mart.name] = mart
     computed = [mart for mart in possible.values() if mart.part_of not in possible]
@@ -84,7 +92,11 @@ def publish_marts(
 
 
 def write_table(lake: Lake, name: str, rows: DataFrame, csv_twin: bool = True) -> Written:
-    """Replace one Gold table. Its twin is copied from the Parquet files, in their order."""
+    """Replace one Gold table. Its twin is copied from the Parquet files, in their order.
+
+    An earlier twin is stale from the start, and stays so unless this job replaces it.
+    """
+    lake.gold_csv(name).mark_stale("the table has been published again without it")
     written = lake.gold(name).write(rows)
     if csv_twin:
         lake.gold_csv(name).write(_in_stored_order(written.rows))

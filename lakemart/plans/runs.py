@@ -85,11 +85,12 @@ def resume(lake: Lake) -> list[dict[str, dict[str, int]]]:
 
 
 def table_sizes(lake: Lake) -> DataFrame:
-    """The number of rows in every Bronze, Silver and Gold table that the lake has."""
+    """The number of rows in every Bronze, Silver and current Gold table that the lake has."""
+    current = [mart for mart in MARTS if not lake.gold(mart.name).is_stale()]
     tables = {
         **{("bronze", source.name): lake.bronze(source) for source in SOURCES},
         **{("silver", source.name): lake.silver(source) for source in SOURCES},
-        **{("gold", mart.name): lake.gold(mart.name) for mart in MARTS},
+        **{("gold", mart.name): lake.gold(mart.name) for mart in current},
     }
     present = {place: table for place, table in tables.items() if table.folder.exists()}
     # Counting reads no column, so any schema will do and none has to be inferred.

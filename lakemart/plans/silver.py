@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from lakemart.catalog import SOURCES, SOURCES_BY_NAME, Source
 from lakemart.operators.conform import snapshot
 from lakemart.session import run_concurrently
+from lakemart.sources.appends import counted
 from lakemart.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -41,8 +42,10 @@ def rebuild_all(lake: Lake, sources: Sequence[Source] = SOURCES) -> dict[str, Re
 
 def write_snapshot(lake: Lake, source: Source, history: DataFrame) -> Rebuilt:
     """Replace a source's snapshot with the given history. The text stays as it was delivered."""
-    written = lake.silver(source).write(snapshot(history, source))
-    bronze_rows = history.count() if source.snapshot_key else written.row_count
+    observed, observation = counted(history) if source.snapshot_key else (history, None)
+    written = lake.silver(source).write(snapshot(observed, source))
+    # Spark drops the stages of an empty input from its plan, and their observation with them.
+    bronze_rows = observation.get["rows"] if observation and written.row_count else written.row_count
     log.info("Silver %s: kept %d of %d rows", source.name, written.row_count, bronze_rows)
     return Rebuilt(written.rows, bronze_rows, written.row_count)
 

@@ -19,6 +19,32 @@ class IncompleteTableError(OSError):
     """A table's folder exists, but the job that wrote it did not finish."""
 
 
+class StaleTableError(OSError):
+    """A table is left over from before the last publish, which did not renew it."""
+
+
+@dataclass(frozen=True)
+class Output:
+    """A folder that each job replaces, or marks as stale if it leaves it as it is."""
+
+    folder: Location
+
+    def exists(self) -> bool:
+        return self.folder.exists()
+
+    def is_stale(self) -> bool:
+        return (self.folder / "_STALE").exists()
+
+    def mark_stale(self, reason: str) -> None:
+        """Put a ``_STALE`` file into the folder, if there is one. The next write replaces both."""
+        if self.exists() and not self.is_stale():
+            (self.folder / "_STALE").create_json(reason)
+
+    def _require_current(self) -> None:
+        if self.is_stale():
+            raise StaleTableError(f"{self.folder} is stale: {(self.folder / '_STALE').read_json()}")
+
+
 class Written(NamedTuple):
     """A table as read back from storage, and its number of rows."""
 
@@ -27,39 +53,37 @@ class Written(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Snapshot:
+class Snapshot(Output):
     """A Parquet folder that each job replaces. A half-written one is refused, not read."""
 
-    folder: Location
-
-    def exists(self) -> bool:
-        return self.folder.exists()
-
     def write(self, rows: DataFrame, partition_column: str | None = None) -> Written:
         observed, observation = counted(rows)
         writer = observed.write.options(partitionOverwriteMode="static", **_MARK_SUCCESS)
         writer.parquet(self.folder.path, mode="overwrite", partitionBy=partition_column)
         return Written(self.read(rows.schema), observation.get["rows"])
 
+    def edition(self) -> str:
+        """What tells one write from the next: Spark puts the job's id into its file names."""
+        return " ".join(file.name for file in self.folder.glob("part-00000-*"))
+
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         if not (self.folder / "_SUCCESS").exists():
             if self.exists():
                 raise IncompleteTableError(f"{self.folder} was not written to the end")
             raise FileNotFoundError(f"No table at {self.folder}")
+        self._require_current()
         reader = self.folder.spark.read
         return (reader.schema(schema) if schema else reader).parquet(self.folder.literal)
 
 
 @dataclass(frozen=True)
-class CsvTwin:
+class CsvTwin(Output):
     """A headed UTF-8 copy of a table for spreadsheets and BI tools.
 
     Null is written as nothing and empty text as ``""``. A sorted table keeps its order across
     the part files, of which a small table has just one.
     """
 
-    folder: Location
-
     def write(self, rows: DataFrame) -> None:
         rows.write.csv(
             self.folder.path,
@@ -72,5 +96,6 @@ class CsvTwin:
 
     def read(self, schema: StructType) -> DataFrame:
         """The twin as a table. Spark's reader takes empty text for null."""
+        self._require_current()
         reader = self.folder.spark.read.schema(schema)
         return reader.csv(self.folder.literal, multiLine=True, lineSep="\n", **CSV_DIALECT)

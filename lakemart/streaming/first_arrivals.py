@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakemart.catalog import ARRIVAL
 from lakemart.sources.versions import VersionedTable
+from lakemart.streaming.flows import Batch
 from lakemart.streaming.sinks import upsert_once
 
 
@@ -32,13 +33,13 @@ def new_first_arrivals(stream: DataFrame, key: Sequence[str], values: Sequence[s
     )
 
 
-def signed_changes(counted: VersionedTable, arrivals: DataFrame, batch_id: int) -> DataFrame:
+def signed_changes(counted: VersionedTable, arrivals: DataFrame, batch: Batch) -> DataFrame:
     """Record a batch of first arrivals, and return what it changes: ``sign`` is 1 or -1.
 
     The table of rows counted so far is only searched when the batch displaces some of them. As
     long as loads come in order, a batch costs the same however long the history has grown.
     """
-    version = upsert_once(counted, arrivals, batch_id)
+    version = upsert_once(counted, arrivals, batch)
     added = counted.changes(version)
     changes = added.selectExpr("*", "1L AS sign")
     displaced = added.where("displaces")

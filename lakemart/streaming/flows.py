@@ -23,18 +23,32 @@ _STATE_DEFAULTS = {
 }
 
 
+@dataclass(frozen=True)
+class Batch:
+    """Which batch this is: Spark numbers them within a query, whose id lasts with its checkpoint."""
+
+    flow: str
+    query_id: str
+    number: int
+
+    @property
+    def progress(self) -> dict[str, str | int]:
+        """What a table records with the batch's rows."""
+        return {"query_id": self.query_id, "batch_id": self.number}
+
+
 @dataclass(frozen=True)
 class Flow:
     """One streaming query.
 
     Attributes:
         name: Names its saved progress, so it must stay the same across restarts.
-        handle_batch: Stores a batch. After a crash it gets the last batch id a second time.
+        handle_batch: Stores a batch. After a crash it gets the last batch a second time.
     """
 
     name: str
     rows: DataFrame
-    handle_batch: Callable[[DataFrame, int], None]
+    handle_batch: Callable[[DataFrame, Batch], None]
     output_mode: str = "append"
 
 
@@ -62,10 +76,12 @@ def keep_running(lake: Lake, flows: Sequence[Flow], interval: str) -> list[Strea
 
 
 def _start(lake: Lake, flow: Flow, **trigger: str | bool) -> StreamingQuery:
-    writer = flow.rows.writeStream.foreachBatch(flow.handle_batch).trigger(**trigger)
+    checkpoint = lake.stream_state(flow.name) / "checkpoint"
+
+    def handle(rows: DataFrame, number: int) -> None:
+        flow.handle_batch(rows, Batch(flow.name, (checkpoint / "metadata").read_json()["id"], number))
+
+    writer = flow.rows.writeStream.foreachBatch(handle).trigger(**trigger)
     # A query takes its own copy of the settings as it starts.
     with default_settings(lake.spark, {**_STATE_DEFAULTS, **parallelism_defaults(lake.spark)}):
-        return writer.start(
-            outputMode=flow.output_mode,
-            checkpointLocation=(lake.stream_state(flow.name) / "checkpoint").path,
-        )
+        return writer.start(outputMode=flow.output_mode, checkpointLocation=checkpoint.path)

@@ -6,20 +6,19 @@ from lakemart.catalog import Source
 from lakemart.sources.lake import Lake
 from lakemart.sources.location import Location
 from lakemart.sources.records import RECORDS_SCHEMA, parse_records, records_of
-from lakemart.streaming.flows import Flow, read_stream
+from lakemart.streaming.flows import Batch, Flow, read_stream
+from lakemart.streaming.sinks import append_once
 
 
-def ingest_flows(lake: Lake, inbox: Location, source: Source) -> list[Flow]:
+def ingest_flows(lake: Lake, inbox: Location, source: Source, name: str = "ingest") -> list[Flow]:
     """Append one source's records to Bronze as Parquet files of them appear in ``inbox``.
 
     Each batch is one load of the Bronze table, which makes a replayed batch harmless and lets
-    streamed and batch loads share the table.
+    streamed and batch loads share the table. Every inbox needs a ``name`` of its own.
     """
-    table = lake.bronze(source)
 
-    def append(records: DataFrame, batch_id: int) -> None:
-        if not (table.folder.exists() and records.isEmpty()):
-            table.append(parse_records(records, source), f"stream-{batch_id}")
+    def append(records: DataFrame, batch: Batch) -> None:
+        append_once(lake.bronze(source), parse_records(records, source), batch)
 
     records = records_of(read_stream(inbox, RECORDS_SCHEMA), [source])
-    return [Flow(f"ingest_{source.name}", records, append)]
+    return [Flow(f"{name}_{source.name}", records, append)]

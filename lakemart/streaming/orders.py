@@ -12,7 +12,7 @@ from lakemart.operators.conform import typed
 from lakemart.sources.lake import Lake
 from lakemart.sources.versions import VersionedTable
 from lakemart.streaming.first_arrivals import new_first_arrivals, signed_changes
-from lakemart.streaming.flows import Flow, bronze_stream
+from lakemart.streaming.flows import Batch, Flow, bronze_stream
 from lakemart.streaming.sinks import add_once, has_stored
 
 ESTIMATE = "order_estimated_delivery_date"
@@ -30,13 +30,13 @@ def order_count_flows(lake: Lake) -> list[Flow]:
     name = "orders_by_day"
     counted = VersionedTable(lake.stream_state(name) / "counted", ("raw_id",))
 
-    def update(arrivals: DataFrame, batch_id: int) -> None:
+    def update(arrivals: DataFrame, batch: Batch) -> None:
         changes = (
-            signed_changes(counted, arrivals, batch_id)
+            signed_changes(counted, arrivals, batch)
             .where("order_purchase_date IS NOT NULL AND order_status IS NOT NULL")
             .selectExpr(*_DAY_AND_STATUS, "sign AS orders_count")
         )
-        add_once(order_counts(lake), changes, batch_id, keep="orders_count > 0")
+        add_once(order_counts(lake), changes, batch, keep="orders_count > 0")
 
     raw = bronze_stream(lake, ORDERS).selectExpr("*", "order_id AS raw_id")
     orders = with_purchase_day(typed(raw, ORDERS))
@@ -58,13 +58,13 @@ def overdue_flows(lake: Lake) -> list[Flow]:
     name = "overdue_orders"
     watch_list = VersionedTable(lake.stream_state(name) / "watch_list")
 
-    def update(states: DataFrame, batch_id: int) -> None:
+    def update(states: DataFrame, batch: Batch) -> None:
         states.persist()
         try:
-            _update_watch_list(watch_list, states, batch_id)
+            _update_watch_list(watch_list, states, batch)
         finally:
             states.unpersist()
-        _update_alerts(overdue_alerts(lake), watch_list, batch_id)
+        _update_alerts(overdue_alerts(lake), watch_list, batch)
 
     awaited = f"""order_delivered_customer_date IS NULL AND {ESTIMATE} IS NOT NULL
         AND {NOT_ABANDONED} AS awaited"""
@@ -81,22 +81,22 @@ def overdue_flows(lake: Lake) -> list[Flow]:
     return [Flow(name, states, update, "update")]
 
 
-def _update_watch_list(watch_list: VersionedTable, states: DataFrame, batch_id: int) -> None:
+def _update_watch_list(watch_list: VersionedTable, states: DataFrame, batch: Batch) -> None:
     # Spark saves the query's state only as the batch is computed, so a replay must do this too.
     newest = states.selectExpr("max(ingestion_timestamp)").first()[0] or datetime.min
     latest = watch_list.latest()
-    if has_stored(latest, batch_id):
+    if has_stored(latest, batch):
         return
     watched = states.where("awaited AND order_id IS NOT NULL")
     watched = watched.selectExpr("order_id", "order_status", ESTIMATE)
     if latest.number:
         watched = watch_list.read(latest).join(states, "order_id", "left_anti").unionByName(watched)
         newest = max(newest, datetime.fromisoformat(latest.progress["clock"]))
-    watch_list.replace(watched, batch_id=batch_id, clock=newest.isoformat())
+    watch_list.replace(watched, clock=newest.isoformat(), **batch.progress)
 
 
-def _update_alerts(alerts: VersionedTable, watch_list: VersionedTable, batch_id: int) -> None:
-    if has_stored(alerts.latest(), batch_id):
+def _update_alerts(alerts: VersionedTable, watch_list: VersionedTable, batch: Batch) -> None:
+    if has_stored(alerts.latest(), batch):
         return
     watched = watch_list.latest()
     overdue = (
@@ -107,4 +107,4 @@ def _update_alerts(alerts: VersionedTable, watch_list: VersionedTable, batch_id:
         .withColumn("days_overdue", in_days("seconds"))
         .drop("clock", "seconds")
     )
-    alerts.replace(overdue, batch_id=batch_id)
+    alerts.replace(overdue, **batch.progress)

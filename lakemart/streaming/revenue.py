@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from lakemart.catalog import ITEMS, ORDERS, PAYMENTS
 from lakemart.marts.measures import with_item_total, with_purchase_day
 from lakemart.marts.revenue import daily_payments
-from lakemart.operators.combine import stack
+from lakemart.operators.combine import might_match, stack
 from lakemart.operators.conform import has_key, typed
 from lakemart.sources.appends import AppendOnlyTable
 from lakemart.sources.lake import Lake
 from lakemart.sources.versions import VersionedTable
 from lakemart.streaming.first_arrivals import new_first_arrivals, signed_changes
-from lakemart.streaming.flows import Flow, bronze_stream, read_stream
-from lakemart.streaming.sinks import add_once
+from lakemart.streaming.flows import Batch, Flow, bronze_stream, read_stream
+from lakemart.streaming.sinks import add_once, append_once
 
 DAY = "order_purchase_date"
 
@@ -38,9 +38,9 @@ def revenue_flows(lake: Lake) -> list[Flow]:
     feed = AppendOnlyTable(state / "feed")
     feed.folder.make_folder()
 
-    def write_feed(arrivals: DataFrame, batch_id: int) -> None:
+    def write_feed(arrivals: DataFrame, batch: Batch) -> None:
         changes = (
-            signed_changes(counted, arrivals, batch_id)
+            signed_changes(counted, arrivals, batch)
             .where(f"order_item_id IS NOT NULL OR {DAY} IS NOT NULL")
             .groupBy("order_id", DAY)
             .agg(
@@ -48,10 +48,10 @@ def revenue_flows(lake: Lake) -> list[Flow]:
                 F.expr("coalesce(sum(if(sign > 0, item_total, -item_total)), 0) AS amount"),
             )
         )
-        feed.append(changes, f"batch-{batch_id}")
+        append_once(feed, changes, batch)
 
-    def update_mart(sales: DataFrame, batch_id: int) -> None:
-        add_once(_sales(lake), sales, batch_id, keep="units > 0")
+    def update_mart(sales: DataFrame, batch: Batch) -> None:
+        add_once(_sales(lake), sales, batch, keep="units > 0")
 
     # An order shares the items' key, with a null for the item number.
     orders = typed(bronze_stream(lake, ORDERS), ORDERS).where(has_key(ORDERS))
@@ -82,9 +82,8 @@ def live_payment_mix(lake: Lake) -> DataFrame:
 def payment_mix_flows(lake: Lake) -> list[Flow]:
     """Date each batch of payments by the Silver orders snapshot as it is then, and add it up."""
 
-    def update(payments: DataFrame, batch_id: int) -> None:
-        orders = typed(lake.silver(ORDERS).read(ORDERS.bronze_schema), ORDERS)
-        add_once(_payments(lake), daily_payments(payments, orders), batch_id)
+    def update(payments: DataFrame, batch: Batch) -> None:
+        add_once(_payments(lake), dated_payments(lake, payments), batch)
 
     payments = typed(bronze_stream(lake, PAYMENTS), PAYMENTS)
     return [
@@ -92,6 +91,21 @@ def payment_mix_flows(lake: Lake) -> list[Flow]:
     ]
 
 
+def dated_payments(lake: Lake, payments: DataFrame) -> DataFrame:
+    """A batch's totals per day and type. Only the orders that it may refer to are shuffled."""
+    return daily_payments(payments, might_match(_order_times(lake), payments, F.col("order_id")))
+
+
+def _order_times(lake: Lake) -> DataFrame:
+    """The id and purchase time of every Silver order, typed once for each snapshot."""
+    table = VersionedTable(lake.stream_state("payment_mix") / "order_times")
+    silver, stored = lake.silver(ORDERS), table.latest()
+    if stored.progress.get("snapshot") != (edition := silver.edition()):
+        raw = silver.read("order_id string, order_purchase_timestamp string")
+        stored = table.replace(typed(raw, ORDERS).dropna(), snapshot=edition)
+    return table.read(stored)
+
+
 def _sales(lake: Lake) -> VersionedTable:
     return lake.live("sales_by_day", (DAY,))
 

@@ -10,7 +10,7 @@ from lakemart.operators.conform import has_key, typed
 from lakemart.sources.lake import Lake
 from lakemart.sources.versions import VersionedTable
 from lakemart.streaming.first_arrivals import new_first_arrivals, signed_changes
-from lakemart.streaming.flows import Flow, bronze_stream
+from lakemart.streaming.flows import Batch, Flow, bronze_stream
 from lakemart.streaming.sinks import add_once
 
 WINDOW_DAYS = 7
@@ -29,9 +29,9 @@ def review_window_flows(lake: Lake) -> list[Flow]:
     name = "review_windows"
     counted = VersionedTable(lake.stream_state(name) / "counted", REVIEWS.business_key)
 
-    def update(arrivals: DataFrame, batch_id: int) -> None:
+    def update(arrivals: DataFrame, batch: Batch) -> None:
         daily = (
-            signed_changes(counted, arrivals, batch_id)
+            signed_changes(counted, arrivals, batch)
             .where("review_score IS NOT NULL AND answered IS NOT NULL")
             .withColumn("points", exact("sign * review_score"))
             .groupBy("answered")
@@ -43,7 +43,7 @@ def review_window_flows(lake: Lake) -> list[Flow]:
         )
         starts = f"explode(sequence(date_sub(answered, {WINDOW_DAYS - 1}), answered))"
         changes = daily.selectExpr(f"{starts} AS window_start", "reviews", "points", "low_reviews")
-        add_once(_windows(lake), changes, batch_id, keep="reviews > 0")
+        add_once(_windows(lake), changes, batch, keep="reviews > 0")
 
     reviews = (
         typed(bronze_stream(lake, REVIEWS), REVIEWS)

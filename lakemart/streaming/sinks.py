@@ -1,34 +1,64 @@
-"""Storing batches exactly once: a table commits the batch id together with the batch's rows."""
+"""Storing batches exactly once: a table commits a batch's identity together with its rows.
+
+Batch numbers start again under a new checkpoint, so they mean something only together with the id
+of the streaming query. A table that another query has filled refuses the batch rather than take it
+for one that it has, or add the same rows again.
+"""
 
 from pyspark.sql import DataFrame
 
 from lakemart.operators.combine import add_up
+from lakemart.sources.appends import AppendOnlyTable
 from lakemart.sources.versions import Version, VersionedTable
+from lakemart.streaming.flows import Batch
+
+
+class CheckpointResetError(RuntimeError):
+    """A stream runs under another checkpoint than the one that has filled its table."""
+
+    def __init__(self, batch: Batch) -> None:
+        super().__init__(
+            f"The stream {batch.flow} has a new checkpoint, but its table was filled under another."
+            " Restore the checkpoint, or start a new stream on input that has not been stored."
+        )
 
 
-def has_stored(version: Version, batch_id: int) -> bool:
-    return version.progress.get("batch_id", -1) >= batch_id
+def has_stored(version: Version, batch: Batch) -> bool:
+    if version.progress.get("query_id", batch.query_id) != batch.query_id:
+        raise CheckpointResetError(batch)
+    return version.progress.get("batch_id", -1) >= batch.number
+
+
+def append_once(table: AppendOnlyTable, rows: DataFrame, batch: Batch) -> None:
+    """Append a batch as one load. Other flows and batch jobs may append to the same table."""
+    flow, query = f"{batch.flow}.", f"{batch.flow}.{batch.query_id}."
+    if batch.number == 0:
+        if any(load.startswith(flow) and not load.startswith(query) for load in table.load_ids()):
+            raise CheckpointResetError(batch)
+    elif rows.isEmpty():
+        return
+    table.append(rows, f"{query}{batch.number}")
 
 
-def upsert_once(table: VersionedTable, rows: DataFrame, batch_id: int) -> Version:
+def upsert_once(table: VersionedTable, rows: DataFrame, batch: Batch) -> Version:
     """Upsert a batch, and return the version that holds it."""
     latest = table.latest()
-    if has_stored(latest, batch_id):
+    if has_stored(latest, batch):
         _drain(rows)
         return latest
-    return table.upsert(rows, batch_id=batch_id)
+    return table.upsert(rows, **batch.progress)
 
 
-def add_once(table: VersionedTable, changes: DataFrame, batch_id: int, keep: str = "true") -> None:
+def add_once(table: VersionedTable, changes: DataFrame, batch: Batch, keep: str = "true") -> None:
     """Add a batch to the totals of a small mart, and drop the rows that no longer meet ``keep``."""
     latest = table.latest()
-    if has_stored(latest, batch_id):
+    if has_stored(latest, batch):
         _drain(changes)
         return
     totals = add_up([changes, table.read(latest)] if latest.number else [changes], table.key)
-    table.replace(totals.where(keep), batch_id=batch_id)
+    table.replace(totals.where(keep), **batch.progress)
 
 
-def _drain(batch: DataFrame) -> None:
+def _drain(rows: DataFrame) -> None:
     """Spark saves a query's state only as a batch is computed, so a replay must compute it too."""
-    batch.write.format("noop").mode("overwrite").save()
+    rows.write.format("noop").mode("overwrite").save()

@@ -1,6 +1,7 @@
 """Streams end with the batch result when loads come out of order and batches are replayed."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,10 +11,12 @@ from lakemart.definitions import definition
 from lakemart.operators.conform import select_or_null
 from lakemart.plans import bronze, silver
 from lakemart.sources.appends import AppendOnlyTable
+from lakemart.sources.scratch import materialize
 from lakemart.sources.tables import BronzeTables
 from lakemart.streaming import ingest, orders, revenue, reviews
 from lakemart.streaming.flows import catch_up, keep_running
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, executed_plan
+from tests.shop import stored_files
 
 # Each stream's sources, its flows, and how its result is read.
 STREAMS = {
@@ -37,8 +40,8 @@ def crash_after_storing(lake, flows):
     """Let each flow store a batch and fail before Spark has recorded it, so that it comes again."""
     for flow in flows:
 
-        def store_then_fail(rows, batch_id, store=flow.handle_batch):
-            store(rows, batch_id)
+        def store_then_fail(rows, batch, store=flow.handle_batch):
+            store(rows, batch)
             raise RuntimeError("power cut")
 
         with pytest.raises(StreamingQueryException, match="power cut"):
@@ -70,6 +73,43 @@ def test_a_replayed_batch_is_ingested_once(spark, lake, small_data):
     assert_matches_sql(stored, definition("stream_bronze_ingest"), small_data)
 
 
+def test_a_new_checkpoint_fails_loudly_and_a_new_inbox_loads(spark, lake, small_data):
+    tables = BronzeTables(spark, small_data)
+    first, second = (AppendOnlyTable(lake.landing / name) for name in ("first", "second"))
+    for inbox in (first, second):
+        inbox.append(tables.csv_records(), "all")
+    flows = ingest.ingest_flows(lake, first.folder, ORDERS)
+    catch_up(lake, flows)
+    flows += orders.order_count_flows(lake)
+    catch_up(lake, flows)
+    loaded = lake.read_bronze(ORDERS).count()
+
+    for flow in flows:
+        checkpoint = Path(lake.stream_state(flow.name).path, "checkpoint")
+        checkpoint.rename(checkpoint.with_name("lost"))
+        with pytest.raises(StreamingQueryException, match="has a new checkpoint"):
+            catch_up(lake, [flow])
+    catch_up(lake, ingest.ingest_flows(lake, second.folder, ORDERS, name="second"))
+    assert lake.read_bronze(ORDERS).count() == 2 * loaded
+
+
+def test_a_payment_batch_neither_retypes_nor_shuffles_all_orders(spark, lake, small_data, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    tables = BronzeTables(spark, small_data)
+    batch = materialize(tables.typed(PAYMENTS).limit(5))
+    silver.write_snapshot(lake, ORDERS, tables.raw(ORDERS))
+    assert not revenue.dated_payments(lake, batch).isEmpty()
+
+    before = stored_files(lake.root)
+    plan = executed_plan(revenue.dated_payments(lake, batch))
+    assert stored_files(lake.root) == before and "RLIKE" not in plan
+    scan = plan.index("FileScan parquet [order_id", plan.rindex("Exchange hashpartitioning(order_id"))
+    assert "LeftSemi" in plan[plan.rindex("Exchange", 0, scan) : scan]
+
+    silver.write_snapshot(lake, ORDERS, tables.raw(ORDERS).limit(0))
+    assert revenue.dated_payments(lake, batch).isEmpty()
+
+
 def test_a_running_stream_raises_and_withdraws_alerts(spark, lake):
     def load(day, order_id, estimate=None, delivered=None):
         row = spark.sql(
