@@ -1,13 +1,12 @@
 """Estimating the revenue that each marketing channel brings, by a regional marketing mix model.
 
 Campaigns run in some states and on some days but not in others. Each state's daily revenue is
-regressed on the spend that reached it, after taking out the state's monthly level and weekly
-rhythm, so that growth and seasons are not credited to campaigns. This measures association: it is
-no substitute for an experiment, and the standard error says how far to trust each channel's figure.
+regressed on the spend that reached it, comparing only the same weekdays of one month and state,
+so that growth and seasons are not credited to campaigns. Every channel has a term of its own. This
+measures association: it is no substitute for an experiment, and the standard error says how far to
+trust each channel's figure.
 """
 
-from itertools import combinations_with_replacement
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +14,16 @@ from pyspark.sql import functions as F
 from lakemart.catalog import MARKETING
 from lakemart.functions.casts import to_number, to_time
 from lakemart.functions.text import strip_sql
+from lakemart.operators.combine import add_up, stack
 from lakemart.sources.literals import literal_table
 from lakemart.sources.scratch import materialize
 
-# The channels with the most spend get a return of their own; all others share one.
-MAX_CHANNELS = 12
-
 # The part of a day's spend that takes effect on that day and on each of the next.
 CARRY_OVER = np.array([8, 4, 2, 1]) / 15
 
+# Revenue is the last term of the matrix of moments.
+REVENUE_TERM = -1
+
 
 def campaign_spend(marketing: DataFrame) -> DataFrame:
     """Raw report lines as ``spend`` per ``channel``, ``state`` (null for all states) and ``day``.
@@ -65,14 +65,13 @@ def attribute_revenue(spend: DataFrame, daily_revenue: DataFrame) -> DataFrame:
     sales = daily_revenue.groupBy(F.expr("coalesce(upper(customer_state), '') AS state"), "day")
     sales = materialize(sales.agg(F.expr("sum(revenue) AS revenue")))
 
-    largest = exposure.groupBy("channel").agg(F.expr("sum(spent) AS spent"))
-    names = [row.channel for row in largest.orderBy(F.desc("spent"), "channel").take(MAX_CHANNELS)]
+    names = sorted(row.channel for row in exposure.select("channel").distinct().collect())
     terms = literal_table(spark, enumerate(names), "term int, channel string")
-    exposure = exposure.join(terms, "channel", "left").fillna(len(names), ["term"])
+    exposure = exposure.join(terms, "channel")
 
     returns = literal_table(
         spark,
-        _fit_returns(_panel(sales, exposure, len(names) + 1), len(names) + 1),
+        _fit_returns(*_moments(materialize(_panel(sales, exposure)), len(names))),
         "term int, return_per_spend double, return_std_error double",
     )
     claims = (
@@ -95,8 +94,8 @@ def attribute_revenue(spend: DataFrame, daily_revenue: DataFrame) -> DataFrame:
     )
 
 
-def _panel(sales: DataFrame, exposure: DataFrame, terms: int) -> DataFrame:
-    """Per state and day: exposures ``v0``, ``v1``, ... and last the revenue, less their baselines.
+def _panel(sales: DataFrame, exposure: DataFrame) -> DataFrame:
+    """In long form, the ``value`` of the revenue and of each active ``term`` per state and day.
 
     Spend without a target state reaches each state in proportion to its ``share`` of all revenue.
     """
@@ -111,54 +110,56 @@ def _panel(sales: DataFrame, exposure: DataFrame, terms: int) -> DataFrame:
         .selectExpr("*", "explode(sequence(0, datediff(last_day, first_day))) AS step")
         .selectExpr("state", "share", "date_add(first_day, step) AS day")
     )
-    by_term = ", ".join(f"sum(if(term = {term}, effective, 0))" for term in range(terms))
-    reached = exposure.groupBy("state", "day").agg(F.expr(f"array({by_term}) AS aimed"))
-    panel = (
-        calendar.join(sales, ["state", "day"], "left")
-        .join(reached, ["state", "day"], "left")
-        .join(reached.where("state IS NULL").selectExpr("day", "aimed AS general"), "day", "left")
-        .selectExpr(
-            "state",
-            "share",
-            "day",
-            *(
-                f"coalesce(aimed[{term}], 0) + share * coalesce(general[{term}], 0) AS v{term}"
-                for term in range(terms)
-            ),
-            f"coalesce(revenue, 0) AS v{terms}",
-        )
-    )
-    for period in ("weekday(day)", "trunc(day, 'month')"):
-        baseline = f"OVER (PARTITION BY state, {period})"
-        panel = panel.withColumns(
-            {f"v{at}": F.expr(f"v{at} - avg(v{at}) {baseline}") for at in range(terms + 1)}
-        )
-    return panel
+    reached = exposure.select("state", "day", "term", "effective")
+    earned = calendar.join(sales, ["state", "day"], "left").withColumn("term", F.lit(REVENUE_TERM))
+    aimed = calendar.join(reached, ["state", "day"])
+    general = calendar.join(reached.where("state IS NULL").drop("state"), "day")
+    parts = {"coalesce(revenue, 0)": earned, "effective": aimed, "share * effective": general}
+    key = ["state", "share", "day", "term"]
+    return add_up((rows.selectExpr(*key, f"{value} AS value") for value, rows in parts.items()), key)
 
 
-def _fit_returns(panel: DataFrame, terms: int) -> list[tuple[int, float, float | None]]:
-    """Each term's non-negative return and its standard error, by weighted least squares.
+def _moments(panel: DataFrame, terms: int) -> tuple[np.ndarray, int]:
+    """The weighted products of all terms around their cell means, and the degrees of freedom.
 
-    Spark sums the products of the variables, and only that small matrix is solved here. A state's
-    noise grows with its size, so its days weigh in inverse proportion to its share.
+    Within a cell of n days that is sum(x * y) - sum(x) * sum(y) / n, so only terms that are active
+    together are ever multiplied. A state's noise grows with its size, so its days weigh in inverse
+    proportion to its share.
     """
-    pairs = list(combinations_with_replacement(range(terms + 1), 2))
-    rows, *sums = panel.selectExpr(
-        "count(*)", *(f"coalesce(sum(v{one} * v{other} / share), 0)" for one, other in pairs)
-    ).first()
+    cell = ["state", "share", "period"]
+    rows = panel.selectExpr("*", "struct(trunc(day, 'month'), weekday(day)) AS period")
+    days = f"sum(if(term = {REVENUE_TERM}, n, 0))"
+    values = F.expr("collect_list(struct(term, value)) AS values")
+    by_day = rows.groupBy(*cell, "day").agg(values, F.expr("1 / share AS weight"))
+    sums = rows.groupBy(*cell, "term").agg(F.expr("sum(value) AS value"), F.expr("count(*) AS n"))
+    by_cell = sums.groupBy(*cell).agg(values, F.expr(f"-1 / share / {days} AS weight"))
+    products = (
+        stack([by_day, by_cell])
+        .selectExpr("weight", "values", "explode(values) AS one")
+        .selectExpr("weight", "one", "explode(values) AS other")
+        .groupBy("one.term", "other.term")
+        .agg(F.expr("sum(weight * one.value * other.value)"))
+    )
     moments = np.zeros((terms + 1, terms + 1))
-    for (one, other), value in zip(pairs, sums, strict=True):
-        moments[one, other] = moments[other, one] = value
+    for one, other, value in products.collect():
+        moments[one, other] = value
+    freedom = sums.where(f"term = {REVENUE_TERM}").selectExpr("coalesce(sum(n - 1), 0)").first()[0]
+    return moments, freedom
+
+
+def _fit_returns(moments: np.ndarray, freedom: int) -> list[tuple[int, float, float | None]]:
+    """Each term's non-negative return and its standard error, by weighted least squares."""
+    terms = len(moments) - 1
     gram, covariance = moments[:-1, :-1], moments[:-1, -1]
 
-    varying = np.flatnonzero(np.diag(gram) > 1e-9)
+    varying = np.flatnonzero(np.diag(gram) > 1e-6)
     returns = np.zeros(terms)
     for term in np.tile(varying, 200):
         step = (covariance[term] - gram[term] @ returns) / gram[term, term]
         returns[term] = max(returns[term] + step, 0)
 
     unexplained = max(moments[-1, -1] - 2 * returns @ covariance + returns @ gram @ returns, 0)
-    errors = np.sqrt(np.abs(np.diag(np.linalg.pinv(gram))) * unexplained / max(rows - terms, 1))
+    errors = np.sqrt(np.abs(np.diag(np.linalg.pinv(gram))) * unexplained / max(freedom - terms, 1))
     return [
         (term, returns[term], errors[term] if term in varying else None) for term in range(terms)
     ]

@@ -16,6 +16,9 @@ from lakemart.marts.measures import dated, with_delivery
 from lakemart.operators.combine import lookup
 from lakemart.sources.scratch import materialize
 
+# The exponential of anything larger overflows a double.
+MAX_EXPONENT = 709
+
 FEATURES = [
     "log_promised",
     "has_promise",
@@ -119,11 +122,11 @@ def train_late_model(features: DataFrame) -> LinearModel:
 
 
 def predict_delivery_days(features: DataFrame, model: LinearModel) -> DataFrame:
-    """The actual and the predicted days, at most a year, of the orders from the cutoff on."""
+    """The actual and the predicted days of the orders from the cutoff on."""
     return features.where("NOT in_past").selectExpr(
         "order_id",
         "delivery_days AS actual_days",
-        f"least(greatest(expm1({model.score}), 0), 365) AS predicted_days",
+        f"greatest(expm1(least({model.score}, {MAX_EXPONENT})), 0) AS predicted_days",
     )
 
 

@@ -1,20 +1,24 @@
 """Forecasting daily revenue per state, from the top down.
 
 Most states sell too little on one day to show a trend or a weekly rhythm. So both are fitted to
-the total, and each state gets the share of it that it has had of late.
+the total, on all days before the cutoff, and each state gets the share that it has had of late.
 """
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.operators.calendar import fill_gaps
+# A day this long before the cutoff counts half as much towards the trend and the rhythm.
+TREND_HALF_LIFE_DAYS = 90
 
-TREND_WEEKS = 26
+# A day that is this many typical errors off the fit, such as a sales event, counts half as much.
+OUTLIER_ERRORS = 3
+REWEIGHTINGS = 25
 
-# In the fit, a sales event or a freak order counts for no more than this many ordinary days.
-PEAK_FACTOR = 3
+# A slope from only a few weeks is mostly noise. This penalty is the evidence of about two months.
+SLOPE_PENALTY = 60**3 / 12
 
 # A day this long before the cutoff counts half as much towards a state's share.
 SHARE_HALF_LIFE_DAYS = 90
@@ -33,50 +37,42 @@ def forecast_revenue(daily: DataFrame, cutoff: date, days: int = 28) -> DataFram
     weights = past.groupBy("customer_state").agg(
         F.expr(f"greatest(sum(revenue * pow(2, step / {SHARE_HALF_LIFE_DAYS})), 0) AS weight")
     )
+    totals = F.lit(_forecast_total(past, days).tolist())
     return (
-        weights.withColumns(
-            {
-                "all_weights": weights.selectExpr("sum(weight)").scalar(),
-                "fit": _trend_and_rhythm(past, cutoff).scalar(),
-            }
-        )
-        .selectExpr("*", f"explode(sequence(0, {days - 1})) AS step")
+        weights.withColumn("all_weights", weights.selectExpr("sum(weight)").scalar())
+        .select("*", F.posexplode(totals).alias("step", "total"))
         .join(series, ["customer_state", "step"], "left")
         .selectExpr(
             "customer_state",
             f"date_add(DATE '{cutoff}', step) AS forecast_date",
             "coalesce(revenue, 0) AS actual_revenue",
-            """greatest(
-                try_divide(weight, all_weights) * (fit.level + fit.slope * step)
-                    * coalesce(fit.rhythm[pmod(step, 7)], 1),
-                0
-            ) AS forecast_revenue""",
+            "greatest(try_divide(weight, all_weights) * total, 0) AS forecast_revenue",
         )
     )
 
 
-def _trend_and_rhythm(past: DataFrame, cutoff: date) -> DataFrame:
-    """One struct: the total's ``level`` at the cutoff, its ``slope``, and a factor per weekday."""
-    recent = past.where(f"step >= {-7 * TREND_WEEKS}").select("day", "revenue")
-    eve = f"SELECT date_sub(DATE '{cutoff}', 1) AS day, 0D AS revenue"
-    up_to_eve = recent.unionByName(past.sparkSession.sql(eve))
-    totals = up_to_eve.groupBy("day").agg(F.expr("greatest(sum(revenue), 0) AS revenue"))
-    factors = (
-        fill_gaps(totals, "day")
-        .selectExpr(
-            f"least(revenue, {PEAK_FACTOR} * median(nullif(revenue, 0)) OVER ()) AS revenue",
-            f"datediff(day, DATE '{cutoff}') AS step",
-        )
-        .selectExpr("*", "pmod(step, 7) AS weekday", "avg(revenue) OVER () AS mean")
-        .selectExpr("*", "try_divide(avg(revenue) OVER (PARTITION BY weekday), mean) AS factor")
-    )
-    # A slope from only a few weeks is mostly noise, so it is trusted in step with the history.
-    trust = f"count(*) / {7 * TREND_WEEKS}"
-    slope = f"coalesce(regr_slope(try_divide(revenue, factor), step), 0) * {trust}"
-    return factors.selectExpr(
-        f"""struct(
-            avg(revenue) - {slope} * avg(step) AS level,
-            {slope} AS slope,
-            map_from_entries(collect_set(struct(weekday, factor))) AS rhythm
-        )"""
-    )
+def _forecast_total(past: DataFrame, days: int) -> np.ndarray:
+    """A linear trend times a factor per weekday, by iteratively reweighted least squares.
+
+    Spark adds up the states. What is fitted here has one number per calendar day.
+    """
+    totals = dict(past.groupBy("step").agg(F.expr("double(coalesce(sum(revenue), 0))")).collect())
+    if not any(totals.values()):
+        return np.zeros(days)
+    steps = np.arange(min(totals), 0)
+    revenue = np.array([totals.get(step, 0.0) for step in steps])
+    recency = np.maximum(2.0 ** (steps / TREND_HALF_LIFE_DAYS), 1e-12)
+    weekdays, rhythm, weights = steps % 7, np.ones(7), recency
+    for _ in range(REWEIGHTINGS):
+        design = np.column_stack((rhythm[weekdays], rhythm[weekdays] * steps))
+        gram = design.T @ (weights[:, None] * design) + np.diag([1e-12, SLOPE_PENALTY])
+        level, slope = np.linalg.solve(gram, design.T @ (weights * revenue))
+        trend = level + slope * steps
+        seen, expected = (np.bincount(weekdays, weights * trend * y, 7) for y in (revenue, trend))
+        rhythm = np.divide(seen, expected, out=np.ones(7), where=expected > 0)
+        errors = np.abs(revenue - trend * rhythm[weekdays])
+        on_sales = recency * (revenue != 0)
+        typical = np.quantile(errors, 0.5, weights=on_sales, method="inverted_cdf") + 1e-9
+        weights = recency / (1 + (errors / (OUTLIER_ERRORS * typical)) ** 2)
+    ahead = np.arange(days)
+    return (level + slope * ahead) * rhythm[ahead % 7]

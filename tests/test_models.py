@@ -63,12 +63,19 @@ def test_delivery_features_ignore_what_happens_after_the_purchase(spark, odd_dat
 
     coming = orders.where(f"order_purchase_timestamp >= '{CUTOFF}'")
     days = delivery.predict_delivery_days(features, delivery.train_days_model(features)).collect()
-    assert len(days) == coming.count() and all(0 <= row.predicted_days <= 365 for row in days)
+    assert len(days) == coming.count() and all(0 <= row.predicted_days < math.inf for row in days)
     risks = delivery.predict_lateness(features, delivery.train_late_model(features)).collect()
     assert len(risks) == coming.where("order_estimated_delivery_date IS NOT NULL").count()
     assert all(0 <= row.late_probability <= 1 for row in risks)
 
 
+def test_long_deliveries_are_predicted_in_full_and_stay_finite(table):
+    rows = [("slow", False, None, math.log1p(900)), ("absurd", False, None, 1e9)]
+    features = table("order_id string, in_past boolean, delivery_days double, x double", rows)
+    slow, absurd = delivery.predict_delivery_days(features, delivery.LinearModel(0.0, {"x": 1.0})).collect()
+    assert slow.predicted_days == pytest.approx(900) and math.isfinite(absurd.predicted_days)
+
+
 def test_delivery_models_without_a_past_fall_back(spark, odd_data):
     risks = queries.late_delivery_model(spark, odd_data, cutoff=date(2000, 1, 1)).collect()
     assert {row.late_probability for row in risks} == {0.5}
@@ -117,6 +124,25 @@ def test_planted_themes_are_found_and_tied_to_their_categories(table):
     )
 
 
+def test_a_theme_of_words_rarer_than_20000_others_is_found(table):
+    # Made-up comments: 21,000 words occur six times each, and those of the rare theme five times.
+    chance = random.Random(11)
+
+    def texts(prefix, vocabulary, uses, length):
+        for _ in range(uses):
+            words = [f"{prefix}{number}" for number in chance.sample(range(vocabulary), vocabulary)]
+            yield from ((prefix, words[at : at + length]) for at in range(0, vocabulary, length))
+
+    rows = [*texts("common", 21_000, 6, 3500), *texts("rare", 1200, 5, 400)]
+    rows += [("single", ["once"]), ("blank", [])]
+    found = comments.assign_topics(table("theme string, words array<string>", rows), topics=2)
+    themes = found.select("theme", "topic", "top_words").distinct().collect()
+    by_theme = {row.theme: row for row in themes}
+    assert len(themes) == 4 and by_theme["rare"].topic != by_theme["common"].topic
+    assert all(word.startswith("rare") for word in by_theme["rare"].top_words.split())
+    assert by_theme["single"].topic is not None and by_theme["blank"].topic is None
+
+
 def test_segments_explain_most_of_the_variance(spark, medium_data):
     found = queries.customer_segments(spark, medium_data)
     totals = [row[:4] for row in sql_rows(definition("buyer_totals"), medium_data)]
@@ -152,6 +178,18 @@ def test_forecast_continues_trend_and_rhythm_and_ignores_the_future(table):
     assert [row.forecast_revenue for row in found] == pytest.approx(expected, rel=0.01)
 
 
+def test_forecast_reads_old_history_and_shrugs_off_a_freak_day(table):
+    def first_day(changes):
+        days = {step: 1000.0 + 100 * math.sin(step**2) for step in range(-700, 0)} | changes
+        rows = [("AA", CUTOFF + timedelta(step), revenue) for step, revenue in days.items()]
+        daily = table("customer_state string, day date, revenue double", rows)
+        return min(forecast.forecast_revenue(daily, CUTOFF).collect()).forecast_revenue
+
+    usual = first_day({})
+    assert first_day({-7: 1e9}) == pytest.approx(usual, rel=0.02)
+    assert first_day(dict.fromkeys(range(-700, -300), 900.0)) > usual + 1
+
+
 def test_recommendations_beat_the_best_sellers(spark, large_data):
     purchases = """SELECT DISTINCT customer_unique_id, product_id, order_purchase_date
                    FROM {{ keyed_items }} JOIN {{ customer_orders }} USING (order_id)"""
@@ -197,9 +235,12 @@ def test_recommendations_equal_scoring_the_whole_catalogue(table, monkeypatch):
     assert_same_rows(recommendations.recommend(purchases).collect(), expected)
 
 
-def test_attribution_recovers_planted_returns(table):
+@pytest.mark.parametrize(
+    "returns", [{"search": 4.0, "radio": 0.0}, {f"channel {n}": 2.0 * (n % 5) for n in range(14)}]
+)
+def test_attribution_recovers_planted_returns(table, returns):
     chance = random.Random(10)
-    returns, days = {"search": 4.0, "radio": 0.0}, [CUTOFF + timedelta(step) for step in range(300)]
+    days = [CUTOFF + timedelta(step) for step in range(300)]
     revenue = {
         (state, day): size * (1 + step / 300 + (day.weekday() == 0)) + chance.gauss(0, 20)
         for state, size in {"AA": 3000, "BB": 1000}.items()
