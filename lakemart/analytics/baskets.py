@@ -1,9 +1,9 @@
 """Products that are bought together.
 
-One wholesale order can hold most of the catalogue, and listing its pairs would never end. So a
-product is never paired within its largest basket, its *home*. What the home contributes is known
-from its size, or found by looking up whether a partner met elsewhere is in it too. This is the
-prefix filter of set-similarity joins, and it loses no pair.
+One wholesale order can hold most of the catalogue, and listing its pairs would never end. No basket
+is capped for that. Pairs are built only of products that are in several baskets, and never within a
+product's largest basket, its *home*, where a lookup finds the partners met elsewhere. Neighbours
+are counted for whole classes of products that are in the same large baskets.
 """
 
 from dataclasses import dataclass
@@ -12,10 +12,10 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.operators.combine import lookup, spread
+from lakemart.operators.combine import add_up, lookup, spread
 from lakemart.sources.scratch import materialize
 
-# Other baskets are paired in blocks of about this many products, which go to different tasks.
+# A basket with more products is large. It is paired in blocks of this size, in different tasks.
 BLOCK_SIZE = 256
 
 ITERATIONS_PER_WRITE = 5
@@ -57,41 +57,74 @@ class Baskets:
         products = materialize(products.withColumn("product", F.monotonically_increasing_id()))
         return cls(sizes, contents, products)
 
-    def partners(self, wanted: str) -> DataFrame:
-        """Each product with every ``partner`` it meets outside its home, if the pair is wanted.
+    def recurring(self) -> Self:
+        """The baskets with only those products that are in more than one."""
+        repeated = self.products.where("baskets > 1").select("product_id")
+        kept = lookup(self.contents, repeated, "product_id")
+        return type(self).of(kept.withColumnRenamed("basket", "order_id"))
 
-        ``elsewhere`` counts those meetings, and ``at_home`` is 1 if the home has the partner too.
-        """
-        blocks = f"ceil(size / {BLOCK_SIZE})"
+    def meetings_away(self) -> DataFrame:
+        """A row for every later ``partner`` that a product meets in a basket other than its home."""
         shared = self.contents.where("size > 1")
-        visits = (
-            lookup(shared, self.products.select("product_id", "home"), "product_id")
-            .where("basket <> home")
-            .selectExpr("basket", "product_id", "home", f"explode(sequence(1, {blocks})) AS block")
-        )
-        hosts = shared.selectExpr(
-            "basket", "product_id AS partner", f"pmod(xxhash64(product_id), {blocks}) + 1 AS block"
-        )
-        met = (
-            spread(visits, "basket", "block")
-            .join(hosts, ["basket", "block"])
-            .where(wanted)
-            .groupBy("product_id", "home", "partner")
-            .agg(F.expr("count(*) AS elsewhere"))
-        )
-        residents = shared.selectExpr("basket AS home", "product_id AS partner", "1 AS at_home")
-        return lookup(met, residents, ["home", "partner"], "left").fillna(0, ["at_home"])
+        homes = self.products.select("product_id", "home")
+        visits = lookup(shared, homes, "product_id").where("basket <> home")
+        return _meetings(visits, shared).where("product_id < partner")
+
+    def classes(self) -> DataFrame:
+        """Each product of a large basket, with the first product that is in the same large ones.
+
+        That product names the ``class``. Sets of baskets are compared by two sums of 64-bit hashes.
+        """
+        sums = ", ".join(f"sum(CAST(xxhash64({seed}, basket) AS decimal(19)))" for seed in (1, 2))
+        large = self.contents.where(f"size > {BLOCK_SIZE}")
+        signed = large.groupBy("product_id").agg(F.expr(f"struct({sums}) AS held_by"))
+        names = signed.groupBy("held_by").agg(F.expr("min(product_id) AS class"))
+        return lookup(signed, names, "held_by").drop("held_by")
+
+    def class_meetings(self, classes: DataFrame) -> DataFrame:
+        """A row for each ``class``, ``other_class`` and large basket that holds both."""
+        names = classes.where("product_id = class").select("product_id")
+        held = lookup(self.contents.where(f"size > {BLOCK_SIZE}"), names, "product_id").drop("size")
+        sized = lookup(held, held.groupBy("basket").agg(F.expr("count(*) AS size")), "basket")
+        return _meetings(sized, sized).selectExpr("product_id AS class", "partner AS other_class")
+
+    def neighbours(self) -> DataFrame:
+        """Per product, how many others it shares a basket with. Only small baskets list them."""
+        classes = materialize(self.classes())
+        adjacent = materialize(self.class_meetings(classes).distinct())
+        of_partners = classes.selectExpr("product_id AS partner", "class AS other_class")
+        reach = lookup(adjacent, of_partners.groupBy("other_class").count(), "other_class")
+        in_large = reach.groupBy("class").agg(F.expr("sum(count) - 1 AS neighbours"))
+
+        small = self.contents.where(f"size BETWEEN 2 AND {BLOCK_SIZE}")
+        pairs = _meetings(small, small).where("product_id <> partner").select("product_id", "partner")
+        classed = pairs.distinct().join(classes, "product_id", "left").join(of_partners, "partner", "left")
+        only_in_small = classed.join(adjacent, ["class", "other_class"], "left_anti")
+        parts = lookup(classes, in_large, "class"), only_in_small.withColumn("neighbours", F.lit(1))
+        return add_up((part.select("product_id", "neighbours") for part in parts), ["product_id"])
+
+
+def _meetings(visits: DataFrame, contents: DataFrame) -> DataFrame:
+    """Each visit with every ``partner`` in its basket, block by block."""
+    blocks = f"ceil(size / {BLOCK_SIZE})"
+    hosts = contents.selectExpr(
+        "basket", "product_id AS partner", f"pmod(xxhash64(product_id), {blocks}) + 1 AS block"
+    )
+    to_blocks = visits.selectExpr("*", f"explode(sequence(1, {blocks})) AS block")
+    return spread(to_blocks, "basket", "block").join(hosts, ["basket", "block"])
 
 
 def bought_together(items: DataFrame) -> DataFrame:
     """The pairs of products that share at least two orders, with support, confidence and lift."""
-    baskets = Baskets.of(items)
-    all_baskets = baskets.sizes.selectExpr("count(*)").scalar()
+    everything = Baskets.of(items)
+    all_baskets = everything.sizes.selectExpr("count(*)").scalar()
+    baskets = everything.recurring()
+    met = baskets.meetings_away().groupBy("product_id", "home", "partner").count()
+    residents = baskets.contents.selectExpr("basket AS home", "product_id AS partner", "1 AS at_home")
     pairs = (
-        baskets.partners("product_id < partner")
-        .selectExpr(
-            "product_id AS product_a", "partner AS product_b", "elsewhere + at_home AS orders_both"
-        )
+        lookup(met, residents, ["home", "partner"], "left")
+        .selectExpr("product_id", "partner", "count + coalesce(at_home, 0)")
+        .toDF("product_a", "product_b", "orders_both")
         .where("orders_both >= 2")
     )
     for side in "ab":
@@ -138,9 +171,5 @@ def product_pagerank(items: DataFrame, iterations: int = 20, damping: float = 0.
         if done % ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
 
-    beyond_home = baskets.partners("product_id <> partner").where("at_home = 0")
-    return (
-        products.join(beyond_home.groupBy("product_id").count(), "product_id", "left")
-        .join(scores, "product")
-        .selectExpr("product_id", "home_size - 1 + coalesce(count, 0) AS neighbours", "score")
-    )
+    named = products.join(baskets.neighbours(), "product_id").join(scores, "product")
+    return named.select("product_id", "neighbours", "score")

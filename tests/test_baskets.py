@@ -49,6 +49,8 @@ def test_large_overlapping_baskets_are_paired_in_blocks(spark, tmp_path, monkeyp
     data = write_export(tmp_path, {"items": rows})
     found = queries.products_bought_together(spark, data)
     assert_matches_sql(found, definition("products_bought_together"), data)
+    expected = pagerank_over_all_pairs(sql_rows(definition("basket_contents"), data))
+    assert_same_rows(queries.product_pagerank(spark, data).collect(), expected)
 
 
 def test_an_order_with_the_whole_catalogue_is_not_paired(spark):
@@ -58,3 +60,21 @@ def test_an_order_with_the_whole_catalogue_is_not_paired(spark):
     retail = spark.range(100_000).selectExpr("string(id div 2)", "string(id)")
     pairs = baskets.bought_together(wholesale.union(retail))
     assert dict(pairs.groupBy("orders_both").count().collect()) == {2: 50_000}
+
+
+def two_orders(spark, size, overlap):
+    one = spark.range(size).selectExpr("'one' AS order_id", "string(id) AS product_id")
+    return one.union(spark.range(size - overlap, 2 * size - overlap).selectExpr("'two'", "string(id)"))
+
+
+def test_only_pairs_that_can_qualify_are_built(spark):
+    items = two_orders(spark, size=5000, overlap=100)
+    assert baskets.Baskets.of(items).recurring().meetings_away().count() == 4950
+    assert baskets.bought_together(items).count() == 4950
+
+
+def test_neighbours_in_large_overlapping_orders_are_counted_by_class(spark):
+    orders = baskets.Baskets.of(two_orders(spark, size=60_000, overlap=20_000))
+    assert orders.class_meetings(orders.classes()).count() == 8
+    found = dict(orders.neighbours().groupBy("neighbours").count().collect())
+    assert found == {59_999: 80_000, 99_999: 20_000}
