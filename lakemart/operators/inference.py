@@ -1,32 +1,64 @@
 """Giving types to a table that has no declared schema."""
 
+import sys
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.functions.casts import to_integer, to_number
-from lakemart.functions.text import quoted
+from lakemart.functions.casts import is_integer, to_integer, to_number
+from lakemart.functions.text import quoted, strip
 
-# The readings to try, narrowest first.
-_READINGS = (to_integer, to_number)
+# Any decimal number of so many digits, and any integer up to this size, survives as a double.
+DOUBLE_DIGITS = 15
+LARGEST_EXACT_INTEGER = 2**53 - 1
+SMALLEST_NORMAL_DOUBLE = sys.float_info.min
+
+BOOLEAN_TOKENS = ("True", "TRUE", "true", "False", "FALSE", "false")
 
 
 def with_inferred_types(rows: DataFrame, skip: Collection[str] = ()) -> DataFrame:
-    """Turn each text column into bigint or double if that loses none of its values.
+    """Turn each text column into boolean, bigint or double if that loses none of its values.
 
-    One scan tries all values of all columns. Nulls never widen a type.
+    One scan tries all values of all columns. Nulls never widen a type. A column stays text if a
+    value has leading zeros, as ids and zip codes do, or more digits or range than a number holds.
     """
     names = [name for name, kind in rows.dtypes if kind == "string" and name not in skip]
     if not names:
         return rows
+    readings = (_as_boolean, _as_integer, _as_double)
     readable = rows.select(
         [
-            F.array(F.count(quoted(name)), *(F.count(read(name)) for read in _READINGS))
+            F.array(F.count(quoted(name)), *(F.count(read(name)) for read in readings))
             for name in names
         ]
     ).first()
     for name, (filled, *counts) in zip(names, readable, strict=True):
         if filled and filled in counts:
-            rows = rows.withColumn(name, _READINGS[counts.index(filled)](name))
+            rows = rows.withColumn(name, readings[counts.index(filled)](name))
     return rows
+
+
+def _as_boolean(name: str) -> Column:
+    return F.when(strip(name).isin(*BOOLEAN_TOKENS), strip(name).try_cast("boolean"))
+
+
+def _as_integer(name: str) -> Column:
+    return F.when(~_has_leading_zero(name), to_integer(name))
+
+
+def _as_double(name: str) -> Column:
+    number, digits = to_number(name), _significant_digits(strip(name))
+    in_range = F.abs(number).between(SMALLEST_NORMAL_DOUBLE, sys.float_info.max) | (digits == "")
+    same_digits = F.when(is_integer(name), F.abs(number) <= LARGEST_EXACT_INTEGER).otherwise(
+        (F.length(digits) <= DOUBLE_DIGITS) | (digits == _significant_digits(number.cast("string")))
+    )
+    return F.when(~_has_leading_zero(name) & in_range & same_digits, number)
+
+
+def _has_leading_zero(name: str) -> Column:
+    return strip(name).rlike(r"\A[+-]?0\d")
+
+
+def _significant_digits(number: Column) -> Column:
+    return F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))

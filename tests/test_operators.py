@@ -170,12 +170,25 @@ def test_proximity_equals_comparing_every_origin_with_every_site(table):
 
 
 def test_inference_picks_the_narrowest_type_that_loses_nothing(table):
-    rows = table(
-        "whole string, number string, huge string, text string, empty string, zip string",
-        [(" 12", "1", "9" * 20, "1", None, "01"), (None, "2.5", "1", "1d", None, "02")],
-    )
-    kinds = [kind for _, kind in with_inferred_types(rows, skip=["zip"]).dtypes]
-    assert kinds == ["bigint", "double", "double", "string", "string", "string"]
+    kinds = {
+        (" 12", None): "bigint",
+        ("0", "-9007199254740993"): "bigint",
+        ("1", "2.5"): "double",
+        ("0.0", "9383.369999999999"): "double",
+        ("True", "false"): "boolean",
+        ("True", "1"): "string",
+        ("9" * 23, "1"): "string",
+        ("9007199254740993", "0.5"): "string",
+        ("0.12345678901234567890123", "1"): "string",
+        ("007", "7"): "string",
+        ("1e999", "1"): "string",
+        ("1e-999", "1"): "string",
+        ("1", "1d"): "string",
+        (None, None): "string",
+    }
+    schema = ", ".join(f"c{at} string" for at in range(len(kinds) + 1))
+    found = with_inferred_types(table(schema, zip(("1", "2"), *kinds)), skip=["c0"])
+    assert [kind for _, kind in found.dtypes] == ["string", *kinds.values()]
 
 
 def test_inferred_marketing_columns_keep_their_values(spark, small_data):
