@@ -11,14 +11,17 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemart.catalog import CUSTOMERS, ITEMS, ORDERS, SOURCES, SOURCES_BY_NAME, Source
+from lakemart.catalog import ORDERS, SOURCES, SOURCES_BY_NAME, Source
+from lakemart.functions.casts import DATE_LAYOUTS
 from lakemart.incremental import addresses, orders, revenue
-from lakemart.plans import bronze, gold, runs, silver
+from lakemart.operators.time_layouts import time_columns
+from lakemart.plans import bronze, gold, runs, silver, star
 from lakemart.quality.deliveries import quarantine_records
 from lakemart.quality.duplicates import deduplicate_all
 from lakemart.quality.loads import row_count_audit
 from lakemart.quality.orders import quarantine_orders
 from lakemart.quality.reconciliation import reconcile_marts
+from lakemart.quality.times import recover_times
 from lakemart.reports import all_reports, reports_of
 from lakemart.session import build_session
 from lakemart.sources.deliveries import CsvFile, find_files
@@ -40,12 +43,11 @@ from lakemart.streaming.reviews import live_review_windows, review_window_flows
 type Options = argparse.Namespace
 type Command = Callable[[Lake, Options], Any]
 
-# Each incrementally maintained table, with its job and the Bronze tables that the job takes.
 REFRESHES = {
-    "first_seen_orders": (orders.merge_new_orders, [ORDERS]),
-    "current_orders": (orders.refresh_current_orders, [ORDERS]),
-    "address_history": (addresses.merge_addresses, [CUSTOMERS]),
-    "refreshed_revenue": (revenue.refresh_revenue, [ITEMS, ORDERS]),
+    "first_seen_orders": orders.merge_new_orders,
+    "current_orders": orders.refresh_current_orders,
+    "address_history": addresses.merge_addresses,
+    "refreshed_revenue": revenue.refresh_revenue,
 }
 
 STREAMS = {
@@ -126,7 +128,13 @@ def consolidate(lake: Lake, options: Options) -> dict:
 
 def publish(lake: Lake, options: Options) -> dict:
     """Publish the Gold marts from Silver."""
-    return {name: mart.row_count for name, mart in gold.publish(lake, options.csv_twins).items()}
+    published = gold.publish(lake, options.csv_twins, dict(options.time_layout))
+    return {name: mart.row_count for name, mart in published.items()}
+
+
+def publish_star(lake: Lake, options: Options) -> dict:
+    """Publish the sales facts and their customer, product and seller dimensions from Bronze."""
+    return star.publish_star(lake, _tables(lake))
 
 
 def preview(lake: Lake, options: Options) -> DataFrame:
@@ -146,9 +154,14 @@ def sizes(lake: Lake, options: Options) -> DataFrame:
 
 def refresh(lake: Lake, options: Options) -> dict:
     """Merge new Bronze loads into an incrementally maintained table."""
-    job, sources = REFRESHES[options.table]
-    version = job(lake, *map(_tables(lake).raw, sources), before=options.before)
-    return {"version": version.number, **version.progress}
+    version = REFRESHES[options.table](lake)
+    merged = {source: len(loads) for source, loads in version.progress["loads"].items()}
+    return {"version": version.number, "merged_loads": merged}
+
+
+def superseded(lake: Lake, options: Options) -> list:
+    """List the folders of old table versions, which your retention rules may remove."""
+    return [folder.path for folder in lake.superseded(options.keep)]
 
 
 def check(lake: Lake, options: Options) -> DataFrame:
@@ -156,14 +169,17 @@ def check(lake: Lake, options: Options) -> DataFrame:
     tables = _tables(lake)
     match options.job:
         case "orders":
-            _, rejected = quarantine_orders(lake, tables.raw(ORDERS))
+            _, rejected = quarantine_orders(lake, tables.whole(ORDERS))
             return rejected.groupBy("reasons").count().orderBy("reasons")
         case "duplicates":
             with_keys = [source for source in SOURCES if source.business_key]
-            return deduplicate_all(lake, {source.name: tables.raw(source) for source in with_keys})
+            return deduplicate_all(lake, {each.name: tables.whole(each) for each in with_keys})
         case "row-counts":
             audit = row_count_audit({source.name: tables.raw(source) for source in SOURCES})
             return lake.audit("row_counts").write(audit).rows
+        case "times":
+            histories = {each.name: tables.whole(each) for each in SOURCES if time_columns(each)}
+            return recover_times(lake, histories, dict(options.time_layout))[1]
         case _:
             return reconcile_marts(lake)
 
@@ -174,7 +190,8 @@ def stream(lake: Lake, options: Options) -> None:
         flows = STREAMS[options.job](lake)
     elif options.inbox:
         inbox = Location(lake.spark, options.inbox)
-        flows = [flow for each in _sources(options) for flow in ingest_flows(lake, inbox, each)]
+        per_source = (ingest_flows(lake, inbox, each, options.name) for each in _sources(options))
+        flows = [flow for each in per_source for flow in each]
     else:
         raise ValueError("The ingest stream needs --inbox")
     if options.every:
@@ -206,7 +223,7 @@ def build_parser() -> argparse.ArgumentParser:
     def add(command: Command, *shared: Callable, **details: Any) -> argparse.ArgumentParser:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         sub = commands.add_parser(name, help=summary, description=summary, **details)
-        sub.set_defaults(command=command, source=None)
+        sub.set_defaults(command=command, source=None, time_layout=[])
         sub.add_argument("--lake", required=True, help="the lake's root folder")
         for add_options in shared:
             add_options(sub)
@@ -235,22 +252,23 @@ def build_parser() -> argparse.ArgumentParser:
     )
 
     add(consolidate, _source_option)
-    add(publish, _twin_option)
+    add(publish, _twin_option, _layout_option)
+    add(publish_star)
     add(preview, _rows_option).add_argument("table", choices=SOURCES_BY_NAME)
     add(series, _rows_option)
     add(sizes, _rows_option)
 
-    sub = add(refresh)
-    sub.add_argument("table", choices=REFRESHES)
-    sub.add_argument("--before", type=_wall_clock_time, help="merge only loads before this time")
+    add(refresh).add_argument("table", choices=REFRESHES)
+    add(superseded).add_argument("--keep", type=int, default=2, help="versions that stay readable")
 
-    sub = add(check, _rows_option)
-    sub.add_argument("job", choices=["orders", "duplicates", "row-counts", "marts"])
+    sub = add(check, _rows_option, _layout_option)
+    sub.add_argument("job", choices=["orders", "duplicates", "row-counts", "times", "marts"])
 
     sub = add(stream, _source_option)
     sub.add_argument("job", choices=["ingest", *STREAMS])
     sub.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     sub.add_argument("--inbox", help="for ingest: the folder in which record archives appear")
+    sub.add_argument("--name", default="ingest", help="for ingest: a name of its own for each inbox")
 
     add(show, _output_options).add_argument("name", choices=MAINTAINED_TABLES)
 
@@ -296,6 +314,19 @@ def _twin_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--no-csv", dest="csv_twins", action="store_false", help="Parquet only")
 
 
+def _layout_option(parser: argparse.ArgumentParser) -> None:
+    def time_layout(text: str) -> tuple[str, str]:
+        column, _, layout = text.partition("=")
+        if layout not in DATE_LAYOUTS or not any(column in time_columns(each) for each in SOURCES):
+            raise ValueError(text)
+        return column, layout
+
+    summary = f"read a time column as one of {', '.join(DATE_LAYOUTS)} where it is not ISO"
+    parser.add_argument(
+        "--time-layout", action="append", type=time_layout, metavar="COLUMN=LAYOUT", help=summary
+    )
+
+
 def _source_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--source", action="append", choices=SOURCES_BY_NAME, help="default: all")
 

@@ -13,10 +13,10 @@ from lakemart.catalog import LINEAGE, POSITION, SOURCES, SOURCES_BY_NAME, Source
 from lakemart.functions.text import quoted
 from lakemart.marts.registry import MARTS_BY_NAME
 from lakemart.operators.combine import stack
-from lakemart.operators.conform import select_or_null, typed
+from lakemart.operators.conform import select_or_null, source_columns, typed
 from lakemart.operators.inference import with_inferred_types
 from lakemart.operators.ordered import SlicedRows
-from lakemart.plans import bronze, gold, runs, silver
+from lakemart.plans import bronze, gold, runs, silver, star
 from lakemart.session import run_concurrently
 from lakemart.sources.deliveries import CsvFile
 from lakemart.sources.lake import Lake
@@ -32,7 +32,7 @@ def bronze_ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def filled_values(source: Source) -> DataFrame:
         rows = lake.read_bronze(source)
-        values = [name for name in rows.columns if name not in (POSITION, *LINEAGE)]
+        values = source_columns(rows)
         filled = " + ".join(f"int({quoted(name)} IS NOT NULL)" for name in values) or "0"
         return rows.selectExpr(f"'{source.name}' AS source_name", *LINEAGE, f"{filled} AS filled")
 
@@ -163,6 +163,13 @@ def revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.revenue_series(lake)
 
 
+def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star schema, and show each stored fact with three labels from its dimensions."""
+    lake = Lake.temporary(spark)
+    star.publish_star(lake, BronzeTables(spark, data_dir))
+    return star.described_sales(lake)
+
+
 def lake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a whole lake from the waiting files alone, and return its average order values."""
     lake = Lake.temporary(spark)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from lakemart.catalog import SOURCES_BY_NAME
 from lakemart.functions.money import share, total
+from lakemart.functions.text import quoted
 from lakemart.marts.revenue import daily_sales
 from lakemart.operators.combine import stack
-from lakemart.operators.conform import snapshot
+from lakemart.operators.conform import snapshot, source_columns
 
 
 def row_count_audit(histories: Mapping[str, DataFrame]) -> DataFrame:
@@ -70,12 +71,13 @@ def replayed_loads(histories: Mapping[str, DataFrame]) -> DataFrame:
 
     def hashed(name: str) -> DataFrame:
         # Spark's hashes skip nulls, so each value is preceded by whether it is one.
-        values = ", ".join(f"{each} IS NULL, {each}" for each in SOURCES_BY_NAME[name].columns)
+        columns = map(quoted, source_columns(histories[name]))
+        values = "".join(f", {each} IS NULL, {each}" for each in columns)
         return histories[name].selectExpr(
             f"'{name}' AS source_name",
             "ingestion_timestamp",
             "source_file",
-            *(f"CAST(xxhash64({seed}, {values}) AS decimal(19)) AS hash_{seed}" for seed in (1, 2)),
+            *(f"CAST(xxhash64({seed}{values}) AS decimal(19)) AS hash_{seed}" for seed in (1, 2)),
         )
 
     loads = (

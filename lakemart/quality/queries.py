@@ -17,6 +17,7 @@ from lakemart.functions.text import strip
 from lakemart.marts.registry import MARTS_BY_NAME
 from lakemart.plans.gold import publish_marts
 from lakemart.quality import deliveries, duplicates, links, loads, orders, reconciliation, values
+from lakemart.quality.times import recover_times
 from lakemart.sources.lake import Lake
 from lakemart.sources.records import records_of
 from lakemart.sources.tables import BronzeTables
@@ -38,7 +39,7 @@ def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def replayed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that were loaded more than once, under any name, each with its original."""
     tables = BronzeTables(spark, data_dir)
-    return loads.replayed_loads({source.name: tables.raw(source) for source in SOURCES})
+    return loads.replayed_loads({source.name: tables.whole(source) for source in SOURCES})
 
 
 def revenue_replay_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing, blank, padded and distinct values of every source column."""
     tables = BronzeTables(spark, data_dir)
-    return values.column_profile({source.name: tables.raw(source) for source in SOURCES})
+    return values.column_profile({source.name: tables.whole(source) for source in SOURCES})
 
 
 def failed_cast_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +71,14 @@ def failed_cast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.failed_casts({source.name: tables.raw(source) for source in parsed})
 
 
+def time_layout_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times that strict typing loses, each read in the date layout that suits its column."""
+    tables = BronzeTables(spark, data_dir)
+    histories = {source.name: tables.whole(source) for source in (ORDERS, REVIEWS)}
+    recovered, _ = recover_times(Lake.temporary(spark), histories)
+    return recovered
+
+
 def city_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """One standard spelling for each way in which a city is written anywhere in the lake."""
     tables = BronzeTables(spark, data_dir)
@@ -108,7 +117,7 @@ def orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set orders with missing keys or impossible timelines apart, and list them with reasons."""
-    history = BronzeTables(spark, data_dir).raw(ORDERS)
+    history = BronzeTables(spark, data_dir).whole(ORDERS)
     _, rejected = orders.quarantine_orders(Lake.temporary(spark), history)
     return rejected.select(POSITION, strip("order_id").alias("order_id"), "reasons")
 
@@ -127,7 +136,7 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_dedup_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one typed row per business key for each keyed source, and account for all the rest."""
     tables = BronzeTables(spark, data_dir)
-    histories = {source.name: tables.raw(source) for source in SOURCES if source.business_key}
+    histories = {source.name: tables.whole(source) for source in SOURCES if source.business_key}
     return duplicates.deduplicate_all(Lake.temporary(spark), histories)
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lakemart.catalog import SOURCES_BY_NAME, Kind
 from lakemart.functions.casts import READERS
-from lakemart.functions.text import fold, strip
+from lakemart.functions.text import fold, quoted, strip
 from lakemart.operators.combine import stack
+from lakemart.operators.conform import source_columns
 from lakemart.sources.literals import literal_table
 
 PARSED_KINDS = (Kind.NUMBER, Kind.WHOLE, Kind.TIME)
@@ -92,11 +93,11 @@ def _cells(
     columns, cells = [], []
     for source_name, history in histories.items():
         entries = []
-        for name, kind in SOURCES_BY_NAME[source_name].columns.items():
+        for name in source_columns(history):
+            kind = SOURCES_BY_NAME[source_name].columns.get(name, Kind.FREE)
             if kind in kinds:
-                entries.append(
-                    f"struct({len(columns)} AS column_no, '{kind}' AS kind, {name} AS value)"
-                )
+                value = f"string({quoted(name)}) AS value"
+                entries.append(f"struct({len(columns)} AS column_no, '{kind}' AS kind, {value})")
                 columns.append((len(columns), source_name, name, kind.value))
         if entries:
             cells.append(history.selectExpr(f"inline(array({', '.join(entries)}))"))

@@ -34,12 +34,15 @@ def shop_lake(spark, tmp_path_factory):
     [
         ("consolidate --source orders", '"silver_rows": 7'),
         ("run --stage gold --no-csv", '"dim_date": 4'),
+        ("publish-star", '"fact_sales": 8'),
         ("preview items", "shop_order_items.csv"),
         ("series", "2017-01-01 00:00:00"),
         ("sizes", "aov_by_day"),
         ("refresh refreshed_revenue", '"version": 1'),
-        ("refresh address_history --before 2024-01-01", "2024-01-01T00:00:00"),
+        ("refresh address_history", '"customers": 1'),
+        ("superseded", "[]"),
         ("check orders", "times_backwards"),
+        ("check times --time-layout order_approved_at=DD/MM/YYYY", "DD/MM/YYYY"),
         ("check marts", "located_orders"),
         ("check row-counts", "dropped_rows"),
         ("report revenue_forecast_by_state --cutoff 2017-01-03", "2017-01-30"),

@@ -1,14 +1,21 @@
 """What the quality jobs write: every row ends up in exactly one place."""
 
-from lakemart.catalog import ITEMS, ORDERS
+from datetime import datetime
+
+from lakemart.catalog import ITEMS, ORDERS, SOURCES
 from lakemart.definitions import definition
+from lakemart.plans import bronze
 from lakemart.quality import queries
 from lakemart.quality.deliveries import quarantine_records
 from lakemart.quality.duplicates import deduplicate
 from lakemart.quality.orders import quarantine_orders
+from lakemart.quality.times import recover_times
+from lakemart.sources.deliveries import find_files
+from lakemart.sources.location import Location
 from lakemart.sources.tables import BronzeTables
 from tests.comparison import assert_same_rows, sql_rows
 from tests.odd_tables import write_export
+from tests.shop import FIRST_RUN, write_shop
 
 
 def test_accepted_and_rejected_records_together_are_the_archive(spark, lake, odd_data):
@@ -56,3 +63,75 @@ def test_a_replay_has_the_same_rows_equally_often(spark, tmp_path):
     ]
     found = queries.replayed_loads(spark, write_export(tmp_path, {"sellers": rows})).collect()
     assert [(row.source_file, row.original_file) for row in found] == [("2 shuffled", "1 original")]
+
+
+def test_unknown_and_drifted_columns_are_compared_profiled_and_kept(spark, lake, tmp_path):
+    folder = write_shop(tmp_path / "in")
+    extra = {
+        "marketing/marketing_a.csv": "Company,Cost\nx,1\ny,2\n",
+        "marketing/marketing_b.csv": "Company,Cost\nx,3\nz,4\n",
+        "marketing/marketing_c.csv": "Cost,Company\n2,y\n1,x\n",
+        "ecommerce/more_orders.csv": "order_id,export_note\n,no key\no9,late\n",
+    }
+    for name, content in extra.items():
+        (tmp_path / "in" / name).write_text(content)
+    bronze.ingest(lake, find_files(Location(spark, folder), SOURCES, FIRST_RUN))
+
+    replays = queries.replayed_loads(spark, lake.root.path).select("source_file", "original_file")
+    assert replays.collect() == [("marketing_c.csv", "marketing_a.csv")]
+    profile = queries.column_profile(spark, lake.root.path).where("source_name = 'marketing'")
+    distinct = dict(profile.select("column_name", "distinct_count").collect())
+    assert distinct == {"Company": 3, "Cost": 4, "Campaign ID": 1, "Cost.EUR": 1}
+
+    history = BronzeTables(spark, lake.root.path).whole(ORDERS)
+    outputs = [*deduplicate(lake, ORDERS, history), quarantine_orders(lake, history)[1]]
+    notes = [{row.export_note for row in rows.collect()} - {None} for rows in outputs]
+    assert notes == [{"late"}, {"no key"}, {"late", "no key"}]
+
+
+def test_volumes_are_held_against_the_median_of_earlier_days(spark, tmp_path):
+    rows = [
+        {"ingestion_timestamp": datetime(2022, 1, day)}
+        for day, count in enumerate([4, 6, 12, 3, 5], 1)
+        for _ in range(count)
+    ]
+    found = queries.load_volume_anomalies(spark, write_export(tmp_path, {"sellers": rows}))
+    assert [row[2:] for row in sorted(found.collect())] == [
+        (4, None, None),
+        (6, 4.0, None),
+        (12, 5.0, "spike"),
+        (3, 6.0, "drop"),
+        (5, 5.0, None),
+    ]
+
+
+def test_stale_statuses_compare_first_and_last_arrivals(spark, tmp_path):
+    arrivals = [("a", "placed"), ("b", "placed"), ("c", None), ("d", "placed"), (None, "placed")]
+    arrivals += [(" a", "shipped"), ("b", "shipped"), ("a", "delivered"), ("b", "placed ")]
+    rows = [{"order_id": order, "order_status": status} for order, status in arrivals]
+    found = queries.stale_order_statuses(spark, write_export(tmp_path, {"orders": rows}))
+    expected = [("placed", "delivered", 1, True), ("placed", "placed", 2, False), (None, None, 1, False)]
+    assert_same_rows(found.collect(), expected)
+
+
+def test_each_time_column_gets_one_layout_unless_it_is_declared(spark, lake, tmp_path):
+    columns = {
+        "order_purchase_timestamp": ["03/04/2022 10:56", " 25/04/2022", "2022-01-02", "3/4/2022"],
+        "order_approved_at": ["03/04/2022", "", "01/01/9999", None],
+        "order_estimated_delivery_date": ["03/04/2022", "2022/03/04T01:02:03.5", None, None],
+    }
+    rows = [dict(zip(columns, values)) for values in zip(*columns.values())]
+    history = BronzeTables(spark, write_export(tmp_path, {"orders": rows})).whole(ORDERS)
+    declared = {"order_estimated_delivery_date": "YYYY/MM/DD"}
+    _, audit = recover_times(lake, {"orders": history}, declared)
+    assert {row.column_name: row[2:] for row in audit.collect() if row.layout} == {
+        "order_purchase_timestamp": ("DD/MM/YYYY", 2, 1),
+        "order_approved_at": ("MM/DD/YYYY", 1, 2),
+        "order_estimated_delivery_date": ("YYYY/MM/DD", 1, 1),
+    }
+    assert lake.cleaned("orders_typed").read().orderBy("row_id").select(*columns).collect() == [
+        (datetime(2022, 4, 3, 10, 56), datetime(2022, 3, 4), None),
+        (datetime(2022, 4, 25), None, datetime(2022, 3, 4, 1, 2, 3, 500_000)),
+        (datetime(2022, 1, 2), None, None),
+        (None, None, None),
+    ]

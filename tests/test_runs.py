@@ -4,12 +4,14 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from lakemart.catalog import GEOLOCATION, ITEMS, ORDERS, SELLERS, SOURCES
-from lakemart.plans import bronze, gold, runs, silver
+from lakemart.catalog import CATEGORIES, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, SELLERS, SOURCES
+from lakemart.plans import bronze, gold, runs, silver, star
 from lakemart.sources.deliveries import find_files
 from lakemart.sources.lake import Lake
 from lakemart.sources.location import Location
+from lakemart.sources.snapshots import StaleTableError
 from lakemart.sources.tables import BronzeTables
 from tests.shop import FIRST_RUN, stored_files, write_shop
 
@@ -96,6 +98,46 @@ def test_gold_skips_the_marts_whose_columns_are_absent(lake, fill_silver):
     assert status["revenue_by_day"].revenue_total > 0
 
 
+def test_what_a_publish_does_not_renew_is_stale_until_it_is_renewed(lake, fill_silver):
+    fill_silver(gold.REQUIRED)
+    schema = gold.publish(lake)["dim_date"].rows.schema
+    fill_silver([PAYMENTS], without=["payment_type"])
+    gold.publish(lake, csv_twins=False)
+    with pytest.raises(StaleTableError, match="payment_type"):
+        lake.gold("payment_mix_by_day").read()
+    with pytest.raises(StaleTableError, match="published again"):
+        lake.gold_csv("dim_date").read(schema)
+    assert runs.table_sizes(lake).where("layer = 'gold'").count() == 10
+
+    fill_silver([PAYMENTS])
+    assert gold.control_totals(lake, gold.publish(lake)).count() == 11
+
+
+def test_gold_reads_another_date_layout_only_when_told(spark, lake, fill_silver, small_data):
+    fill_silver(gold.REQUIRED)
+    orders = BronzeTables(spark, small_data).raw(ORDERS)
+    purchase = "order_purchase_timestamp"
+    silver.write_snapshot(lake, ORDERS, orders.withColumn(purchase, F.lit("10/02/2017 10:56")))
+    assert gold.read_silver(lake)["orders"].where(f"{purchase} IS NOT NULL").isEmpty()
+    published = gold.publish(lake, csv_twins=False, time_layouts={purchase: "MM/DD/YYYY"})
+    assert [row[1:4] for row in published["dim_date"].rows.collect()] == [(2017, 10, 2)]
+
+
+def test_later_loads_renumber_no_dimension(spark, lake, small_data):
+    keys = []
+    for number, period in enumerate(("< '2022-01-01'", ">= '2022-01-01'")):
+        for source in (ORDERS, ITEMS, CATEGORIES, *star.DIMENSIONS.values()):
+            rows = BronzeTables(spark, small_data).raw(source).where(f"ingestion_date {period}")
+            bronze.append_loads(lake, source, rows, str(number))
+        star.publish_star(lake, BronzeTables(spark, lake.root.path))
+        keys.append(set(lake.gold("dim_customer").read().collect()))
+    assert keys[0] < keys[1]
+    assert sorted(row.customer_key for row in keys[1]) == list(range(len(keys[1])))
+
+    gold.write_table(lake, "dim_seller", spark.sql("SELECT 0L AS seller_key"), csv_twin=False)
+    assert {row.dimension for row in star.broken_keys(lake).collect()} == {"dim_seller"}
+
+
 def test_a_twin_keeps_the_order_and_the_text_of_a_table_in_many_files(lake, table, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     texts = {None: "", "": '""', " a ": " a ", 'b"\\,': '"b""\\,"'}
