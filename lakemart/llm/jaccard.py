@@ -1,38 +1,20 @@
-"""An exact Jaccard self-join on word shingles, through a token-group matrix.
+"""An exact Jaccard self-join on word shingles, through a token-group matrix."""
 
-After Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity Search" (2021). Similar sets
-are partitioned into groups of bounded size, each stored with the union of its tokens. A set's
-overlap with a union bounds its similarity to all members, and only groups whose bound qualifies
-are opened. Thousands of near copies thus meet as a few matrix products, never as rows of pairs.
-
-So that a set need not be held against every group, the matrix is entered by *probes*. A partner
-can lack only so many of a set's tokens, its *slack*. Under any common order of tokens, two similar
-sets therefore share one of their first slack + 1. The order used puts a fixed share of all hash
-values first, rarest first by exact counts over the corpus, and then the other values. It decides
-only how much work is done; no link depends on it.
-
-Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
-"""
-
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
-import numpy as np
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.llm.corpus import attach, one_row_per_id, texts_by_id
-from lakemart.llm.token_groups import GROUP_TYPE, Links, TokenGroup, smallest_linked
-from lakemart.llm.words import Words, offsets_of, ranges
-from lakemart.llm.workers import Batches, in_pieces, list_array, map_batches, packed_array
+from lakemart.llm.corpus import one_row_per_id, texts_by_id
+from lakemart.llm.group_matrix import GroupMatrix
+from lakemart.llm.shingle_sets import Candidates, ShingleSets
 from lakemart.operators.combine import lookup
 from lakemart.operators.components import connected_components
 from lakemart.sources.scratch import Steps, materialize
 
-# The share of hash values that is counted beyond the slack, so that probes can avoid common tokens.
-SPARE_SHARE = 0.15
+# A family of more groups than this is a crowd, whose members are linked up ahead of the join.
+CROWD_GROUPS = 8
 
 
 @dataclass(frozen=True)
@@ -54,28 +36,33 @@ class JaccardJoin:
         if self.words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("words must be positive, and threshold above 0 and at most 1")
 
-    def components(self, docs: DataFrame) -> DataFrame:
-        """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    def components(self, docs: DataFrame, count_links: bool = True) -> DataFrame:
+        """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and, if asked, ``n_links``.
 
         The component is the smallest id that links reach, and ``n_links`` is the number of other
-        documents linked directly, copies included.
+        documents linked directly. Exact copies cost nothing to count, but counting the links of
+        near copies holds each of their groups against each. Without the count, a crowd of near
+        copies costs linear time.
         """
+        sets = self._sets(docs)
         with Steps() as steps:
-            sizes, members, meetings = self._prepare(docs, steps)
-            found = steps.store(
-                map_batches(meetings, self._link_summaries, "set_id long, root long, links long")
-            )
-            roots = connected_components(found.select("set_id", "root")).toDF("set_id", "root")
+            candidates = sets.candidates(steps)
+            placed = steps.store(self._partition(candidates))
+            clans = None if count_links else self._clans(sets, candidates.probes, placed, steps)
+            if clans is not None:
+                placed = steps.store(self._partition(candidates, clans))
+            matrix = GroupMatrix.build(sets, placed, steps)
+            found = steps.store(matrix.link_summaries(steps.store(matrix.visits(candidates.probes))))
+
+            edges = found.select("set_id", "root")
+            roots = connected_components(edges if clans is None else edges.union(clans))
             links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
-            linked = lookup(lookup(members, roots, "set_id", "left"), links, "set_id", "left")
-            return materialize(
-                sizes.join(linked, "doc_id", "left").selectExpr(
-                    "doc_id",
-                    "n_shingles",
-                    "coalesce(root, set_id, doc_id) AS component_id",
-                    "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
-                )
-            )
+            rooted = lookup(candidates.members, roots.toDF("set_id", "root"), "set_id", "left")
+            linked = lookup(rooted, links, "set_id", "left") if count_links else rooted
+            columns = ["doc_id", "n_shingles", "coalesce(root, set_id, doc_id) AS component_id"]
+            if count_links:
+                columns.append("coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links")
+            return materialize(candidates.sizes.join(linked, "doc_id", "left").selectExpr(*columns))
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """All links between different sets, and which documents have a set that others have too.
@@ -83,201 +70,68 @@ class JaccardJoin:
         The first table has ``set_id``, a larger ``other_id`` and their ``similarity``; the second
         has ``doc_id`` and ``set_id``. A set is named after the smallest document that has it.
         """
+        sets = self._sets(docs)
         with Steps() as steps:
-            _, members, meetings = self._prepare(docs, steps)
-            schema = "set_id long, other_id long, similarity double"
-            links = materialize(map_batches(meetings, self._link_rows, schema))
-            return links, materialize(members.where("copies > 1").select("doc_id", "set_id"))
+            candidates = sets.candidates(steps)
+            matrix = GroupMatrix.build(sets, steps.store(self._partition(candidates)), steps)
+            links = matrix.links(steps.store(matrix.visits(candidates.probes)))
+            copies = candidates.members.where("copies > 1").select("doc_id", "set_id")
+            return materialize(links), materialize(copies)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each component, that of its smallest id, and all rows without an id."""
-        surplus = self.components(docs).where("doc_id <> component_id").select("doc_id")
+        components = self.components(docs, count_links=False)
+        surplus = components.where("doc_id <> component_id").select("doc_id")
         kept = one_row_per_id(docs)
         kept = kept.join(surplus, kept["doc_id"] == surplus["doc_id"], "left_anti")
         return kept.union(docs.where("doc_id IS NULL"))
 
-    @property
-    def _ratio(self) -> Fraction:
-        return Fraction(self.threshold).limit_denominator(1_000_000)
-
-    def _slack(self) -> Column:
-        ratio = self._ratio
-        return F.expr(f"n_shingles * {ratio.denominator - ratio.numerator} div {ratio.denominator}")
-
-    def _prepare(self, docs: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """All documents' sizes, the sets of those that may have links, and the groups to compare."""
-        texts = texts_by_id(docs)
-        profiles = steps.store(self._profiles(texts))
-        counts = steps.store(_count_tokens(profiles))
-        own = counts.where("doc_id IS NOT NULL").select("doc_id", "count")
-        # A document with more tokens of its own than its slack has no partner.
-        hopeful = (
-            profiles.join(own, "doc_id", "left")
-            .where((F.col("n_shingles") > 0) & (F.coalesce("count", F.lit(0)) <= self._slack()))
-            .select("doc_id", "digest")
-        )
-        named = hopeful.groupBy("digest").agg(F.expr("min(doc_id) set_id"), F.expr("count(*) copies"))
-        members = steps.store(lookup(hopeful, named, "digest").drop("digest"))
-        distinct = members.where("doc_id = set_id")
-
-        probes = steps.store(self._probes(attach(distinct, profiles), counts))
-        probes = steps.store(_with_partners(probes))
-        placed = steps.store(self._partition(probes).join(distinct, "set_id"))
-        groups = steps.store(_build_groups(self._with_shingles(attach(placed, texts))))
-        visits = steps.store(self._visits(probes.join(placed, "set_id"), groups))
-        return profiles.select("doc_id", "n_shingles"), members, _meetings(visits, groups)
-
-    def _profiles(self, texts: DataFrame) -> DataFrame:
-        """Each set's size, its ``digest``, and the ``front`` of it that probes are taken from."""
-        ratio = self._ratio
-        last_counted = min(int((0.5 - self.threshold + SPARE_SHARE) * 2**64), 2**63 - 1)
+    def _sets(self, docs: DataFrame) -> ShingleSets:
+        ratio = Fraction(self.threshold).limit_denominator(1_000_000)
+        return ShingleSets(texts_by_id(docs), self.words, ratio)
 
-        def profile(batches: Batches) -> Iterator[dict]:
-            for piece in in_pieces(batches):
-                tokens, offsets = Words.of(piece["text"]).shingle_sets(self.words)
-                sizes, sets = np.diff(offsets), packed_array(tokens, offsets).to_pylist()
-                counted = np.diff(np.searchsorted(np.flatnonzero(tokens <= last_counted), offsets))
-                slack = sizes * (ratio.denominator - ratio.numerator) // ratio.denominator
-                lengths = np.minimum(np.maximum(counted, slack + 1), sizes)
-                yield {
-                    "doc_id": piece["doc_id"],
-                    "n_shingles": sizes,
-                    "digest": list(map(xxhash.xxh3_128_digest, sets)),
-                    "front": list_array(tokens[ranges(offsets[:-1], lengths)], offsets_of(lengths)),
-                }
+    def _partition(self, candidates: Candidates, clans: DataFrame | None = None) -> DataFrame:
+        """A ``group_id`` for every set, with its family's first group and number of ``parts``.
 
-        schema = "doc_id long, n_shingles long, digest binary, front array<long>"
-        return map_batches(texts, profile, schema)
-
-    def _with_shingles(self, placed: DataFrame) -> DataFrame:
-        kept = ("group_id", "set_id", "copies")
-
-        def shingle(batches: Batches) -> Iterator[dict]:
-            for piece in in_pieces(batches):
-                shingles = packed_array(*Words.of(piece["text"]).shingle_sets(self.words))
-                yield {**{name: piece[name] for name in kept}, "shingles": shingles}
-
-        schema = "group_id long, set_id long, copies long, shingles binary"
-        return map_batches(placed.select(*kept, "text"), shingle, schema)
-
-    def _probes(self, sets: DataFrame, counts: DataFrame) -> DataFrame:
-        """Of each set's first slack + 1 tokens, those that another document has too."""
-        shared = counts.where("token IS NOT NULL").select("token", "count")
-        fronts = sets.select("set_id", "n_shingles", F.explode("front").alias("token"))
-        rarity = Window.partitionBy("set_id").orderBy(F.asc_nulls_first("count"), "token")
-        return (
-            fronts.join(shared, "token", "left")
-            .withColumn("rank", F.row_number().over(rarity))
-            .where((F.col("rank") <= self._slack() + 1) & F.isnotnull("count"))
-            .select("set_id", "n_shingles", "token")
-        )
-
-    def _partition(self, probes: DataFrame) -> DataFrame:
-        """A ``group_id`` for every set.
-
-        Sets of about the same size whose most popular probe is the same form a family, which is
-        dealt into as many groups as its size needs. However many sets probe with a token, few
-        groups do.
+        Sets of one clan and about one size whose most popular probe is the same form a family,
+        which is dealt into as many groups as it needs. However many sets probe with a token, few
+        families do.
         """
         family = F.expr("xxhash64(max_by(token, (probers, token)), floor(log2(n_shingles)))")
-        sets = probes.groupBy("set_id", "n_shingles").agg(family.alias("family"))
+        sets = candidates.probes.groupBy("set_id", "n_shingles").agg(family.alias("family"))
+        sets = sets.join(candidates.members.where("doc_id = set_id").drop("doc_id"), "set_id")
+        if clans is not None:
+            sets = sets.join(clans, "set_id", "left")
+            sets = sets.withColumn("family", F.xxhash64("family", "clan"))
         load = f"greatest(count(*) / {self.group_sets}, sum(n_shingles) / {self.group_tokens})"
         families = sets.groupBy("family").agg(F.expr(f"ceil({load}) AS parts"))
-        return lookup(sets, families, "family").selectExpr(
-            "set_id", "xxhash64(family, pmod(xxhash64(set_id), parts)) AS group_id"
-        )
-
-    def _visits(self, probes: DataFrame, groups: DataFrame) -> DataFrame:
-        """The groups that share a probe among sets of fitting size. The lighter one travels."""
-        ratio = self._ratio
-        cells = (
-            probes.groupBy("token", "group_id")
-            .agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
-            .join(groups.select("group_id", "load"), "group_id")
-        )
-        fitting = F.expr(
-            "v.token = h.token AND (v.load, v.group_id) < (h.load, h.group_id)"
-            f" AND v.high * {ratio.denominator} >= h.low * {ratio.numerator}"
-            f" AND h.high * {ratio.denominator} >= v.low * {ratio.numerator}"
-        )
-        pairs = cells.alias("v").join(cells.alias("h"), fitting)
-        return pairs.selectExpr("v.group_id AS visitor_id", "h.group_id AS host_id").distinct()
-
-    def _opened(self, meetings: Batches) -> Iterator[tuple[TokenGroup, TokenGroup, Links]]:
-        for batch in meetings:
-            for stored_visitor, stored_host in zip(batch["visitor"], batch["host"]):
-                host = TokenGroup.unpacked(stored_host)
-                visitor = TokenGroup.unpacked(stored_visitor) if stored_visitor.is_valid else host
-                if links := visitor.links_to(host, self._ratio):
-                    yield visitor, host, links
-
-    def _link_summaries(self, meetings: Batches) -> Iterator[dict]:
-        """A row per linked set and meeting: the smallest set it reaches there, and its links."""
-        for visitor, host, links in self._opened(meetings):
-            both = np.concatenate((visitor.set_ids[links.queries], host.set_ids[links.targets]))
-            ids, numbers = np.unique(both, return_inverse=True)
-            rows, columns = np.nonzero(links.linked)
-            roots = smallest_linked(ids, numbers[rows], numbers[len(links.queries) + columns])
-            outward = links.linked @ host.copies[links.targets]
-            inward = visitor.copies[links.queries] @ links.linked
-            counts = np.zeros(len(ids), np.int64)
-            np.add.at(counts, numbers, np.concatenate((outward, inward)))
-            found = counts > 0
-            yield {"set_id": ids[found], "root": roots[found], "links": counts[found]}
-
-    def _link_rows(self, meetings: Batches) -> Iterator[dict]:
-        for visitor, host, links in self._opened(meetings):
-            rows, columns = np.nonzero(links.linked)
-            ends = visitor.set_ids[links.queries[rows]], host.set_ids[links.targets[columns]]
-            yield {
-                "set_id": np.minimum(*ends),
-                "other_id": np.maximum(*ends),
-                "similarity": links.similarity[rows, columns],
-            }
-
-
-def _count_tokens(profiles: DataFrame) -> DataFrame:
-    """The ``count`` of documents per shared ``token``, and of unshared tokens per ``doc_id``."""
-    return (
-        profiles.select("doc_id", F.explode("front").alias("token"))
-        .groupBy("token")
-        .agg(F.expr("count(*) AS holders"), F.expr("min(doc_id) AS holder"))
-        .groupBy(
-            F.expr("if(holders = 1, holder, NULL) AS doc_id"),
-            F.expr("if(holders > 1, token, NULL) AS token"),
-        )
-        .agg(F.sum("holders").alias("count"))
-    )
-
-
-def _with_partners(probes: DataFrame) -> DataFrame:
-    """The probes that several sets make, with the number of those ``probers``."""
-    popularity = probes.groupBy("token").agg(F.expr("count(*) AS probers"))
-    return lookup(probes, popularity.where("probers > 1"), "token")
-
-
-def _build_groups(sets: DataFrame) -> DataFrame:
-    """One row per group: its ``members`` with their token union, and their ``load`` of tokens."""
-
-    def build(batches: Batches) -> Iterator[dict]:
-        for batch in batches:
-            groups = [TokenGroup.of(members.values) for members in batch["members"]]
-            yield {
-                "group_id": batch["group_id"],
-                "load": [len(group.places) for group in groups],
-                "members": [group.packed() for group in groups],
-            }
-
-    members = F.collect_list(F.struct("set_id", "copies", "shingles")).alias("members")
-    gathered = sets.groupBy("group_id").agg(members)
-    return map_batches(gathered, build, f"group_id long, load long, members {GROUP_TYPE}")
-
-
-def _meetings(visits: DataFrame, groups: DataFrame) -> DataFrame:
-    """Every ``visitor`` with its ``host``, and every group alone, as a host without a visitor."""
-    visitors, hosts = (
-        groups.selectExpr(f"group_id AS {role}_id", f"members AS {role}")
-        for role in ("visitor", "host")
-    )
-    met = attach(attach(visits, visitors, "visitor_id"), hosts, "host_id", keys=visits)
-    return met.select("visitor", "host").union(hosts.selectExpr("NULL", "host"))
+        groups = {
+            "group_id": F.expr("xxhash64(family, pmod(xxhash64(set_id), parts))"),
+            "first_group_id": F.expr("xxhash64(family, 0L)"),
+        }
+        return lookup(sets, families, "family").withColumns(groups).drop("family", "n_shingles")
+
+    def _clans(
+        self, sets: ShingleSets, probes: DataFrame, placed: DataFrame, steps: Steps
+    ) -> DataFrame | None:
+        """The ``clan`` of each set that is linked with more than a group holds, if there is a crowd.
+
+        Every group that shares a probe with a crowd visits just that crowd's first group, which
+        links most near copies. The join then skips the pairs within a clan, which could not change
+        the components, and compares all others.
+        """
+        in_crowd = F.col("parts") > CROWD_GROUPS
+        if placed.where(in_crowd).isEmpty():
+            return None
+        cells = probes.join(placed, "set_id")
+        largest = F.expr("max((parts, first_group_id)).first_group_id AS host_id")
+        hubs = cells.where(in_crowd).groupBy("token").agg(largest)
+        visits = steps.store(lookup(cells, hubs, "token").select("group_id", "host_id").distinct())
+        matrix = GroupMatrix.build(sets, placed.join(visits, "group_id", "left_semi"), steps)
+        away = visits.where("group_id <> host_id").toDF("visitor_id", "host_id")
+        found = steps.store(matrix.link_summaries(away))
+
+        led = connected_components(found.select("set_id", "root")).toDF("set_id", "clan")
+        large = led.groupBy("clan").count().where(F.col("count") >= self.group_sets)
+        clans = lookup(led, large, "clan").select("set_id", "clan").union(large.select("clan", "clan"))
+        return steps.store(clans)

@@ -8,6 +8,7 @@ import pytest
 
 from lakemart.definitions import definition
 from lakemart.llm import queries
+from lakemart.llm.group_matrix import GroupMatrix
 from lakemart.llm.jaccard import JaccardJoin
 from lakemart.llm.token_groups import TokenGroup
 from tests.comparison import assert_same_rows
@@ -60,6 +61,26 @@ def test_components_and_links_equal_brute_force(corpus, width, threshold, group_
     assert_same_rows(found.collect(), brute_force(rows, width, threshold))
 
 
+def test_components_are_the_same_when_crowds_are_linked_ahead(corpus):
+    rows = families(seed=9)
+    found = JaccardJoin(3, 0.8, group_sets=3).components(corpus(rows), count_links=False)
+    assert_same_rows(found.collect(), [row[:3] for row in brute_force(rows, 3, 0.8)])
+
+
+def test_a_crowd_of_near_copies_takes_linearly_many_visits(corpus, monkeypatch):
+    rng, visits, summarise = random.Random(1), [], GroupMatrix.link_summaries
+    base = prose(rng, 200)
+
+    def count_visits(matrix, planned):
+        visits.append(planned.count())
+        return summarise(matrix, planned)
+
+    monkeypatch.setattr(GroupMatrix, "link_summaries", count_visits)
+    docs = corpus((at, " ".join(edited(rng, base, 2))) for at in range(4000))
+    assert [row.doc_id for row in JaccardJoin(group_sets=20).deduplicate(docs).collect()] == [0]
+    assert sum(visits) < 5 * 4000 / 20
+
+
 def test_pairs_at_the_threshold_and_copies(corpus):
     letters = list("abcdefghij")
     rows = [(1, letters), (2, letters[:9]), (3, letters[:8]), (4, [*map(str.upper, letters)])]
