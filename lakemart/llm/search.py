@@ -1,8 +1,8 @@
 """Exact BM25 top-k search over an inverted index of bounded shards.
 
 Each task indexes the documents that it reads, so no text and no posting is shuffled. Shards hold
-raw counts. Document frequencies and the mean length are summed over all shards at search time,
-which makes scores comparable across shards and the merged result exact.
+raw counts. Document frequencies and the mean length are summed over all shards, which makes
+scores comparable across shards and the merged result exact.
 """
 
 import string
@@ -20,7 +20,6 @@ from lakemart.llm.corpus import BLANKS, texts_by_id
 from lakemart.llm.wand import MAX_SHARD_DOCUMENTS, SHARD_FIELDS, Postings, Searcher
 from lakemart.llm.words import Words, offsets_of, tally
 from lakemart.llm.workers import Batches, in_pieces, list_array, map_batches
-from lakemart.operators.combine import lookup, might_match
 from lakemart.sources.scratch import Steps, materialize
 
 SEPARATORS = BLANKS + string.punctuation
@@ -38,7 +37,7 @@ PILOT_EVERY = 8
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """A table with one row per shard, which can be written as Parquet and read back.
+    """One row per shard, and per term its number of ``holders``. Both can be stored as Parquet.
 
     Terms are the lower-cased runs between blanks and ASCII punctuation. Documents and queries
     are read as in :func:`texts_by_id`. A null or empty document counts towards the statistics
@@ -46,6 +45,7 @@ class SearchIndex:
     """
 
     shards: DataFrame
+    lexicon: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, shard_postings: int = 2_000_000) -> Self:
@@ -65,9 +65,13 @@ class SearchIndex:
                     for name, kind in SHARD_FIELDS.items()
                 }
 
-        return cls(materialize(map_batches(texts_by_id(docs), index, SHARD_SCHEMA)))
+        shards = materialize(map_batches(texts_by_id(docs), index, SHARD_SCHEMA))
+        held = shards.select(F.inline(F.arrays_zip("terms", "spread")).alias("term", "spread"))
+        return cls(shards, materialize(held.groupBy("term").agg(F.expr("sum(spread) AS holders"))))
 
-    def search(self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75
+    ) -> DataFrame:
         """``query_id``, ``rank``, ``doc_id`` and ``score`` of each query's best ``k`` documents.
 
         ``queries`` has a ``query_id`` and a ``text`` of any length, in which a term counts as often
@@ -114,12 +118,11 @@ class SearchIndex:
                 yield {"query_id": np.repeat(ids, sizes), "term": terms, "repeats": repeats}
 
         texts = texts_by_id(queries.selectExpr("query_id AS doc_id", "text"))
-        asked = steps.store(map_batches(texts, count_terms, "query_id long, term long, repeats long"))
-        held = self.shards.select(F.inline(F.arrays_zip("terms", "spread")).alias("term", "spread"))
-        spread = might_match(held, asked, F.col("term")).groupBy("term").agg(F.expr("sum(spread) n"))
-        weight = f"repeats * ln(1 + ({documents} - n + 0.5D) / (n + 0.5D)) AS weight"
+        schema = "query_id long, term long, repeats long"
+        asked = steps.store(map_batches(texts, count_terms, schema))
+        weight = f"repeats * ln(1 + ({documents} - holders + 0.5D) / (holders + 0.5D)) AS weight"
         return (
-            lookup(asked, spread, "term")
+            asked.join(self.lexicon, "term")
             .groupBy("query_id")
             .agg(F.expr(f"sort_array(collect_list(struct(term, {weight}))) AS terms"))
         )
@@ -157,7 +160,7 @@ def _postings(shard: pa.StructScalar) -> Postings:
 def _in_blocks(queries: DataFrame, n_blocks: int) -> DataFrame:
     block = F.pmod(F.xxhash64("query_id"), F.lit(n_blocks))
     gathered = F.collect_list(F.struct("query_id", "floor", "terms")).alias("queries")
-    return queries.groupBy(block).agg(gathered).select("queries")
+    return queries.groupBy(block).agg(gathered).select("queries").coalesce(n_blocks)
 
 
 def _search_block(searcher: Searcher, queries: pa.StructArray, k: int) -> dict:
