@@ -18,7 +18,7 @@ LOW_BITS = np.uint64(2**32 - 1)
 
 @dataclass(frozen=True)
 class CompactWindows:
-    """Each subsequence of ``left[i]`` up to ``right[i]`` that holds ``pivot[i]`` has its min-hash."""
+    """All subsequences of ``left[i]`` to ``right[i]`` that hold ``pivot[i]`` share its min-hash."""
 
     left: np.ndarray
     pivot: np.ndarray
@@ -46,7 +46,8 @@ class CompactWindows:
 
     def starts(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first and last start of each window's passages of exactly ``width`` tokens."""
-        return np.maximum(self.left, self.pivot - width + 1), np.minimum(self.pivot, self.right - width)
+        first = np.maximum(self.left, self.pivot - width + 1)
+        return first, np.minimum(self.pivot, self.right - width)
 
 
 def signed_intervals(

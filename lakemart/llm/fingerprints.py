@@ -54,7 +54,8 @@ class Syncmers:
             return F.struct(position.alias("position"), value.alias("hash"))
 
         def syncmers(units: Column) -> Column:
-            inner_hashes = F.transform(starts(units, self.s), lambda at: run_hash(units, at, self.s))
+            inner_starts = starts(units, self.s)
+            inner_hashes = F.transform(inner_starts, lambda at: run_hash(units, at, self.s))
             chosen = let(
                 inner_hashes,
                 lambda inner: F.filter(starts(units, self.k), lambda at: is_closed(inner, at)),
@@ -113,7 +114,9 @@ def matching_anchors(one: Column, other: Column) -> Column:
         return F.map_from_entries(firsts)
 
     def by_hash(anchors: Column) -> Column:
-        entries = F.transform(anchors, lambda each: F.struct(each["hash"].alias("hash"), each["position"]))
+        entries = F.transform(
+            anchors, lambda each: F.struct(each["hash"].alias("hash"), each["position"])
+        )
         return let(F.sort_array(entries), first_positions)
 
     both = F.map_zip_with(

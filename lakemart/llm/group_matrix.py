@@ -26,7 +26,7 @@ from lakemart.sources.scratch import Steps
 
 @dataclass(frozen=True)
 class GroupMatrix:
-    """The ``groups`` with their ``members`` and ``load`` of tokens, and where each set is ``placed``."""
+    """``groups`` with their ``members`` and ``load`` of tokens, and where sets are ``placed``."""
 
     groups: DataFrame
     placed: DataFrame
@@ -74,7 +74,7 @@ class GroupMatrix:
         return pairs.selectExpr("v.group_id AS visitor_id", "h.group_id AS host_id").distinct()
 
     def link_summaries(self, visits: DataFrame) -> DataFrame:
-        """Per linked set and meeting: the smallest ``root`` that it reaches there, and its ``links``."""
+        """Per linked set and meeting: the smallest ``root`` reached there, and its ``links``."""
         threshold = self.threshold
 
         def summarise(meetings: Batches) -> Iterator[dict]:
@@ -110,7 +110,7 @@ class GroupMatrix:
         return map_batches(self._meetings(visits), spell_out, schema)
 
     def _meetings(self, visits: DataFrame) -> DataFrame:
-        """Every ``visitor`` with its ``host``, and every group alone, as a host without a visitor."""
+        """Every ``visitor`` with its ``host``, and every group alone, with a null visitor."""
         visitors, hosts = (
             self.groups.selectExpr(f"group_id AS {role}_id", f"members AS {role}")
             for role in ("visitor", "host")
@@ -119,7 +119,9 @@ class GroupMatrix:
         return met.select("visitor", "host").union(hosts.selectExpr("NULL", "host"))
 
 
-def _opened(meetings: Batches, threshold: Fraction) -> Iterator[tuple[TokenGroup, TokenGroup, Links]]:
+def _opened(
+    meetings: Batches, threshold: Fraction
+) -> Iterator[tuple[TokenGroup, TokenGroup, Links]]:
     for batch in meetings:
         for stored_visitor, stored_host in zip(batch["visitor"], batch["host"]):
             host = TokenGroup.unpacked(stored_host)

@@ -52,7 +52,8 @@ class JaccardJoin:
             if clans is not None:
                 placed = steps.store(self._partition(candidates, clans))
             matrix = GroupMatrix.build(sets, placed, steps)
-            found = steps.store(matrix.link_summaries(steps.store(matrix.visits(candidates.probes))))
+            visits = steps.store(matrix.visits(candidates.probes))
+            found = steps.store(matrix.link_summaries(visits))
 
             edges = found.select("set_id", "root")
             roots = connected_components(edges if clans is None else edges.union(clans))
@@ -114,7 +115,7 @@ class JaccardJoin:
     def _clans(
         self, sets: ShingleSets, probes: DataFrame, placed: DataFrame, steps: Steps
     ) -> DataFrame | None:
-        """The ``clan`` of each set that is linked with more than a group holds, if there is a crowd.
+        """If there is a crowd, the ``clan`` of each set that links reach more than a group from.
 
         Every group that shares a probe with a crowd visits just that crowd's first group, which
         links most near copies. The join then skips the pairs within a clan, which could not change
@@ -133,5 +134,6 @@ class JaccardJoin:
 
         led = connected_components(found.select("set_id", "root")).toDF("set_id", "clan")
         large = led.groupBy("clan").count().where(F.col("count") >= self.group_sets)
-        clans = lookup(led, large, "clan").select("set_id", "clan").union(large.select("clan", "clan"))
+        clans = lookup(led, large, "clan").select("set_id", "clan")
+        clans = clans.union(large.selectExpr("clan AS set_id", "clan"))
         return steps.store(clans)

@@ -53,7 +53,7 @@ class SubstringDedup:
 
     def __post_init__(self) -> None:
         if not 0 < self.shingle_words <= self.min_words or not 0 < self.threshold <= 1:
-            raise ValueError("A passage must hold a shingle, and threshold be above 0 and at most 1")
+            raise ValueError("A passage must hold a shingle, and threshold lie above 0, up to 1")
         if min(self.bands, self.hashes_per_band) < 1:
             raise ValueError("A passage needs a signature of at least one hash")
 
@@ -69,7 +69,8 @@ class SubstringDedup:
         """Per document: ``doc_id``, the ``text`` that is left, and what was cut from it.
 
         ``spans`` are the disjoint byte ranges cut, ``removed_bytes`` their total and ``source_ids``
-        the earlier documents in which they were found.
+        the earlier documents in which they were found. ``shares_passage`` marks both the documents
+        that lose a passage and those that keep it as its source.
         """
         texts = texts_by_id(docs)
         found = self._passages(texts)
@@ -82,8 +83,10 @@ class SubstringDedup:
                 F.expr("sort_array(array_distinct(flatten(collect_list(sources)))) AS source_ids"),
             )
         )
-        return texts.join(cuts, "doc_id", "left").selectExpr(
+        sources = found.selectExpr("source_id AS doc_id", "true AS is_source").distinct()
+        return texts.join(cuts, "doc_id", "left").join(sources, "doc_id", "left").selectExpr(
             "doc_id",
+            "spans IS NOT NULL OR is_source IS NOT NULL AS shares_passage",
             "coalesce(removed_bytes, 0) AS removed_bytes",
             "coalesce(spans, array()) AS spans",
             "coalesce(source_ids, array()) AS source_ids",
@@ -107,7 +110,8 @@ class SubstringDedup:
             schema = f"{PASSAGE_SCHEMA}, signature long"
             outcome = steps.store(map_batches(cases, self._verify, schema))
             verified = outcome.where("signature IS NULL").drop("signature")
-            return materialize(verified.unionByName(_settle(outcome.where("signature IS NOT NULL"))))
+            settled = _settle(outcome.where("signature IS NOT NULL"))
+            return materialize(verified.unionByName(settled))
 
     def _sign(self, batches: Batches) -> Iterator[dict]:
         """Each interval's signature, and the bytes that its passages cover as one ``extent``."""
@@ -151,7 +155,8 @@ class SubstringDedup:
             }
 
             crowded = intervals.flatten().field("crowded").to_numpy(zero_copy_only=False)
-            crowds = _coverage(first[crowded], stop[crowded] - self.min_words + 1, len(words.hashes))
+            last_starts = stop[crowded] - self.min_words
+            crowds = _coverage(first[crowded], last_starts + 1, len(words.hashes))
             crowds[wordings.positions[wordings.found]] = 0
             doubtful = np.flatnonzero(crowds == self.bands)
             yield {
@@ -199,7 +204,7 @@ class _Comparison:
         self.found = found.to_numpy(zero_copy_only=False)
 
     def dense_runs(self, width: int, needed: int) -> tuple[np.ndarray, np.ndarray]:
-        """Stretches of overlapping windows with enough found runs, from one found run to another."""
+        """Stretches of overlapping windows with enough found runs, trimmed to found runs."""
         totals, places = offsets_of(self.found), np.flatnonzero(self.found)
         windows = np.flatnonzero(totals[width:] - totals[:-width] >= needed)
         windows = windows[self._excerpts[windows] == self._excerpts[windows + width - 1]]
@@ -243,7 +248,7 @@ _TEXT_OUTSIDE_SPANS = """
 
 
 def _shared(intervals: DataFrame) -> DataFrame:
-    """The signatures of several documents, with the first of them and whether there are over two."""
+    """The signatures of several documents, with the first one and whether there are over two."""
     return (
         intervals.groupBy("signature")
         .agg(F.expr("min(doc_id) source_id"), F.expr("max(doc_id) last"), F.expr("count(*) n"))
@@ -275,7 +280,7 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     excerpt = "substring(binary(text), start + 1, stop - start) AS excerpt"
     gathered = (
         attach(at_source, texts)
-        .selectExpr("suspect_id AS doc_id", f"struct(doc_id AS source_id, {excerpt}, intervals) one")
+        .selectExpr("suspect_id AS doc_id", f"(doc_id AS source_id, {excerpt}, intervals) AS one")
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.collect_list("one").alias("excerpts"))

@@ -44,7 +44,8 @@ class Examples:
         return Examples(self.features[chosen], self.good[chosen])
 
     def __add__(self, other: "Examples") -> "Examples":
-        return Examples(np.vstack((self.features, other.features)), np.append(self.good, other.good))
+        features = np.vstack((self.features, other.features))
+        return Examples(features, np.append(self.good, other.good))
 
 
 @dataclass(frozen=True)
@@ -103,13 +104,13 @@ class CoTraining:
             return self._fit(steps.store(_labelled(both_views(docs, metadata), labels)), steps)
 
     def score(self, docs: DataFrame, metadata: DataFrame, labels: DataFrame) -> DataFrame:
-        """Per document, the chance of being good by each view and by both, and whether to ``keep``."""
+        """Per document, the chance of being good by each view and by both, and ``keep``."""
         with Steps() as steps:
             views = steps.store(_labelled(both_views(docs, metadata), labels))
             return materialize(self._fit(views, steps).score_views(views, self.keep_from))
 
     def filter(self, docs: DataFrame, metadata: DataFrame, labels: DataFrame) -> DataFrame:
-        """The rows, unchanged, of all documents that are not rejected. A row without an id stays."""
+        """The unchanged rows of all documents that are not rejected. A row without an id stays."""
         rejected = self.score(docs, metadata, labels).where("NOT keep").select("doc_id")
         return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "left_anti")
 
@@ -118,7 +119,9 @@ class CoTraining:
         sample = _fetch(views, known.limit(self.max_labels).toArrow()["doc_id"].to_pylist())
         good = sample["good"].to_numpy(zero_copy_only=False)
         held = _held_out(good)
-        labelled = {view: Examples(matrix(sample[view]), good) for view, (matrix, _) in VIEWS.items()}
+        labelled = {
+            view: Examples(matrix(sample[view]), good) for view, (matrix, _) in VIEWS.items()
+        }
         training = {view: examples[~held] for view, examples in labelled.items()}
         taught: dict[str, set[int]] = {view: set() for view in VIEWS}
 

@@ -84,7 +84,7 @@ def page_metadata(pages: DataFrame) -> DataFrame:
             "top_domain": F.substring_index("host", ".", -1),
             "title_capitals": F.regexp_count("title", F.lit(r"\p{Lu}")),
             "title_symbols": F.regexp_count("title", F.lit(r"[^\p{L}\p{N}\s.,]")),
-            "title_repeats": F.array_size(title_words) - F.array_size(F.array_distinct(title_words)),
+            "title_repeats": F.array_size(title_words) - F.size(F.array_distinct(title_words)),
         }
     ).drop("title")
 

@@ -72,7 +72,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host, path, winning rule and verdict, with blocks passed on to aliases."""
-    judged = filter_urls(read_table(spark, data_dir, "pages"), rule_table(spark, settings.URL_RULES))
+    rules = rule_table(spark, settings.URL_RULES)
+    judged = filter_urls(read_table(spark, data_dir, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_by")
 
 

@@ -79,7 +79,7 @@ class ShingleSets:
                 shingles = packed_array(*Words.of(piece["text"]).shingle_sets(words))
                 yield {**{name: piece[name] for name in kept}, "shingles": shingles}
 
-        schema = ", ".join(f"{name} {kind}" for name, kind in [*rows.dtypes, ("shingles", "binary")])
+        schema = f"{rows.schema.toNullable().toDDL()}, shingles binary"
         return map_batches(attach(rows, self.texts), shingle, schema)
 
     def _slack(self) -> Column:

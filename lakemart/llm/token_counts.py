@@ -43,7 +43,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     text = text_or_empty()
     return docs.withColumns(
-        {"n_bytes": F.octet_length(text).cast("long"), "n_tokens": n_tokens(F.make_valid_utf8(text))}
+        {
+            "n_bytes": F.octet_length(text).cast("long"),
+            "n_tokens": n_tokens(F.make_valid_utf8(text)),
+        }
     )
 
 
@@ -72,7 +75,7 @@ class TokenCounter:
             yield total
 
     def count_piece(self, piece: str) -> int:
-        """The tokens of one piece, in O(n log n). Of pairs of equal rank the leftmost goes first."""
+        """The tokens of one piece, in O(n log n). Of equal pairs the leftmost goes first."""
         symbols: list[str | None] = list(piece.encode().decode("latin-1"))
         size, rank_of = len(symbols), self._ranks.get
         pairs = map(rank_of, zip(symbols, symbols[1:]))

@@ -52,10 +52,12 @@ class TokenGroup:
 
     @classmethod
     def unpacked(cls, stored: pa.StructScalar) -> Self:
-        return cls(*(np.frombuffer(stored[name].as_py(), kind) for name, kind in GROUP_FIELDS.items()))
+        fields = GROUP_FIELDS.items()
+        return cls(*(np.frombuffer(stored[name].as_py(), kind) for name, kind in fields))
 
     def packed(self) -> dict[str, bytes]:
-        return {name: getattr(self, name).astype(kind).tobytes() for name, kind in GROUP_FIELDS.items()}
+        fields = GROUP_FIELDS.items()
+        return {name: getattr(self, name).astype(kind).tobytes() for name, kind in fields}
 
     def links_to(self, other: Self, threshold: Fraction) -> Links | None:
         """The members' links into another group, or among themselves; none if no bound allows any.
@@ -100,7 +102,7 @@ class TokenGroup:
 
 
 def smallest_linked(ids: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each of ascending ids, the smallest that it reaches by the links ``one[i]``-``other[i]``."""
+    """For each of ascending ids, the smallest that links between their places lead to."""
     roots = np.arange(len(ids))
     while len(one):
         np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))

@@ -26,13 +26,13 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
 def filter_urls(
     pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
 ) -> DataFrame:
-    """Every page with the ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_by`` of its ``url``.
+    """Every page with ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_by`` for its ``url``.
 
     ``rules`` is a table of any size like :func:`rule_table`. A rule fits its host and all
     subdomains where the path starts with its own. The longest rule wins, and allow wins a tie.
     A URL that no rule fits is blocked if one of its aliases is, and else allowed; ``blocked_by``
     names the rule behind a block. Aliases come from the pages' ``html``, if they have it, and from
-    ``redirects`` (``url``, ``target``), and may lead through addresses that are not among the pages.
+    ``redirects`` (``url``, ``target``), and may lead through addresses that are not pages.
 
     A null or malformed URL has an empty host and path and is allowed. Rules and redirects with a
     null are ignored, repeated ones change nothing, and repeated pages get the same verdict. Other

@@ -99,7 +99,7 @@ class Searcher:
     def top(
         self, terms: np.ndarray, weights: np.ndarray, k: int, floor: float = 0.0
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best ``k`` documents that hold a term and score at least ``floor``."""
+        """Ids and scores of the best ``k`` documents that hold a term and reach ``floor``."""
         lists = np.searchsorted(self._terms, terms).clip(max=len(self._terms) - 1)
         present = self._terms[lists] == terms
         lists, weights = lists[present], weights[present] * UNITS_PER_POINT

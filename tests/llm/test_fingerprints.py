@@ -22,7 +22,8 @@ def test_anchors_are_the_closed_syncmers(corpus, table, syncmers):
 
     def run_hashes(width):
         runs = [(units[at : at + width],) for at in range(len(units) - width + 1)]
-        return [row[0] for row in table("run array<string>", runs).select(F.xxhash64("run")).collect()]
+        hashed = table("run array<string>", runs).select(F.xxhash64("run"))
+        return [value for (value,) in hashed.collect()]
 
     inner, span = run_hashes(syncmers.s), syncmers.k - syncmers.s
     expected = [
@@ -67,5 +68,6 @@ def test_odd_long_and_repeated_rows(table):
 
 
 def test_plan_has_neither_python_nor_shuffle(spark, small_data):
-    plan = executed_plan(fingerprint_documents(spark.read.parquet(f"{small_data}/documents.parquet")))
+    docs = spark.read.parquet(f"{small_data}/documents.parquet")
+    plan = executed_plan(fingerprint_documents(docs))
     assert "Python" not in plan and "Exchange" not in plan

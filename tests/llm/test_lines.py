@@ -36,7 +36,8 @@ def test_length_counts_code_points(corpus):
 
 def test_null_and_repeated_rows(corpus):
     twice = "Only two documents have this line"
-    rows = [(1, FOOTER), (1, FOOTER), (1, f"{twice}\n{FOOTER}"), (1, twice), (2, f"{FOOTER}\n{twice}")]
+    rows = [(1, FOOTER), (1, FOOTER), (1, f"{twice}\n{FOOTER}"), (1, twice)]
+    rows += [(2, f"{FOOTER}\n{twice}")]
     rows += [(3, FOOTER), (None, FOOTER), (None, twice), (4, None), (5, "")]
     expected = [(1, "", 1, 1), (1, "", 1, 1), (1, twice, 2, 1), (1, twice, 1, 0), (2, twice, 2, 1)]
     expected += [(3, FOOTER, 1, 0), (None, FOOTER, 1, 0), (None, twice, 1, 0)]

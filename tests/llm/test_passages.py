@@ -29,7 +29,9 @@ def assert_cuts_are_sound(result, docs, min_words):
     """All verbatim repeats go, and nothing goes that earlier documents do not mostly have."""
     verbatim, familiar = repeated_words(docs, min_words), repeated_words(docs, 5)
     assert sorted(row.doc_id for row in result) == sorted(docs)
+    sources = {source for row in result for source in row.source_ids}
     for row in result:
+        assert row.shares_passage == (bool(row.spans) or row.doc_id in sources)
         content = (docs[row.doc_id] or "").encode()
         starts = [word.start() for word in re.finditer(rb"[^\x20\x09-\x0D]+", content)]
         cut = {at for span in row.spans for at, start in enumerate(starts) if start in range(*span)}
@@ -97,7 +99,7 @@ def test_very_long_texts(corpus):
 def test_odd_rows_and_empty_table(table):
     schema, text = "doc_id long, text string, spans int, start int", "word " * 60
     rows = [(1, text, 0, 0), (1, text, 0, 0), (None, text, 0, 0), (2, None, 0, 0)]
-    expected = [(1, 0, [], [], text), (2, 0, [], [], "")]
+    expected = [(1, False, 0, [], [], text), (2, False, 0, [], [], "")]
     assert_same_rows(SubstringDedup().remove(table(schema, rows)).collect(), expected)
     assert SubstringDedup().remove(table(schema, [])).collect() == []
 

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from lakemart.llm import bpe
+from lakemart.llm.lines import drop_repeated_lines
 from lakemart.llm.pieces import tokenizer_file
 from lakemart.llm.settings import ENCODING_RANKS
 from lakemart.llm.tables import read_table
@@ -24,7 +25,8 @@ def test_every_stage_takes_effect_and_run_chains_them(spark, small_data):
     labels = dict(read_table(spark, small_data, "labels").select("doc_id", "quality").collect())
     kept = {row.doc_id for row in good}
     assert sum((doc_id in kept) != quality for doc_id, quality in labels.items()) <= 2
-    assert {row.doc_id for row in cleaned} == kept
+    left = drop_repeated_lines(tables[1]).collect()
+    assert sorted(row[:2] for row in cleaned) == sorted(row[:2] for row in left if row.text.strip())
     assert all(row.n_chars == len(row.text) for row in cleaned)
     assert sum(row.n_chars for row in cleaned) < sum(row.n_chars for row in good)
     groups = brute_force([row[:2] for row in cleaned], 5, 0.8)

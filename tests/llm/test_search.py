@@ -15,7 +15,8 @@ from tests.llm.texts import ODD_TEXTS, assert_matches_corpus_sql
 
 
 def terms_of(text):
-    return Counter(re.findall(rf"[^\x20\x09-\x0D{re.escape(string.punctuation)}]+", (text or "").lower()))
+    term = rf"[^\x20\x09-\x0D{re.escape(string.punctuation)}]+"
+    return Counter(re.findall(term, (text or "").lower()))
 
 
 def brute_force(docs, asked, k):

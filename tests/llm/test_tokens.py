@@ -31,7 +31,8 @@ def library_encoding(name=ENCODING_RANKS):
 
 def library_counts(texts):
     tokenizer = Tokenizer.from_file(tokenizer_file(COUNTING_TOKENIZER))
-    return map(len, tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False))
+    filled = [text or "" for text in texts]
+    return map(len, tokenizer.encode_batch(filled, add_special_tokens=False))
 
 
 def hard_texts():
@@ -86,7 +87,7 @@ def test_hard_texts_encode_like_the_library_and_decode_again(corpus, name):
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=40))
 def test_any_ranks_give_the_merges_of_the_library(tokens, text):
     ranks = BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
-    library = tiktoken.Encoding("ab", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     (packed,) = bpe.Codec(ranks).encode(pa.array([text])).to_pylist()
     assert np.frombuffer(packed, "<u4").tolist() == library.encode_ordinary(text)
 
