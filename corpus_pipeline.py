@@ -2,25 +2,29 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder. It
 works on all that the stage before has kept, and all but the last return the columns that they got.
-Any column may be null, rows may repeat, and a table may be empty; each stage says what happens then.
+Columns may be null, rows may repeat, and a table may be empty; each stage says what happens then.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.text import quoted
 from lakemart.llm import bpe, settings
+from lakemart.llm.corpus import WORD
 from lakemart.llm.jaccard import JaccardJoin
 from lakemart.llm.lines import drop_repeated_lines
 from lakemart.llm.mixing import document_sizes
 from lakemart.llm.pieces import tokenizer_file
 from lakemart.llm.quality import CoTraining
 from lakemart.llm.tables import document_metadata, read_table
+from lakemart.session import build_session
 from lakemart.sources.scratch import Steps
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the co-trained classifier rejects, and texts without words. Rows without an id stay."""
+    """Drop what the classifier rejects, and texts without words. Rows without an id stay."""
     labels = read_table(spark, sf_dir, "labels")
     return CoTraining().filter(docs, document_metadata(docs, sf_dir), labels)
 
@@ -28,11 +32,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that three documents share from all but the last, and renew ``n_chars``.
 
-    Every row stays, and a null text becomes empty.
+    A row goes if that takes all its words. A null text becomes empty.
     """
     cleaned = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("original")))
     renewed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return cleaned.select(
+    return cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD)).select(
         *(renewed.get(name, F.col(f"original.{quoted(name)}")).alias(name) for name in docs.columns)
     )
 
@@ -71,3 +75,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, steps.store(stage(spark, docs, sf_dir))
         steps.release(previous)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="the folder with the tables documents, pages and labels")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
