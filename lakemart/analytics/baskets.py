@@ -64,7 +64,7 @@ class Baskets:
         return type(self).of(kept.withColumnRenamed("basket", "order_id"))
 
     def meetings_away(self) -> DataFrame:
-        """A row for every later ``partner`` that a product meets in a basket other than its home."""
+        """A row for every later ``partner`` that a product meets away from its home."""
         shared = self.contents.where("size > 1")
         homes = self.products.select("product_id", "home")
         visits = lookup(shared, homes, "product_id").where("basket <> home")
@@ -97,8 +97,9 @@ class Baskets:
         in_large = reach.groupBy("class").agg(F.expr("sum(count) - 1 AS neighbours"))
 
         small = self.contents.where(f"size BETWEEN 2 AND {BLOCK_SIZE}")
-        pairs = _meetings(small, small).where("product_id <> partner").select("product_id", "partner")
-        classed = pairs.distinct().join(classes, "product_id", "left").join(of_partners, "partner", "left")
+        met = _meetings(small, small).where("product_id <> partner")
+        pairs = met.select("product_id", "partner").distinct()
+        classed = pairs.join(classes, "product_id", "left").join(of_partners, "partner", "left")
         only_in_small = classed.join(adjacent, ["class", "other_class"], "left_anti")
         parts = lookup(classes, in_large, "class"), only_in_small.withColumn("neighbours", F.lit(1))
         return add_up((part.select("product_id", "neighbours") for part in parts), ["product_id"])
@@ -120,7 +121,7 @@ def bought_together(items: DataFrame) -> DataFrame:
     all_baskets = everything.sizes.selectExpr("count(*)").scalar()
     baskets = everything.recurring()
     met = baskets.meetings_away().groupBy("product_id", "home", "partner").count()
-    residents = baskets.contents.selectExpr("basket AS home", "product_id AS partner", "1 AS at_home")
+    residents = baskets.contents.selectExpr("basket AS home", "product_id AS partner", "1 at_home")
     pairs = (
         lookup(met, residents, ["home", "partner"], "left")
         .selectExpr("product_id", "partner", "count + coalesce(at_home, 0)")

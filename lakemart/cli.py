@@ -268,7 +268,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("job", choices=["ingest", *STREAMS])
     sub.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     sub.add_argument("--inbox", help="for ingest: the folder in which record archives appear")
-    sub.add_argument("--name", default="ingest", help="for ingest: a name of its own for each inbox")
+    sub.add_argument("--name", default="ingest", help="for ingest: each inbox needs its own name")
 
     add(show, _output_options).add_argument("name", choices=MAINTAINED_TABLES)
 

@@ -28,7 +28,8 @@ def current_orders(lake: Lake) -> VersionedTable:
 
 def latest_states(lake: Lake) -> DataFrame:
     """The current orders without the columns that only serve to keep them current."""
-    shown = ["order_id", POSITION, *_DETAILS, "ingestion_timestamp", "first_status", "first_seen_at"]
+    history = ["ingestion_timestamp", "first_status", "first_seen_at"]
+    shown = ["order_id", POSITION, *_DETAILS, *history]
     return current_orders(lake).read().select(shown)
 
 
@@ -41,7 +42,7 @@ def merge_new_orders(lake: Lake) -> Version:
     """Insert the orders of unmerged loads that the table lacks, with all the columns they have.
 
     The table always equals a full rebuild of the snapshot, but a merge reads only the new loads
-    and the stored ids and arrivals. A stored row gives way only to a backdated one that precedes it.
+    and the stored ids and arrivals. A stored row gives way only to an earlier, backdated one.
     """
     table = first_seen_orders(lake)
     increment = Increment.of(lake, table, [ORDERS])

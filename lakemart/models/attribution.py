@@ -116,7 +116,7 @@ def _panel(sales: DataFrame, exposure: DataFrame) -> DataFrame:
     general = calendar.join(reached.where("state IS NULL").drop("state"), "day")
     parts = {"coalesce(revenue, 0)": earned, "effective": aimed, "share * effective": general}
     key = ["state", "share", "day", "term"]
-    return add_up((rows.selectExpr(*key, f"{value} AS value") for value, rows in parts.items()), key)
+    return add_up((rows.selectExpr(*key, f"{each} AS value") for each, rows in parts.items()), key)
 
 
 def _moments(panel: DataFrame, terms: int) -> tuple[np.ndarray, int]:

@@ -43,5 +43,5 @@ def with_recovered_times(unreadable: DataFrame, layouts: Layouts) -> DataFrame:
     layout: Column = F.when(F.lit(False), F.lit(None).cast("string"))
     for name, chosen in layouts.items():
         layout = layout.when(F.col("column_name") == name, chosen)
-    readings = (F.when(F.col("layout") == each, to_time_in("raw_value", each)) for each in DATE_LAYOUTS)
-    return unreadable.withColumn("layout", layout).withColumn("recovered_time", F.coalesce(*readings))
+    readings = (F.when(layout == each, to_time_in("raw_value", each)) for each in DATE_LAYOUTS)
+    return unreadable.withColumns({"layout": layout, "recovered_time": F.coalesce(*readings)})

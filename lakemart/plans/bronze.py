@@ -50,7 +50,8 @@ def ingest(
             table.finish_moves()
             return loaded
         rows = read_files(lake.spark, source, pending, _stored_columns(lake, source, pending))
-        written = table.append(rows, delivery_id(pending), delivered=sorted({*map(_label, pending)}))
+        labels = sorted(set(map(_label, pending)))
+        written = table.append(rows, delivery_id(pending), delivered=labels)
         log.info("Bronze %s: appended %d rows", source.name, written)
         return loaded + written
 

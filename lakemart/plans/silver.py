@@ -45,7 +45,8 @@ def write_snapshot(lake: Lake, source: Source, history: DataFrame) -> Rebuilt:
     observed, observation = counted(history) if source.snapshot_key else (history, None)
     written = lake.silver(source).write(snapshot(observed, source))
     # Spark drops the stages of an empty input from its plan, and their observation with them.
-    bronze_rows = observation.get["rows"] if observation and written.row_count else written.row_count
+    was_observed = observation and written.row_count
+    bronze_rows = observation.get["rows"] if was_observed else written.row_count
     log.info("Silver %s: kept %d of %d rows", source.name, written.row_count, bronze_rows)
     return Rebuilt(written.rows, bronze_rows, written.row_count)
 

@@ -1,4 +1,4 @@
-"""Typed tables in which times of other layouts are recovered, with an audit of what is still lost."""
+"""Typed tables with the times of other layouts recovered, and an audit of what is still lost."""
 
 from collections.abc import Mapping
 
@@ -33,13 +33,16 @@ def recover_times(
     sources = [SOURCES_BY_NAME[name] for name in histories]
     unreadable = materialize(
         stack(
-            unreadable_times(histories[each.name], each).selectExpr(f"'{each.name}' source_name", "*")
+            unreadable_times(histories[each.name], each).selectExpr(
+                f"'{each.name}' AS source_name", "*"
+            )
             for each in sources
         )
     )
     layouts = {**infer_layouts(unreadable), **(declared or {})}
     tables = {each.name: typed(histories[each.name], each, layouts) for each in sources}
-    run_concurrently(lake.spark, lambda name: lake.cleaned(f"{name}_typed").write(tables[name]), tables)
+    targets = {lake.cleaned(f"{name}_typed"): rows for name, rows in tables.items()}
+    run_concurrently(lake.spark, lambda target: target.write(targets[target]), targets)
 
     recovered = with_recovered_times(unreadable, layouts)
     columns = literal_table(

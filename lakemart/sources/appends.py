@@ -91,7 +91,8 @@ class AppendOnlyTable:
         """Move what committed loads still have in hidden folders into the table, side by side."""
         staged = (self.folder / "_staging").glob("*/[^_.]*")
         for attempt in filter(self._is_committed, {entry.parent.name for entry in staged}):
-            moves = in_parallel(self._moves, [each for each in staged if each.parent.name == attempt])
+            entries = [entry for entry in staged if entry.parent.name == attempt]
+            moves = in_parallel(self._moves, entries)
             in_parallel(lambda move: Location.move_to(*move), list(chain.from_iterable(moves)))
 
     def _moves(self, entry: Location) -> list[tuple[Location, Location]]:

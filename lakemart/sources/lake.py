@@ -38,7 +38,7 @@ class Lake:
         return AppendOnlyTable(self.root / "raw" / source.folder, "ingestion_date")
 
     def read_bronze(self, source: Source, files: Collection[str] = ()) -> DataFrame:
-        """A source's whole history or some of its files, with all their columns and lineage last."""
+        """A source's history, or some of its files, with all their columns and lineage last."""
         history = self.bronze(source).read(files=files)
         return history.selectExpr(
             *(quoted(name) for name in history.columns if name not in LINEAGE),

@@ -115,7 +115,7 @@ class VersionedTable:
         rows.write.parquet((self.folder / name).path)
         schema = rows.schema.jsonValue()
         if kept:
-            fields = {each["name"]: each for each in (*previous.schema["fields"], *schema["fields"])}
+            fields = {each["name"]: each for each in previous.schema["fields"] + schema["fields"]}
             schema["fields"] = list(fields.values())
         version = Version(number, [*kept, name], schema, {**previous.progress, **progress})
         self._entry(number).create_json(asdict(version))

@@ -25,7 +25,7 @@ _STATE_DEFAULTS = {
 
 @dataclass(frozen=True)
 class Batch:
-    """Which batch this is: Spark numbers them within a query, whose id lasts with its checkpoint."""
+    """Spark numbers the batches of a query, whose id lasts as long as its checkpoint."""
 
     flow: str
     query_id: str
@@ -79,7 +79,8 @@ def _start(lake: Lake, flow: Flow, **trigger: str | bool) -> StreamingQuery:
     checkpoint = lake.stream_state(flow.name) / "checkpoint"
 
     def handle(rows: DataFrame, number: int) -> None:
-        flow.handle_batch(rows, Batch(flow.name, (checkpoint / "metadata").read_json()["id"], number))
+        query_id = (checkpoint / "metadata").read_json()["id"]
+        flow.handle_batch(rows, Batch(flow.name, query_id, number))
 
     writer = flow.rows.writeStream.foreachBatch(handle).trigger(**trigger)
     # A query takes its own copy of the settings as it starts.

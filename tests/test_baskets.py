@@ -64,7 +64,8 @@ def test_an_order_with_the_whole_catalogue_is_not_paired(spark):
 
 def two_orders(spark, size, overlap):
     one = spark.range(size).selectExpr("'one' AS order_id", "string(id) AS product_id")
-    return one.union(spark.range(size - overlap, 2 * size - overlap).selectExpr("'two'", "string(id)"))
+    two = spark.range(size - overlap, 2 * size - overlap).selectExpr("'two'", "string(id)")
+    return one.union(two)
 
 
 def test_only_pairs_that_can_qualify_are_built(spark):

@@ -92,7 +92,8 @@ def test_a_refresh_in_the_middle_of_a_run_loses_nothing(spark, lake, tmp_path):
 
 def test_a_merge_reads_only_new_files_and_keeps_drifted_columns(lake, tables):
     table, history = orders.first_seen_orders(lake), tables.raw(ORDERS)
-    bronze.append_loads(lake, ORDERS, history.where(EARLY).selectExpr("*", "'n' export_note"), "old")
+    noted = history.where(EARLY).selectExpr("*", "'n' AS export_note")
+    bronze.append_loads(lake, ORDERS, noted, "old")
     orders.merge_new_orders(lake)
     old_files = set(lake.read_bronze(ORDERS).inputFiles())
     load(lake, tables, [ORDERS], f"NOT {EARLY}")

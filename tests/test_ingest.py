@@ -162,7 +162,7 @@ def test_a_large_file_is_shared_among_tasks_however_it_is_quoted(
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_awkward_files_give_the_same_rows_however_they_are_split(spark, deliver, settings, line_end):
+def test_awkward_files_give_the_same_rows_at_every_size(spark, deliver, settings, line_end):
     chance = random.Random(line_end)
     literal = ["a", "b", " ", "\t", '12" box', 'a""b', "#", "\\", '"a"b', '"a,b"c"d', ' "x']
     plain = dict(zip(literal, literal)) | {"": None, "NA": None, '"a,b"': "a,b", '"""hi"""': '"hi"'}

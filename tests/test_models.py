@@ -72,7 +72,8 @@ def test_delivery_features_ignore_what_happens_after_the_purchase(spark, odd_dat
 def test_long_deliveries_are_predicted_in_full_and_stay_finite(table):
     rows = [("slow", False, None, math.log1p(900)), ("absurd", False, None, 1e9)]
     features = table("order_id string, in_past boolean, delivery_days double, x double", rows)
-    slow, absurd = delivery.predict_delivery_days(features, delivery.LinearModel(0.0, {"x": 1.0})).collect()
+    model = delivery.LinearModel(0.0, {"x": 1.0})
+    slow, absurd = delivery.predict_delivery_days(features, model).collect()
     assert slow.predicted_days == pytest.approx(900) and math.isfinite(absurd.predicted_days)
 
 

@@ -110,7 +110,8 @@ def test_stale_statuses_compare_first_and_last_arrivals(spark, tmp_path):
     arrivals += [(" a", "shipped"), ("b", "shipped"), ("a", "delivered"), ("b", "placed ")]
     rows = [{"order_id": order, "order_status": status} for order, status in arrivals]
     found = queries.stale_order_statuses(spark, write_export(tmp_path, {"orders": rows}))
-    expected = [("placed", "delivered", 1, True), ("placed", "placed", 2, False), (None, None, 1, False)]
+    expected = [("placed", "delivered", 1, True), ("placed", "placed", 2, False)]
+    expected += [(None, None, 1, False)]
     assert_same_rows(found.collect(), expected)
 
 

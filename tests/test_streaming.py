@@ -103,7 +103,8 @@ def test_a_payment_batch_neither_retypes_nor_shuffles_all_orders(spark, lake, sm
     before = stored_files(lake.root)
     plan = executed_plan(revenue.dated_payments(lake, batch))
     assert stored_files(lake.root) == before and "RLIKE" not in plan
-    scan = plan.index("FileScan parquet [order_id", plan.rindex("Exchange hashpartitioning(order_id"))
+    scan = plan.rindex("FileScan parquet [order_id")
+    assert "order_purchase_timestamp" in plan[scan:].partition("]")[0]
     assert "LeftSemi" in plan[plan.rindex("Exchange", 0, scan) : scan]
 
     silver.write_snapshot(lake, ORDERS, tables.raw(ORDERS).limit(0))
