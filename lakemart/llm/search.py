@@ -165,10 +165,11 @@ def _in_blocks(queries: DataFrame, n_blocks: int) -> DataFrame:
 
 def _search_block(searcher: Searcher, queries: pa.StructArray, k: int) -> dict:
     entries = queries.field("terms").flatten()
-    terms, weights = entries.field("term").to_numpy(), entries.field("weight").to_numpy()
+    lists = searcher.lists_of(entries.field("term").to_numpy())
+    weights = entries.field("weight").to_numpy()
     offsets = offsets_of(queries.field("terms").value_lengths().to_numpy())
     found = [
-        searcher.top(terms[start:stop], weights[start:stop], k, floor)
+        searcher.top(lists[start:stop], weights[start:stop], k, floor)
         for start, stop, floor in zip(offsets, offsets[1:], queries.field("floor").to_numpy())
     ]
     ids, scores = zip(*found)

@@ -20,8 +20,9 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from lakemart.llm.words import offsets_of, owners
+from lakemart.llm.words import offsets_of
 
 SHARD_FIELDS = {
     "doc_ids": np.int64,
@@ -31,12 +32,14 @@ SHARD_FIELDS = {
 }
 MAX_SHARD_DOCUMENTS = 2**16
 
-BLOCK_DOCUMENTS = 32
+BLOCK_DOCUMENTS = 16
+# A list with one in so many documents is long: it gets block maxima, and can be skipped.
+LONG_LIST_DENSITY = 8
 UNITS_PER_POINT = 2.0**30
 
 # The pivot leaves this share of the threshold to the skipped lists. Up to 1 is safe, but a list
 # is cheaper to traverse than to look up for most documents.
-SKIPPED_SHARE = 0.4
+SKIPPED_SHARE = 0.7
 
 
 @dataclass(frozen=True)
@@ -82,74 +85,69 @@ class Searcher:
         self._impacts = postings.repeats * (k1 + 1) / (postings.repeats + damping[self._holders])
         self._maxima = np.maximum.reduceat(self._impacts, self._starts[:-1])
 
-        # Only lists with a posting per block on average are worth skipping.
-        blocks = -(-len(self._ids) // BLOCK_DOCUMENTS)
-        is_long = postings.spread >= blocks
+        is_long = postings.spread * LONG_LIST_DENSITY >= len(self._ids)
         self._rows = np.where(is_long, np.cumsum(is_long) - 1, -1)
-        in_long = np.repeat(is_long, postings.spread)
-        self._stride = blocks * BLOCK_DOCUMENTS
-        rows = owners(offsets_of(postings.spread[is_long]))
-        self._long_keys = rows * self._stride + self._holders[in_long]
-        self._long_impacts = self._impacts[in_long]
-        block_maxima = np.zeros(is_long.sum() * blocks)
-        np.maximum.at(block_maxima, self._long_keys // BLOCK_DOCUMENTS, self._long_impacts)
-        self._block_maxima = block_maxima.reshape(-1, blocks)
+        blocks = -(-len(self._ids) // BLOCK_DOCUMENTS)
+        self._long_lists = np.zeros((is_long.sum(), blocks * BLOCK_DOCUMENTS))
+        for row, span in enumerate(self._spans(np.flatnonzero(is_long))):
+            self._long_lists[row, self._holders[span]] = self._impacts[span]
+        self._block_maxima = self._long_lists.reshape(-1, blocks, BLOCK_DOCUMENTS).max(axis=2)
         self.postings_read = 0
 
+    def lists_of(self, terms: np.ndarray) -> np.ndarray:
+        """The number of each term's list, or -1 if the shard lacks the term."""
+        return pc.index_in(terms, pa.array(self._terms)).fill_null(-1).to_numpy()
+
     def top(
-        self, terms: np.ndarray, weights: np.ndarray, k: int, floor: float = 0.0
+        self, lists: np.ndarray, weights: np.ndarray, k: int, floor: float = 0.0
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best ``k`` documents that hold a term and reach ``floor``."""
-        lists = np.searchsorted(self._terms, terms).clip(max=len(self._terms) - 1)
-        present = self._terms[lists] == terms
-        lists, weights = lists[present], weights[present] * UNITS_PER_POINT
+        """Ids and scores of the best ``k`` documents that are in a list and reach ``floor``."""
+        lists, weights = lists[lists >= 0].astype(np.intp), weights[lists >= 0] * UNITS_PER_POINT
         bounds = np.ceil(weights * self._maxima[lists])
-        cost_per_posting = np.where(self._rows[lists] < 0, np.inf, bounds / self._spread[lists])
-        order = np.argsort(cost_per_posting)
-        lists, weights, bounds = lists[order], weights[order], bounds[order]
-        long = np.count_nonzero(self._rows[lists] >= 0)
-
-        partial = self._traverse(lists[long:], weights[long:])
-        threshold = max(floor * UNITS_PER_POINT, _kth_largest(partial, k), 1.0)
-        pivot = np.searchsorted(np.cumsum(bounds[:long]), threshold * SKIPPED_SHARE)
-        partial += self._traverse(lists[pivot:long], weights[pivot:long])
-        threshold = max(threshold, _kth_largest(partial, k))
+        bounds[self._rows[lists] < 0] = np.inf
+        order = np.argsort(bounds / self._spread[lists])
+        lists, weights, reach = lists[order], weights[order], np.cumsum(bounds[order])
+
+        partial, unread = np.zeros(self._long_lists.shape[1]), len(lists)
+        threshold = floor * UNITS_PER_POINT
+        if not threshold:
+            unread = np.searchsorted(reach, np.inf)
+            self._traverse(lists[unread:], weights[unread:], partial)
+            threshold = max(_kth_largest(partial, k), 1.0)
+        pivot = np.searchsorted(reach, threshold * SKIPPED_SHARE)
+        self._traverse(lists[pivot:unread], weights[pivot:unread], partial)
 
         rows, weights = self._rows[lists[:pivot]], weights[:pivot, None]
         block_bounds = np.ceil(weights * self._block_maxima[rows]).sum(axis=0)
-        upper = partial + np.repeat(block_bounds, BLOCK_DOCUMENTS)[: len(partial)]
+        upper = (partial.reshape(-1, BLOCK_DOCUMENTS) + block_bounds[:, None]).ravel()
         waiting = np.flatnonzero(upper >= threshold)
         waiting = waiting[np.argsort(-upper[waiting])]
 
-        best, scores, batch = waiting[:0], partial[:0], k
+        best, scores, batch = waiting[:0], partial[:0], 2 * k
         while len(waiting):
             chosen, waiting = waiting[:batch], waiting[batch:]
-            exact = partial[chosen] + np.ceil(weights * self._look_up(rows, chosen)).sum(axis=0)
+            impacts = self._long_lists[rows[:, None], chosen]
+            self.postings_read += impacts.size
+            exact = partial[chosen] + np.ceil(weights * impacts).sum(axis=0)
             best, scores = np.concatenate((best, chosen)), np.concatenate((scores, exact))
             kept = np.lexsort((self._ids[best], -scores))[:k]
-            best, scores, batch = best[kept], scores[kept], 4 * batch
+            best, scores, batch = best[kept], scores[kept], 8 * batch
             threshold = max(threshold, _kth_largest(scores, k))
             waiting = waiting[upper[waiting] >= threshold]
         reached = scores >= threshold
         return self._ids[best[reached]], scores[reached] / UNITS_PER_POINT
 
-    def _traverse(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What these lists add to the score of every document."""
-        if not len(lists):
-            return np.zeros(len(self._ids))
-        spans = list(map(slice, self._starts[lists].tolist(), self._starts[lists + 1].tolist()))
-        holders = np.concatenate([self._holders[span] for span in spans])
-        gains = np.concatenate([self._impacts[span] for span in spans])
-        gains *= np.repeat(weights, self._spread[lists])
-        self.postings_read += len(holders)
-        return np.bincount(holders, np.ceil(gains, out=gains), len(self._ids))
-
-    def _look_up(self, rows: np.ndarray, documents: np.ndarray) -> np.ndarray:
-        """The impact of each of these long lists on each of these documents."""
-        keys = rows[:, None] * self._stride + documents
-        places = np.searchsorted(self._long_keys, keys).clip(max=len(self._long_keys) - 1)
-        self.postings_read += keys.size
-        return np.where(self._long_keys[places] == keys, self._long_impacts[places], 0.0)
+    def _spans(self, lists: np.ndarray) -> list[slice]:
+        return list(map(slice, self._starts[lists].tolist(), self._starts[lists + 1].tolist()))
+
+    def _traverse(self, lists: np.ndarray, weights: np.ndarray, scores: np.ndarray) -> None:
+        """Add what these lists give to the score of each of their documents."""
+        if spans := self._spans(lists):
+            holders = np.concatenate([self._holders[span] for span in spans]).astype(np.intp)
+            gains = np.concatenate([self._impacts[span] for span in spans])
+            gains *= np.repeat(weights, self._spread[lists])
+            np.add.at(scores, holders, np.ceil(gains, out=gains))
+            self.postings_read += len(holders)
 
 
 def _kth_largest(values: np.ndarray, k: int) -> float:

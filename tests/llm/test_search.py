@@ -82,6 +82,6 @@ def test_common_lists_are_skipped():
     sizes = np.array(list(map(len, bags)))
     postings = Postings.invert(np.arange(size), sizes, terms, np.ones(len(terms), np.uint32))
     searcher = Searcher(postings, mean_length=2, k1=1.2, b=0.75)
-    ids, _ = searcher.top(np.array([1, 2, 3]), np.array([0.1, 0.1, 6.0]), k=3)
+    ids, _ = searcher.top(searcher.lists_of(np.array([1, 2, 3])), np.array([0.1, 0.1, 6.0]), k=3)
     assert ids.tolist() == [0, 500, 1000]
     assert searcher.postings_read < len(terms) / 100
