@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.text import quoted
 from lakemart.llm import bpe, settings
-from lakemart.llm.corpus import WORD
+from lakemart.llm.corpus import WORD, text_or_empty
 from lakemart.llm.jaccard import JaccardJoin
 from lakemart.llm.lines import drop_repeated_lines
 from lakemart.llm.mixing import document_sizes
@@ -55,8 +55,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``token_ids`` and ``n_tokens``. A null text has no tokens."""
-    return bpe.encode(docs, tokenizer_file(settings.ENCODING_RANKS)).drop("text")
+    """Replace each row's text by ``token_ids``, ``n_tokens`` and whether they decode to it again.
+
+    A null text is empty and has no tokens.
+    """
+    encoded = bpe.encode(docs, tokenizer_file(settings.ENCODING_RANKS), round_trip=True)
+    is_same = F.col("decoded") == text_or_empty().cast("binary")
+    return encoded.withColumn("decodes_exactly", is_same).drop("text", "decoded")
 
 
 STAGES = [
