@@ -1,8 +1,13 @@
 from collections.abc import Callable, Iterable
 
+import hypothesis
 import pytest
 from pyspark.sql import DataFrame
 
+# Spark keeps the machine busy, so the time that one example takes says nothing.
+hypothesis.settings.register_profile("steady", deadline=None, derandomize=True, database=None)
+hypothesis.settings.load_profile("steady")
+
 
 @pytest.fixture
 def corpus(table) -> Callable[[Iterable], DataFrame]:

@@ -38,6 +38,7 @@ def test_every_stage_takes_effect_and_run_chains_them(spark, small_data):
     decoded = bpe.decode(corpus_pipeline.run(spark, small_data), tokenizer_file(ENCODING_RANKS))
     found = Counter((row.doc_id, row.decoded.decode()) for row in decoded.collect())
     assert found == Counter(row[:2] for row in mixed)
+    assert decoded.where("NOT decodes_exactly").isEmpty()
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

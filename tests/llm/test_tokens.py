@@ -83,7 +83,7 @@ def test_hard_texts_encode_like_the_library_and_decode_again(corpus, name):
         assert row.decoded == (row.text or "").encode()
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=40))
 def test_any_ranks_give_the_merges_of_the_library(tokens, text):
     ranks = BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
