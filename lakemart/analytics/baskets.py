@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.operators.combine import add_up, lookup, spread
-from lakemart.sources.scratch import materialize
+from lakemart.sources.scratch import Steps, materialize
 
 # A basket with more products is large. It is paired in blocks of this size, in different tasks.
 BLOCK_SIZE = 256
@@ -166,11 +166,14 @@ def product_pagerank(items: DataFrame, iterations: int = 20, damping: float = 0.
     scores = products.selectExpr("product", f"{even_share}D AS score")
     paid_in = F.expr("sum(score / strength) AS held")
     drawn = F.expr(f"{(1 - damping) * even_share}D + {damping}D * sum(held * draws) AS score")
+    steps, stored = Steps(), scores
     for done in range(1, iterations + 1):
         held = lookup(links, scores, "product").groupBy("basket").agg(paid_in)
         scores = lookup(links, held, "basket").groupBy("product").agg(drawn)
         if done % ITERATIONS_PER_WRITE == 0:
-            scores = materialize(scores)
+            scores = steps.store(scores)
+            steps.release(stored)
+            stored = scores
 
     named = products.join(baskets.neighbours(), "product_id").join(scores, "product")
     return named.select("product_id", "neighbours", "score")
