@@ -130,7 +130,7 @@ class SubstringDedup:
 
     def _verify(self, batches: Batches) -> Iterator[dict]:
         """The passages that their excerpts confirm; and, with a ``signature``, those in doubt."""
-        for piece in in_pieces(batches):
+        for piece in in_pieces(batches, "excerpt_bytes"):
             words, excerpts = Words.of(piece["text"]), piece["excerpts"].flatten()
             sources = Words.of(excerpts.field("excerpt"))
             holders = owners(offsets_of(piece["excerpts"].value_lengths().to_numpy()))
@@ -283,7 +283,7 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         .selectExpr("suspect_id AS doc_id", f"(doc_id AS source_id, {excerpt}, intervals) AS one")
         .repartition("doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_list("one").alias("excerpts"))
+        .agg(F.expr("collect_list(one) excerpts"), F.expr("sum(length(one.excerpt)) excerpt_bytes"))
     )
     return attach(gathered, texts, keys=candidates)
 

@@ -9,7 +9,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from lakemart.llm.workers import ship_library
+from lakemart.llm.workers import prepare_workers
 from lakemart.sources.location import Location
 
 # The split pattern of byte-level vocabularies: contractions, letters, digits, symbols, blanks.
@@ -76,7 +76,7 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast[bytes]:
     content = file.first_bytes(MAX_VOCABULARY_BYTES + 1)
     if len(content) > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large for a vocabulary")
-    ship_library(spark.sparkContext)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(content)
 
 

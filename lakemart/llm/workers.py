@@ -19,6 +19,9 @@ from lakemart.sources.scratch import scratch_folder
 # Texts are worked on in pieces of about this size, which keeps a task's arrays in the CPU's cache.
 PIECE_BYTES = 1024 * 1024
 
+# Both the JVM, outside its heap, and the worker hold a few copies of each Arrow batch.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * PIECE_BYTES
+
 type Batches = Iterator[pa.RecordBatch]
 
 
@@ -26,7 +29,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterator[dict]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields the columns of ``schema`` as dictionaries."""
-    ship_library(rows.sparkSession.sparkContext)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
@@ -37,18 +40,22 @@ def map_batches(
     return rows.mapInArrow(run, fields)
 
 
-def in_pieces(batches: Batches, column: str = "text") -> Batches:
-    """The same rows in slices of about ``PIECE_BYTES`` of a non-null column. No row is cut."""
+def in_pieces(batches: Batches, extra_bytes: str | None = None) -> Batches:
+    """The same rows in slices of about ``PIECE_BYTES`` of ``text``. No row is cut.
+
+    ``extra_bytes`` names a column with the size of what else each row brings along.
+    """
     for batch in batches:
-        for start, stop in piece_bounds(batch[column]):
+        extra = batch[extra_bytes].to_numpy() if extra_bytes else 0
+        for start, stop in piece_bounds(batch["text"], extra):
             yield batch.slice(start, stop - start)
 
 
-def piece_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
-    """The row ranges that :func:`in_pieces` makes of an array of strings or bytes."""
-    filled = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64) // PIECE_BYTES
+def piece_bounds(texts: pa.Array, extra: np.ndarray | int = 0) -> Iterator[tuple[int, int]]:
+    """The row ranges that :func:`in_pieces` makes of non-null texts."""
+    filled = np.cumsum(pc.binary_length(texts).to_numpy() + extra, dtype=np.int64) // PIECE_BYTES
     starts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
-    return zip(starts, [*starts[1:], len(values)])
+    return zip(starts, [*starts[1:], len(texts)])
 
 
 def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -72,8 +79,15 @@ def unpack(packed: pa.Array, dtype: np.dtype | type = np.uint8) -> tuple[np.ndar
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, and keep Arrow batches small if their size is unset."""
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 @cache
-def ship_library(context: SparkContext) -> None:
+def _ship_library(context: SparkContext) -> None:
     """Let the executors import the library even where it is installed only on the submitter."""
     package = Path(__file__).parents[1]
     if not package.is_dir():
