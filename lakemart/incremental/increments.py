@@ -65,6 +65,8 @@ class Increment:
 
     def _rows(self, source: Source, load_ids: set[str]) -> DataFrame:
         receipts = self.lake.bronze(source).receipts(load_ids).values()
+        if not all("files" in receipt for receipt in receipts):
+            raise ValueError(f"A {source.name} receipt names no files; import the history anew")
         files = [file for receipt in receipts for file in receipt["files"]]
         if not files:
             return no_rows(self.lake.spark, source)

@@ -206,8 +206,12 @@ def _scan_files(spark: SparkSession, files: Sequence[CsvFile], columns: Sequence
     locations = [Location(spark, file.path) for file in files]
     with default_settings(spark, parallelism_defaults(spark)):
         records = read_record_texts(locations, files[0].header, files[0].line_end)
-    parsed = F.from_csv("text", _text_schema(columns), _dialect(columns))
-    return records.withColumn("text", parsed).select(POSITION, "text.*", "_uri")
+    # from_csv takes U+FFFF for the end of a record, so that character passes through it escaped.
+    escaped = F.expr(r"replace(replace(text, '\ufffe', '\ufffeE'), '\uffff', '\ufffeF')")
+    restored = r"replace(replace(text.{0}, '\ufffeF', '\uffff'), '\ufffeE', '\ufffe') AS {0}"
+    parsed = F.from_csv(escaped, _text_schema(columns), _dialect(columns))
+    values = map(restored.format, map(quoted, columns))
+    return records.withColumn("text", parsed).selectExpr(POSITION, *values, "_uri")
 
 
 def _scan_parts(spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[str]) -> DataFrame:

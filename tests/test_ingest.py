@@ -17,6 +17,7 @@ from lakemart.sources import deliveries
 from lakemart.sources.deliveries import CsvFile, find_files
 from lakemart.sources.location import Location
 from lakemart.sources.records import RECORDS_SCHEMA, parse_records, unpack_records
+from tests.comparison import executed_plan
 from tests.shop import FIRST_RUN, SECOND_RUN, stored_files, write_shop
 
 
@@ -165,6 +166,7 @@ def test_a_large_file_is_shared_among_tasks_however_it_is_quoted(
 def test_awkward_files_give_the_same_rows_at_every_size(spark, deliver, settings, line_end):
     chance = random.Random(line_end)
     literal = ["a", "b", " ", "\t", '12" box', 'a""b', "#", "\\", '"a"b', '"a,b"c"d', ' "x']
+    literal += ["\x00", "a\uffffb", "\ufffeF\ufffe\uffff", "a\rb"]
     plain = dict(zip(literal, literal)) | {"": None, "NA": None, '"a,b"': "a,b", '"""hi"""': '"hi"'}
     broken = plain | {'"one\ntwo"': "one\ntwo", '"\r\n \r\n"': "\r\n \r\n", '"\n""\n,"': '\n"\n,'}
     files, expected = [], []
@@ -184,10 +186,18 @@ def test_awkward_files_give_the_same_rows_at_every_size(spark, deliver, settings
         assert rows.select(*"abc").collect() == [*expected, tuple("abc")]
 
 
-def test_a_long_header_keeps_all_its_columns(deliver):
+def test_plain_files_are_parsed_once_and_not_shuffled(spark, deliver):
+    rows = deliveries.read_files(spark, MARKETING, [deliver('a,b,c\n1,12" box,"x,y"\n')])
+    plan = executed_plan(rows).partition("Initial Plan")[0]
+    assert plan.count("from_csv") == 1 and "Exchange hashpartitioning" not in plan
+    assert "rangepartitioning" not in plan and "FileScan text" in plan
+
+
+def test_a_long_header_keeps_all_its_columns(spark, deliver):
     names = tuple(f"é {number} {'x' * 100}" for number in range(3000))
-    file = deliver(",".join(names) + '\r\n"1"\r\n')
-    assert (file.header, file.line_end) == (names, "\r\n")
+    rows = deliveries.read_files(spark, MARKETING, [deliver(f"{','.join(names)}\r\n" * 2)])
+    assert tuple(rows.columns[1:-4]) == names
+    assert rows.select(names[-1]).collect() == [(names[-1],)]
 
 
 def test_twenty_large_files_take_no_more_jobs_than_two(spark, deliver, settings):

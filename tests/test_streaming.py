@@ -1,5 +1,6 @@
 """Streams end with the batch result when loads come out of order and batches are replayed."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -103,8 +104,7 @@ def test_a_payment_batch_neither_retypes_nor_shuffles_all_orders(spark, lake, sm
     before = stored_files(lake.root)
     plan = executed_plan(revenue.dated_payments(lake, batch))
     assert stored_files(lake.root) == before and "RLIKE" not in plan
-    scan = plan.rindex("FileScan parquet [order_id")
-    assert "order_purchase_timestamp" in plan[scan:].partition("]")[0]
+    scan = re.search(r"FileScan parquet \[order_id#\d+,order_purchase_timestamp", plan).start()
     assert "LeftSemi" in plan[plan.rindex("Exchange", 0, scan) : scan]
 
     silver.write_snapshot(lake, ORDERS, tables.raw(ORDERS).limit(0))
