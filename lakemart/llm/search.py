@@ -65,7 +65,7 @@ class SearchIndex:
                     for name, kind in SHARD_FIELDS.items()
                 }
 
-        shards = materialize(map_batches(texts_by_id(docs), index, SHARD_SCHEMA))
+        shards = materialize(map_batches(_readable_texts(docs), index, SHARD_SCHEMA))
         held = shards.select(F.inline(F.arrays_zip("terms", "spread")).alias("term", "spread"))
         return cls(shards, materialize(held.groupBy("term").agg(F.expr("sum(spread) AS holders"))))
 
@@ -117,7 +117,7 @@ class SearchIndex:
             for ids, sizes, terms, repeats in _term_counts(batches):
                 yield {"query_id": np.repeat(ids, sizes), "term": terms, "repeats": repeats}
 
-        texts = texts_by_id(queries.selectExpr("query_id AS doc_id", "text"))
+        texts = _readable_texts(queries.selectExpr("query_id AS doc_id", "text"))
         schema = "query_id long, term long, repeats long"
         asked = steps.store(map_batches(texts, count_terms, schema))
         weight = f"repeats * ln(1 + ({documents} - holders + 0.5D) / (holders + 0.5D)) AS weight"
@@ -128,6 +128,10 @@ class SearchIndex:
         )
 
 
+def _readable_texts(docs: DataFrame) -> DataFrame:
+    return texts_by_id(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def _term_counts(batches: Batches) -> Iterator[tuple[np.ndarray, ...]]:
     """For some documents at a time: ids, numbers of distinct terms, those terms, their counts."""
     for piece in in_pieces(batches):

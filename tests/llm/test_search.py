@@ -75,6 +75,13 @@ def test_odd_rows_and_empty_tables(table):
     assert SearchIndex.build(table(schema, [])).search(asked).collect() == []
 
 
+def test_bytes_that_are_not_utf8_hide_no_term(spark):
+    # A text corrupted on purpose for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, 'Found ' || string(X'FFC3') AS text")
+    asked = spark.sql("SELECT 7L AS query_id, 'found' AS text")
+    assert SearchIndex.build(docs).search(asked).first().doc_id == 1
+
+
 def test_common_lists_are_skipped():
     size = 20_000
     bags = [[1, 2, 3] if number % 500 == 0 else [1, 2] for number in range(size)]
