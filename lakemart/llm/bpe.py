@@ -11,7 +11,6 @@ the time is linear.
 import base64
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 from math import inf
 
 import ahocorasick
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from lakemart.llm.corpus import text_or_empty, unused_name
 from lakemart.llm.pieces import SPLIT_PATTERN, Memo, Splitter, share_vocabulary
 from lakemart.llm.words import offsets_of
-from lakemart.llm.workers import list_array, packed_array, piece_bounds, unpack
+from lakemart.llm.workers import kept_between_tasks, list_array, packed_array, piece_bounds, unpack
 
 PACKED_ID = np.dtype("<u4")
 
@@ -52,7 +51,7 @@ def encode(
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in kinds.items()))
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(vocabulary.value, pattern)
+        codec = kept_between_tasks(_codec, vocabulary.value, pattern)
         for texts in batches:
             for start, stop in piece_bounds(texts):
                 packed_ids = codec.encode(texts[start:stop])
@@ -79,7 +78,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decoded(sequences: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary.value, SPLIT_PATTERN)
+        codec = kept_between_tasks(_codec, vocabulary.value, SPLIT_PATTERN)
         if not pa.types.is_list(sequences.type):
             return codec.decode(*unpack(sequences.fill_null(b""), PACKED_ID))
         lengths = sequences.value_lengths().fill_null(0).to_numpy()
@@ -189,6 +188,5 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, _, rank in lines}
 
 
-@lru_cache(maxsize=1)
 def _codec(rank_file: bytes, pattern: str) -> Codec:
     return Codec(read_ranks(rank_file), pattern)

@@ -6,7 +6,6 @@ is merged, until no pair has a rank. The count is the number of bytes less the n
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakemart.llm.corpus import text_or_empty
 from lakemart.llm.pieces import Memo, Splitter, share_vocabulary
+from lakemart.llm.workers import kept_between_tasks
 
 # A tokenizer.json spells these bytes as themselves, and the others as U+0100 onwards.
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -37,7 +37,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = _counter(vocabulary.value)
+        counter = kept_between_tasks(_counter, vocabulary.value)
         for texts in batches:
             yield pa.array(counter.counts(texts), pa.int64())
 
@@ -103,7 +103,6 @@ class TokenCounter:
         return size - merges
 
 
-@lru_cache(maxsize=1)
 def _counter(tokenizer_json: bytes) -> TokenCounter:
     return TokenCounter(json.loads(tokenizer_json))
 

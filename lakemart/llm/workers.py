@@ -1,10 +1,12 @@
 """Running this package's Python code in Spark's tasks."""
 
+import gc
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 from functools import cache
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,17 @@ BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * P
 
 type Batches = Iterator[pa.RecordBatch]
 
+_kept: dict[tuple, Any] = {}
+
+
+def kept_between_tasks[T](build: Callable[..., T], *arguments: Hashable) -> T:
+    """``build(*arguments)``, made once per worker and dropped when the worker gets other work."""
+    key = (build, *arguments)
+    if key not in _kept:
+        _drop_kept()
+        _kept[key] = build(*arguments)
+    return _kept[key]
+
 
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterator[dict]], schema: str
@@ -34,6 +47,7 @@ def map_batches(
     arrow_fields = to_arrow_schema(fields)
 
     def run(batches: Batches) -> Batches:
+        _drop_kept()
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_fields)
 
@@ -86,6 +100,12 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def _drop_kept() -> None:
+    if _kept:
+        _kept.clear()
+        gc.collect()
+
+
 @cache
 def _ship_library(context: SparkContext) -> None:
     """Let the executors import the library even where it is installed only on the submitter."""
