@@ -115,7 +115,7 @@ class JaccardJoin:
     def _clans(
         self, sets: ShingleSets, probes: DataFrame, placed: DataFrame, steps: Steps
     ) -> DataFrame | None:
-        """If there is a crowd, the ``clan`` of each set that links reach more than a group from.
+        """If there is a crowd, its sets' ``clan``: more than a group's worth, known to be linked.
 
         Every group that shares a probe with a crowd visits just that crowd's first group, which
         links most near copies. The join then skips the pairs within a clan, which could not change

@@ -159,7 +159,7 @@ class CoTraining:
         n_good = round(self.exchange_size * share_good)
         quotas = {True: n_good, False: self.exchange_size - n_good}
 
-        def judge(batches: Batches) -> Iterator[dict]:
+        def propose(batches: Batches) -> Iterator[dict]:
             for batch in batches:
                 ids = batch["doc_id"].to_numpy()
                 for teacher, margins in zip(VIEWS, _margins(models, batch).T):
@@ -169,7 +169,7 @@ class CoTraining:
                     yield {"pupil": pupils, "doc_id": ids[sure], "margin": margins[sure]}
 
         schema = "pupil string, doc_id long, margin double"
-        sure = steps.store(map_batches(views.where("good IS NULL"), judge, schema))
+        sure = steps.store(map_batches(views.where("good IS NULL"), propose, schema))
         best = (
             sure.where((F.col("pupil") == pupil) & ((F.col("margin") > 0) == good))
             .orderBy(F.abs("margin").desc(), "doc_id")
