@@ -10,11 +10,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lakemart.catalog import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PRODUCTS, SELLERS
+from lakemart.analytics.sales import state_revenue_by_day
+from lakemart.catalog import CUSTOMERS, GEOLOCATION, ITEMS, MARKETING, ORDERS, PRODUCTS, SELLERS
 from lakemart.definitions import definition, expand
 from lakemart.models import attribution, comments, delivery, forecast, queries, recommendations
 from lakemart.models.queries import CUTOFF
-from lakemart.sources.tables import keyed_tables
+from lakemart.operators.conform import keyed
+from lakemart.sources.tables import BronzeTables, keyed_tables
 from tests.comparison import assert_same_rows, sql_rows
 
 
@@ -268,6 +270,21 @@ def test_attribution_recovers_planted_returns(table, returns):
     assert all(0 <= row.attributed_revenue <= row.day_revenue for row in found)
 
 
+def test_attribution_tells_trial_channels_from_those_without_effect(spark, large_data):
+    tables = BronzeTables(spark, large_data)
+
+    def with_trials(source):
+        trials = spark.read.parquet(f"{large_data}/promo_{source.name}.parquet")
+        return keyed(tables.history(source).unionByName(trials), source)
+
+    revenue = state_revenue_by_day(with_trials(ITEMS), with_trials(ORDERS), tables.keyed(CUSTOMERS))
+    spend = attribution.campaign_spend(with_trials(MARKETING))
+    found = attribution.attribute_revenue(spend, revenue)
+    effective = found.where("return_per_spend > 4 * return_std_error").select("channel").distinct()
+    assert effective.count() >= 10
+    assert effective.join(attribution.campaign_spend(tables.raw(MARKETING)), "channel").isEmpty()
+
+
 @pytest.mark.parametrize("data", ["odd_data", "no_data"])
 @pytest.mark.parametrize(
     "job",
