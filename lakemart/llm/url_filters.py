@@ -65,7 +65,11 @@ def filter_urls(
 
 
 def _with_best_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """``url``, ``address``, and the winning ``rule`` with whether it ``allows``."""
+    """``url``, ``address``, and the winning ``rule`` with whether it ``allows``.
+
+    A URL never meets all rules of its host, which may be millions. Its path is cut at each length
+    that those rules have, and only these prefixes are looked up.
+    """
     rules = rules.dropna(subset=["action", "host", "path"]).where("host <> ''")
     limits = rules.selectExpr(
         "coalesce(max(size(split(host, '[.]'))), 1) AS labels",
@@ -73,19 +77,21 @@ def _with_best_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     ).first()
     if limits.unknown:
         raise ValueError("A rule's action must be allow or block")
-    by_domain = rules.select(
-        ascii_lower(F.col("host")).alias("rule_host"),
-        F.col("path").alias("rule_path"),
-        F.expr("action = 'allow' AS allows"),
-    )
+    by_prefix = rules.groupBy(
+        ascii_lower(F.col("host")).alias("domain"), F.col("path").alias("prefix")
+    ).agg(F.expr("any(action = 'allow') AS allows"))
+    lengths = by_prefix.groupBy("domain").agg(F.expr("collect_set(length(prefix)) AS lengths"))
+
     url = F.col("url")
     parts = urls.select(url, links.host(url).alias("host"), links.path(url).alias("path"))
-    domains = f"transform(sequence(1, {limits.labels}), n -> substring_index(host, '.', -n))"
-    fitting = parts.selectExpr("url", "path", f"explode({domains}) AS domain").join(
-        by_domain, F.expr("domain = rule_host AND startswith(path, rule_path)"), "left"
-    )
+    depths = f"sequence(1, least(size(split(host, '[.]')), {limits.labels}))"
+    domains = f"explode(transform({depths}, n -> substring_index(host, '.', -n))) AS domain"
+    cuts = "transform(filter(lengths, n -> n <= length(path)), n -> left(path, n))"
+    prefixes = lookup(parts.selectExpr("url", "path", domains), lengths, "domain", "left")
+    prefixes = prefixes.selectExpr("url", "domain", f"explode_outer({cuts}) AS prefix")
     return (
-        fitting.selectExpr("url", "allows", "rule_host || rule_path AS rule")
+        lookup(prefixes, by_prefix, ["domain", "prefix"], "left")
+        .selectExpr("url", "allows", "if(allows IS NULL, NULL, domain || prefix) AS rule")
         .groupBy("url")
         .agg(F.expr("max(struct(length(rule), allows, rule)) AS best"))
         .select(url, links.address(url).alias("address"), "best.rule", "best.allows")

@@ -1,4 +1,5 @@
 # All hosts and pages here are made up for the tests.
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -14,15 +15,15 @@ PAGES = "url string, html string"
 REDIRECTS = "url string, target string"
 
 
-def by_rules(url):
+def by_rules(url, rules=URL_RULES):
     parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
     host, path = (parts[1].encode().lower().decode(), parts[2]) if parts else ("", "")
     fitting = [
-        (len(site + prefix), site + prefix, action)
-        for action, site, prefix in URL_RULES
+        (len(site + prefix), action == "allow", site + prefix, action)
+        for action, site, prefix in rules
         if f".{host}".endswith(f".{site}") and path.startswith(prefix)
     ]
-    return host, path, *max(fitting, default=(0, None, "allow"))[1:]
+    return host, path, *max(fitting, default=(0, True, None, "allow"))[2:]
 
 
 def test_pages_of_the_corpus(spark, medium_data):
@@ -44,6 +45,21 @@ def test_odd_urls_clashing_columns_and_empty_tables(spark, table):
     assert filter_urls(pages, rule_table(spark, [])).where("verdict = 'block'").isEmpty()
 
 
+def test_many_nested_and_conflicting_rules_of_one_host(spark, table):
+    rng = random.Random(0)
+    hosts = ["test", "hot.test", "a.hot.test", "b.a.hot.test", "other.example"]
+
+    def path(shortest):
+        return "/" + "".join(rng.choices("aé/", k=rng.randrange(shortest, 9)))
+
+    rules = [(rng.choice(["allow", "block"]), rng.choice(hosts[:3]), path(3)) for _ in range(800)]
+    rules.append(("block", "b.a.hot.test", ""))
+    urls = [f"http://{rng.choice(hosts)}{path(0)}?page={at}" for at in range(2000)]
+    found = filter_urls(table("url string", list(zip(urls))), rule_table(spark, rules))
+    expected = [(url, *by_rules(url, rules)) for url in urls]
+    assert_same_rows(found.drop("blocked_by").collect(), expected)
+
+
 def test_blocks_reach_aliases_but_not_allowed_urls(spark, table):
     def canonical(target):
         return f'<head><LINK href="{target}" rel="canonical"></head>'
