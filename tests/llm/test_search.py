@@ -10,7 +10,9 @@ import pytest
 from lakemart.definitions import definition
 from lakemart.llm import queries, search
 from lakemart.llm.search import SearchIndex
-from lakemart.llm.wand import Postings, Searcher
+from lakemart.llm.wand import UNITS_PER_POINT, Postings, Searcher
+from lakemart.llm.words import offsets_of
+from tests.llm.cursor_wand import Cursor, top_by_cursors
 from tests.llm.texts import ODD_TEXTS, assert_matches_corpus_sql
 
 
@@ -92,3 +94,31 @@ def test_common_lists_are_skipped():
     ids, _ = searcher.top(searcher.lists_of(np.array([1, 2, 3])), np.array([0.1, 0.1, 6.0]), k=3)
     assert ids.tolist() == [0, 500, 1000]
     assert searcher.postings_read < len(terms) / 100
+
+
+def cursors_of(postings, lists, weights, mean_length):
+    starts = offsets_of(postings.spread)
+    for number, weight in zip(lists[lists >= 0], weights[lists >= 0]):
+        span = slice(starts[number], starts[number + 1])
+        holders, repeats = postings.holders[span], postings.repeats[span]
+        damping = 1.2 * (0.25 + 0.75 * postings.lengths[holders] / mean_length)
+        gains = np.ceil(repeats * 2.2 / (repeats + damping) * (weight * UNITS_PER_POINT))
+        yield Cursor(dict(zip(holders.tolist(), gains.tolist())))
+
+
+@pytest.mark.parametrize("k", [1, 10, 5000])
+def test_array_steps_find_what_the_cursor_loop_finds(k):
+    rng = np.random.default_rng(k)
+    bags = [np.unique(rng.zipf(1.3, rng.integers(1, 90)), return_counts=True) for _ in range(900)]
+    bags += bags[:1] * 300
+    terms, repeats = map(np.concatenate, zip(*bags))
+    sizes = np.array([len(own) for own, _ in bags])
+    postings = Postings.invert(rng.permutation(len(bags)), sizes, terms, repeats)
+    searcher = Searcher(postings, mean_length=45, k1=1.2, b=0.75)
+    for asked, counts in bags[:30]:
+        lists = searcher.lists_of(asked)
+        weights = counts * np.log1p(len(bags) / postings.spread[lists])
+        ids, scores = searcher.top(lists, weights, k)
+        cursors = list(cursors_of(postings, lists, weights, mean_length=45))
+        expected = top_by_cursors(cursors, postings.doc_ids.tolist(), k)
+        assert list(zip(ids, scores * UNITS_PER_POINT)) == expected
