@@ -15,7 +15,7 @@ from lakemart.catalog import ORDERS, SOURCES, SOURCES_BY_NAME, Source
 from lakemart.functions.casts import DATE_LAYOUTS
 from lakemart.incremental import addresses, orders, revenue
 from lakemart.operators.time_layouts import time_columns
-from lakemart.plans import bronze, gold, runs, silver, star
+from lakemart.plans import bronze, gold, repairs, runs, silver, star
 from lakemart.quality.deliveries import quarantine_records
 from lakemart.quality.duplicates import deduplicate_all
 from lakemart.quality.loads import row_count_audit
@@ -26,8 +26,10 @@ from lakemart.reports import all_reports, reports_of
 from lakemart.session import build_session
 from lakemart.sources.deliveries import CsvFile, find_files
 from lakemart.sources.lake import Lake
+from lakemart.sources.literals import literal_table
 from lakemart.sources.location import Location
 from lakemart.sources.records import read_records, records_of, unpack_records
+from lakemart.sources.retractions import LOAD_SCHEMA
 from lakemart.sources.tables import BronzeTables
 from lakemart.streaming.flows import catch_up, keep_running
 from lakemart.streaming.ingest import ingest_flows
@@ -137,6 +139,16 @@ def publish_star(lake: Lake, options: Options) -> dict:
     return star.publish_star(lake, _tables(lake))
 
 
+def retract(lake: Lake, options: Options) -> dict:
+    """Take replayed or named loads out of Bronze, and restate Silver and Gold without them."""
+    named = [(source, _wall_clock_time(time), file) for source, time, file in options.load]
+    if unknown := {source for source, _, _ in named} - SOURCES_BY_NAME.keys():
+        raise ValueError(f"Unknown source: {', '.join(sorted(unknown))}")
+    schema = f"source_name string, {LOAD_SCHEMA}"
+    loads = literal_table(lake.spark, named, schema) if named else None
+    return repairs.retract_loads(lake, loads, options.csv_twins, dict(options.time_layout))
+
+
 def preview(lake: Lake, options: Options) -> DataFrame:
     """Show the rows of a Bronze table that arrived first."""
     return bronze.preview(lake.read_bronze(SOURCES_BY_NAME[options.table]))
@@ -254,6 +266,14 @@ def build_parser() -> argparse.ArgumentParser:
     add(consolidate, _source_option)
     add(publish, _twin_option, _layout_option)
     add(publish_star)
+    add(retract, _twin_option, _layout_option).add_argument(
+        "--load",
+        action="append",
+        nargs=3,
+        default=[],
+        metavar=("SOURCE", "TIME", "FILE"),
+        help="a load by its ingestion time and file name (default: all that repeat an earlier one)",
+    )
     add(preview, _rows_option).add_argument("table", choices=SOURCES_BY_NAME)
     add(series, _rows_option)
     add(sizes, _rows_option)

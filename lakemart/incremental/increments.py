@@ -2,12 +2,13 @@
 
 A table's progress is the set of committed loads that it holds, per source. Their ingestion times
 play no part, so a load is merged whenever it is committed, however it is stamped. New loads are
-found from their receipts, and only their own files are read.
+found from their receipts, and only their own files are read. After a retraction from one of its
+sources, a table is built anew.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame
 
@@ -29,19 +30,29 @@ class Increment:
     stored: Version
     merged: Loads
     new: Loads
+    retractions: list[str]
 
     @classmethod
     def of(cls, lake: Lake, table: VersionedTable, sources: Sequence[Source]) -> Self:
         stored = table.latest()
-        recorded = stored.progress.get("loads", {})
+        retractions = sorted(
+            name for source in sources for name in lake.bronze(source).retractions.load_ids()
+        )
+        still_count = stored.progress.get("retractions", []) == retractions
+        recorded = stored.progress.get("loads", {}) if still_count else {}
         merged = {source.name: set(recorded.get(source.name, ())) for source in sources}
         new = {each.name: lake.bronze(each).load_ids() - merged[each.name] for each in sources}
-        return cls(lake, table, stored, merged, new)
+        return cls(lake, table, stored, merged, new, retractions)
+
+    @property
+    def follows_retraction(self) -> bool:
+        """Whether the stored version may hold rows that have since been taken out of Bronze."""
+        return self.stored.progress.get("retractions", []) != self.retractions
 
     @property
     def is_first(self) -> bool:
-        """Whether the table is built anew, because nothing says which loads it holds."""
-        return "loads" not in self.stored.progress
+        """Whether the table is built anew: its loads are unknown, or may no longer all count."""
+        return "loads" not in self.stored.progress or self.follows_retraction
 
     @property
     def is_due(self) -> bool:
@@ -54,9 +65,10 @@ class Increment:
         return self._rows(source, self.merged[source.name])
 
     @property
-    def progress(self) -> dict[str, dict[str, list[str]]]:
+    def progress(self) -> dict[str, Any]:
         """What to record with the table once this increment is merged."""
-        return {"loads": {name: sorted(ids | self.new[name]) for name, ids in self.merged.items()}}
+        loads = {name: sorted(ids | self.new[name]) for name, ids in self.merged.items()}
+        return {"loads": loads, "retractions": self.retractions}
 
     def commit(self, changes: DataFrame, **progress: str) -> Version:
         """Store the changed rows together with the loads that they account for."""

@@ -64,24 +64,26 @@ def refresh_current_orders(lake: Lake) -> Version:
     increment = Increment.of(lake, current_orders(lake), [ORDERS])
     if not increment.is_due:
         return increment.stored
-    return upsert_orders(lake, increment.new_rows(ORDERS), **increment.progress)
+    raw = increment.new_rows(ORDERS)
+    return upsert_orders(lake, raw, anew=increment.follows_retraction, **increment.progress)
 
 
-def upsert_orders(lake: Lake, raw: DataFrame, **progress: Any) -> Version:
+def upsert_orders(lake: Lake, raw: DataFrame, anew: bool = False, **progress: Any) -> Version:
     """Insert new orders and replace known ones with their latest arrival, nulls included.
 
     Stored rows compete with incoming ones by arrival order, so rows may be applied in any order
     and any number of times: an older version never replaces a newer one. Only orders that change
-    are written. Rows without an id go to the quarantine.
+    are written. Rows without an id go to the quarantine. With ``anew``, both tables start afresh.
     """
-    orders_without_id(lake).upsert(raw.where("order_id IS NULL"))
+    write = VersionedTable.replace if anew else VersionedTable.upsert
+    write(orders_without_id(lake), raw.where("order_id IS NULL"))
 
     table = current_orders(lake)
     merged = table.latest()
     incoming = typed(raw.where("order_id IS NOT NULL"), ORDERS)
     sighting = dict(zip(_FIRST_SIGHTING, map(F.expr, [*ARRIVAL, "order_status"]), strict=True))
     versions = _as_versions(incoming.withColumns(sighting), stored=False)
-    if merged.number:
+    if merged.number and not anew:
         known = table.read(merged, keys=incoming.select("order_id").distinct())
         versions = versions.unionByName(_as_versions(known, stored=True))
 
@@ -94,7 +96,7 @@ def upsert_orders(lake: Lake, raw: DataFrame, **progress: Any) -> Version:
         )
         .where("before IS DISTINCT FROM struct(latest, earliest)")
     )
-    return table.upsert(changed.selectExpr("order_id", "latest.*", "earliest.*"), **progress)
+    return write(table, changed.selectExpr("order_id", "latest.*", "earliest.*"), **progress)
 
 
 def _as_versions(orders: DataFrame, stored: bool) -> DataFrame:

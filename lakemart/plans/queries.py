@@ -16,12 +16,13 @@ from lakemart.operators.combine import stack
 from lakemart.operators.conform import select_or_null, source_columns, typed
 from lakemart.operators.inference import with_inferred_types
 from lakemart.operators.ordered import SlicedRows
-from lakemart.plans import bronze, gold, runs, silver, star
+from lakemart.plans import bronze, gold, repairs, runs, silver, star
 from lakemart.session import run_concurrently
 from lakemart.sources.deliveries import CsvFile
 from lakemart.sources.lake import Lake
 from lakemart.sources.literals import literal_table
 from lakemart.sources.records import FILE_KEY, records_of, unpack_records
+from lakemart.sources.scratch import materialize
 from lakemart.sources.tables import BronzeTables
 
 
@@ -190,6 +191,29 @@ def lake_resume_after_stop(spark: SparkSession, data_dir: str, stop_after: int =
     return runs.table_sizes(reopened)
 
 
+def lake_retract_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retract the files that were loaded twice, and size and total each table before and after."""
+    lake = Lake.temporary(spark)
+    bronze.import_history(lake, BronzeTables(spark, data_dir))
+    silver.rebuild_all(lake)
+    gold.publish(lake)
+    before = materialize(_sizes_and_totals(lake, "before"))
+    repairs.retract_loads(lake)
+    return before.join(_sizes_and_totals(lake, "after"), ["layer", "table_name"]).select(
+        "layer", "table_name", "rows_before", "rows_after", "total_before", "total_after"
+    )
+
+
+def _sizes_and_totals(lake: Lake, moment: str) -> DataFrame:
+    def control_total(name: str) -> DataFrame:
+        total = f"coalesce(sum(double({MARTS_BY_NAME[name].control_column})), 0) AS total_{moment}"
+        return lake.gold(name).read().selectExpr("'gold' AS layer", f"'{name}' table_name", total)
+
+    totals = stack(run_concurrently(lake.spark, control_total, MARTS_BY_NAME))
+    sizes = runs.table_sizes(lake).withColumnRenamed("row_count", f"rows_{moment}")
+    return sizes.join(totals, ["layer", "table_name"], "left")
+
+
 def _waiting_files(lake: Lake, data_dir: str, sources: Sequence[Source] = SOURCES) -> list[CsvFile]:
     records = BronzeTables(lake.spark, data_dir).csv_records()
     return unpack_records(records_of(records, sources), lake.landing)

@@ -15,6 +15,7 @@ from lakemart.sources.deliveries import CsvFile, delivery_id
 from lakemart.sources.lake import Lake
 from lakemart.sources.literals import literal_table
 from lakemart.sources.location import Location
+from lakemart.sources.retractions import LOAD_SCHEMA
 
 STAGES = ("bronze", "silver", "gold")
 
@@ -93,9 +94,9 @@ def table_sizes(lake: Lake) -> DataFrame:
         **{("gold", mart.name): lake.gold(mart.name) for mart in current},
     }
     present = {place: table for place, table in tables.items() if table.folder.exists()}
-    # Counting reads no column, so any schema will do and none has to be inferred.
+    # Counting needs no column but those that tell retracted loads, so no schema is inferred.
     rows = [
-        table.read("unused int").selectExpr(
+        table.read(LOAD_SCHEMA).selectExpr(
             f"'{layer}' AS layer", f"'{name}' AS table_name", "1 AS row"
         )
         for (layer, name), table in present.items()

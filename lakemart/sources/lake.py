@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.catalog import LINEAGE, Source
 from lakemart.functions.text import quoted
-from lakemart.sources.appends import AppendOnlyTable
 from lakemart.sources.location import Location
+from lakemart.sources.retractions import RetractableTable
 from lakemart.sources.scratch import scratch_folder
 from lakemart.sources.snapshots import CsvTwin, Snapshot
 from lakemart.sources.versions import VersionedTable
@@ -34,8 +34,8 @@ class Lake:
     def spark(self) -> SparkSession:
         return self.root.spark
 
-    def bronze(self, source: Source) -> AppendOnlyTable:
-        return AppendOnlyTable(self.root / "raw" / source.folder, "ingestion_date")
+    def bronze(self, source: Source) -> RetractableTable:
+        return RetractableTable(self.root / "raw" / source.folder, "ingestion_date")
 
     def read_bronze(self, source: Source, files: Collection[str] = ()) -> DataFrame:
         """A source's history, or some of its files, with all their columns and lineage last."""

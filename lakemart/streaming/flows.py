@@ -60,8 +60,9 @@ def read_stream(folder: Location, schema: str) -> DataFrame:
 
 
 def bronze_stream(lake: Lake, source: Source) -> DataFrame:
-    """A source's Bronze rows, from the start of its history on."""
-    return read_stream(lake.bronze(source).folder, source.bronze_schema)
+    """A source's Bronze rows, from the start of its history on, less the loads retracted by now."""
+    table = lake.bronze(source)
+    return table.without_retracted(read_stream(table.folder, source.bronze_schema))
 
 
 def catch_up(lake: Lake, flows: Sequence[Flow]) -> None:
