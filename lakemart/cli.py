@@ -33,7 +33,12 @@ from lakemart.sources.retractions import LOAD_SCHEMA
 from lakemart.sources.tables import BronzeTables
 from lakemart.streaming.flows import catch_up, keep_running
 from lakemart.streaming.ingest import ingest_flows
-from lakemart.streaming.orders import order_count_flows, order_counts, overdue_alerts, overdue_flows
+from lakemart.streaming.orders import (
+    live_overdue_orders,
+    order_count_flows,
+    order_counts,
+    overdue_flows,
+)
 from lakemart.streaming.revenue import (
     live_payment_mix,
     live_revenue,
@@ -67,7 +72,7 @@ MAINTAINED_TABLES = {
     "address_history": lambda lake: addresses.address_history(lake).read(),
     "refreshed_revenue": lambda lake: revenue.refreshed_revenue(lake).read(),
     "live_order_counts": lambda lake: order_counts(lake).read(),
-    "overdue_alerts": lambda lake: overdue_alerts(lake).read(),
+    "overdue_alerts": live_overdue_orders,
     "live_revenue": live_revenue,
     "live_payment_mix": live_payment_mix,
     "live_review_windows": live_review_windows,

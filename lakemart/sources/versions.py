@@ -39,11 +39,14 @@ class VersionedTable:
     Attributes:
         key: A newer row replaces the older one with the same key. Without a key, rows add up.
         alive: A key whose newest row does not meet this SQL condition has been removed.
+        transient: Most keys are soon removed again. Each fold then rewrites the whole table
+            without them, so that reading it costs what is alive and not all that ever was.
     """
 
     folder: Location
     key: tuple[str, ...] = ()
     alive: str = "true"
+    transient: bool = False
 
     def latest(self) -> Version:
         """The newest version, found by bisection so that a long log costs no listing."""
@@ -95,6 +98,10 @@ class VersionedTable:
         previous = self.latest()
         stamped = rows.selectExpr("*", f"{previous.number + 1} AS _version")
         kept, number = previous.folders, previous.number + 1
+        if self.transient and number % FOLD_EVERY == 0:
+            whole = self._newest(stack([stamped, self._scan(previous, kept)]))
+            needed = whole.where(f"({self.alive}) OR _version = {number}")
+            return self._commit(previous, needed, [], progress)
         while number % FOLD_EVERY == 0:
             kept, number = kept[: 1 - FOLD_EVERY], number // FOLD_EVERY
         if absorbed := previous.folders[len(kept) :]:

@@ -1,5 +1,6 @@
 """Live order counts, and live alerts for overdue orders."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from lakemart.catalog import ARRIVAL, ORDERS
 from lakemart.functions.times import elapsed_seconds, in_days, wall_clock
 from lakemart.marts.measures import NOT_ABANDONED, with_purchase_day
+from lakemart.operators.combine import might_match
 from lakemart.operators.conform import typed
 from lakemart.sources.lake import Lake
-from lakemart.sources.versions import VersionedTable
+from lakemart.sources.versions import Version, VersionedTable
 from lakemart.streaming.first_arrivals import new_first_arrivals, signed_changes
 from lakemart.streaming.flows import Batch, Flow, bronze_stream
 from lakemart.streaming.sinks import add_once, has_stored
@@ -18,6 +20,7 @@ from lakemart.streaming.sinks import add_once, has_stored
 ESTIMATE = "order_estimated_delivery_date"
 
 _DAY_AND_STATUS = ("order_purchase_date", "order_status")
+_ALERT = ("order_id", "order_status", ESTIMATE)
 
 
 def order_counts(lake: Lake) -> VersionedTable:
@@ -44,8 +47,20 @@ def order_count_flows(lake: Lake) -> list[Flow]:
 
 
 def overdue_alerts(lake: Lake) -> VersionedTable:
-    """The orders that are past their promised date and still expected, with ``days_overdue``."""
-    return lake.live("overdue_orders", ORDERS.business_key)
+    """The orders that are past their promised date and still expected."""
+    return replace(lake.live("overdue_orders", ORDERS.business_key, "overdue"), transient=True)
+
+
+def live_overdue_orders(lake: Lake) -> DataFrame:
+    """The open alerts, with their ``days_overdue`` by the clock of the last batch."""
+    alerts = overdue_alerts(lake)
+    latest = alerts.latest()
+    return (
+        alerts.read(latest)
+        .withColumn("clock", wall_clock(_clock(latest)))
+        .withColumn("seconds", elapsed_seconds(ESTIMATE, "clock"))
+        .select(*_ALERT, in_days("seconds").alias("days_overdue"))
+    )
 
 
 def overdue_flows(lake: Lake) -> list[Flow]:
@@ -53,10 +68,12 @@ def overdue_flows(lake: Lake) -> list[Flow]:
 
     The clock is the latest ingestion time seen. Orders under way wait in a watch list, a small
     part of all orders, so that they fall due as the clock advances even if nothing more is heard
-    of them.
+    of them. Apart from the tables' folds, a batch writes only its own orders and those now due.
     """
     name = "overdue_orders"
-    watch_list = VersionedTable(lake.stream_state(name) / "watch_list")
+    watch_list = VersionedTable(
+        lake.stream_state(name) / "watch_list", ORDERS.business_key, "awaited", transient=True
+    )
 
     def update(states: DataFrame, batch: Batch) -> None:
         states.persist()
@@ -85,26 +102,25 @@ def _update_watch_list(watch_list: VersionedTable, states: DataFrame, batch: Bat
     # Spark saves the query's state only as the batch is computed, so a replay must do this too.
     newest = states.selectExpr("max(ingestion_timestamp)").first()[0] or datetime.min
     latest = watch_list.latest()
-    if has_stored(latest, batch):
-        return
-    watched = states.where("awaited AND order_id IS NOT NULL")
-    watched = watched.selectExpr("order_id", "order_status", ESTIMATE)
-    if latest.number:
-        watched = watch_list.read(latest).join(states, "order_id", "left_anti").unionByName(watched)
-        newest = max(newest, datetime.fromisoformat(latest.progress["clock"]))
-    watch_list.replace(watched, clock=newest.isoformat(), **batch.progress)
+    if not has_stored(latest, batch):
+        heard_of = states.where("order_id IS NOT NULL").select(*_ALERT, "awaited")
+        watch_list.upsert(heard_of, clock=max(newest, _clock(latest)).isoformat(), **batch.progress)
 
 
 def _update_alerts(alerts: VersionedTable, watch_list: VersionedTable, batch: Batch) -> None:
-    if has_stored(alerts.latest(), batch):
+    alerted, watched = alerts.latest(), watch_list.latest()
+    if has_stored(alerted, batch):
         return
-    watched = watch_list.latest()
-    overdue = (
-        watch_list.read(watched)
-        .withColumn("clock", wall_clock(datetime.fromisoformat(watched.progress["clock"])))
-        .withColumn("seconds", elapsed_seconds(ESTIMATE, "clock"))
-        .where("seconds > 0")
-        .withColumn("days_overdue", in_days("seconds"))
-        .drop("clock", "seconds")
-    )
-    alerts.replace(overdue, **batch.progress)
+    is_overdue = F.col("awaited") & (F.col(ESTIMATE) < wall_clock(_clock(watched)))
+    changes = watch_list.changes(watched)
+    if alerted.number and _clock(alerted) < _clock(watched):
+        fell_due = is_overdue & (F.col(ESTIMATE) >= wall_clock(_clock(alerted)))
+        candidates = watch_list.read_part(
+            watched, lambda rows: might_match(rows, rows.where(fell_due), F.col("order_id"))
+        )
+        changes = changes.unionByName(candidates.where(fell_due)).distinct()
+    alerts.upsert(changes.select(*_ALERT, is_overdue.alias("overdue")), **watched.progress)
+
+
+def _clock(version: Version) -> datetime:
+    return datetime.fromisoformat(version.progress["clock"]) if version.number else datetime.min

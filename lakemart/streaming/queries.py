@@ -39,7 +39,7 @@ def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that are overdue and undelivered when the stream reaches the latest load."""
     lake = Lake.temporary(spark)
     replay_bronze(lake, BronzeTables(spark, data_dir), [ORDERS], orders.overdue_flows)
-    return orders.overdue_alerts(lake).read()
+    return orders.live_overdue_orders(lake)
 
 
 def stream_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

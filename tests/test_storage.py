@@ -85,6 +85,19 @@ def test_versions_keep_the_newest_row_and_fold_their_folders(lake, table, monkey
     assert [int(folder.name[1:9]) for folder in target.superseded(keep=3)] == [1, 2, 4, 5]
 
 
+def test_a_transient_table_forgets_removed_keys_when_it_folds(spark, lake, table, monkeypatch):
+    monkeypatch.setattr(versions, "FOLD_EVERY", 3)
+    target = VersionedTable(lake.root / "table", ("key",), "is_open", transient=True)
+    for number in range(1, 7):
+        changes = [(number, True), (number - 2, False)]
+        version = target.upsert(table("key int, is_open boolean", changes))
+
+    (folder,) = version.folders
+    assert spark.read.parquet((target.folder / folder).path).count() == 3
+    assert dict(target.read().collect()) == {5: True, 6: True}
+    assert dict(target.changes(version).collect()) == {4: False, 6: True}
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark, load):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     stored = Path(materialize(load).inputFiles()[0].removeprefix("file:"))

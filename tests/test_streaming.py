@@ -26,11 +26,7 @@ STREAMS = {
         orders.order_count_flows,
         lambda lake: orders.order_counts(lake).read(),
     ),
-    "stream_overdue_orders": (
-        [ORDERS],
-        orders.overdue_flows,
-        lambda lake: orders.overdue_alerts(lake).read(),
-    ),
+    "stream_overdue_orders": ([ORDERS], orders.overdue_flows, orders.live_overdue_orders),
     "stream_revenue_by_day": ([ORDERS, ITEMS], revenue.revenue_flows, revenue.live_revenue),
     "stream_payment_mix": ([PAYMENTS], revenue.payment_mix_flows, revenue.live_payment_mix),
     "stream_review_windows": ([REVIEWS], reviews.review_window_flows, reviews.live_review_windows),
@@ -125,7 +121,7 @@ def test_a_running_stream_raises_and_withdraws_alerts(spark, lake):
 
     def alerts():
         query.processAllAvailable()
-        return dict(orders.overdue_alerts(lake).read().select("order_id", "days_overdue").collect())
+        return dict(orders.live_overdue_orders(lake).select("order_id", "days_overdue").collect())
 
     load("2022-01-01", "o1", estimate="2022-01-05")
     (query,) = keep_running(lake, orders.overdue_flows(lake), "100 milliseconds")
@@ -133,8 +129,12 @@ def test_a_running_stream_raises_and_withdraws_alerts(spark, lake):
         assert alerts() == {}
         load("2022-01-07", None)
         assert alerts() == {"o1": 2.0}
+        load("2022-01-08", "o2", estimate="2022-01-08")
+        assert alerts() == {"o1": 3.0}
+        stored = orders.overdue_alerts(lake)
+        assert [row.order_id for row in stored.changes(stored.latest()).collect()] == ["o2"]
         load("2022-01-09", "o1", estimate="2022-01-05", delivered="2022-01-08")
-        assert alerts() == {}
+        assert alerts() == {"o2": 1.0}
     finally:
         query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
