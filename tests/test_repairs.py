@@ -10,6 +10,7 @@ from lakemart.incremental import orders, revenue
 from lakemart.plans import bronze, gold, repairs, runs
 from lakemart.sources.deliveries import CsvFile, find_files
 from lakemart.sources.location import Location
+from lakemart.sources.retractions import LOAD_SCHEMA
 from lakemart.streaming.flows import catch_up
 from lakemart.streaming.orders import order_count_flows, order_counts
 from tests.shop import FILES, FIRST_RUN, SECOND_RUN, stored_files, write_shop
@@ -77,3 +78,18 @@ def test_a_named_load_leaves_refreshed_tables_and_new_streams(spark, lake, deliv
     assert orders.orders_without_id(lake).read().isEmpty()
     catch_up(lake, order_count_flows(lake))
     assert [row[1:] for row in order_counts(lake).read().collect()] == [("placed", 1)]
+
+
+def test_a_stream_resumes_after_a_retraction_and_skips_its_rows(lake, table, delivery):
+    def load(name, order_id):
+        content = f"order_id,order_status,order_purchase_timestamp\n{order_id},placed,2023-01-01\n"
+        bronze.ingest(lake, [delivery(ORDERS, name, content, FIRST_RUN)], [ORDERS])
+
+    load("first.csv", "o1")
+    catch_up(lake, order_count_flows(lake))
+    for name, order_id in (("second.csv", "o1"), ("third.csv", "o2"), ("wrong.csv", "o3")):
+        load(name, order_id)
+    wrong = table(f"source_name string, {LOAD_SCHEMA}", [("orders", FIRST_RUN, "wrong.csv")])
+    assert repairs.retract_loads(lake, wrong) == {"orders": 1}
+    catch_up(lake, order_count_flows(lake))
+    assert [row.orders_count for row in order_counts(lake).read().collect()] == [2]

@@ -11,6 +11,7 @@ from lakemart.catalog import ITEMS, LINEAGE, ORDERS, PAYMENTS, REVIEWS
 from lakemart.definitions import definition
 from lakemart.operators.conform import select_or_null
 from lakemart.plans import bronze, silver
+from lakemart.sources import versions
 from lakemart.sources.appends import AppendOnlyTable
 from lakemart.sources.scratch import materialize
 from lakemart.sources.tables import BronzeTables
@@ -107,7 +108,9 @@ def test_a_payment_batch_neither_retypes_nor_shuffles_all_orders(spark, lake, sm
     assert revenue.dated_payments(lake, batch).isEmpty()
 
 
-def test_a_running_stream_raises_and_withdraws_alerts(spark, lake):
+def test_a_running_stream_raises_and_withdraws_alerts(spark, lake, monkeypatch):
+    monkeypatch.setattr(versions, "FOLD_EVERY", 2)
+
     def load(day, order_id, estimate=None, delivered=None):
         row = spark.sql(
             """SELECT 1L AS row_id, string(:id) AS order_id,
