@@ -17,8 +17,10 @@ from lakemart.operators.combine import lookup
 from lakemart.operators.ordered import SlicedRows
 from lakemart.sources.scratch import Steps, materialize
 
-# A source's seeded order is cut into 2**12 stretches, of which only one is ever sorted.
+# A source's seeded order is cut into 2**12 stretches, of which only one is ever sorted. That one
+# is cut again for as long as it has too many draws for one task, which changes no result.
 STRETCH_BITS = 12
+MAX_SORTED_DRAWS = 100_000
 
 # Adds a ``weight`` to a table with one row per ``source`` and its ``source_size``.
 type Weighting = Callable[[DataFrame], DataFrame]
@@ -87,7 +89,8 @@ class Mix:
                 F.expr("coalesce(floor(try_divide(target, source_size)), 0) AS whole_epochs"),
             )
             draws = sized.select(_source_key().alias("key"), _draw(seed).alias("draw"), "size")
-            return cls(materialize(targets.join(_last_draws(draws, targets), "key", "left")), seed)
+            last_draws = _last_draws(draws, targets, steps)
+            return cls(materialize(targets.join(last_draws, "key", "left")), seed)
 
     def allot(self, docs: DataFrame) -> DataFrame:
         """Every row with its source's ``source_size`` and ``target``, and its own ``copies``."""
@@ -147,33 +150,38 @@ def _water_fill(sources: DataFrame, budget_ratio: float, max_epochs: float) -> D
         level, clamped = max(level, left / float(state.open_weight)), state.clamped
 
 
-def _last_draws(draws: DataFrame, targets: DataFrame) -> DataFrame:
+def _last_draws(draws: DataFrame, targets: DataFrame, steps: Steps) -> DataFrame:
     """Per source, the ``last_draw`` of its fractional epoch, if that takes any document.
 
     Documents are taken in draw order for as long as that brings the source nearer to its target,
-    so it misses by at most half a document.
+    so it misses by at most half a document. Sums per stretch show in which one that ends.
     """
-    draws = draws.withColumn("stretch", F.shiftright("draw", 64 - STRETCH_BITS))
     rests = targets.selectExpr("key", "target - whole_epochs * source_size AS rest")
-    size = F.expr("sum(size) AS size")
+    size, rest = F.expr("sum(size) AS size"), F.col("rest")
 
     def size_before(order: str) -> Column:
         return F.sum("size").over(Window.partitionBy("key").orderBy(order)) - F.col("size")
 
-    last_stretches = (
-        draws.groupBy("key", "stretch")
-        .agg(size)
-        .join(rests, "key")
-        .withColumn("rest", F.col("rest") - size_before("stretch"))
-        .where("rest > 0 AND rest <= size")
-        .drop("size")
-    )
-    nearer = size_before("draw") + F.col("size") / 2 <= F.col("rest")
-    before_stretch = F.try_subtract(F.shiftleft("stretch", 64 - STRETCH_BITS), F.lit(1))
+    for shift in range(64 - STRETCH_BITS, 0, -STRETCH_BITS):
+        draws = draws.withColumn("stretch", F.shiftright("draw", shift))
+        last_stretches = steps.store(
+            draws.groupBy("key", "stretch")
+            .agg(size, F.expr("count(*) AS draws"))
+            .join(rests, "key")
+            .withColumn("rest", rest - size_before("stretch"))
+            .where("rest > 0 AND rest <= size")
+        )
+        draws = lookup(draws, last_stretches.select("key", "stretch"), ["key", "stretch"])
+        rests = last_stretches.select("key", "rest")
+        if last_stretches.where(F.col("draws") > MAX_SORTED_DRAWS).isEmpty():
+            break
+
+    nearer = (size_before("draw") < rest) & (size_before("draw") + F.col("size") / 2 <= rest)
+    before_stretch = F.try_subtract(F.shiftleft("stretch", shift), F.lit(1))
     return (
-        lookup(draws, last_stretches, ["key", "stretch"])
-        .groupBy("key", "stretch", "rest", "draw")
+        draws.groupBy("key", "stretch", "draw")
         .agg(size)
+        .join(rests, "key")
         .withColumn("reached", F.when(nearer, F.col("draw")).otherwise(before_stretch))
         .groupBy("key")
         .agg(F.max("reached").alias("last_draw"))

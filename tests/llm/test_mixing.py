@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from lakemart.llm import queries
+from lakemart.llm import mixing, queries
 from lakemart.llm.mixing import Mix, document_sizes, named_weights, repeating_weights
 from tests.comparison import assert_same_rows, executed_plan
 from tests.llm.texts import ODD_TEXTS, documents_of, words_of
@@ -66,6 +66,21 @@ def test_skewed_sources_whatever_the_partitioning(table):
     assert allotted(7, seed=0) == first != allotted(1, seed=1)
 
 
+def test_cutting_a_long_stretch_again_draws_the_same_documents(table, monkeypatch):
+    rng = random.Random(1)
+    rows = [(at, "hot" if at % 9 else None, rng.randrange(3)) for at in range(9000)]
+    sizes = table(SIZES, rows)
+
+    def allotted():
+        return sorted(Mix.plan(sizes, named_weights({"hot": 8, None: 1})).allot(sizes).collect())
+
+    at_once = allotted()
+    monkeypatch.setattr(mixing, "STRETCH_BITS", 3)
+    monkeypatch.setattr(mixing, "MAX_SORTED_DRAWS", 50)
+    assert allotted() == at_once
+    assert len({(row.source, row.copies) for row in at_once}) == 4
+
+
 def test_clamping_cascades_and_a_budget_beyond_all_limits(table):
     sizes = table(SIZES, [(1, "a", 10), (2, "b", 30), (3, None, 160), (4, "unwanted", 0)])
     weights = named_weights({"a": 8, "b": 1, None: 1})
