@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lakemart.llm.compact_windows import signed_intervals
 from lakemart.llm.corpus import attach, texts_by_id
+from lakemart.llm.window_overlaps import best_overlaps
 from lakemart.llm.words import Words, offsets_of, owners, ranges
 from lakemart.llm.workers import Batches, in_pieces, map_batches
 from lakemart.operators.combine import lookup
@@ -62,6 +63,7 @@ class SubstringDedup:
 
         Offsets count UTF-8 bytes from 0, and ``stop`` is the first byte after the passage. The
         source is an earlier document that has it. Passages of different sources may overlap.
+        Where only the shortest passages in a stretch match, it has the similarity of the weakest.
         """
         return self._passages(texts_by_id(docs))
 
@@ -98,6 +100,11 @@ class SubstringDedup:
         """The number of shingles in the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def _needed(self) -> int:
+        """How many shingles two of the shortest passages must share to match."""
+        return ceil(2 * self.threshold / (1 + self.threshold) * self._width - 1e-9)
+
     def _passages(self, texts: DataFrame) -> DataFrame:
         intervals = map_batches(texts, self._sign, "doc_id long, extent long, signature long")
         with Steps() as steps:
@@ -170,8 +177,7 @@ class SubstringDedup:
 
     def _confirmed(self, wordings: "_Comparison", shingles: "_Comparison") -> list[np.ndarray]:
         """The excerpt, first word, word after and similarity of every matching passage."""
-        needed = ceil(2 * self.threshold / (1 + self.threshold) * self._width - 1e-9)
-        begin, end = shingles.dense_runs(self._width, needed)
+        begin, end = shingles.dense_runs(self._width, self._needed)
         exact_begin, exact_end = wordings.dense_runs(1, 1)
         exact = wordings.passages(exact_begin, exact_end)
         near = shingles.passages(begin, end)
@@ -180,9 +186,17 @@ class SubstringDedup:
         similarity = np.zeros(len(begin))
         similarity[edited] = list(map(shingles.similarity, begin[edited], end[edited]))
         alike = similarity >= self.threshold
-        near = near[:, alike]
+
+        # A stretch can miss the threshold although some or all of its windows reach it.
+        failed = edited & ~alike
+        parts = shingles.matching_runs(begin[failed], end[failed], self._width, self._needed)
+        wholes = begin[alike], end[alike], similarity[alike]
+        begin, end, similarity = map(np.concatenate, zip(wholes, parts))
+        kept = np.argsort(begin)
+        kept = kept[~_within(shingles.passages(begin[kept], end[kept]), exact)]
+        near = shingles.passages(begin[kept], end[kept])
         exact = exact[:, ~_within(exact, near)]
-        scores = np.concatenate((similarity[alike], np.ones(exact.shape[1])))
+        scores = np.concatenate((similarity[kept], np.ones(exact.shape[1])))
         return [*np.concatenate((near, exact), axis=1), scores]
 
 
@@ -205,9 +219,29 @@ class _Comparison:
 
     def dense_runs(self, width: int, needed: int) -> tuple[np.ndarray, np.ndarray]:
         """Stretches of overlapping windows with enough found runs, trimmed to found runs."""
-        totals, places = offsets_of(self.found), np.flatnonzero(self.found)
+        totals = offsets_of(self.found)
         windows = np.flatnonzero(totals[width:] - totals[:-width] >= needed)
         windows = windows[self._excerpts[windows] == self._excerpts[windows + width - 1]]
+        return self._stretches(windows, width)
+
+    def matching_runs(
+        self, begin: np.ndarray, end: np.ndarray, width: int, needed: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The parts of such stretches whose windows each match, and their lowest similarity."""
+        shared = np.zeros(len(self.found), np.int64)
+        for first, stop, excerpt in zip(begin, end, self._excerpts[begin]):
+            left, right = np.searchsorted(self._excerpts, (excerpt, excerpt + 1))
+            first, stop = max(first - width + needed, left), min(stop + width - needed, right)
+            there = self._there[self._source_offsets[excerpt] : self._source_offsets[excerpt + 1]]
+            here = self._here[first:stop]
+            shared[first : stop - width + 1] = best_overlaps(here.tolist(), there.tolist(), width)
+        begin, end = self._stretches(np.flatnonzero(shared >= needed), width)
+        parts = (shared[first : stop - width + 1] for first, stop in zip(begin, end))
+        lowest = np.array([min(part[part >= needed], default=needed) for part in parts])
+        return begin, end, lowest / (2 * width - lowest)
+
+    def _stretches(self, windows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        totals, places = offsets_of(self.found), np.flatnonzero(self.found)
         apart = (np.diff(windows) > width) | (np.diff(self._excerpts[windows]) != 0)
         opens, closes = np.ones((2, len(windows)), np.bool_)
         opens[1:] = closes[:-1] = apart

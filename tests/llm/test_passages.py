@@ -1,6 +1,6 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from lakemart.llm import queries
 from lakemart.llm.compact_windows import CompactWindows, signed_intervals
 from lakemart.llm.passages import SubstringDedup
+from lakemart.llm.window_overlaps import best_overlaps
 from tests.comparison import assert_same_rows
 from tests.llm.texts import ODD_TEXTS, documents_of, edited, prose, words_of
 
@@ -79,6 +80,30 @@ def test_passages_with_changed_words_are_found(corpus):
     assert sum(row.similarity == pytest.approx(106 / 126) for row in found) >= 85
 
 
+def test_long_copies_that_match_only_window_by_window(corpus):
+    rng, docs = random.Random(4), {}
+    for step in (30, 35, 40):
+        words = prose(rng, 1000)
+        copy = ["new" if at % step == step // 2 else word for at, word in enumerate(words)]
+        docs[step], docs[100 + step] = " ".join(words), " ".join(copy)
+    for row in SubstringDedup().remove(corpus(docs.items())).collect():
+        assert row.shares_passage
+        if row.doc_id < 100:
+            assert row.text == docs[row.doc_id]
+        else:
+            assert len(words_of(row.text)) < 50
+
+
+@given(*[st.lists(st.integers(0, 5), min_size=6, max_size=30)] * 2, st.integers(1, 6))
+def test_best_overlaps_equal_those_of_all_pairs_of_windows(here, there, width):
+    ours, theirs = (
+        [Counter(tokens[at : at + width]) for at in range(len(tokens) - width + 1)]
+        for tokens in (here, there)
+    )
+    expected = [max((one & other).total() for other in theirs) for one in ours]
+    assert best_overlaps(here, there, width).tolist() == expected
+
+
 def test_offsets_length_limit_and_own_repeats(corpus):
     passage = [f"wörd{number}" for number in range(50)]
     text, shorter = " ".join(passage), " ".join(passage[:49])
