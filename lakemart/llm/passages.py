@@ -4,14 +4,16 @@ Every passage of the minimum length gets a few signatures, each from the compact
 hash functions. An interval of passages is verified against the first document with its signature,
 so a passage in a third of all documents costs one comparison for each, not one for each pair.
 
-That first document may resemble the passage too little, although two later ones share it. All
-passages left in that doubt are settled by a hash of their whole wording. Verbatim repeats are
-therefore always found; near repeats are found with the probability that a signature agrees.
+That first document may resemble the passage too little, although two later ones share it. The
+passages around such crowded signatures are therefore joined exactly, on their rarest shingles. A
+passage meets ever more holders of these, until it is cut or has met them all. Verbatim repeats are
+always found; near repeats are found with the probability that a signature agrees.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -22,16 +24,21 @@ from pyspark.sql import functions as F
 
 from lakemart.llm.compact_windows import signed_intervals
 from lakemart.llm.corpus import attach, texts_by_id
+from lakemart.llm.passage_probes import paired, probes, refrain_runs
 from lakemart.llm.window_overlaps import best_overlaps
 from lakemart.llm.words import Words, offsets_of, owners, ranges
 from lakemart.llm.workers import Batches, in_pieces, map_batches
-from lakemart.operators.combine import lookup
+from lakemart.operators.combine import lookup, might_match, stack
 from lakemart.sources.scratch import Steps, materialize
 
 # Candidates within so many bytes of a source document share one excerpt of it.
 EXCERPT_BYTES = 8192
 
+# The first pass meets about so many of a shingle's holders, each further one so many times more.
+FIRST_HOLDERS, HOLDER_GROWTH = 4, 12
+
 PASSAGE_SCHEMA = "doc_id long, start int, stop int, source_id long, similarity double"
+SHINGLE_SCHEMA = "doc_id long, shingle long, extent long"
 
 
 @dataclass(frozen=True)
@@ -105,6 +112,11 @@ class SubstringDedup:
         """How many shingles two of the shortest passages must share to match."""
         return ceil(2 * self.threshold / (1 + self.threshold) * self._width - 1e-9)
 
+    @property
+    def _reach(self) -> int:
+        """The number of words in the longest span that :func:`probes` looks at."""
+        return self.min_words + 2 * (self._width - self._needed)
+
     def _passages(self, texts: DataFrame) -> DataFrame:
         intervals = map_batches(texts, self._sign, "doc_id long, extent long, signature long")
         with Steps() as steps:
@@ -112,13 +124,46 @@ class SubstringDedup:
             signatures = steps.store(_shared(intervals))
             colliding = steps.store(intervals.join(signatures, "signature"))
             candidates = steps.store(_candidates(colliding))
+            crowded = steps.store(colliding.where("crowded").select("doc_id", "extent"))
             steps.release(signatures, colliding)
-            cases = _with_excerpts(candidates, texts)
-            schema = f"{PASSAGE_SCHEMA}, signature long"
-            outcome = steps.store(map_batches(cases, self._verify, schema))
-            verified = outcome.where("signature IS NULL").drop("signature")
-            settled = _settle(outcome.where("signature IS NOT NULL"))
-            return materialize(verified.unionByName(settled))
+            found = steps.store(self._verified(candidates, texts))
+            doubtful = steps.store(_doubtful(crowded, found, texts))
+            steps.release(candidates, crowded)
+            further = self._among_all_holders(doubtful, steps)
+            return materialize(_outermost(stack([found, *further])))
+
+    def _verified(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
+        return map_batches(_with_excerpts(candidates, texts), self._verify, PASSAGE_SCHEMA)
+
+    def _among_all_holders(self, doubtful: DataFrame, steps: Steps) -> Iterator[DataFrame]:
+        """The further passages that the regions in doubt share, one table for each pass."""
+        schema = "doc_id long, shingle long, at int, is_open boolean"
+        shingles = map_batches(doubtful, self._shingle, schema)
+        shared = steps.store(_shared_shingles(shingles))
+        seen = steps.store(_seen_before(shingles, shared, self._needed))
+        suspects = steps.store(attach(seen, doubtful))
+        steps.release(shared, seen)
+        asked = steps.store(self._asked(suspects))
+        around = map_batches(doubtful, self._surround, SHINGLE_SCHEMA)
+        holdings = steps.store(_holdings(might_match(around, asked, F.col("shingle"))))
+        held = steps.store(_in_turns(holdings))
+        steps.release(holdings)
+        texts, reach = doubtful.select("doc_id", "text"), FIRST_HOLDERS
+        while not asked.isEmpty():
+            pairs = lookup(asked, held.where(f"turn < {reach}"), "shingle")
+            candidates = steps.store(_by_stretch(pairs.where("source_id < doc_id")))
+            found = steps.store(self._verified(candidates, texts))
+            yield found
+            spent = suspects, asked, candidates
+            held, reach = held.where(f"turn >= {reach}"), reach * HOLDER_GROWTH
+            suspects = steps.store(_with_cuts(suspects, asked, found))
+            asked = steps.store(_with_earlier_holders(self._asked(suspects), held))
+            steps.release(*spent)
+
+    def _asked(self, suspects: DataFrame) -> DataFrame:
+        """Each shingle that a suspect looks up, once however often its text repeats it."""
+        asked = map_batches(suspects, self._probe, SHINGLE_SCHEMA)
+        return asked.groupBy("doc_id", "shingle").agg(F.expr(_JOINT_EXTENT))
 
     def _sign(self, batches: Batches) -> Iterator[dict]:
         """Each interval's signature, and the bytes that its passages cover as one ``extent``."""
@@ -135,18 +180,78 @@ class SubstringDedup:
                     "signature": signatures,
                 }
 
+    def _shingle(self, batches: Batches) -> Iterator[dict]:
+        """The shingles in the regions, each ``at`` a word. Those near an uncut word are open."""
+        for piece in in_pieces(batches):
+            words = Words.of(piece["text"])
+            texts, places = self._in_regions(words, piece)
+            uncut = offsets_of(~_covered(words, piece["cuts"]))
+            first, stop = _around(words, texts, places, self._reach)
+            yield {
+                "doc_id": piece["doc_id"].to_numpy()[texts],
+                "shingle": words.runs(self.shingle_words)[places].view(np.int64),
+                "at": places - words.offsets[texts],
+                "is_open": uncut[stop] > uncut[first],
+            }
+
+    def _surround(self, batches: Batches) -> Iterator[dict]:
+        """The keys in the regions, with the ``extent`` that a match through each may need."""
+        for piece in in_pieces(batches):
+            words = Words.of(piece["text"])
+            texts, places = self._in_regions(words, piece)
+            shingles = words.runs(self.shingle_words)
+            yield self._surroundings(piece, words, places, shingles[places])
+
+            texts, first, last = refrain_runs(shingles, texts, places, self._width)
+            left = _around(words, texts, first, self._reach)[0]
+            counts = _around(words, texts, last, self._reach)[1] - left
+            beside = ranges(left, counts)
+            keys = paired(shingles[beside], np.repeat(shingles[first], counts))
+            yield self._surroundings(piece, words, beside, keys)
+
+    def _probe(self, batches: Batches) -> Iterator[dict]:
+        """The shingles whose holders might confirm more of a suspect than its ``cuts``."""
+        for piece in in_pieces(batches):
+            words, seen = Words.of(piece["text"]), piece["seen"].flatten()
+            uncut, holders = ~_covered(words, piece["cuts"]), np.zeros(len(words.hashes), np.int64)
+            places = words.offsets[_rows(piece["seen"])] + seen.field("at").to_numpy()
+            holders[places] = seen.field("holders").to_numpy()
+            shingles, chosen = words.runs(self.shingle_words), []
+            for first, stop in pairwise(words.offsets):
+                own = slice(first, stop - self.shingle_words + 1)
+                places, keys = probes(
+                    shingles[own], holders[own], uncut[first:stop], self._width, self._needed
+                )
+                chosen.append((first + places, keys))
+            yield self._surroundings(piece, words, *map(np.concatenate, zip(*chosen)))
+
+    def _in_regions(self, words: Words, piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The text and first word of each shingle in a region, or close enough to end its match."""
+        margin = self._reach - self.min_words
+        places = np.flatnonzero(_covered(words, piece["regions"], self.shingle_words, margin))
+        return owners(words.offsets)[places], places
+
+    def _surroundings(
+        self, piece: pa.RecordBatch, words: Words, places: np.ndarray, keys: np.ndarray
+    ) -> dict:
+        """One row for each run of equal keys in a text."""
+        texts = owners(words.offsets)[places]
+        first, stop = _around(words, texts, places, self._reach + self.min_words)
+        opens, closes = np.ones((2, len(places)), np.bool_)
+        opens[1:] = closes[:-1] = (np.diff(keys) != 0) | (np.diff(places) != 1) | np.diff(texts)
+        return {
+            "doc_id": piece["doc_id"].to_numpy()[texts[opens]],
+            "shingle": keys[opens].view(np.int64),
+            "extent": words.starts[first[opens]] << 32 | words.ends[stop[closes] - 1],
+        }
+
     def _verify(self, batches: Batches) -> Iterator[dict]:
-        """The passages that their excerpts confirm; and, with a ``signature``, those in doubt."""
+        """The passages that their excerpts confirm."""
         for piece in in_pieces(batches, "excerpt_bytes"):
             words, excerpts = Words.of(piece["text"]), piece["excerpts"].flatten()
             sources = Words.of(excerpts.field("excerpt"))
-            holders = owners(offsets_of(piece["excerpts"].value_lengths().to_numpy()))
-            intervals = excerpts.field("intervals")
-            bounds = offsets_of(intervals.value_lengths().to_numpy())
-            first, stop = _word_ranges(
-                words, holders[owners(bounds)], intervals.flatten().field("extent").to_numpy()
-            )
-            hulls = np.minimum.reduceat(first, bounds[:-1]), np.maximum.reduceat(stop, bounds[:-1])
+            holders = _rows(piece["excerpts"])
+            hulls = _word_ranges(words, holders, excerpts.field("extent").to_numpy())
 
             wordings = _Comparison(words, *hulls, sources, self.min_words)
             shingles = _Comparison(words, *hulls, sources, self.shingle_words)
@@ -158,21 +263,6 @@ class SubstringDedup:
                 "stop": words.ends[end - 1],
                 "source_id": excerpts.field("source_id").to_numpy()[excerpt],
                 "similarity": similarity,
-                "signature": pa.nulls(len(excerpt)),
-            }
-
-            crowded = intervals.flatten().field("crowded").to_numpy(zero_copy_only=False)
-            last_starts = stop[crowded] - self.min_words
-            crowds = _coverage(first[crowded], last_starts + 1, len(words.hashes))
-            crowds[wordings.positions[wordings.found]] = 0
-            doubtful = np.flatnonzero(crowds == self.bands)
-            yield {
-                "doc_id": ids[np.searchsorted(words.offsets, doubtful, "right") - 1],
-                "start": words.starts[doubtful],
-                "stop": words.ends[doubtful + self.min_words - 1],
-                "source_id": pa.nulls(len(doubtful)),
-                "similarity": pa.nulls(len(doubtful)),
-                "signature": wordings.hashes[doubtful].view(np.int64),
             }
 
     def _confirmed(self, wordings: "_Comparison", shingles: "_Comparison") -> list[np.ndarray]:
@@ -271,6 +361,9 @@ class _Comparison:
         return shared / (end - begin + length - shared)
 
 
+_EXTENT = "shiftleft(bigint(start), 32) | stop"
+_JOINT_EXTENT = "(min(extent) & ~4294967295) | max(extent & 4294967295) AS extent"
+
 _TEXT_OUTSIDE_SPANS = """
     transform(array(binary(text)), bytes -> array_join(transform(sequence(0, size(spans)), at ->
         string(substring(
@@ -292,19 +385,21 @@ def _shared(intervals: DataFrame) -> DataFrame:
 
 
 def _candidates(colliding: DataFrame) -> DataFrame:
-    """The ``intervals`` of a document that collide with one stretch of one source."""
+    """Each later holder of a signature, paired with the first one."""
+    originals = colliding.where("doc_id = source_id").groupBy("signature").agg(*_hull())
+    return _by_stretch(lookup(colliding.where("doc_id <> source_id"), originals, "signature"))
+
+
+def _hull() -> tuple[Column, Column]:
     start = F.expr("int(min(shiftright(extent, 32))) AS start")
-    stop = F.expr("int(max(extent & 4294967295)) AS stop")
-    originals = colliding.where("doc_id = source_id").groupBy("signature").agg(start, stop)
-    return (
-        lookup(colliding.where("doc_id <> source_id"), originals, "signature")
-        .repartition("doc_id")
-        .groupBy("doc_id", "source_id", F.expr(f"start div {EXCERPT_BYTES} AS stretch"))
-        .agg(
-            F.min("start").alias("start"),
-            F.max("stop").alias("stop"),
-            F.collect_list(F.struct("extent", "crowded")).alias("intervals"),
-        )
+    return start, F.expr("int(max(extent & 4294967295)) AS stop")
+
+
+def _by_stretch(pairs: DataFrame) -> DataFrame:
+    """The ``extent`` of a document that collides with one stretch of one source."""
+    stretch = F.expr(f"start div {EXCERPT_BYTES} AS stretch")
+    return pairs.groupBy("doc_id", "source_id", stretch).agg(
+        F.min("start").alias("start"), F.max("stop").alias("stop"), F.expr(_JOINT_EXTENT)
     )
 
 
@@ -314,7 +409,7 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     excerpt = "substring(binary(text), start + 1, stop - start) AS excerpt"
     gathered = (
         attach(at_source, texts)
-        .selectExpr("suspect_id AS doc_id", f"(doc_id AS source_id, {excerpt}, intervals) AS one")
+        .selectExpr("suspect_id AS doc_id", f"(doc_id AS source_id, {excerpt}, extent) AS one")
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.expr("collect_list(one) excerpts"), F.expr("sum(length(one.excerpt)) excerpt_bytes"))
@@ -322,11 +417,75 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     return attach(gathered, texts, keys=candidates)
 
 
-def _settle(doubtful: DataFrame) -> DataFrame:
-    """The passages in doubt whose wording an earlier document has, joined where they overlap."""
-    repeats = lookup(doubtful.drop("source_id"), _shared(doubtful), "signature")
-    later = repeats.where("doc_id <> source_id")
-    return _merge_overlaps(later, ["doc_id", "source_id"], F.lit(1.0).alias("similarity"))
+def _doubtful(regions: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each ``text`` with ``regions`` in doubt, and its ``cuts`` so far; both are extents."""
+    cuts = found.selectExpr("doc_id", f"{_EXTENT} AS cut")
+    lists = F.collect_set("extent").alias("regions"), F.collect_set("cut").alias("cuts")
+    return attach(stack([regions, cuts]).groupBy("doc_id").agg(*lists), texts, keys=regions)
+
+
+def _shared_shingles(shingles: DataFrame) -> DataFrame:
+    """The shingles that are open in a document after their ``first``, and their frequency."""
+    last_open = F.expr("max(if(is_open, doc_id, NULL)) last")
+    return (
+        shingles.groupBy("shingle")
+        .agg(F.expr("min(doc_id) first"), last_open, F.expr("count(*) holders"))
+        .where("first < last")
+        .drop("last")
+    )
+
+
+def _seen_before(shingles: DataFrame, shared: DataFrame, needed: int) -> DataFrame:
+    """Per document with enough of them, the open shingles that an earlier document has."""
+    return (
+        lookup(might_match(shingles.where("is_open"), shared, F.col("shingle")), shared, "shingle")
+        .where("first < doc_id")
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.expr("collect_list(struct(at, holders)) seen"))
+        .where(f"size(seen) >= {needed}")
+    )
+
+
+def _holdings(shingles: DataFrame) -> DataFrame:
+    """The excerpts in which each source has each shingle."""
+    stretch = F.expr(f"shiftright(extent, 32) div {EXCERPT_BYTES} AS stretch")
+    hulls = shingles.groupBy("shingle", "doc_id", stretch).agg(*_hull())
+    return hulls.selectExpr("shingle", "doc_id AS source_id", "start", "stop")
+
+
+def _in_turns(holdings: DataFrame) -> DataFrame:
+    """Give a shingle's first holder ``turn`` 0, and the others theirs by a hash.
+
+    Numbering them instead would send all holders of a frequent shingle through one task.
+    """
+    sizes = holdings.groupBy("shingle").agg(F.expr("min(source_id) first"), F.expr("count(*) n"))
+    turn = f"if(source_id = first, 0, 1 + floor(pmod(xxhash64(source_id), {2**32}) / {2**32} * n))"
+    return lookup(holdings, sizes, "shingle").withColumn("turn", F.expr(turn)).drop("first", "n")
+
+
+def _with_earlier_holders(asked: DataFrame, held: DataFrame) -> DataFrame:
+    """The lookups that one of these holders could still answer."""
+    earliest = held.groupBy("shingle").agg(F.expr("min(source_id) first"))
+    return lookup(asked, earliest, "shingle").where("first < doc_id").drop("first")
+
+
+def _with_cuts(suspects: DataFrame, waiting: DataFrame, found: DataFrame) -> DataFrame:
+    """The suspects that are still waiting, with what was just found added to their ``cuts``."""
+    added = found.groupBy("doc_id").agg(F.expr(f"collect_set({_EXTENT}) added"))
+    return (
+        suspects.join(waiting.select("doc_id").distinct(), "doc_id", "left_semi")
+        .join(added, "doc_id", "left")
+        .withColumn("cuts", F.expr("array_union(cuts, coalesce(added, array()))"))
+        .drop("added")
+    )
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Each passage once, unless it lies within another one from the same source."""
+    order = Window.partitionBy("doc_id", "source_id").orderBy("start", F.desc("stop"), "similarity")
+    reach = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return passages.withColumn("reach", reach).where("reach IS NULL OR reach < stop").drop("reach")
 
 
 def _merge_overlaps(spans: DataFrame, keys: list[str], summary: Column) -> DataFrame:
@@ -348,6 +507,25 @@ def _word_ranges(words: Words, texts: np.ndarray, extents: np.ndarray) -> tuple[
     return tuple(np.searchsorted(places, texts << 32 | offset) for offset in ends)
 
 
+def _rows(lists: pa.Array) -> np.ndarray:
+    """For every element of the lists, the number of its row."""
+    return owners(offsets_of(lists.value_lengths().to_numpy()))
+
+
+def _around(words: Words, texts: np.ndarray, places: np.ndarray, by: int) -> tuple[np.ndarray, ...]:
+    """The words up to so far before and after each place, within its text."""
+    first = np.maximum(places - by, words.offsets[texts])
+    return first, np.minimum(places + by, words.offsets[texts + 1])
+
+
+def _covered(words: Words, extents: pa.Array, size: int = 1, margin: int = 0) -> np.ndarray:
+    """Whether ``size`` words from each word on lie in an extent of its text, or its margins."""
+    texts = _rows(extents)
+    first, stop = _word_ranges(words, texts, extents.flatten().to_numpy())
+    first, stop = _around(words, texts, first, margin)[0], _around(words, texts, stop, margin)[1]
+    return _coverage(first, stop - size + 1, len(words.hashes)) > 0
+
+
 def _coverage(first: np.ndarray, stop: np.ndarray, size: int) -> np.ndarray:
     """How many of the ranges hold each position."""
     changes = np.bincount(first, minlength=size + 1) - np.bincount(stop, minlength=size + 1)

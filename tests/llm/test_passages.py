@@ -1,8 +1,10 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -11,6 +13,7 @@ from lakemart.llm import queries
 from lakemart.llm.compact_windows import CompactWindows, signed_intervals
 from lakemart.llm.passages import SubstringDedup
 from lakemart.llm.window_overlaps import best_overlaps
+from lakemart.llm.words import Words
 from tests.comparison import assert_same_rows
 from tests.llm.texts import ODD_TEXTS, documents_of, edited, prose, words_of
 
@@ -26,6 +29,50 @@ def repeated_words(docs, width):
     return covered
 
 
+def nearly_repeated_words(docs):
+    """Per document, the words in matches of 50 words or more, from all pairs of windows."""
+    shingles, holders, covered = {}, defaultdict(set), defaultdict(set)
+    for doc_id in sorted(docs):
+        words = words_of(docs[doc_id])
+        here = shingles[doc_id] = [hash(tuple(words[at : at + 5])) for at in range(len(words) - 4)]
+        for source, shared in Counter(other for each in here for other in holders[each]).items():
+            if shared >= 41:
+                covered[doc_id] |= matching_words(here, shingles[source])
+        for each in here:
+            holders[each].add(doc_id)
+    return covered
+
+
+def matching_words(here, there):
+    common, matched, words = set(here) & set(there), set(), set()
+    ours, theirs = (
+        [Counter(filter(common.__contains__, each[at : at + 46])) for at in range(len(each) - 45)]
+        for each in (here, there)
+    )
+    theirs = [window for window in theirs if window.total() >= 41]
+    for at, window in enumerate(ours):
+        if window.total() >= 41 and any((window & other).total() >= 41 for other in theirs):
+            matched.update(range(at, at + 46))
+    for inside, run in groupby(range(len(here)), matched.__contains__):
+        shared = [at for at in run if here[at] in common]
+        if inside and shared[-1] - shared[0] >= 45:
+            words.update(range(shared[0], shared[-1] + 5))
+    return words
+
+
+def signatures(text):
+    tokens = Words.of(pa.array([text])).runs(5)
+    bounds = np.array([0]), np.array([len(tokens) - 4])
+    bands = (signed_intervals(tokens, *bounds, 46, range(seed, seed + 2)) for seed in (0, 2, 4))
+    return {each for band in bands for each in band[0]}
+
+
+def cut_words(row, docs):
+    content = (docs[row.doc_id] or "").encode()
+    starts = [word.start() for word in re.finditer(rb"[^\x20\x09-\x0D]+", content)]
+    return {at for span in row.spans for at, start in enumerate(starts) if start in range(*span)}
+
+
 def assert_cuts_are_sound(result, docs, min_words):
     """All verbatim repeats go, and nothing goes that earlier documents do not mostly have."""
     verbatim, familiar = repeated_words(docs, min_words), repeated_words(docs, 5)
@@ -80,6 +127,48 @@ def test_passages_with_changed_words_are_found(corpus):
     assert sum(row.similarity == pytest.approx(106 / 126) for row in found) >= 85
 
 
+@pytest.mark.parametrize("line_words", [40, 47])
+def test_near_repeats_beside_a_frequent_line(corpus, line_words):
+    rng = random.Random(line_words)
+    line = prose(rng, line_words)
+    texts = [prose(rng, 30) + line + prose(rng, 30) for _ in range(40)]
+    for number in range(60):
+        own = prose(rng, 9)
+        texts += [[*line, f"one{number}", *own], [*line, f"other{number}", *own]]
+    docs = dict(enumerate(map(" ".join, texts)))
+    expected = nearly_repeated_words(docs)
+    later = range(41, len(docs), 2)
+    colliding = {each for each in later if signatures(docs[each]) & signatures(docs[each - 1])}
+    assert all(expected[each] for each in later) and len(colliding) >= 50
+    for row in SubstringDedup().remove(corpus(docs.items())).collect():
+        if row.spans or row.doc_id in colliding:
+            assert cut_words(row, docs) == expected[row.doc_id]
+
+
+def test_the_only_matching_source_among_many_holders(corpus):
+    rng = random.Random(5)
+    passage = prose(rng, 50)
+    halves = passage[:38], passage[12:]
+    texts = [prose(rng, 20) + halves[number % 2] + prose(rng, 20) for number in range(400)]
+    texts += [passage, *([*passage[:at], "new", *passage[at + 1 :]] for at in range(8, 45, 6))]
+    docs = dict(enumerate(map(" ".join, texts)))
+    expected = nearly_repeated_words(docs)
+    result = SubstringDedup().remove(corpus(docs.items())).collect()
+    assert [row.doc_id for row in result if cut_words(row, docs) != expected[row.doc_id]] == []
+
+
+def test_near_repeats_made_of_runs_of_frequent_words(corpus):
+    rng = random.Random(6)
+    texts = [
+        [word for word in rng.sample("abcdef", 2) for _ in range(rng.randrange(25, 40))]
+        for _ in range(60)
+    ]
+    docs = dict(enumerate(map(" ".join, texts)))
+    expected = nearly_repeated_words(docs)
+    result = SubstringDedup().remove(corpus(docs.items())).collect()
+    assert [row.doc_id for row in result if expected[row.doc_id] - cut_words(row, docs)] == []
+
+
 def test_long_copies_that_match_only_window_by_window(corpus):
     rng, docs = random.Random(4), {}
     for step in (30, 35, 40):
