@@ -6,8 +6,9 @@ so a passage in a third of all documents costs one comparison for each, not one
 
 That first document may resemble the passage too little, although two later ones share it. The
 passages around such crowded signatures are therefore joined exactly, on their rarest shingles. A
-passage meets ever more holders of these, until it is cut or has met them all. Verbatim repeats are
-always found; near repeats are found with the probability that a signature agrees.
+passage meets ever more holders of these, until it is cut or has met them all. Documents that prove
+alike in part enter that join whole, as a match may go on where no signature agrees. Verbatim
+repeats are always found; near repeats are found with the probability that some signature agrees.
 """
 
 from collections import Counter
@@ -127,10 +128,10 @@ class SubstringDedup:
             crowded = steps.store(colliding.where("crowded").select("doc_id", "extent"))
             steps.release(signatures, colliding)
             found = steps.store(self._verified(candidates, texts))
-            doubtful = steps.store(_doubtful(crowded, found, texts))
+            doubtful = steps.store(_doubtful(stack([crowded, _partly_alike(found)]), found, texts))
             steps.release(candidates, crowded)
             further = self._among_all_holders(doubtful, steps)
-            return materialize(_outermost(stack([found, *further])))
+            return materialize(_outermost(stack([found, *further]).where("start IS NOT NULL")))
 
     def _verified(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
         return map_batches(_with_excerpts(candidates, texts), self._verify, PASSAGE_SCHEMA)
@@ -180,6 +181,15 @@ class SubstringDedup:
                     "signature": signatures,
                 }
 
+            # Min-hashes count a refrain once, though it may be most of what two passages share.
+            places = ranges(left, np.where(right - left >= self._width, right - left, 0))
+            texts = owners(words.offsets)[places]
+            texts, first, last = refrain_runs(tokens, texts, places, self._width)
+            start = _around(words, texts, first, self.min_words)[0]
+            stop = _around(words, texts, last, self.min_words)[1]
+            extents = words.starts[start] << 32 | words.ends[stop - 1]
+            yield {"doc_id": ids[texts], "extent": extents, "signature": tokens[first].view("i8")}
+
     def _shingle(self, batches: Batches) -> Iterator[dict]:
         """The shingles in the regions, each ``at`` a word. Those near an uncut word are open."""
         for piece in in_pieces(batches):
@@ -246,7 +256,7 @@ class SubstringDedup:
         }
 
     def _verify(self, batches: Batches) -> Iterator[dict]:
-        """The passages that their excerpts confirm."""
+        """The passages that their excerpts confirm; and, without offsets, pairs alike in part."""
         for piece in in_pieces(batches, "excerpt_bytes"):
             words, excerpts = Words.of(piece["text"]), piece["excerpts"].flatten()
             sources = Words.of(excerpts.field("excerpt"))
@@ -256,15 +266,20 @@ class SubstringDedup:
             wordings = _Comparison(words, *hulls, sources, self.min_words)
             shingles = _Comparison(words, *hulls, sources, self.shingle_words)
             excerpt, begin, end, similarity = self._confirmed(wordings, shingles)
-            ids = piece["doc_id"].to_numpy()
+            ids, source_ids = piece["doc_id"].to_numpy(), excerpts.field("source_id").to_numpy()
             yield {
                 "doc_id": ids[holders[excerpt]],
                 "start": words.starts[begin],
                 "stop": words.ends[end - 1],
-                "source_id": excerpts.field("source_id").to_numpy()[excerpt],
+                "source_id": source_ids[excerpt],
                 "similarity": similarity,
             }
 
+            cut_whole = holders[excerpt][end - begin == words.counts[holders[excerpt]]]
+            alike = (2 * shingles.found_counts() >= self._needed) & ~np.isin(holders, cut_whole)
+            unknown = dict.fromkeys(("start", "stop", "similarity"), pa.nulls(alike.sum()))
+            yield {"doc_id": ids[holders[alike]], "source_id": source_ids[alike], **unknown}
+
     def _confirmed(self, wordings: "_Comparison", shingles: "_Comparison") -> list[np.ndarray]:
         """The excerpt, first word, word after and similarity of every matching passage."""
         begin, end = shingles.dense_runs(self._width, self._needed)
@@ -307,6 +322,10 @@ class _Comparison:
         found = pc.is_in(pa.array(self._here), pa.array(self._there))
         self.found = found.to_numpy(zero_copy_only=False)
 
+    def found_counts(self) -> np.ndarray:
+        """How many runs were found in each excerpt."""
+        return np.bincount(self._excerpts, self.found)
+
     def dense_runs(self, width: int, needed: int) -> tuple[np.ndarray, np.ndarray]:
         """Stretches of overlapping windows with enough found runs, trimmed to found runs."""
         totals = offsets_of(self.found)
@@ -417,6 +436,12 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     return attach(gathered, texts, keys=candidates)
 
 
+def _partly_alike(found: DataFrame) -> DataFrame:
+    """Both documents of each pair that is alike in part, with an ``extent`` over all their text."""
+    both = "explode(array(doc_id, source_id)) AS doc_id"
+    return found.where("start IS NULL").selectExpr(both, f"{2**31 - 1}L AS extent")
+
+
 def _doubtful(regions: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
     """Each ``text`` with ``regions`` in doubt, and its ``cuts`` so far; both are extents."""
     cuts = found.selectExpr("doc_id", f"{_EXTENT} AS cut")

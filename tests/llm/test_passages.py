@@ -169,6 +169,19 @@ def test_near_repeats_made_of_runs_of_frequent_words(corpus):
     assert [row.doc_id for row in result if expected[row.doc_id] - cut_words(row, docs)] == []
 
 
+@pytest.mark.parametrize("length", [50, 150])
+def test_near_repeats_at_the_threshold_are_mostly_found_and_then_cut_whole(corpus, length):
+    rng, docs = random.Random(length), {}
+    for number in range(300):
+        words = prose(rng, length)
+        copy = ["new" if at % 50 == 25 else word for at, word in enumerate(words)]
+        docs[number], docs[1000 + number] = " ".join(words), " ".join(copy)
+    expected = nearly_repeated_words(docs)
+    found = SubstringDedup().remove(corpus(docs.items())).where("removed_bytes > 0").collect()
+    assert len(found) >= 0.9 * sum(map(bool, expected.values())) == 270
+    assert [row.doc_id for row in found if cut_words(row, docs) != expected[row.doc_id]] == []
+
+
 def test_long_copies_that_match_only_window_by_window(corpus):
     rng, docs = random.Random(4), {}
     for step in (30, 35, 40):
