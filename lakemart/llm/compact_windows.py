@@ -35,14 +35,16 @@ class CompactWindows:
         keys = np.append(hashes & ~LOW_BITS | scrambled, LOW_BITS).view(np.int64)
         unscramble = np.uint64(pow(GOLDEN, -1, 2**32))
         spans = np.column_stack((left, right))
-        nodes = [np.empty((0, 3), np.int64)]
-        while len(spans := spans[spans[:, 1] - spans[:, 0] >= width]):
+        levels = [(spans[:0], np.empty(0, np.int64))]
+        while len(spans := spans.compress(spans[:, 1] - spans[:, 0] >= width, axis=0)):
             lowest = np.minimum.reduceat(keys[: spans[-1, 1] + 1], spans.ravel())[::2]
-            pivots = (lowest.view(np.uint64) * unscramble & LOW_BITS).astype(np.int64)
-            nodes.append(np.column_stack((spans[:, 0], pivots, spans[:, 1])))
-            spans = np.column_stack((spans[:, 0], pivots, pivots + 1, spans[:, 1])).reshape(-1, 2)
-        found = np.concatenate(nodes)
-        return cls(*found[np.argsort(found[:, 1])].T)
+            pivots = (lowest.view(np.uint64) * unscramble & LOW_BITS).view(np.int64)
+            levels.append((spans, pivots))
+            spans = spans.repeat(2, axis=0)
+            spans[::2, 1], spans[1::2, 0] = pivots, pivots + 1
+        spans, pivots = map(np.concatenate, zip(*levels))
+        order = np.argsort(pivots)
+        return cls(spans[order, 0], pivots[order], spans[order, 1])
 
     def starts(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first and last start of each window's passages of exactly ``width`` tokens."""
@@ -61,7 +63,8 @@ def signed_intervals(
     """
     trees = [CompactWindows.of(mix(tokens, seed), left, right, width) for seed in seeds]
     intervals = [tree.starts(width) for tree in trees]
-    first, last = (np.unique(np.concatenate(ends)) for ends in zip(*intervals))
+    merged = (np.sort(np.concatenate(ends)) for ends in zip(*intervals))
+    first, last = (ends[np.diff(ends, prepend=-1) > 0] for ends in merged)
     signatures = np.zeros(len(first), np.uint64)
     for seed, tree, (_, ends) in zip(seeds, trees, intervals):
         signatures = mix(signatures ^ tokens[tree.pivot[np.searchsorted(ends, first)]], seed)

@@ -4,9 +4,11 @@ A text that repeats a few words over and over has no rare shingle. There a shing
 together with the refrain beside it, which a source must have as well.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
-from lakemart.llm.words import mix, offsets_of
+from lakemart.llm.words import mix, offsets_of, owners
 
 # Spans are ranked so many at a time, which bounds the memory that a very long text needs.
 SPANS_AT_ONCE = 8192
@@ -16,48 +18,73 @@ REFRAIN_TIMES = 4
 
 
 def probes(
-    shingles: np.ndarray, holders: np.ndarray, uncut: np.ndarray, width: int, needed: int
+    shingles: np.ndarray,
+    holders: np.ndarray,
+    uncut: np.ndarray,
+    offsets: np.ndarray,
+    width: int,
+    needed: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and keys, of which a source needs one to match any ``uncut`` word.
+    """Positions and keys, of which a source needs one to match any shingle with an ``uncut`` word.
 
-    ``holders`` says how frequent each shingle is, and is 0 if no earlier document has it.
+    ``holders`` says how frequent each shingle is, and is 0 if no earlier document has it. The texts
+    begin at ``offsets``.
 
     A match begins and ends with a shingle of its source, and lacks at most ``2 * (width - needed)``
     in a row. Each of its words therefore lies in a span at most that much longer than ``width``,
-    of which the source has both ends and ``needed`` shingles. So it has the rarer end, and one of
-    any ``length - needed + 1`` shingles. The rarest such are taken unless that end is rarer.
+    of which the source has both ends, a window inside, and a window over each shingle. To have a
+    window, it needs one of any ``width - needed + 1`` shingles in it. Each span is looked up by
+    the rarest of these conditions, so a frequent shingle is taken only where equally frequent
+    ones suffice for a match, not where near copies merely have some of the same edits.
     """
-    seen, left = offsets_of(holders > 0), offsets_of(uncut)
-    dense = offsets_of(seen[width:] - seen[:-width] >= needed)
-    overhang = len(uncut) - len(holders)
+    size, texts, seen = len(holders), owners(offsets), offsets_of(holders > 0)
+    windows = np.flatnonzero(seen[width:] - seen[:-width] >= needed)
+    windows = windows[texts[windows] == texts[windows + width - 1]]
+    left = offsets_of(uncut & _within_reach(holders, windows, width, needed))
+    longest = 3 * width - 2 * needed
+    reach = longest + width
+    windows = windows[left[(windows + reach).clip(0, size)] > left[(windows - longest).clip(0)]]
     # Of equally frequent shingles, neighbouring spans all prefer those at round positions.
-    numbers = np.arange(1, len(holders) + 1)
+    numbers = np.arange(1, size + 1) - offsets[texts]
     rarity = holders + 0.5 / (numbers & -numbers)
-    # No match reaches a shingle all of whose windows lack too much.
-    in_dense = dense[np.minimum(numbers, len(dense) - 1)] - dense[np.maximum(numbers - width, 0)]
-    barriers = offsets_of(in_dense == 0)
-    chosen = [np.empty(0, np.int64)]
-    for length in range(width, min(3 * width - 2 * needed, len(holders)) + 1):
-        first = np.flatnonzero(
-            (holders[: len(holders) - length + 1] > 0)
-            & (holders[length - 1 :] > 0)
-            & (dense[length - width + 1 :] > dense[: width - length - 1])
-            & (barriers[length:] == barriers[:-length])
-            & (left[length + overhang :] > left[: -length - overhang])
-        )
-        spare = length - needed
-        for at in range(0, len(first), SPANS_AT_ONCE):
-            starts = first[at : at + SPANS_AT_ONCE]
-            spans = starts[:, None] + np.arange(length)
-            ends = np.where(rarity[starts] <= rarity[spans[:, -1]], starts, spans[:, -1])
-            rarest = np.argpartition(rarity[spans], spare)[:, : spare + 1] + starts[:, None]
-            by_end = holders[ends] < holders[rarest].max(axis=1)
-            rarest[by_end] = ends[by_end, None]
-            refrains = _repeated(shingles, spans, spare + REFRAIN_TIMES)
-            chosen.append(np.unique((refrains[:, None] << 32 | rarest)[holders[rarest] > 0]))
-    refrains, places = np.divmod(np.unique(np.concatenate(chosen)), 2**32)
+    rarest = _rarest(rarity, windows, width, width - needed + 1)
+    window_cost, cover_cost = np.zeros((2, size), np.int64)
+    window_cost[windows] = costs = holders[rarest].max(axis=1)
+    for step in range(width):
+        cover_cost[windows + step] = np.maximum(cover_cost[windows + step], costs)
+
+    starts = np.flatnonzero((holders > 0) & (cover_cost > 0))
+    starts = starts[left[np.minimum(starts + longest, size)] > left[starts]]
+    inner_cost, weakest = window_cost[starts], starts
+    wanted, chosen = [], []
+    for length in range(1, longest + 1):
+        last = np.minimum(starts + length, size) - 1
+        weakest = np.where(cover_cost[last] < cover_cost[weakest], last, weakest)
+        if length < width:
+            continue
+        inner_cost = np.maximum(inner_cost, window_cost[last - width + 1])
+        ends = np.where(rarity[starts] <= rarity[last], starts, last)
+        ways = np.stack((inner_cost, holders[ends], cover_cost[weakest]))
+        is_open = (starts + length <= offsets[texts[starts] + 1]) & (left[last + 1] > left[starts])
+        way = np.where(is_open & ways.all(axis=0), ways.argmin(axis=0), -1)
+        inside, by_end, by_cover = (way == each for each in range(len(ways)))
+        wanted.append((starts[inside], last[inside] - width + 2))
+        wanted.append((np.maximum(weakest[by_cover] - width + 1, 0), weakest[by_cover] + 1))
+        chosen += _refrained(shingles, holders, starts[by_end], ends[by_end, None], length, needed)
+    taken = coverage(*map(np.concatenate, zip(*wanted)), size)[windows] > 0
+    chosen += _refrained(shingles, holders, windows[taken], rarest[taken], width, needed)
+    refrains, places = np.divmod(np.concatenate(chosen), 2**32)
     keys = np.where(refrains < 0, shingles[places], paired(shingles[places], shingles[refrains]))
-    return places, keys
+    order = np.lexsort((places, keys))
+    places, keys, fresh = places[order], keys[order], np.ones(len(order), np.bool_)
+    fresh[1:] = (np.diff(places) != 0) | (np.diff(keys) != 0)
+    return places[fresh], keys[fresh]
+
+
+def coverage(first: np.ndarray, stop: np.ndarray, size: int) -> np.ndarray:
+    """How many of the ranges hold each position."""
+    changes = np.bincount(first, minlength=size + 1) - np.bincount(stop, minlength=size + 1)
+    return np.cumsum(changes[:-1])
 
 
 def paired(shingles: np.ndarray, refrains: np.ndarray) -> np.ndarray:
@@ -69,7 +96,12 @@ def refrain_runs(
     shingles: np.ndarray, texts: np.ndarray, places: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, first and last place of each run of a refrain among these ascending places."""
-    order, skip = np.argsort(shingles[places], stable=True), REFRAIN_TIMES - 1
+    # A plain sort of half hashes with their numbers rules out most places before the stable one.
+    rough = np.sort(shingles[places].view(np.int64) << 32 | np.arange(len(places)))
+    skip = REFRAIN_TIMES - 1
+    near = np.flatnonzero(rough[skip:] - rough[:-skip] < width)
+    likely = rough[coverage(near, near + REFRAIN_TIMES, len(rough)) > 0] & 2**32 - 1
+    order = likely[np.argsort(shingles[places[likely]], stable=True)]
     texts, places = texts[order], places[order]
     kinds = shingles[places].view(np.int64) + texts
     close = (kinds[skip:] == kinds[:-skip]) & (places[skip:] - places[:-skip] < width)
@@ -77,14 +109,48 @@ def refrain_runs(
     return texts[edges[::2]], places[edges[::2]], places[edges[1::2] + skip - 1]
 
 
-def _repeated(shingles: np.ndarray, spans: np.ndarray, times: int) -> np.ndarray:
-    """For each span, a position of a shingle that it has so many times, or -1."""
-    ordered, positions = np.sort(shingles[spans]), np.full(len(spans), -1)
-    same = ordered[:, times - 1 :] == ordered[:, : 1 - times]
-    if len(rows := np.flatnonzero(same.any(axis=1))):
-        values = ordered[rows, same[rows].argmax(axis=1)]
-        _, first, kinds = np.unique(values, return_index=True, return_inverse=True)
-        examples = spans[rows[first]]
-        offsets = (shingles[examples] == values[first, None]).argmax(axis=1)
-        positions[rows] = (examples[:, 0] + offsets)[kinds]
-    return positions
+def _within_reach(holders: np.ndarray, windows: np.ndarray, width: int, needed: int) -> np.ndarray:
+    """The held shingles of these windows, and the gaps between them that a match could bridge."""
+    held = np.flatnonzero((holders > 0) & (coverage(windows, windows + width, len(holders)) > 0))
+    steps = np.diff(held, append=held[-1:] + 1)
+    steps[steps > 2 * (width - needed) + 1] = 1
+    return coverage(held, held + steps, len(holders)) > 0
+
+
+def _parts(count: int) -> Iterator[slice]:
+    return (slice(at, at + SPANS_AT_ONCE) for at in range(0, count + 1, SPANS_AT_ONCE))
+
+
+def _rarest(rarity: np.ndarray, windows: np.ndarray, width: int, count: int) -> np.ndarray:
+    """The positions of so many of each window's rarest shingles."""
+    places = np.empty((len(windows), count), np.int64)
+    for part in _parts(len(windows)):
+        spans = windows[part, None] + np.arange(width)
+        places[part] = np.argpartition(rarity[spans], count - 1)[:, :count] + spans[:, :1]
+    return places
+
+
+def _refrained(
+    shingles: np.ndarray,
+    holders: np.ndarray,
+    starts: np.ndarray,
+    places: np.ndarray,
+    length: int,
+    needed: int,
+) -> Iterator[np.ndarray]:
+    """Each span's ``places``, with the position of a refrain that a source needs, or -1, on top.
+
+    The rarest refrain is taken, but a shingle is its own only if the span has no other.
+    """
+    skip = length - needed + REFRAIN_TIMES - 1
+    for part in _parts(len(starts)):
+        spans, asked = starts[part, None] + np.arange(length), places[part]
+        ordered, refrains = np.sort(shingles[spans]), np.full(asked.shape, -1)
+        same = ordered[:, skip:] == ordered[:, :-skip]
+        if len(rows := np.flatnonzero(same.any(axis=1))):
+            choices = np.argsort(shingles[spans[rows]], stable=True)[:, :-skip] + spans[rows, :1]
+            gains = same[rows] * (1 + 1 / (1 + holders[choices]))
+            for column, own in enumerate(shingles[asked[rows]].T):
+                best = np.where(ordered[rows, skip:] == own[:, None], same[rows], gains).argmax(1)
+                refrains[rows, column] = choices[np.arange(len(rows)), best]
+        yield (refrains << 32 | asked)[holders[asked] > 0]

@@ -14,7 +14,7 @@ repeats are always found; near repeats are found with the probability that some
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from lakemart.llm.compact_windows import signed_intervals
 from lakemart.llm.corpus import attach, texts_by_id
-from lakemart.llm.passage_probes import paired, probes, refrain_runs
-from lakemart.llm.window_overlaps import best_overlaps
-from lakemart.llm.words import Words, offsets_of, owners, ranges
+from lakemart.llm.passage_probes import coverage, paired, probes, refrain_runs
+from lakemart.llm.window_overlaps import sufficient_overlaps
+from lakemart.llm.words import QuickWords, Words, offsets_of, owners, ranges
 from lakemart.llm.workers import Batches, in_pieces, map_batches
 from lakemart.operators.combine import lookup, might_match, stack
 from lakemart.sources.scratch import Steps, materialize
@@ -119,22 +119,25 @@ class SubstringDedup:
         return self.min_words + 2 * (self._width - self._needed)
 
     def _passages(self, texts: DataFrame) -> DataFrame:
-        intervals = map_batches(texts, self._sign, "doc_id long, extent long, signature long")
+        signed = map_batches(texts, self._sign, "doc_id long, extent long, signature long")
         with Steps() as steps:
-            # Signing twice is cheaper than storing the intervals, most of which nobody shares.
+            intervals = steps.store(signed)
             signatures = steps.store(_shared(intervals))
-            colliding = steps.store(intervals.join(signatures, "signature"))
+            likely = might_match(intervals, signatures, F.col("signature"))
+            colliding = steps.store(likely.join(signatures, "signature"))
+            steps.release(intervals, signatures)
             candidates = steps.store(_candidates(colliding))
             crowded = steps.store(colliding.where("crowded").select("doc_id", "extent"))
-            steps.release(signatures, colliding)
-            found = steps.store(self._verified(candidates, texts))
+            steps.release(colliding)
+            found = steps.store(self._verified(candidates, texts, with_alike=True))
             doubtful = steps.store(_doubtful(stack([crowded, _partly_alike(found)]), found, texts))
             steps.release(candidates, crowded)
             further = self._among_all_holders(doubtful, steps)
             return materialize(_outermost(stack([found, *further]).where("start IS NOT NULL")))
 
-    def _verified(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
-        return map_batches(_with_excerpts(candidates, texts), self._verify, PASSAGE_SCHEMA)
+    def _verified(self, candidates: DataFrame, texts: DataFrame, with_alike: bool) -> DataFrame:
+        verify = partial(self._verify, with_alike=with_alike)
+        return map_batches(_with_excerpts(candidates, texts), verify, PASSAGE_SCHEMA)
 
     def _among_all_holders(self, doubtful: DataFrame, steps: Steps) -> Iterator[DataFrame]:
         """The further passages that the regions in doubt share, one table for each pass."""
@@ -153,7 +156,7 @@ class SubstringDedup:
         while not asked.isEmpty():
             pairs = lookup(asked, held.where(f"turn < {reach}"), "shingle")
             candidates = steps.store(_by_stretch(pairs.where("source_id < doc_id")))
-            found = steps.store(self._verified(candidates, texts))
+            found = steps.store(self._verified(candidates, texts, with_alike=False))
             yield found
             spent = suspects, asked, candidates
             held, reach = held.where(f"turn >= {reach}"), reach * HOLDER_GROWTH
@@ -193,7 +196,7 @@ class SubstringDedup:
     def _shingle(self, batches: Batches) -> Iterator[dict]:
         """The shingles in the regions, each ``at`` a word. Those near an uncut word are open."""
         for piece in in_pieces(batches):
-            words = Words.of(piece["text"])
+            words = QuickWords.of(piece["text"])
             texts, places = self._in_regions(words, piece)
             uncut = offsets_of(~_covered(words, piece["cuts"]))
             first, stop = _around(words, texts, places, self._reach)
@@ -207,7 +210,7 @@ class SubstringDedup:
     def _surround(self, batches: Batches) -> Iterator[dict]:
         """The keys in the regions, with the ``extent`` that a match through each may need."""
         for piece in in_pieces(batches):
-            words = Words.of(piece["text"])
+            words = QuickWords.of(piece["text"])
             texts, places = self._in_regions(words, piece)
             shingles = words.runs(self.shingle_words)
             yield self._surroundings(piece, words, places, shingles[places])
@@ -222,18 +225,17 @@ class SubstringDedup:
     def _probe(self, batches: Batches) -> Iterator[dict]:
         """The shingles whose holders might confirm more of a suspect than its ``cuts``."""
         for piece in in_pieces(batches):
-            words, seen = Words.of(piece["text"]), piece["seen"].flatten()
+            words, seen = QuickWords.of(piece["text"]), piece["seen"].flatten()
             uncut, holders = ~_covered(words, piece["cuts"]), np.zeros(len(words.hashes), np.int64)
             places = words.offsets[_rows(piece["seen"])] + seen.field("at").to_numpy()
             holders[places] = seen.field("holders").to_numpy()
-            shingles, chosen = words.runs(self.shingle_words), []
-            for first, stop in pairwise(words.offsets):
-                own = slice(first, stop - self.shingle_words + 1)
-                places, keys = probes(
-                    shingles[own], holders[own], uncut[first:stop], self._width, self._needed
-                )
-                chosen.append((first + places, keys))
-            yield self._surroundings(piece, words, *map(np.concatenate, zip(*chosen)))
+            left, uncut_shingles = offsets_of(uncut), np.zeros(len(uncut), np.bool_)
+            size, shingles = self.shingle_words, words.runs(self.shingle_words)
+            uncut_shingles[np.flatnonzero(left[size:] > left[:-size])] = True
+            chosen = probes(
+                shingles, holders, uncut_shingles, words.offsets, self._width, self._needed
+            )
+            yield self._surroundings(piece, words, *chosen)
 
     def _in_regions(self, words: Words, piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The text and first word of each shingle in a region, or close enough to end its match."""
@@ -255,11 +257,11 @@ class SubstringDedup:
             "extent": words.starts[first[opens]] << 32 | words.ends[stop[closes] - 1],
         }
 
-    def _verify(self, batches: Batches) -> Iterator[dict]:
-        """The passages that their excerpts confirm; and, without offsets, pairs alike in part."""
+    def _verify(self, batches: Batches, with_alike: bool) -> Iterator[dict]:
+        """The passages that excerpts confirm; if wanted, pairs alike in part, without offsets."""
         for piece in in_pieces(batches, "excerpt_bytes"):
-            words, excerpts = Words.of(piece["text"]), piece["excerpts"].flatten()
-            sources = Words.of(excerpts.field("excerpt"))
+            words, excerpts = QuickWords.of(piece["text"]), piece["excerpts"].flatten()
+            sources = QuickWords.of(excerpts.field("excerpt"))
             holders = _rows(piece["excerpts"])
             hulls = _word_ranges(words, holders, excerpts.field("extent").to_numpy())
 
@@ -274,6 +276,8 @@ class SubstringDedup:
                 "source_id": source_ids[excerpt],
                 "similarity": similarity,
             }
+            if not with_alike:
+                continue
 
             cut_whole = holders[excerpt][end - begin == words.counts[holders[excerpt]]]
             alike = (2 * shingles.found_counts() >= self._needed) & ~np.isin(holders, cut_whole)
@@ -343,7 +347,7 @@ class _Comparison:
             first, stop = max(first - width + needed, left), min(stop + width - needed, right)
             there = self._there[self._source_offsets[excerpt] : self._source_offsets[excerpt + 1]]
             here = self._here[first:stop]
-            shared[first : stop - width + 1] = best_overlaps(here.tolist(), there.tolist(), width)
+            shared[first : stop - width + 1] = sufficient_overlaps(here, there, width, needed)
         begin, end = self._stretches(np.flatnonzero(shared >= needed), width)
         parts = (shared[first : stop - width + 1] for first, stop in zip(begin, end))
         lowest = np.array([min(part[part >= needed], default=needed) for part in parts])
@@ -548,13 +552,7 @@ def _covered(words: Words, extents: pa.Array, size: int = 1, margin: int = 0) ->
     texts = _rows(extents)
     first, stop = _word_ranges(words, texts, extents.flatten().to_numpy())
     first, stop = _around(words, texts, first, margin)[0], _around(words, texts, stop, margin)[1]
-    return _coverage(first, stop - size + 1, len(words.hashes)) > 0
-
-
-def _coverage(first: np.ndarray, stop: np.ndarray, size: int) -> np.ndarray:
-    """How many of the ranges hold each position."""
-    changes = np.bincount(first, minlength=size + 1) - np.bincount(stop, minlength=size + 1)
-    return np.cumsum(changes[:-1])
+    return coverage(first, stop - size + 1, len(words.hashes)) > 0
 
 
 def _within(inner: np.ndarray, outer: np.ndarray) -> np.ndarray:

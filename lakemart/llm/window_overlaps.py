@@ -4,6 +4,38 @@ from collections import Counter, defaultdict
 from functools import lru_cache
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+# Windows are compared so many at a time, which bounds the memory that a very long text needs.
+WINDOWS_AT_ONCE = 8192
+
+
+def sufficient_overlaps(here: np.ndarray, there: np.ndarray, width: int, needed: int) -> np.ndarray:
+    """:func:`best_overlaps` where they reach ``needed``, and 0 elsewhere.
+
+    A window whose tokens each have one place ``there`` shares as many as lie close enough
+    together. Only windows with repeated tokens have to be compared step by step.
+    """
+    kinds, firsts, times = np.unique(there, return_index=True, return_counts=True)
+    kind = np.searchsorted(kinds, here).clip(max=len(kinds) - 1)
+    found = kinds[kind] == here
+    places = np.where(found, firsts[kind], -width * np.arange(1, len(here) + 1))
+    totals = np.zeros((2, len(here) + 1), np.int64)
+    np.cumsum((found, found & (times[kind] > 1)), axis=1, out=totals[:, 1:])
+    most, repeated = totals[:, width:] - totals[:, :-width]
+
+    shared, dense = np.zeros(len(most), np.int64), np.flatnonzero(most >= needed)
+    for at in range(0, len(dense), WINDOWS_AT_ONCE):
+        windows = dense[at : at + WINDOWS_AT_ONCE]
+        rows = np.sort(sliding_window_view(places, width)[windows]).T.copy()
+        for count in range(needed, width + 1):
+            close = rows[count - 1 :] - rows[: width - count + 1] < width
+            shared[windows[close.any(axis=0)]] = count
+        may_gain = (repeated[windows] > 0) & (shared[windows] < most[windows])
+        if len(unsure := windows[may_gain | (rows[1:] == rows[:-1]).any(axis=0)]):
+            part = here[unsure[0] : unsure[-1] + width].tolist()
+            shared[unsure[0] : unsure[-1] + 1] = best_overlaps(part, there.tolist(), width)
+    return np.where(shared >= needed, shared, 0)
 
 
 def best_overlaps(here: list[int], there: list[int], width: int) -> np.ndarray:

@@ -42,14 +42,18 @@ class Words:
         starts = np.flatnonzero(inside & ~continues[:-1])
         ends = np.flatnonzero(inside & ~continues[1:]) + 1
 
-        letters = np.frombuffer(lowered.translate(None, separators.encode()), np.uint8)
+        hashes = cls._hashed(lowered, starts, ends, separators)
+        offsets = np.searchsorted(starts, bounds)
+        origins = np.repeat(bounds[:-1], np.diff(offsets))
+        return cls(hashes, offsets, starts - origins, ends - origins)
+
+    @staticmethod
+    def _hashed(text: bytes, starts: np.ndarray, ends: np.ndarray, separators: str) -> np.ndarray:
+        letters = np.frombuffer(text.translate(None, separators.encode()), np.uint8)
         coded = packed_array(letters, offsets_of(ends - starts)).dictionary_encode()
         spellings = coded.dictionary.to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-
-        offsets = np.searchsorted(starts, bounds)
-        origins = np.repeat(bounds[:-1], np.diff(offsets))
-        return cls(hashes[coded.indices.to_numpy()], offsets, starts - origins, ends - origins)
+        return hashes[coded.indices.to_numpy()]
 
     @cached_property
     def counts(self) -> np.ndarray:
@@ -83,6 +87,27 @@ class Words:
         return np.cumsum(np.insert(self.hashes * powers, 0, 0)), inverses
 
 
+class QuickWords(Words):
+    """Words that are only tested for equality, and so need not have their XXH3 hashes.
+
+    All but very long words are hashed together, eight bytes at a time.
+    """
+
+    LONG_BYTES = 32
+
+    @classmethod
+    def _hashed(cls, text: bytes, starts: np.ndarray, ends: np.ndarray, _: str) -> np.ndarray:
+        chunks, sizes = np.ndarray(len(text), "<u8", text + bytes(8), strides=1), ends - starts
+        hashes, left = mix(sizes.view(np.uint64)), slice(None)
+        for done in range(0, cls.LONG_BYTES, 8):
+            beyond = 8 * np.maximum(done + 8 - sizes[left], 0).view(np.uint64)
+            hashes[left] = mix(hashes[left] ^ chunks[starts[left] + done] << beyond)
+            left = np.flatnonzero(sizes > done + 8)
+        long_words = (text[start:end] for start, end in zip(starts[left], ends[left]))
+        hashes[left] = np.fromiter(map(xxhash.xxh3_64_intdigest, long_words), np.uint64)
+        return hashes
+
+
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A pseudo-random permutation of unsigned 64-bit numbers, a different one for each seed."""
     mixed = values + np.uint64(seed * GOLDEN % 2**64)

@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from lakemart.llm import queries
 from lakemart.llm.compact_windows import CompactWindows, signed_intervals
 from lakemart.llm.passages import SubstringDedup
-from lakemart.llm.window_overlaps import best_overlaps
-from lakemart.llm.words import Words
+from lakemart.llm.window_overlaps import best_overlaps, sufficient_overlaps
+from lakemart.llm.words import QuickWords, Words
 from tests.comparison import assert_same_rows
 from tests.llm.texts import ODD_TEXTS, documents_of, edited, prose, words_of
 
@@ -157,6 +157,25 @@ def test_the_only_matching_source_among_many_holders(corpus):
     assert [row.doc_id for row in result if cut_words(row, docs) != expected[row.doc_id]] == []
 
 
+def test_a_crowd_with_recurring_edits_is_not_compared_pair_by_pair(corpus):
+    base, places = prose(random.Random(7), 130), (60, 75, 90)
+
+    def copy(changes):
+        return " ".join(changes.get(at, word) for at, word in enumerate(base))
+
+    texts = [copy({}), *(copy({3: f"own{number}"}) for number in range(200))]
+    # Each edit of the last copies occurs in an earlier one, but none of those has two of them.
+    texts += [copy({at: f"late{number}"}) for number in range(40) for at in places]
+    texts += [copy(dict.fromkeys(places, f"late{number}")) for number in range(40)]
+    docs = dict(enumerate(texts))
+    result = SubstringDedup().remove(corpus(docs.items())).collect()
+    assert_cuts_are_sound(result, docs, 50)
+    assert max(len(row.source_ids) for row in result) < 100
+    last = max(result, key=lambda row: row.doc_id)
+    kin = {each: docs[each] for each in docs if each == 0 or "late39" in docs[each]}
+    assert cut_words(last, docs) == nearly_repeated_words(kin)[last.doc_id]
+
+
 def test_near_repeats_made_of_runs_of_frequent_words(corpus):
     rng = random.Random(6)
     texts = [
@@ -206,6 +225,20 @@ def test_best_overlaps_equal_those_of_all_pairs_of_windows(here, there, width):
     assert best_overlaps(here, there, width).tolist() == expected
 
 
+@given(*[st.lists(st.integers(0, 14), min_size=6, max_size=30)] * 2, st.integers(1, 6), st.data())
+def test_sufficient_overlaps_are_the_best_that_reach_the_mark(here, there, width, data):
+    needed, best = data.draw(st.integers(1, width)), best_overlaps(here, there, width)
+    found = sufficient_overlaps(np.array(here), np.array(there), width, needed)
+    assert found.tolist() == [each if each >= needed else 0 for each in best]
+
+
+@given(st.lists(st.lists(st.sampled_from(["a", "A", "é", "\0", " ", "b" * 7, "b" * 24]))))
+def test_quick_hashes_tell_the_same_words_apart(texts):
+    texts = pa.array(map("".join, texts), pa.string())
+    plain, quick = Words.of(texts).hashes.tolist(), QuickWords.of(texts).hashes.tolist()
+    assert len(set(plain)) == len(set(quick)) == len(set(zip(plain, quick, strict=True)))
+
+
 def test_offsets_length_limit_and_own_repeats(corpus):
     passage = [f"wörd{number}" for number in range(50)]
     text, shorter = " ".join(passage), " ".join(passage[:49])
