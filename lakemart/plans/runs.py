@@ -97,11 +97,11 @@ def table_sizes(lake: Lake) -> DataFrame:
     # Counting needs no column but those that tell retracted loads, so no schema is inferred.
     rows = [
         table.read(LOAD_SCHEMA).selectExpr(
-            f"'{layer}' AS layer", f"'{name}' AS table_name", "1 AS row"
+            f"'{layer}' AS layer", f"'{name}' AS table_name", "count(*) AS row_count"
         )
         for (layer, name), table in present.items()
     ]
     names = literal_table(lake.spark, present, "layer string, table_name string")
     return stack([names, *rows]).groupBy("layer", "table_name").agg(
-        F.expr("count(row) AS row_count")
+        F.expr("coalesce(sum(row_count), 0) AS row_count")
     )

@@ -9,8 +9,10 @@ from lakemart.catalog import SOURCES_BY_NAME
 from lakemart.functions.money import share, total
 from lakemart.functions.text import quoted
 from lakemart.marts.revenue import daily_sales
+from lakemart.operators.arrivals import ARRIVAL_DAY, arrived_on
 from lakemart.operators.combine import stack
 from lakemart.operators.conform import snapshot, source_columns
+from lakemart.sources.scratch import materialize
 
 
 def row_count_audit(histories: Mapping[str, DataFrame]) -> DataFrame:
@@ -67,13 +69,19 @@ def replayed_loads(histories: Mapping[str, DataFrame]) -> DataFrame:
     Loads are never compared row by row. Each is reduced to its row count and the sums of two
     independent 64-bit row hashes, which ignore row order and add up within each task. Two
     different loads agree on both sums with a chance of about one in 2**128.
+
+    Loads are counted first, by their lineage alone. Values are read only for the days of those
+    that are as large as another one, so most of a long history is never decoded.
     """
+    sizes = materialize(_equally_large_loads(histories))
+    days = sizes.selectExpr("source_name", "inline(days)").distinct().collect()
 
     def hashed(name: str) -> DataFrame:
         # Spark's hashes skip nulls, so each value is preceded by whether it is one.
         columns = map(quoted, source_columns(histories[name]))
         values = "".join(f", {each} IS NULL, {each}" for each in columns)
-        return histories[name].selectExpr(
+        own_days = {day for source, day in days if source == name}
+        return arrived_on(histories[name], own_days).selectExpr(
             f"'{name}' AS source_name",
             "ingestion_timestamp",
             "source_file",
@@ -85,6 +93,10 @@ def replayed_loads(histories: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("source_name", "ingestion_timestamp", "source_file")
         .agg(F.expr("count(*) AS row_count"), F.expr("struct(sum(hash_1), sum(hash_2)) AS content"))
     )
+    # Those days may also hold parts of other loads, which must not pass for whole ones.
+    key = ("source_name", "ingestion_timestamp", "source_file")
+    listed = F.expr(" AND ".join(f"loads.{each} <=> sizes.{each}" for each in key))
+    loads = loads.alias("loads").join(sizes.alias("sizes"), listed, "left_semi")
     arrival = "struct(ingestion_timestamp AS original_timestamp, source_file AS original_file)"
     original = f"min({arrival}) OVER (PARTITION BY source_name, row_count, content) AS original"
     return (
@@ -94,6 +106,24 @@ def replayed_loads(histories: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _equally_large_loads(histories: Mapping[str, DataFrame]) -> DataFrame:
+    """The loads with as many rows as another of their table, and the ``days`` that hold them."""
+    load = ("ingestion_timestamp", "source_file")
+    parts = stack(
+        rows.groupBy(*load, "ingestion_date")
+        .count()
+        .selectExpr(f"'{name}' AS source_name", *load, f"{ARRIVAL_DAY} AS day", "count")
+        for name, rows in histories.items()
+    )
+    return (
+        parts.groupBy("source_name", *load)
+        .agg(F.expr("sum(count) AS size"), F.expr("collect_list(struct(day)) AS days"))
+        .selectExpr("*", "count(*) OVER (PARTITION BY source_name, size) AS peers")
+        .where("peers > 1")
+        .drop("size", "peers")
+    )
+
+
 def replay_inflation(
     published: tuple[DataFrame, DataFrame], deduplicated: tuple[DataFrame, DataFrame]
 ) -> DataFrame:

@@ -8,10 +8,12 @@ from lakemart.plans import bronze
 from lakemart.quality import queries
 from lakemart.quality.deliveries import quarantine_records
 from lakemart.quality.duplicates import deduplicate
+from lakemart.quality.loads import replayed_loads
 from lakemart.quality.orders import quarantine_orders
 from lakemart.quality.times import recover_times
 from lakemart.sources.deliveries import find_files
 from lakemart.sources.location import Location
+from lakemart.sources.scratch import materialize
 from lakemart.sources.tables import BronzeTables
 from tests.comparison import assert_same_rows, sql_rows
 from tests.odd_tables import write_export
@@ -65,6 +67,26 @@ def test_a_replay_has_the_same_rows_equally_often(spark, tmp_path):
     assert [(row.source_file, row.original_file) for row in found] == [("2 shuffled", "1 original")]
 
 
+def test_only_days_with_equally_large_loads_are_searched_for_replays(table):
+    rows = [
+        ("a", "2024-01-01", "x"),
+        ("a", None, "y"),
+        ("b", "2024-01-02", "x"),
+        ("b", "2024-01-02", "y"),
+        ("longer", "2024-01-02", "x"),
+        ("longer", "2024-01-02", "y"),
+        ("longer", "2024-01-03", "unread"),
+    ]
+    history = materialize(table("source_file string, day string, value string", rows)).selectExpr(
+        "if(value = 'unread', raise_error('read needlessly'), value) AS value",
+        "timestamp_ntz '2024-01-01' AS ingestion_timestamp",
+        "date(day) AS ingestion_date",
+        "source_file",
+    )
+    found = replayed_loads({"sellers": history}).select("source_file", "original_file", "row_count")
+    assert found.collect() == [("b", "a", 2)]
+
+
 def test_unknown_and_drifted_columns_are_compared_profiled_and_kept(spark, lake, tmp_path):
     folder = write_shop(tmp_path / "in")
     extra = {
